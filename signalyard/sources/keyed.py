@@ -71,10 +71,12 @@ class KeyedTable:
         return sorted(self._current().layers)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The names of the partitions that ``rows`` belong to."""
-        if not self.spec.partition_by:
-            return [_WHOLE_TABLE]
-        return [name for (name,) in rows.select(self._partition()).distinct().collect()]
+        """The names of the stored partitions that any of ``rows`` would go to."""
+        stored = self.partitions()
+        if not stored or not self.spec.partition_by:
+            return stored
+        wanted = {name for (name,) in rows.select(self._partition()).distinct().collect()}
+        return [name for name in stored if name in wanted]
 
     def progress(self, writer: str) -> int | None:
         """The number of the last load of ``writer``, if it has made one."""

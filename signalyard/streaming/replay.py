@@ -13,7 +13,7 @@ from signalyard.sources.topics import FolderTopic
 from signalyard.streaming.runs import StreamRun
 
 
-def delivery_number(table: DataFrame, arrival: Column, deliveries: int) -> Column:
+def _delivery_number(table: DataFrame, arrival: Column, deliveries: int) -> Column:
     """Cut ``table`` by the numeric ``arrival`` into deliveries of about equal size, from 0."""
     shares = [number / deliveries for number in range(1, deliveries + 1)]
     ends = table.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
@@ -21,6 +21,12 @@ def delivery_number(table: DataFrame, arrival: Column, deliveries: int) -> Colum
     return first_case(cases, default=deliveries - 1)
 
 
+def in_deliveries(table: DataFrame, arrival: Column, deliveries: int = 2) -> list[DataFrame]:
+    """All of ``table`` as consecutive loads in the order of ``arrival``."""
+    number = _delivery_number(table, arrival, deliveries)
+    return [table.where(number == each) for each in range(deliveries)]
+
+
 def replay(
     table: DataFrame,
     arrival: Column,
@@ -36,7 +42,7 @@ def replay(
     root = scratch_path(spark, "replay")
     files = FileSystem(spark.sparkContext, root)
     topic, run = FolderTopic(f"{root}/topic"), StreamRun(f"{root}/checkpoint")
-    numbered = table.withColumn("delivery", delivery_number(table, arrival, deliveries))
+    numbered = table.withColumn("delivery", _delivery_number(table, arrival, deliveries))
     numbered.write.partitionBy("delivery").parquet(f"{root}/waiting")
     files.make_folder(topic.path)
     for number in range(deliveries):
