@@ -45,6 +45,13 @@ def space_position(longitude: Column, latitude: Column) -> dict[str, Column]:
     }
 
 
+def great_circle_m(here: tuple[Column, Column], there: tuple[Column, Column]) -> Column:
+    """The distance between two ``(longitude, latitude)`` pairs, by the haversine formula."""
+    east, north = (F.sin(F.radians(a - b) / 2) ** 2 for a, b in zip(here, there, strict=True))
+    haversine = north + F.cos(F.radians(here[1])) * F.cos(F.radians(there[1])) * east
+    return F.asin(F.least(F.sqrt(haversine), F.lit(1.0))) * (2 * EARTH_RADIUS_M)
+
+
 def chord_m(great_circle_m: float) -> float:
     """The straight-line distance of two positions that lie ``great_circle_m`` apart."""
     return 2 * EARTH_RADIUS_M * math.sin(great_circle_m / (2 * EARTH_RADIUS_M))

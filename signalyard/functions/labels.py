@@ -13,12 +13,15 @@ def label(name: Column | str) -> Column:
 
 def label_entries(labels: Column | str) -> Column:
     """The non-empty labels as ``(key, value)`` structs sorted by name, which can be compared."""
-    return F.sort_array(F.filter(F.map_entries(labels), lambda entry: entry["value"] != ""))
+    entries = F.map_entries(labels)
+    filled = F.filter(entries, lambda entry: entry["value"] != "")
+    # Lambdas are interpreted, so the filter runs only on the few rows that need it.
+    return F.sort_array(F.when(~F.array_contains(F.map_values(labels), ""), entries).otherwise(filled))
 
 
 def entries_text(entries: Column | str) -> Column:
     """Sorted label entries as ``name=value,name=value``."""
-    pairs = F.transform(entries, lambda entry: F.concat_ws("=", entry["key"], entry["value"]))
+    pairs = F.transform(entries, lambda entry: F.concat(entry["key"], F.lit("="), entry["value"]))
     return F.concat_ws(",", pairs)
 
 

@@ -217,7 +217,7 @@ def _feeds(
     shown = F.map_filter("labels", lambda name, _: F.array_contains(panel["lines_by"], name))
     line = F.when(panel["lines_by"].isNull(), F.col("label_key")).otherwise(label_key(shown))
     return (
-        catalogue.select(*_SERIES, "labels", F.posexplode(reads).alias("panel_no", "is_read"))
+        catalogue.select("*", F.posexplode(reads).alias("panel_no", "is_read"))
         .where("is_read")
         .withColumn("panel", F.get(panels, F.col("panel_no")))
         .select(

@@ -90,7 +90,7 @@ def _boxes_in_reach(probes: DataFrame, sites: DataFrame, reach: float, levels: i
     around_sites = _box(F.sum("weight"), F.min, F.max)
     cells = sites.groupBy("scene", _box_key(reach, 0).alias("cell")).agg(around_sites.alias("box"))
     spans = {a: (F.col(f"box.{a}_low"), F.col(f"box.{a}_high")) for a in AXES}
-    found = join_within_reach(probes, cells, spans, reach, ["scene"]).where(touches)
+    found = join_within_reach(probes, cells, spans, reach, "scene").where(touches)
     found = found.withColumn("key", F.col("cell"))
     for level in range(1, levels + 1):
         outer, inner = _box_key(reach, level - 1).alias("key"), _box_key(reach, level).alias("inner")

@@ -1,17 +1,21 @@
 """Turning log events into columns by ordered patterns, and adding the fields of the log store."""
 
 import re
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalyard.functions.json_values import constant
 from signalyard.functions.text import first_case
 from signalyard.functions.times import utc_day
 
 INDEX_DATE_FORMAT = "MM.dd.yyyy"
 _GUARD = "has_"
+# Separates the captures of one match. Being random, it cannot occur in a message.
+_CUT = "\x1f" + uuid.uuid4().hex[:12]
 
 
 @dataclass(frozen=True)
@@ -44,14 +48,6 @@ def _for_spark(pattern: str) -> str:
     return "(?s)" + re.sub(r"\(\?P<\w+>", "(", pattern)
 
 
-def _capture(pattern: str, field: str) -> Column:
-    regex, groups = _for_spark(pattern), _groups(pattern)
-    text = F.regexp_extract("message", regex, groups[field])
-    if _GUARD + field not in groups:
-        return text
-    return F.when(F.regexp_extract("message", regex, groups[_GUARD + field]) != "", text)
-
-
 def captured_fields(formats: Sequence[LogFormat]) -> list[str]:
     """The names of all columns that ``formats`` can fill, in order of first use."""
     names = (name for each in formats for pattern in each.patterns for name in _groups(pattern))
@@ -68,24 +64,48 @@ def structure_events(events: DataFrame, formats: Sequence[LogFormat]) -> DataFra
 
     A capture overwrites an existing column of its name, such as ``message``. Without a capture an
     existing column keeps its value and a new one is null.
+
+    Extracting fields one by one would run a pattern once per field. Instead, one replacement lays
+    out the pattern's number and all its groups, and the fields are cut from that text.
     """
-    rules = [(each.name, pattern) for each in formats for pattern in each.patterns]
-    rule = first_case(
-        ((F.col("log_host") == name) & F.col("message").rlike(_for_spark(pattern)), number)
-        for number, (name, pattern) in enumerate(rules)
+    patterns = [pattern for each in formats for pattern in each.patterns]
+    laid_out = first_case(
+        (F.col("log_host") == each.name, _lay_out(each.patterns, patterns)) for each in formats
     )
 
+    def part(position: Column) -> Column:
+        return F.split_part("_laid_out", F.lit(_CUT), position)
+
+    def group(name: str) -> Column:
+        numbers = constant([_groups(pattern).get(name) for pattern in patterns], "array<int>")
+        return part(F.get(numbers, F.col("_pattern")) + 2)
+
     def field_value(field: str) -> Column:
-        cases = (
-            (F.col("_rule") == number, _capture(pattern, field))
-            for number, (_, pattern) in enumerate(rules)
-            if field in _groups(pattern)
-        )
-        return first_case(cases, F.col(field) if field in events.columns else None)
+        value = group(field)
+        if any(_GUARD + field in _groups(pattern) for pattern in patterns):
+            value = F.when(~group(_GUARD + field).eqNullSafe(""), value)
+        return F.coalesce(value, field) if field in events.columns else value
 
     fields = {field: field_value(field) for field in captured_fields(formats)}
-    parsed = F.col("_rule").isNotNull() | ~has_format([each for each in formats if each.strict])
-    return events.withColumn("_rule", rule).withColumns({**fields, "parsed": parsed}).drop("_rule")
+    parsed = F.isnotnull("_pattern") | ~has_format([each for each in formats if each.strict])
+    return (
+        events.withColumn("_laid_out", laid_out)
+        .withColumn("_pattern", F.nullif(part(F.lit(2)), F.lit("")).cast("int"))
+        .withColumns({**fields, "parsed": parsed})
+        .drop("_laid_out", "_pattern")
+    )
+
+
+def _lay_out(tried: Sequence[str], patterns: list[str]) -> Column:
+    """``message`` with the match of the first fitting pattern replaced by its number and groups."""
+
+    def replaced(pattern: str) -> Column:
+        groups = (f"${number + 1}" for number in range(re.compile(pattern).groups))
+        template = _CUT.join(["", str(patterns.index(pattern)), *groups, ""])
+        return F.regexp_replace("message", _for_spark(pattern), template)
+
+    earlier = ((F.col("message").rlike(_for_spark(each)), replaced(each)) for each in tried[:-1])
+    return first_case(earlier, default=replaced(tried[-1]) if tried else None)
 
 
 def index_name(host: Column | str, ts: Column | str) -> Column:

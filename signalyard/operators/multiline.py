@@ -1,7 +1,9 @@
 """Joining shipped log lines into events.
 
-A line is ``(host, source, byte_offset, log_host, read_at, message)``. Files are processed in
-ranges of bytes, so a file of any size spreads over the whole cluster.
+A line is ``(host, source, byte_offset, log_host, read_at, message)``. Files are cut into blocks of
+bytes, so a file of any size spreads over the whole cluster. The continuation lines that open a
+block are first handed to the block in which their event starts. After that a single shuffle drops
+resent lines, orders each block and splits it into events.
 """
 
 from collections.abc import Sequence
@@ -10,12 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions.text import first_case
+from signalyard.operators.joins import skew_join
 from signalyard.operators.log_formats import LogFormat
 from signalyard.operators.ordered import previous_value
 
 FILE = ("host", "source")
 LINE = (*FILE, "byte_offset")
-BLOCK_BYTES = 4 << 20
+RAW_LINE = ("byte_offset", "log_host", "read_at", "message")
+RAW_LINES_TYPE = "array<struct<byte_offset:bigint,log_host:string,read_at:timestamp,message:string>>"
+BLOCK_BYTES = 1 << 16
+_BLOCKS_PER_SLICE = 1 << 16
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -33,33 +39,59 @@ def mark_continuations(lines: DataFrame, formats: Sequence[LogFormat]) -> DataFr
     return lines.withColumn("continues", first_case(cases, default=False))
 
 
-def assign_events(marked: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Add ``event`` to each distinct marked line: the offset of the line that starts its event.
+def gather_events(
+    lines: DataFrame, formats: Sequence[LogFormat], block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """``(host, source, byte_offset, raw_lines)``: each event's first offset and ordered lines."""
+    block = F.floor(F.col("byte_offset") / block_bytes)
+    event = F.col("event")
+    return (
+        _in_home_blocks(mark_continuations(lines, formats).withColumn("block", block))
+        .groupBy(*FILE, "block")
+        .agg(F.sort_array(F.collect_set(F.struct(*RAW_LINE, "continues"))).alias("lines"))
+        .withColumn("bounds", _event_bounds(F.col("lines.continues")))
+        .select(*FILE, F.explode(_cut(F.col("lines"), F.col("bounds"))).alias("event"))
+        .select(
+            *FILE,
+            event[0]["byte_offset"].alias("byte_offset"),
+            F.arrays_zip(*(event[name] for name in RAW_LINE)).alias("raw_lines"),
+        )
+    )
 
-    Continuation lines at the very start of a file form an event of their own, the null one.
+
+def _in_home_blocks(lines: DataFrame) -> DataFrame:
+    """Set each line's ``block`` to that of its event's start.
+
+    Continuation lines at the very beginning of a file have no start and share the null block.
     """
-    offset = F.col("byte_offset")
-    own_start = F.when(~F.col("continues"), offset)
-    block = F.floor(offset / block_bytes)
-    lines = previous_value(distinct_lines(marked), FILE, offset, block, own_start, "event")
-    return lines.withColumn("event", F.coalesce(own_start, F.col("event")))
+    offset, first_start = F.col("byte_offset"), F.col("first_start")
+    blocks = lines.groupBy(*FILE, "block").agg(
+        F.min(offset).alias("first_line"),
+        F.min(F.when(~F.col("continues"), offset)).alias("first_start"),
+    )
+    block = F.col("block")
+    with_start = F.when(first_start.isNotNull(), block)
+    handovers = previous_value(
+        blocks, FILE, block, F.floor(block / _BLOCKS_PER_SLICE), with_start, "home"
+    ).where("first_start IS DISTINCT FROM first_line")
+    stays = F.isnull("first_line") | (offset > first_start)
+    continuations = (
+        skew_join(lines.where("continues"), handovers, [*FILE, "block"], "left")
+        .withColumn("block", F.when(stays, block).otherwise(F.col("home")))
+        .select(*lines.columns)
+    )
+    return lines.where("NOT continues").unionByName(continuations)
 
 
-def first_line() -> Column:
-    """An aggregate over an event's lines: the offset, format tag and time of the first."""
-    return F.min(F.struct("byte_offset", "log_host", "read_at"))
+def _event_bounds(continues: Column) -> Column:
+    """The positions, from 1, at which a block's events begin, and the one after its last line."""
+    begins = F.transform(continues, lambda goes_on, at: F.when((at == 0) | ~goes_on, at + 1))
+    return F.array_append(F.array_compact(begins), F.size(continues) + 1)
 
 
-def gather_events(marked: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """One row per event: its first line's columns but the text, and ``raw_lines``, the ordered
-    ``(byte_offset, message)`` of all its lines."""
-    raw_lines = F.sort_array(F.collect_list(F.struct("byte_offset", "message")))
-    return (
-        assign_events(marked, block_bytes)
-        .groupBy(*FILE, "event")
-        .agg(first_line().alias("first"), raw_lines.alias("raw_lines"))
-        .select(*FILE, "first.*", "raw_lines")
-    )
+def _cut(items: Column, bounds: Column) -> Column:
+    begins, ends = (F.slice(bounds, first, F.size(bounds) - 1) for first in (1, 2))
+    return F.zip_with(begins, ends, lambda begin, end: F.slice(items, begin, end - begin))
 
 
 def joined_text() -> Column:
@@ -67,12 +99,18 @@ def joined_text() -> Column:
     return F.concat_ws("\n", "raw_lines.message")
 
 
+def as_one_line(events: DataFrame) -> DataFrame:
+    """Give gathered events their first line's ``log_host`` and ``read_at``, and the whole text."""
+    first = F.col("raw_lines")[0]
+    return events.withColumns(
+        {"log_host": first["log_host"], "read_at": first["read_at"], "message": joined_text()}
+    )
+
+
 def join_lines(
     lines: DataFrame, formats: Sequence[LogFormat], block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """One row per event, shaped like its first line, with ``raw_lines`` and the whole text."""
+    """One row per event, with the columns of a line and ``raw_lines``."""
     if not any(each.continuation for each in formats):
-        alone = F.array(F.struct("byte_offset", "message"))
-        return distinct_lines(lines).withColumn("raw_lines", alone)
-    events = gather_events(mark_continuations(lines, formats), block_bytes)
-    return events.withColumn("message", joined_text())
+        return distinct_lines(lines).withColumn("raw_lines", F.array(F.struct(*RAW_LINE)))
+    return as_one_line(gather_events(lines, formats, block_bytes))

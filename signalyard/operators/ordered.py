@@ -35,7 +35,7 @@ def rank_rows(
     last_rank = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_slice"))
     shifts = slices.select(*keys, "_slice", (last_rank - F.col("_last_place")).alias("_shift"))
     rank = F.col("_place") + F.col("_shift")
-    return placed.join(shifts, [*keys, "_slice"]).select(*rows.columns, rank.alias(name))
+    return placed.join(shifts, [*keys, "_slice"], "left").select(*rows.columns, rank.alias(name))
 
 
 def top_rows(
@@ -67,7 +67,7 @@ def number_rows(
     offsets = sizes.select(*keys, "_block", (through - F.col("_rows")).alias("_before"))
     inside = F.row_number().over(Window.partitionBy(*keys, "_block").orderBy(*order))
     number = (F.col("_before") + inside).alias(name)
-    return sliced.join(offsets, [*keys, "_block"]).select(*rows.columns, number)
+    return sliced.join(offsets, [*keys, "_block"], "left").select(*rows.columns, number)
 
 
 def previous_value(
@@ -87,7 +87,7 @@ def previous_value(
     carried = closing.select(*keys, "_block", opening.alias("_opening"))
     inside = F.last(value, True).over(earlier.partitionBy(*keys, "_block").orderBy(order))
     previous = F.coalesce(inside, F.col("_opening")).alias(name)
-    return sliced.join(carried, [*keys, "_block"]).select(*rows.columns, previous)
+    return sliced.join(carried, [*keys, "_block"], "left").select(*rows.columns, previous)
 
 
 def latest_time(rows: DataFrame, column: str) -> datetime:

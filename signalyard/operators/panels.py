@@ -5,13 +5,21 @@ is empty belongs to no group and is left out.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions.text import first_case
 from signalyard.operators.rates import RANGE_S, counter_rates
-from signalyard.operators.series import aggregate_vector, as_series, instant_values, time_grid
+from signalyard.operators.series import (
+    aggregate_vector,
+    as_named_series,
+    as_series,
+    instant_values,
+    time_grid,
+)
 
 PANEL_STEP_S = 10
 # The word shown for each range of ready containers.
@@ -20,27 +28,30 @@ STATUS_RANGES = ((0, 0, "DOWN"), (1, 100, "UP"))
 Group = Mapping[str, Column]
 
 
+def in_some_group(samples: DataFrame, group: Group) -> DataFrame:
+    """The samples that have all of ``group``."""
+    return samples.where(reduce(and_, (value != "" for value in group.values()), F.lit(True)))
+
+
 def grouped_series(samples: DataFrame, group: Group, **optional: Column) -> DataFrame:
     """The series that have all of ``group``, with these and the ``optional`` attributes."""
-    series = as_series(samples, **group, **optional)
-    for name in group:
-        series = series.where(F.col(name) != "")
-    return series
+    return as_series(in_some_group(samples, group), **group, **optional)
 
 
-def panel_values(samples: DataFrame, group: Group, **optional: Column) -> DataFrame:
-    """Every series on the panel grid."""
-    return instant_values(grouped_series(samples, group, **optional), PANEL_STEP_S)
+def panel_lines(samples: DataFrame, group: Group) -> DataFrame:
+    """Every series by itself on the panel grid, with its ``label_key`` and ``group``."""
+    return instant_values(as_named_series(in_some_group(samples, group), **group), PANEL_STEP_S)
 
 
 def panel_totals(samples: DataFrame, group: Group, **optional: Column) -> DataFrame:
-    """``series``, ``total`` and ``mean`` per group and instant."""
-    return aggregate_vector(panel_values(samples, group, **optional), [*group, *optional])
+    """``series``, ``total`` and ``mean`` per group, ``optional`` attributes and instant."""
+    vector = instant_values(grouped_series(samples, group, **optional), PANEL_STEP_S)
+    return aggregate_vector(vector, [*group, *optional])
 
 
 def ready_counts(samples: DataFrame, group: Group) -> DataFrame:
     """``ready``: the number of series at exactly 1. Instants with none have no row."""
-    ready = panel_values(samples, group).where("value = 1")
+    ready = instant_values(grouped_series(samples, group), PANEL_STEP_S).where("value = 1")
     return ready.groupBy(*group, "t").agg(F.count("*").alias("ready"))
 
 

@@ -1,6 +1,6 @@
 """Finding what is near a position by an equi-join on cubes of space."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +22,10 @@ def join_within_reach(
     places: DataFrame,
     spans: Mapping[str, tuple[Column, Column]],
     reach_m: float,
-    keys: Sequence[str],
+    key: str,
     how: str = "inner",
 ) -> DataFrame:
-    """Join each position once to every place with equal ``keys`` that may be within ``reach_m``.
+    """Join each position once to every place with an equal ``key`` that may be within ``reach_m``.
 
     ``spans`` gives a place's least and greatest coordinate on each axis. The caller filters the
     candidates by their true distance.
@@ -38,4 +38,4 @@ def join_within_reach(
     corner = F.struct(*(F.col(f"_cube_{axis}").alias(axis) for axis in AXES))
     copies = places.withColumn("_cube", corner).drop(*(f"_cube_{axis}" for axis in AXES))
     located = positions.withColumn("_cube", cube(side))
-    return skew_join(located, copies, [*keys, "_cube"], how).drop("_cube")
+    return skew_join(located, copies, [key, "_cube"], how).drop("_cube")

@@ -60,10 +60,10 @@ def _selector(names: Column, values: Column) -> Column:
 
 def read_conditions(policies: DataFrame) -> DataFrame:
     """One row per workload and ``direction`` that it has a condition for, ``readable`` or not."""
-    text = F.col("text")
+    text, texts = F.col("text"), F.map_from_arrays(F.lit(list(DIRECTIONS)), F.array(*DIRECTIONS))
     names, values = (F.regexp_extract_all(text, F.lit(_PAIR), group) for group in (1, 2))
     return (
-        policies.unpivot("workload_id", list(DIRECTIONS), "direction", "text")
+        policies.select("workload_id", F.explode(texts).alias("direction", "text"))
         .where(text.isNotNull())
         .withColumn("metric", F.regexp_extract(text, _CONDITION, 1))
         .select(

@@ -24,8 +24,8 @@ from signalyard.functions.text import whole
 from signalyard.functions.times import MICROS
 
 LOOKBACK_S = 300
-# Together these identify a set of labels, even if its values hold commas or equals signs.
-LABEL_SET = ("label_hash", "label_key")
+# The two halves of a 128-bit hash that stands for a set of labels in shuffles and sorts.
+LABEL_SET = ("labels_high", "labels_low")
 _BLOCK_LOOKBACKS = 6
 _GRID_PAGE_STEPS = 4096
 
@@ -59,17 +59,25 @@ def select_samples(samples: DataFrame, metric: str, *matchers: Matcher) -> DataF
 
 
 def with_label_set(rows: DataFrame) -> DataFrame:
-    """Add the columns ``LABEL_SET`` for the map ``labels``."""
-    identity = {"label_hash": F.xxhash64("_entries"), "label_key": entries_text("_entries")}
-    with_entries = rows.withColumn("_entries", label_entries("labels"))
-    return with_entries.withColumns(identity).drop("_entries")
+    """Add the columns ``LABEL_SET`` and the readable ``label_key`` for the map ``labels``."""
+    hashes = {name: F.xxhash64(F.lit(seed), "_entries") for seed, name in enumerate(LABEL_SET)}
+    return (
+        rows.withColumn("_entries", label_entries("labels"))
+        .withColumns({**hashes, "label_key": entries_text("_entries")})
+        .drop("_entries")
+    )
 
 
-def as_series(samples: DataFrame, **attributes: Column) -> DataFrame:
-    """Series rows for the finite samples, with ``attributes`` computed from metric and labels."""
+def as_named_series(samples: DataFrame, **attributes: Column) -> DataFrame:
+    """Series rows for the finite samples, with their ``label_key`` and the given ``attributes``."""
     named = [value.alias(name) for name, value in attributes.items()]
     finite = with_label_set(samples.where(is_finite("value")))
-    return finite.select(*LABEL_SET, "metric", *named, "ts", "value")
+    return finite.select(*LABEL_SET, "metric", "label_key", *named, "ts", "value")
+
+
+def as_series(samples: DataFrame, **attributes: Column) -> DataFrame:
+    """``as_named_series`` without the label text, for results that do not show single series."""
+    return as_named_series(samples, **attributes).drop("label_key")
 
 
 def series_columns(series: DataFrame) -> list[str]:

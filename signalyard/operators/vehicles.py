@@ -3,7 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.functions.geo import AXES, WORLD, Box, chord_m, space_position, tile_id, tile_x, tile_y
+from signalyard.functions.geo import (
+    WORLD,
+    Box,
+    great_circle_m,
+    space_position,
+    tile_id,
+    tile_x,
+    tile_y,
+)
 from signalyard.functions.times import floor_millis, floor_time
 from signalyard.operators.density import cluster_points
 from signalyard.operators.joins import skew_join
@@ -116,21 +124,21 @@ def cluster_summaries(members: DataFrame) -> DataFrame:
 def nearest_stops(reports: DataFrame, stops: DataFrame, radius_m: float) -> DataFrame:
     """``(vehicle_id, ts, route_id, stop_id)`` for each counted report: the nearest stop of its
     route within ``radius_m``, ties to the least id, or null."""
-    place = space_position(F.col("longitude"), F.col("latitude"))
-    reach = chord_m(radius_m)
+    here = F.col("longitude"), F.col("latitude")
+    there = F.col("stop_longitude"), F.col("stop_latitude")
     stop_places = (
         stops.where(lies_in(WORLD))
         .groupBy("route_id", "longitude", "latitude")
-        .agg(F.min("stop_id").alias("stop_id"))
-        .select("route_id", "stop_id", *(place[axis].alias(f"stop_{axis}") for axis in AXES))
+        .agg(F.min("stop_id"))
+        .toDF("route_id", "stop_longitude", "stop_latitude", "stop_id")
     )
-    needed = reports.select("report_id", *REPORT, "route_id", "longitude", "latitude")
-    spans = {axis: (F.col(f"stop_{axis}"), F.col(f"stop_{axis}")) for axis in AXES}
+    positions = counted_reports(reports.select("report_id", *REPORT, "route_id", *here))
+    spans = {axis: (value, value) for axis, value in space_position(*there).items()}
     candidates = join_within_reach(
-        counted_reports(needed).withColumns(place), stop_places, spans, reach, ["route_id"], "left"
+        positions.withColumns(space_position(*here)), stop_places, spans, radius_m, "route_id", "left"
     )
-    squared = sum((F.col(axis) - F.col(f"stop_{axis}")) ** 2 for axis in AXES)
-    nearest = F.min(F.when(squared <= reach**2, F.struct(squared, "stop_id")))
+    distance = great_circle_m(here, there)
+    nearest = F.min(F.when(distance <= radius_m, F.struct(distance, "stop_id")))
     return candidates.groupBy(*REPORT, "route_id").agg(nearest["stop_id"].alias("stop_id"))
 
 

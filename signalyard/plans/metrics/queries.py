@@ -19,6 +19,7 @@ from signalyard.operators.relabel import ADDRESS, relabel_targets
 from signalyard.operators.series import (
     Matcher,
     aggregate_vector,
+    as_named_series,
     as_series,
     distinct_samples,
     divide_vectors,
@@ -55,7 +56,7 @@ def _metric(spark: SparkSession, data_dir: str, name: str, *matchers: Matcher) -
 
 
 def _each_minute(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return instant_values(as_series(_metric(spark, data_dir, name)), MINUTE_S)
+    return instant_values(as_named_series(_metric(spark, data_dir, name)), MINUTE_S)
 
 
 def _labels(*names: str, **renamed: str) -> dict[str, Column]:
@@ -145,7 +146,8 @@ def topic_traffic_from_mbeans(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Namespace(spark, scratch_path(spark, "metrics"))
     stored = ingest_readings(of_topics, targets, store, [bean_rules.KAFKA], pods)
     group = _labels(namespace="kubernetes_namespace", pod="kubernetes_pod_name")
-    vector = panels.panel_values(stored.scan(), group, target_id=F.col("target_id"))
+    series = panels.grouped_series(stored.scan(), group, target_id=F.col("target_id"))
+    vector = instant_values(series, panels.PANEL_STEP_S)
     return aggregate_vector(vector, list(group)).withColumnRenamed("total", "bytes_in").drop("mean")
 
 
@@ -156,13 +158,13 @@ def series_select(
     matchers: Sequence[Matcher] = UNZONED_SERVICE_PODS,
 ) -> DataFrame:
     """The samples of ``metric`` whose labels meet ``matchers``."""
-    series = as_series(_metric(spark, data_dir, metric, *matchers))
+    series = as_named_series(_metric(spark, data_dir, metric, *matchers))
     return distinct_samples(series).select("label_key", "ts", "value")
 
 
 def series_instant_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series at every whole minute, carried forward for at most five minutes."""
-    vector = instant_values(as_series(_samples(spark, data_dir)), MINUTE_S)
+    vector = instant_values(as_named_series(_samples(spark, data_dir)), MINUTE_S)
     return vector.select("metric", "label_key", "t", "sample_ts", "value")
 
 
@@ -196,7 +198,7 @@ def series_or(spark: SparkSession, data_dir: str) -> DataFrame:
 def counter_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every counter's per-second rate over five minutes, corrected for resets, at each minute."""
     counters = _samples(spark, data_dir).where(F.col("metric").endswith("_total"))
-    rates = counter_rates(as_series(counters), MINUTE_S).where("samples > 1")
+    rates = counter_rates(as_named_series(counters), MINUTE_S).where("samples > 1")
     return rates.select("metric", "label_key", "t", "samples", "increase", "rate")
 
 
@@ -211,15 +213,15 @@ def stream_counter_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' current, average and greatest value, as a panel's legend shows them."""
     samples = _samples(spark, data_dir)
-    summary = summarize_series(as_series(samples), panels.PANEL_STEP_S, latest_time(samples, "ts"))
-    return summary.select(
+    until = latest_time(samples, "ts")
+    return summarize_series(as_named_series(samples), panels.PANEL_STEP_S, until).select(
         "metric", "label_key", "instants", "last_t", "current_value", "avg_value", "max_value"
     )
 
 
 def disk_usage_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend of every container's disk use, and where it leads in a day."""
-    series = as_series(_metric(spark, data_dir, metrics.FILE_SYSTEM))
+    series = as_named_series(_metric(spark, data_dir, metrics.FILE_SYSTEM))
     return linear_forecast(series, DAY_S).select(
         "label_key",
         "samples",
@@ -287,9 +289,9 @@ def panel_container_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = _samples(spark, data_dir)
     usage = samples.where(F.col("metric").isin(metrics.MEMORY, metrics.FILE_SYSTEM))
     group = _labels("namespace", "pod_name", "container_name")
-    resource = F.when(F.col("metric") == metrics.MEMORY, "memory").otherwise("fs")
-    vector = panels.panel_values(usage, group, resource=resource)
-    return vector.select("resource", "label_key", "t", *group, F.col("value").alias("bytes"))
+    resource = F.when(F.col("metric") == metrics.MEMORY, "memory").otherwise("fs").alias("resource")
+    vector = panels.panel_lines(usage, group)
+    return vector.select(resource, "label_key", "t", *group, F.col("value").alias("bytes"))
 
 
 def panel_request_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,6 +313,6 @@ def panel_alive_workers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live workers of every compute master over time."""
     group = _labels(namespace="kubernetes_namespace", release="release", pod="kubernetes_pod_name")
     of_own_release = F.col("pod").contains(F.concat(F.lit("-"), "release", F.lit("-")))
-    vector = panels.panel_values(_metric(spark, data_dir, metrics.ALIVE_WORKERS), group)
+    vector = panels.panel_lines(_metric(spark, data_dir, metrics.ALIVE_WORKERS), group)
     workers = F.col("value").alias("workers")
     return vector.where(of_own_release).select("label_key", "t", *group, workers)

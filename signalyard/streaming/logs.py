@@ -17,17 +17,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from signalyard.operators.joins import skew_join
 from signalyard.operators.log_formats import LogFormat, index_name
-from signalyard.operators.multiline import FILE, LINE, gather_events, mark_continuations
+from signalyard.operators.multiline import FILE, LINE, RAW_LINES_TYPE, as_one_line, gather_events
 from signalyard.sources.commits import Load
 from signalyard.sources.inputs import SCHEMAS
 from signalyard.sources.keyed import KeyedTable, TableSpec
-from signalyard.sources.log_indices import RAW_LINES_TYPE, from_stored, open_log_store, to_stored
+from signalyard.sources.log_indices import from_stored, open_log_store, to_stored
 from signalyard.sources.topics import Topic
 from signalyard.streaming.runs import StreamRun, cached
 
 _TAILS = TableSpec(
-    "host string, source string, index_name string, byte_offset bigint, log_host string, "
-    f"read_at timestamp, raw_lines {RAW_LINES_TYPE}",
+    "host string, source string, index_name string, byte_offset bigint, "
+    f"raw_lines {RAW_LINES_TYPE}",
     key=(*FILE, "index_name"),
 )
 
@@ -45,8 +45,8 @@ def ingest_log_stream(
             cached(_reopened_events(lines, carried, store)) as reopened,
             cached(_join_again(lines, reopened, formats)) as events,
         ):
-            absorbed = _absorbed_events(reopened, events)
-            store.upsert(to_stored(events, formats), load, delete=absorbed, unique=True)
+            rows = to_stored(as_one_line(events), formats)
+            store.upsert(rows, load, delete=_absorbed_events(reopened, events), unique=True)
             untouched = carried.join(reopened, list(LINE), "left_anti")
             tails.replace(_last_per_index(untouched.unionByName(events)), load=load)
         tails.vacuum()
@@ -74,14 +74,9 @@ def _reopened_events(lines: DataFrame, tails: DataFrame, store: KeyedTable) -> D
 
 
 def _join_again(lines: DataFrame, reopened: DataFrame, formats: Sequence[LogFormat]) -> DataFrame:
-    old_lines = reopened.select(
-        *FILE, "log_host", "read_at", F.col("byte_offset").alias("start"), F.inline("raw_lines")
-    )
-    # Only an event's first line has its own format tag here; the rest are known to continue it.
-    continues = F.col("continues") | (F.col("byte_offset") > F.col("start"))
-    old_marked = mark_continuations(old_lines, formats).withColumn("continues", continues)
-    marked = mark_continuations(lines, formats).unionByName(old_marked.drop("start"))
-    return gather_events(marked).withColumn("index_name", index_name("host", "read_at"))
+    old_lines = reopened.select(*FILE, F.inline("raw_lines"))
+    events = gather_events(lines.unionByName(old_lines), formats)
+    return events.withColumn("index_name", index_name("host", F.col("raw_lines")[0]["read_at"]))
 
 
 def _absorbed_events(reopened: DataFrame, events: DataFrame) -> DataFrame:
@@ -91,5 +86,5 @@ def _absorbed_events(reopened: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def _last_per_index(events: DataFrame) -> DataFrame:
-    last = F.max_by(F.struct("byte_offset", "log_host", "read_at", "raw_lines"), "byte_offset")
+    last = F.max_by(F.struct("byte_offset", "raw_lines"), "byte_offset")
     return events.groupBy(*_TAILS.key).agg(last.alias("last")).select(*_TAILS.key, "last.*")

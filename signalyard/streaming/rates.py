@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from signalyard.functions.times import MICROS
 from signalyard.operators.joins import skew_join
 from signalyard.operators.rates import RANGE_S, counter_rates
-from signalyard.operators.series import LABEL_SET, as_series, select_samples
+from signalyard.operators.series import LABEL_SET, as_named_series, select_samples
 from signalyard.sources.commits import Load
 from signalyard.sources.inputs import SCHEMAS
 from signalyard.sources.keyed import KeyedTable, Namespace, TableSpec
@@ -21,14 +21,15 @@ from signalyard.streaming.runs import StreamRun, cached
 
 _HOUR = 3600 * MICROS
 _RANGE = RANGE_S * MICROS
+_SERIES = ", ".join([*(f"{half} bigint" for half in LABEL_SET), "label_key string"])
 
 RATES = TableSpec(
-    "label_hash bigint, label_key string, t timestamp, rate double",
+    f"{_SERIES}, t timestamp, rate double",
     key=(*LABEL_SET, "t"),
     partition_by=f"floor(unix_micros(t) / {_HOUR})",
 )
 _SEEN_SAMPLES = TableSpec(
-    "label_hash bigint, label_key string, ts timestamp, value double",
+    f"{_SERIES}, ts timestamp, value double",
     key=(*LABEL_SET, "ts"),
     newest_by=("value",),
     partition_by=f"floor(unix_micros(ts) / {_HOUR})",
@@ -48,7 +49,7 @@ def keep_rates(
     seen = KeyedTable(spark, run.state_path("samples"), _SEEN_SAMPLES).create()
 
     def refresh(samples: DataFrame, load: Load) -> None:
-        with cached(as_series(select_samples(samples, metric))) as fresh:
+        with cached(as_named_series(select_samples(samples, metric))) as fresh:
             seen.upsert(fresh, load)
             rates.upsert(_changed_rates(fresh, seen, step_s), load, unique=True)
 
