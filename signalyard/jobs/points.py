@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.functions.numbers import is_finite
+from signalyard.functions.numbers import floor_to, is_finite
 from signalyard.functions.times import DAY_S, MICROS, floor_time, instant, to_micros
 from signalyard.operators.points import (
     RetentionRule,
@@ -54,19 +54,18 @@ class PointStore:
         come in any order and may be repeated.
         """
         usable = points.where(is_finite("value") & (F.col("ts") <= instant(now)))
-        changed = self._tables[0].upsert(usable.withColumns(self._slot_of("ts", level=0)))
+        step_s = F.col("tier.step_s")
+        finest = usable.withColumn("tier", self._tier(0)).withColumns(
+            {"step_s": step_s, "retention_days": F.col("tier.days"), "slot": floor_time("ts", step_s)}
+        )
+        changed = self._tables[0].upsert(finest)
         for level in range(1, len(self._tables)):
-            touched = usable.select("path", self._slot_of("ts", level)["slot"].alias("coarse"))
-            coarse = self._slot_of("slot", level)
-            finer = (
-                self._tables[level - 1]
-                .scan(changed)
-                .withColumn("coarse", coarse["slot"])
-                .join(touched.distinct(), ["path", "coarse"], "left_semi")
+            finer = self._tables[level - 1].scan(changed, self._slots_below(usable, level))
+            tier = self._tier(level)
+            slots = roll_up(finer, tier["step_s"], self._rollups)
+            changed = self._tables[level].upsert(
+                slots.withColumn("retention_days", tier["days"]), unique=True
             )
-            slots = roll_up(finer, coarse["step_s"], self._rollups)
-            kept = slots.withColumn("retention_days", coarse["retention_days"])
-            changed = self._tables[level].upsert(kept, unique=True)
 
     def expire(self, now: datetime) -> None:
         """Remove each slot that is not later than ``now`` minus the retention of its tier."""
@@ -88,11 +87,18 @@ class PointStore:
             slots = slots.unionByName(tier)
         return slots
 
-    def _slot_of(self, ts: str, level: int) -> dict[str, Column]:
-        """Where the time ``ts`` of a row's path goes at ``level``; nulls if it has no such tier."""
-        tier = F.get(retention_rule(self._retention)["tiers"], level)
-        return {
-            "step_s": tier["step_s"],
-            "retention_days": tier["days"],
-            "slot": floor_time(ts, tier["step_s"]),
-        }
+    def _tier(self, level: int) -> Column:
+        """The tier of a row's path at ``level``; null if it has none."""
+        return F.get(retention_rule(self._retention)["tiers"], level)
+
+    def _slots_below(self, points: DataFrame, level: int) -> DataFrame:
+        """``(path, slot)`` of all the finer slots inside those at ``level`` that ``points`` touch."""
+        fine_s, coarse_s = self._tier(level - 1)["step_s"], self._tier(level)["step_s"]
+        start = floor_to(F.unix_seconds("ts"), coarse_s).alias("start")
+        inside = F.sequence("start", F.col("start") + coarse_s - 1, fine_s)
+        return (
+            points.select("path", start)
+            .distinct()
+            .select("path", F.explode(inside).alias("slot"))
+            .withColumn("slot", F.timestamp_seconds("slot"))
+        )

@@ -6,12 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions.times import instant
-from signalyard.operators.scaling import (
-    condition_firings,
-    decide,
-    read_conditions,
-    scaling_policies,
-)
+from signalyard.operators.scaling import Conditions, decide, scaling_policies
 from signalyard.operators.series import values_at
 from signalyard.sources.keyed import KeyedTable, Namespace, TableSpec
 
@@ -36,7 +31,7 @@ def poll_autoscaler(
     """
     t = instant(poll_time)
     policies = scaling_policies(workloads, workload_namespace)
-    firings = condition_firings(read_conditions(policies), samples, lambda rows: values_at(rows, t))
+    firings = Conditions(policies).firings(samples, lambda series: values_at(series, t))
     decisions = store.create_table("decisions", DECISIONS)
     decisions.upsert(decide(policies, firings, F.array(t)), unique=True)
     return decisions

@@ -11,6 +11,7 @@ from signalyard.functions.labels import label_key
 from signalyard.functions.numbers import is_finite
 from signalyard.functions.text import first_case
 from signalyard.operators.joins import skew_join
+from signalyard.scratch import materialize
 
 _RULE_TYPE = (
     "struct<regex:string, metric:string, labels:array<array<string>>, "
@@ -41,11 +42,12 @@ class BeanNaming:
 def name_readings(readings: DataFrame, namings: Sequence[BeanNaming]) -> DataFrame:
     """Add ``metric``, ``labels`` and ``label_key`` to the finite readings that match a rule.
 
-    The same beans are read at every scrape, so the rules run once per distinct bean.
+    The same beans are read at every scrape, so the rules run once per distinct bean. If the names
+    prove small enough to broadcast, the readings are not shuffled at all.
     """
     components = [naming.component for naming in namings]
     usable = readings.where(F.col("component").isin(components) & is_finite("value"))
-    names = name_beans(usable.select("component", "bean").distinct(), namings)
+    names = materialize(name_beans(usable.select("component", "bean").distinct(), namings))
     return skew_join(usable, names, ["component", "bean"])
 
 

@@ -9,11 +9,10 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.operators.joins import skew_join
+from signalyard.operators.joins import narrow_to_keys, skew_join
 from signalyard.scratch import materialize, materialize_measured
 
 _JUMPS_PER_PASS = 3
-_MAX_BROADCAST_IDS = 1_000_000
 
 
 def _stored(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
@@ -37,8 +36,8 @@ def follow_links(links: DataFrame) -> DataFrame:
     settled, open_count = latest.limit(0), None
     while open_count != 0:
         open_links, known = latest.where(~done), settled.unionByName(latest)
-        if open_count is not None and open_count <= _MAX_BROADCAST_IDS:
-            known = known.join(F.broadcast(open_links.select("tree")), "tree", "left_semi")
+        if open_count is not None:
+            known = narrow_to_keys(known, open_links, "tree", open_count)
         for _ in range(_JUMPS_PER_PASS):
             open_links = _jump(open_links, known)
         settled, earlier_count = settled.unionByName(latest.where(done)), open_count
@@ -79,7 +78,7 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
             .where("source != target")
             .select(*pair)
             .distinct()
-            .join(reached, pair, "left_anti")
+            .join(reached.hint("merge"), pair, "left_anti")
         )
         newest, found = _stored(further.withColumn("hops", F.lit(hops)))
         reached = reached.unionByName(newest)
@@ -95,10 +94,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     remaining, size = _stored(edges.where("a != b").select("a", "b").distinct())
     while size:
-        own, other = (F.struct(F.xxhash64(F.lit(len(merges)), end), F.col(end).alias("id")) for end in "ab")
-        least = remaining.groupBy("a").agg(F.min(F.least(own, other))["id"])
+        own, other = (_by_hash(end, seed=len(merges)) for end in ("a", "b"))
+        least = remaining.groupBy("a").agg(F.min(F.least(own, other))["node"])
         merges.append(materialize(least.toDF("node", "component")))
-        for end in "ab":
+        for end in ("a", "b"):
             renamed = skew_join(remaining, merges[-1].toDF(end, "merged"), [end])
             remaining = renamed.withColumn(end, F.col("merged")).drop("merged")
         remaining, size = _stored(remaining.where("a != b").distinct())
@@ -108,3 +107,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         followed = skew_join(merge, components.toDF("component", "final"), ["component"], "left")
         components = followed.select("node", F.coalesce("final", "component").alias("component"))
     return components
+
+
+def _by_hash(node: str, seed: int) -> Column:
+    return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def skew_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -18,3 +20,15 @@ def skew_join(
     """
     left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, table))
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+
+
+def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key: str, wanted_count: int) -> DataFrame:
+    """Drop, ahead of a costly step, rows whose ``key`` is not in ``wanted``, if that is cheap.
+
+    ``wanted_count`` is the measured number of wanted rows. Up to a million, their 8-byte hashes are
+    broadcast; beyond, all rows stay. The caller's result must not depend on which happens.
+    """
+    if wanted_count > MAX_BROADCAST_KEYS:
+        return rows
+    hashes = F.broadcast(wanted.select(F.xxhash64(key).alias("_wanted")))
+    return rows.join(hashes, F.xxhash64(key) == F.col("_wanted"), "left_semi")

@@ -1,8 +1,8 @@
 """Suggesting the format of a log line from its text.
 
-Formats differ in layout, not in what they say. A line is therefore reduced to its shape, with a
-symbol for each digit and each run of letters, and naive Bayes is trained on the character n-grams
-of the whole shape. Lines repeat few shapes, so training reads one weighted row per shape.
+Formats differ in layout, not in what they say. A line is therefore reduced to its shape, with one
+symbol for each word and each number, and naive Bayes is trained on the character n-grams of the
+whole shape. Lines repeat few shapes, so both training and prediction see each shape once.
 """
 
 from dataclasses import dataclass
@@ -12,27 +12,24 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalyard.operators.joins import skew_join
 from signalyard.scratch import materialize_measured
 
-GRAM_LENGTH = 5
-FEATURES = 1 << 14
-# What stands in a shape for words in capitals, for all other words, and for a digit.
-_SYMBOLS = ((r"\p{Lu}+", "A"), (r"A?[\p{Ll}\p{Lo}][\p{Ll}\p{Lo}A]*", "a"), (r"\d", "0"))
+GRAM_LENGTH = 8
+FEATURES = 1 << 15
 
 
-def line_shape(message: Column) -> Column:
-    """The layout of a line: ``[INFO] 12:05 Disk full`` becomes ``[A] 00:00 a a``."""
-    for pattern, symbol in _SYMBOLS:
-        message = F.regexp_replace(message, pattern, symbol)
-    return message
+def line_shape(message: Column | str) -> Column:
+    """The layout of a line: ``[INFO] 12:05 Disk full`` becomes ``[a] 0:0 a a``."""
+    return F.regexp_replace(F.regexp_replace(message, r"\p{L}+", "a"), "[0-9]+", "0")
 
 
-def _with_features(rows: DataFrame, shape: Column) -> DataFrame:
+def _with_features(shapes: DataFrame) -> DataFrame:
     # The padding gives the start and the end of a line n-grams of their own.
-    padded = F.concat(F.lit("S" * (GRAM_LENGTH - 1)), shape, F.lit("E" * (GRAM_LENGTH - 1)))
+    padded = F.concat(F.lit("S" * (GRAM_LENGTH - 1)), "shape", F.lit("E" * (GRAM_LENGTH - 1)))
     grams = F.regexp_extract_all(padded, F.lit(rf"(?s)(?=(.{{{GRAM_LENGTH}}}))"), 1)
-    hasher = HashingTF(inputCol="_grams", outputCol="features", numFeatures=FEATURES, binary=True)
-    return hasher.transform(rows.withColumn("_grams", grams))
+    hasher = HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True)
+    return hasher.transform(shapes.withColumn("grams", grams))
 
 
 @dataclass(frozen=True)
@@ -44,22 +41,21 @@ class FormatClassifier:
 
     @classmethod
     def train(cls, examples: DataFrame) -> "FormatClassifier":
-        """Learn ``log_host`` from ``message``."""
+        """Learn ``log_host`` from ``shape``, the ``line_shape`` of each example."""
         shapes, measures = materialize_measured(
-            examples.groupBy("log_host", line_shape(F.col("message")).alias("shape")).count(),
-            labels=F.collect_set("log_host"),
+            examples.groupBy("log_host", "shape").count(), labels=F.collect_set("log_host")
         )
         labels = sorted(measures["labels"])
         if not labels:
             return cls(labels, None)
         number = F.array_position(F.lit(labels), F.col("log_host")) - 1
-        training = _with_features(shapes, F.col("shape")).withColumn("label", number)
+        training = _with_features(shapes).withColumn("label", number)
         return cls(labels, NaiveBayes(weightCol="count", smoothing=0.01).fit(training))
 
     def predict(self, lines: DataFrame) -> DataFrame:
-        """Add ``predicted``, the likeliest label of each line's ``message``."""
+        """Add ``predicted``, the likeliest label of each line's ``shape``."""
         if self.model is None:
             return lines.withColumn("predicted", F.lit(None).cast("string"))
-        scored = self.model.transform(_with_features(lines, line_shape(F.col("message"))))
+        scored = self.model.transform(_with_features(lines.select("shape").distinct()))
         predicted = F.get(F.lit(self.labels), F.col("prediction").cast("int"))
-        return scored.select(*lines.columns, predicted.alias("predicted"))
+        return skew_join(lines, scored.select("shape", predicted.alias("predicted")), ["shape"], "left")

@@ -66,19 +66,16 @@ def structure_events(events: DataFrame, formats: Sequence[LogFormat]) -> DataFra
     existing column keeps its value and a new one is null.
 
     Extracting fields one by one would run a pattern once per field. Instead, one replacement lays
-    out the pattern's number and all its groups, and the fields are cut from that text.
+    out the pattern's number and all its groups, and that text is split into the fields.
     """
     patterns = [pattern for each in formats for pattern in each.patterns]
     laid_out = first_case(
         (F.col("log_host") == each.name, _lay_out(each.patterns, patterns)) for each in formats
     )
 
-    def part(position: Column) -> Column:
-        return F.split_part("_laid_out", F.lit(_CUT), position)
-
     def group(name: str) -> Column:
         numbers = constant([_groups(pattern).get(name) for pattern in patterns], "array<int>")
-        return part(F.get(numbers, F.col("_pattern")) + 2)
+        return F.get("_parts", F.get(numbers, F.col("_pattern")) + 1)
 
     def field_value(field: str) -> Column:
         value = group(field)
@@ -89,10 +86,10 @@ def structure_events(events: DataFrame, formats: Sequence[LogFormat]) -> DataFra
     fields = {field: field_value(field) for field in captured_fields(formats)}
     parsed = F.isnotnull("_pattern") | ~has_format([each for each in formats if each.strict])
     return (
-        events.withColumn("_laid_out", laid_out)
-        .withColumn("_pattern", F.nullif(part(F.lit(2)), F.lit("")).cast("int"))
+        events.withColumn("_parts", F.split(laid_out, _CUT))
+        .withColumn("_pattern", F.get("_parts", 1).cast("int"))
         .withColumns({**fields, "parsed": parsed})
-        .drop("_laid_out", "_pattern")
+        .drop("_parts", "_pattern")
     )
 
 

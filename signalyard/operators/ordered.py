@@ -1,4 +1,4 @@
-"""Ranks and look-backs inside groups of any size.
+"""Ranks, running totals and look-backs inside groups of any size.
 
 A plain window sorts each group in one task, which stalls when one group holds a large share of a
 table. The operators here cut groups into slices, work inside each slice, and pass only one summary
@@ -8,7 +8,7 @@ row per slice through a window over the whole group. Group keys must not be null
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from signalyard.functions.times import EPOCH, from_micros
@@ -54,20 +54,25 @@ def top_rows(
     return candidates.withColumn(name, rank).where(F.col(name) <= k)
 
 
-def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], block: Column, name: str
+def totals_before(
+    rows: DataFrame, keys: Sequence[str], order: Column, block: Column, **amounts: Column
 ) -> DataFrame:
-    """Number the rows of each group from 1 in ``order``, without storing anything.
+    """Add, under their names, the sums of ``amounts`` over the earlier rows of each row's group.
 
-    ``block`` slices the groups. It must never fall as ``order`` advances.
+    ``block`` slices the groups. Rows are ordered by it first, then by ``order``.
     """
     sliced = rows.withColumn("_block", block)
-    sizes = sliced.groupBy(*keys, "_block").agg(F.count("*").alias("_rows"))
-    through = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_block"))
-    offsets = sizes.select(*keys, "_block", (through - F.col("_rows")).alias("_before"))
-    inside = F.row_number().over(Window.partitionBy(*keys, "_block").orderBy(*order))
-    number = (F.col("_before") + inside).alias(name)
-    return sliced.join(offsets, [*keys, "_block"], "left").select(*rows.columns, number)
+    sums = sliced.groupBy(*keys, "_block").agg(
+        *(F.sum(amount).alias(name) for name, amount in amounts.items())
+    )
+    across = _earlier_rows(keys, F.col("_block"))
+    carried = sums.withColumns({name: F.zeroifnull(F.sum(name).over(across)) for name in amounts})
+    inside = _earlier_rows([*keys, "_block"], order)
+    totals = {
+        name: F.col(name) + F.zeroifnull(F.sum(amount).over(inside))
+        for name, amount in amounts.items()
+    }
+    return sliced.join(carried, [*keys, "_block"], "left").withColumns(totals).drop("_block")
 
 
 def previous_value(
@@ -78,18 +83,21 @@ def previous_value(
     ``order`` must be unique in a group. ``block`` slices the groups and must never fall as
     ``order`` advances.
     """
-    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     sliced = rows.withColumn("_block", block)
     closing = sliced.groupBy(*keys, "_block").agg(
         F.max_by(value, F.when(value.isNotNull(), order)).alias("_closing")
     )
-    opening = F.last("_closing", True).over(earlier.partitionBy(*keys).orderBy("_block"))
+    opening = F.last("_closing", True).over(_earlier_rows(keys, F.col("_block")))
     carried = closing.select(*keys, "_block", opening.alias("_opening"))
-    inside = F.last(value, True).over(earlier.partitionBy(*keys, "_block").orderBy(order))
+    inside = F.last(value, True).over(_earlier_rows([*keys, "_block"], order))
     previous = F.coalesce(inside, F.col("_opening")).alias(name)
     return sliced.join(carried, [*keys, "_block"], "left").select(*rows.columns, previous)
 
 
+def _earlier_rows(keys: Sequence[str], order: Column) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def latest_time(rows: DataFrame, column: str) -> datetime:
     """The latest time in ``column``; the epoch if there is none."""
     micros = rows.agg(F.unix_micros(F.max(column))).first()[0]

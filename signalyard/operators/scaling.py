@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.labels import label
 from signalyard.functions.text import whole
-from signalyard.operators.joins import skew_join
+from signalyard.operators.joins import narrow_to_keys, skew_join
 from signalyard.operators.series import as_series
+from signalyard.scratch import materialize, materialize_measured
 
 POLL_S = 30
 DIRECTIONS = ("up", "down")
@@ -58,8 +59,7 @@ def _selector(names: Column, values: Column) -> Column:
     return F.to_json(F.struct("metric", names.alias("names"), values.alias("values")))
 
 
-def read_conditions(policies: DataFrame) -> DataFrame:
-    """One row per workload and ``direction`` that it has a condition for, ``readable`` or not."""
+def _read_conditions(policies: DataFrame) -> DataFrame:
     text, texts = F.col("text"), F.map_from_arrays(F.lit(list(DIRECTIONS)), F.array(*DIRECTIONS))
     names, values = (F.regexp_extract_all(text, F.lit(_PAIR), group) for group in (1, 2))
     return (
@@ -79,28 +79,36 @@ def read_conditions(policies: DataFrame) -> DataFrame:
     )
 
 
-def condition_firings(
-    conditions: DataFrame, samples: DataFrame, to_vector: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """``(workload_id, direction, t)`` for each poll at which a condition fires.
+class Conditions:
+    """The conditions of ``policies``, read once so that any number of polls can test them.
 
-    ``to_vector`` gives the values of series rows at the polls, as ``instant_values`` does.
+    ``rows`` has one row per workload and ``direction`` with a condition, ``readable`` or not.
     """
-    readable = conditions.where("readable")
-    shapes = readable.select("metric", "names").distinct()
-    selector = _selector(F.col("names"), F.transform("names", label))
-    offered = skew_join(samples, shapes, ["metric"]).withColumn("selector", selector)
-    watched = skew_join(offered, readable.select("selector").distinct(), ["selector"])
-    extremes = (
-        to_vector(as_series(watched, selector=F.col("selector")))
-        .groupBy("selector", "t")
-        .agg(F.min("value").alias("lowest"), F.max("value").alias("highest"))
-    )
-    return (
-        skew_join(readable, extremes, ["selector"])
-        .where("IF(above, highest > threshold, lowest < threshold)")
-        .select("workload_id", "direction", "t")
-    )
+
+    def __init__(self, policies: DataFrame):
+        self.rows, measures = materialize_measured(_read_conditions(policies), size=F.count("*"))
+        self._size = measures["size"]
+        self._readable = self.rows.where("readable")
+        self._label_names = materialize(self._readable.select("metric", "names").distinct())
+
+    def firings(self, samples: DataFrame, to_vector: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``(workload_id, direction, t)`` for each poll at which a condition fires.
+
+        ``to_vector`` gives the values of series rows at the polls, as ``instant_values`` does.
+        """
+        selector = _selector(F.col("names"), F.transform("names", label))
+        offered = skew_join(samples, self._label_names, ["metric"]).withColumn("selector", selector)
+        watched = narrow_to_keys(offered, self._readable, "selector", self._size)
+        extremes = (
+            to_vector(as_series(watched, selector=F.col("selector")))
+            .groupBy("selector", "t")
+            .agg(F.min("value").alias("lowest"), F.max("value").alias("highest"))
+        )
+        return (
+            skew_join(self._readable, extremes, ["selector"])
+            .where("IF(above, highest > threshold, lowest < threshold)")
+            .select("workload_id", "direction", "t")
+        )
 
 
 def decide(policies: DataFrame, firings: DataFrame, polls: Column) -> DataFrame:

@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.functions.times import utc_day
 from signalyard.jobs.logs import ingest_logs
 from signalyard.operators.log_analysis import (
     errors_with_readiness,
@@ -14,7 +13,7 @@ from signalyard.operators.log_analysis import (
     search_field,
     with_hit_total,
 )
-from signalyard.operators.log_classifier import FormatClassifier
+from signalyard.operators.log_classifier import FormatClassifier, line_shape
 from signalyard.operators.log_formats import (
     LogFormat,
     captured_fields,
@@ -25,7 +24,7 @@ from signalyard.operators.log_formats import (
 from signalyard.operators.multiline import LINE, distinct_lines, join_lines, joined_text
 from signalyard.presets.log_formats import LOG_FORMATS, formats_named
 from signalyard.presets.routes import ROUTES
-from signalyard.scratch import scratch_path
+from signalyard.scratch import materialize, scratch_path
 from signalyard.sources.inputs import read_table
 from signalyard.sources.log_indices import open_log_store
 from signalyard.streaming.logs import ingest_log_stream
@@ -137,11 +136,11 @@ def log_format_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     labelled = has_format(LOG_FORMATS)
     held_out = labelled & (F.col("byte_offset") % HELD_OUT_EVERY == 0)
-    lines = _lines(spark, data_dir).withColumn("held_out", held_out)
-    for_training = labelled & ~F.col("held_out")
-    classifier = FormatClassifier.train(distinct_lines(lines.where(for_training)))
-    predicted = classifier.predict(distinct_lines(lines.where(~for_training)))
-    return predicted.select(*LINE, "log_host", "held_out", "predicted")
+    shaped = _lines(spark, data_dir).select(*LINE, "log_host", line_shape("message").alias("shape"))
+    lines = materialize(distinct_lines(shaped))
+    for_training = labelled & ~held_out
+    predicted = FormatClassifier.train(lines.where(for_training)).predict(lines.where(~for_training))
+    return predicted.select(*LINE, "log_host", held_out.alias("held_out"), "predicted")
 
 
 def log_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +148,7 @@ def log_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     store = ingest_logs(_lines(spark, data_dir), scratch_path(spark, "logs"), LOG_FORMATS)
     return (
         store.scan()
-        .groupBy("received_from", utc_day("ts").alias("day"), "index_name")
+        .groupBy("received_from", "day", "index_name")
         .agg(
             F.count("*").alias("events"),
             F.sum("lines").alias("lines"),

@@ -6,14 +6,9 @@ from pyspark.sql import functions as F
 from signalyard.functions.times import instant
 from signalyard.jobs.scaling import poll_autoscaler
 from signalyard.operators.ordered import latest_time
-from signalyard.operators.scaling import (
-    POLL_S,
-    condition_firings,
-    read_conditions,
-    scaling_policies,
-)
+from signalyard.operators.scaling import POLL_S, Conditions, scaling_policies
 from signalyard.operators.series import instant_values
-from signalyard.scratch import materialize, scratch_path
+from signalyard.scratch import scratch_path
 from signalyard.sources.inputs import read_table
 from signalyard.sources.keyed import Namespace
 from signalyard.streaming.replay import replay
@@ -27,16 +22,14 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 def scale_condition_firings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each scaling condition fired over the metric history, and which never can."""
     workloads, samples = _inputs(spark, data_dir)
-    conditions = materialize(read_conditions(scaling_policies(workloads)))
+    conditions = Conditions(scaling_policies(workloads))
     polled = F.col("t") <= instant(latest_time(samples, "ts"))
-    firings = condition_firings(
-        conditions, samples, lambda rows: instant_values(rows, POLL_S).where(polled)
-    )
+    firings = conditions.firings(samples, lambda rows: instant_values(rows, POLL_S).where(polled))
     history = firings.groupBy("workload_id", "direction").agg(
         F.count("*").alias("fired"), F.min("t").alias("first_fired"), F.max("t").alias("last_fired")
     )
     return (
-        conditions.select("workload_id", "direction", "readable")
+        conditions.rows.select("workload_id", "direction", "readable")
         .join(history, ["workload_id", "direction"], "left")
         .fillna({"fired": 0})
     )

@@ -10,6 +10,7 @@ from signalyard.jobs.trends import TrendsChain, stored_popularity, validate_mess
 from signalyard.operators.frequent import frequent_hashtags
 from signalyard.operators.hashtags import (
     cloud_sizes,
+    count_by_batch,
     count_hashtags,
     extract_hashtags,
     hashtag_reach,
@@ -18,10 +19,12 @@ from signalyard.operators.hashtags import (
 )
 from signalyard.operators.posts import PostFilter, match_selectors, parse_posts
 from signalyard.scratch import scratch_path
+from signalyard.sources.batch_folders import first_lines
 from signalyard.sources.inputs import read_table
 from signalyard.sources.keyed import Namespace
 from signalyard.sources.topics import MESSAGE_SCHEMA, FolderTopic
 from signalyard.streaming.hashtags import (
+    BATCH_S,
     FREQUENT_SUMMARY,
     RANKINGS,
     TOTALS,
@@ -120,6 +123,11 @@ def hashtag_batch_folders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("batch_ms", "hashtag", "count", F.col("rank").cast("int"))
 
 
+def hashtag_batch_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten lines of every five-second batch, as the folder job shows them in its log."""
+    return first_lines(count_by_batch(_messages(spark, data_dir), BATCH_S))
+
+
 def hashtag_totals_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the posts into the table of all-time totals, and read the table back."""
     namespace = Namespace(spark, scratch_path(spark, "trends"))

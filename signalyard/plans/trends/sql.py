@@ -126,6 +126,13 @@ SELECT batch_ms, hashtag, count(*) AS count,
 FROM occurrences GROUP BY batch_ms, hashtag
 """
 
+FIRST_LINES_OF_BATCHES = f"""
+SELECT batch_ms, rank,
+    replace(replace(replace(hashtag, '%', '%25'), chr(10), '%0A'), chr(13), '%0D') || ' ' || count
+        AS line
+FROM ({HASHTAG_BATCH_COUNTS}) WHERE rank <= 10
+"""
+
 TRACKED_RANKING = f"""
 WITH {OCCURRENCES}
 SELECT (row_number() OVER (ORDER BY count(*) DESC, hashtag))::INT AS rank, hashtag,

@@ -52,7 +52,7 @@ def writing_many_folders(spark: SparkSession) -> AbstractContextManager[None]:
     """Settings for a partitioned write."""
     settings = {
         # A small write to many folders is bound by opening files, so it should use every core.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
         # Unlike the default encoding this one has statistics, so time filters skip row groups.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     }

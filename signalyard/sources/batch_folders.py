@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.operators.hashtags import add_counts, ranking_order
+from signalyard.operators.hashtags import add_counts, ranking_order, top_hashtags
 from signalyard.session import listing_many_folders, writing_many_folders
 from signalyard.sources.files import FileSystem
 
@@ -30,6 +30,12 @@ def count_line() -> Column:
     return F.concat_ws(" ", text, F.col("count"))
 
 
+def first_lines(counts: DataFrame, lines: int = 10) -> DataFrame:
+    """``(batch_ms, rank, line)``: how the folder of each batch in ``counts`` begins."""
+    top = top_hashtags(counts, lines, by=["batch_ms"])
+    return top.select("batch_ms", "rank", count_line().alias("line"))
+
+
 def _hashtag_of(line: Column) -> Column:
     text = F.regexp_replace(line, r" [^ ]*\z", "")
     for plain, escaped in reversed(_ESCAPES):

@@ -10,6 +10,7 @@ import re
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import count
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from signalyard.session import listing_many_folders, writing_many_folders
-from signalyard.sources.commits import Commit, CommitLog, Load
+from signalyard.sources.commits import Commit, CommitLog, Layer, Load
 from signalyard.sources.files import FileSystem
 
 _WHOLE_TABLE = ""
@@ -33,10 +34,11 @@ class TableSpec:
         key: The columns that identify a row.
         newest_by: Of rows with one key, the greatest in these columns wins; then the later load.
         summed: Instead of one row winning, the other columns of rows with one key add up.
-        partition_by: An SQL expression over key columns. Each of its values gets its own folders.
+        partition_by: An SQL expression that the key determines. Each value gets its own folders.
         order_by: The order of rows inside files, as ``"column"`` or ``"column desc"``. The default
             is the key.
-        max_layers: A partition is compacted when it has more layers than this.
+        merge_at: Whenever a partition has this many layers of one generation, they become one of
+            the next. Over ``n`` loads a row is thus rewritten about ``log n`` times.
     """
 
     schema: str
@@ -45,7 +47,7 @@ class TableSpec:
     summed: bool = False
     partition_by: str | None = None
     order_by: tuple[str, ...] = ()
-    max_layers: int = 16
+    merge_at: int = 8
 
 
 class KeyedTable:
@@ -68,7 +70,7 @@ class KeyedTable:
 
     def partitions(self) -> list[str]:
         """The names of the stored partitions."""
-        return sorted(self._current().layers)
+        return sorted({layer.partition for layer in self._current().layers})
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the stored partitions that any of ``rows`` would go to."""
@@ -95,14 +97,11 @@ class KeyedTable:
             partitions: Read only these partitions.
             matching: Read only rows that agree with one of these, whose columns are key columns.
         """
-        layers = self._current().layers
-        names = layers.keys() if partitions is None else layers.keys() & set(partitions)
-        chosen = [layers[name] for name in sorted(names)]
-        rows = self._read([folders[0] for folders in chosen if len(folders) == 1], matching)
-        layered = [folder for folders in chosen if len(folders) > 1 for folder in folders]
-        if layered:
-            rows = rows.unionByName(self._merge(self._read(layered, matching)))
-        return rows.where("NOT _deleted").selectExpr(*self._quoted(self._schema.names))
+        chosen = self._current().by_partition(partitions).values()
+        rows = self._read([layers[0] for layers in chosen if len(layers) == 1], matching)
+        if stacked := [layer for layers in chosen if len(layers) > 1 for layer in layers]:
+            rows = rows.unionByName(self._merge(self._read(stacked, matching)))
+        return rows.where("NOT _deleted").drop("_version", "_deleted")
 
     def lookup(self, **key) -> DataFrame:
         """Read the rows with the given values in some or all key columns."""
@@ -132,30 +131,35 @@ class KeyedTable:
         """
         if delete is not None and (self.spec.summed or self.spec.newest_by):
             raise ValueError("keys can be deleted only where the later load wins")
-        changed = self._commit(rows, load, delete=delete, unique=unique)
-        self.compact(self.spec.max_layers)
-        return changed
+        base = self._current()
+        if base.holds(load):
+            return []
+        stamped = self._stamp(rows, base, delete)
+        added = self._write(stamped if unique else self._merge(stamped))
+        self._log.swap_layers(base, added, load=load)
+        self._merge_generations()
+        return [layer.partition for layer in added]
 
     def replace(
         self, rows: DataFrame, partitions: Iterable[str] | None = None, load: Load | None = None
     ) -> None:
         """Put ``rows``, whose keys are unique, in the place of ``partitions`` (default: all)."""
-        replaced = self.partitions() if partitions is None else partitions
-        self._commit(rows, load, replaced=replaced, unique=True)
+        base = self._current()
+        if not base.holds(load):
+            added = self._write(self._stamp(rows, base))
+            self._log.swap_layers(base, added, base.layers_of(partitions), load)
 
-    def compact(self, max_layers: int = 1) -> None:
-        """Rewrite each partition of more than ``max_layers`` layers as a single layer."""
-        layers = self._current().layers
-        crowded = [name for name, folders in layers.items() if len(folders) > max_layers]
-        if crowded:
-            self.replace(self.scan(crowded), crowded)
+    def compact(self) -> None:
+        """Rewrite each partition of several layers as one, so that reading it needs no shuffle."""
+        partitions = self._current().by_partition()
+        if stacked := [name for name, layers in partitions.items() if len(layers) > 1]:
+            self.replace(self.scan(stacked), stacked)
 
     def drop_partitions(self, partitions: Iterable[str]) -> None:
         """Take whole partitions out of the table without reading or writing any rows."""
-        commit, dropped = self._current(), set(partitions)
-        kept = {name: folders for name, folders in commit.layers.items() if name not in dropped}
-        if kept != commit.layers:
-            self._log.append(commit, layers=kept)
+        base = self._current()
+        if dropped := base.layers_of(partitions):
+            self._log.swap_layers(base, [], dropped)
 
     def vacuum(self) -> list[str]:
         """Free the space of replaced and dropped rows. Earlier scans must have finished.
@@ -163,10 +167,13 @@ class KeyedTable:
         Only folders written through this handle are removed. The unused folders of earlier runs
         are returned, for whoever administers the storage to purge.
         """
-        used, unused = self._log.latest().folders(), []
-        for name in self._files.names(f"{self.path}/data"):
-            folders = self._partition_folders(f"data/{name}").values()
-            unused += [f"{self.path}/{folder}" for folder in folders if folder not in used]
+        used = {layer.folder for layer in self._log.latest().layers}
+        unused = [
+            f"{self.path}/{layer.folder}"
+            for name in self._files.names(f"{self.path}/data")
+            for layer in self._layers_in(f"data/{name}")
+            if layer.folder not in used
+        ]
         return [folder for folder in unused if not self._files.discard(folder)]
 
     def _current(self) -> Commit:
@@ -177,22 +184,21 @@ class KeyedTable:
             raise ValueError(f"the table at {self.path} has other columns: {commit.schema}")
         return commit
 
-    @staticmethod
-    def _quoted(names: Iterable[str]) -> list[str]:
-        return [f"`{name}`" for name in names]
-
     def _partition(self) -> Column:
         return F.expr(self.spec.partition_by).cast("string")
 
-    def _read(self, folders: list[str], matching: DataFrame | None) -> DataFrame:
+    def _read(self, layers: list[Layer], matching: DataFrame | None = None) -> DataFrame:
         reader = self.spark.read.schema(f"{self.spec.schema}, _version bigint, _deleted boolean")
-        paths = [f"{self.path}/{folder}" for folder in folders]
+        paths = [f"{self.path}/{layer.folder}" for layer in layers]
         with listing_many_folders(self.spark):
             rows = reader.parquet(*paths, recursiveFileLookup=True)
+        if not layers:
+            # Known to be empty, the rows let the optimizer drop the joins and unions around them.
+            return rows.limit(0)
         return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
     def _merge(self, rows: DataFrame) -> DataFrame:
-        """Reduce stored rows to one per key."""
+        """Reduce stamped rows to one per key."""
         by_key = rows.groupBy(*self.spec.key)
         values = [name for name in self._schema.names if name not in self.spec.key]
         if self.spec.summed:
@@ -204,63 +210,55 @@ class KeyedTable:
         )
         return by_key.agg(winner.alias("_winner")).select(*self.spec.key, "_winner.*")
 
-    def _commit(
-        self,
-        rows: DataFrame,
-        load: Load | None,
-        unique: bool,
-        delete: DataFrame | None = None,
-        replaced: Iterable[str] = (),
-    ) -> list[str]:
-        base = self._current()
-        if base.holds(load):
-            return []
-        layer = self._as_layer(rows, delete, base.version + 1)
-        folder = f"data/{base.version + 1:012d}-{uuid.uuid4().hex[:8]}"
-        self._write(layer if unique else self._merge(layer), f"{self.path}/{folder}")
-
-        written, gone = self._partition_folders(folder), set(replaced)
-        layers = {name: folders for name, folders in base.layers.items() if name not in gone}
-        layers |= {name: [*layers.get(name, []), new] for name, new in written.items()}
-        progress = base.progress | ({load.writer: load.number} if load else {})
-        self._log.append(base, layers=layers, progress=progress)
-        return list(written)
-
-    def _as_layer(self, rows: DataFrame, delete: DataFrame | None, version: int) -> DataFrame:
-        layer = rows.withColumn("_deleted", F.lit(False))
+    def _merge_generations(self) -> None:
+        for generation in count():
+            base, merged = self._current(), []
+            for layers in base.by_partition().values():
+                peers = [layer for layer in layers if layer.generation == generation]
+                if len(peers) >= max(2, self.spec.merge_at):
+                    merged += peers
+            if not merged:
+                return
+            added = self._write(self._merge(self._read(merged)), generation + 1)
+            self._log.swap_layers(base, added, merged)
+
+    def _stamp(self, rows: DataFrame, base: Commit, delete: DataFrame | None = None) -> DataFrame:
+        """Bring rows and deleted keys into the stored form, as part of the commit after ``base``."""
+        rows = rows.withColumn("_deleted", F.lit(False))
         if delete is not None:
-            removals = delete.select(*self.spec.key, F.lit(True).alias("_deleted"))
-            layer = layer.unionByName(removals, allowMissingColumns=True)
+            rows = rows.unionByName(delete.withColumn("_deleted", F.lit(True)), True)
         typed = [
             f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`"
             for field in self._schema
         ]
-        layer = layer.selectExpr(*typed, f"{version}L AS _version", "_deleted")
-        return layer.dropna(subset=[*self.spec.key, *self.spec.newest_by])
+        stamped = rows.selectExpr(*typed, f"{base.version + 1}L AS _version", "_deleted")
+        return stamped.dropna(subset=[*self.spec.key, *self.spec.newest_by])
 
-    def _write(self, layer: DataFrame, path: str) -> None:
+    def _write(self, rows: DataFrame, generation: int = 0) -> list[Layer]:
         order = [
             F.desc(name.removesuffix(" desc")) if name.endswith(" desc") else F.asc(name)
             for name in self.spec.order_by or self.spec.key
         ]
         if self.spec.partition_by:
             # Rebalancing gathers each partition into few files, yet splits one that is too large.
-            layer = layer.withColumn("partition", self._partition()).hint("rebalance", "partition")
-            writer = layer.sortWithinPartitions("partition", *order).write.partitionBy("partition")
+            rows = rows.withColumn("partition", self._partition()).hint("rebalance", "partition")
+            writer = rows.sortWithinPartitions("partition", *order).write.partitionBy("partition")
         else:
-            writer = layer.sortWithinPartitions(*order).write
-        self._files.claim(path)
-        with writing_many_folders(layer.sparkSession):
-            writer.parquet(path)
-
-    def _partition_folders(self, folder: str) -> dict[str, str]:
+            writer = rows.sortWithinPartitions(*order).write
+        folder = f"data/{uuid.uuid4().hex[:16]}"
+        self._files.claim(f"{self.path}/{folder}")
+        with writing_many_folders(rows.sparkSession):
+            writer.parquet(f"{self.path}/{folder}")
+        return self._layers_in(folder, generation)
+
+    def _layers_in(self, folder: str, generation: int = 0) -> list[Layer]:
         if not self.spec.partition_by:
-            return {_WHOLE_TABLE: folder}
-        return {
-            unquote(name.removeprefix(_PARTITION_FOLDER)): f"{folder}/{name}"
+            return [Layer(_WHOLE_TABLE, folder, generation)]
+        return [
+            Layer(unquote(name.removeprefix(_PARTITION_FOLDER)), f"{folder}/{name}", generation)
             for name in self._files.names(f"{self.path}/{folder}")
             if name.startswith(_PARTITION_FOLDER)
-        }
+        ]
 
 
 class Namespace:
@@ -291,7 +289,7 @@ class Namespace:
         """Drop every table. As with external tables in SQL, their files stay where they are."""
         for name in self.table_names():
             log = self._log(name)
-            log.append(log.latest(), schema=None, layers={}, progress={})
+            log.append(log.latest(), schema=None, layers=[], progress={})
 
     def _log(self, name: str) -> CommitLog:
         return CommitLog(self._files, f"{self.path}/{name}/commits")

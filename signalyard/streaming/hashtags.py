@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from signalyard.operators.frequent import SUMMARY_SCHEMA, counters_for, merge_into_summary
 from signalyard.operators.hashtags import add_counts, count_by_batch, count_hashtags, top_hashtags
 from signalyard.operators.leaders import leaders_by_step
-from signalyard.sources.batch_folders import BatchFolders, count_line
+from signalyard.sources.batch_folders import BatchFolders, first_lines
 from signalyard.sources.commits import Load
 from signalyard.sources.keyed import KeyedTable, Namespace, TableSpec
 from signalyard.sources.topics import Topic
@@ -22,7 +22,6 @@ from signalyard.streaming.runs import StreamRun, cached
 log = logging.getLogger(__name__)
 
 BATCH_S = 5
-PREVIEW_LINES = 10
 TOTALS = TableSpec("hashtag string, count bigint", key=("hashtag",), summed=True)
 RANKINGS = TableSpec(
     "batch_ms bigint, rank int, hashtag string, weight bigint",
@@ -102,14 +101,8 @@ class BatchFolderWriter:
             return
         due = held.scan().where("due").drop("due")
         self.folders.publish(due, held.commit_id())
-        for batch_ms, lines in _first_lines(due).collect():
-            log.info("batch %d\n%s", batch_ms, "\n".join(lines))
-
-
-def _first_lines(counts: DataFrame) -> DataFrame:
-    ranked = F.sort_array(F.collect_list(F.struct("rank", count_line().alias("line"))))
-    top = top_hashtags(counts, PREVIEW_LINES, by=["batch_ms"])
-    return top.groupBy("batch_ms").agg(ranked["line"]).orderBy("batch_ms")
+        for shown in first_lines(due).orderBy("batch_ms", "rank").toLocalIterator():
+            log.info("batch %d: %s", shown.batch_ms, shown.line)
 
 
 def keep_rankings(
@@ -130,31 +123,33 @@ def keep_rankings(
     rankings = namespace.create_table("rankings", RANKINGS)
 
     def rank_batches(messages: DataFrame, load: Load) -> None:
-        newest_day = sorted(rankings.partitions(), key=int)[-1:]
-        recorded = rankings.scan(newest_day).agg(F.max("batch_ms")).first()[0]
+        newest_day = rankings.scan(sorted(rankings.partitions(), key=int)[-1:])
+        recorded = F.lit(newest_day.agg(F.max("batch_ms")).first()[0]).cast("bigint")
+        leading = newest_day.where(F.col("batch_ms") == recorded)
         counted = count_by_batch(messages, batch_s)
-        if recorded is not None:
-            counted = counted.withColumn("batch_ms", F.greatest("batch_ms", F.lit(recorded)))
-        with cached(counted) as counts:
+        with cached(counted.withColumn("batch_ms", F.greatest("batch_ms", recorded))) as counts:
+            before = totals.scan(matching=counts.select("hashtag"))
             # Rankings go first: repeating them after a failure needs the totals as they were.
-            rankings.upsert(_rank_after_each(counts, totals, k, batch_s), load, unique=True)
+            rankings.upsert(_rankings(counts, before, leading, k, batch_s), load, unique=True)
             totals.upsert(counts, load)
 
     return run.each_batch(topic.messages(spark), rank_batches)
 
 
-def _rank_after_each(counts: DataFrame, totals: KeyedTable, k: int, batch_s: int) -> DataFrame:
+def _rankings(
+    counts: DataFrame, totals: DataFrame, leading: DataFrame, k: int, batch_s: int
+) -> DataFrame:
+    """The ranking after each batch of ``counts``, given the totals and the ranking before them."""
     length_ms = batch_s * 1000
     first, last = counts.agg(F.min("batch_ms"), F.max("batch_ms")).fillna(0).first()
-    stored = totals.scan()
     so_far = F.sum("count").over(Window.partitionBy("hashtag").orderBy("batch_ms"))
-    changes = counts.join(stored.withColumnRenamed("count", "stored"), "hashtag", "left").select(
+    changes = counts.join(totals.withColumnRenamed("count", "before"), "hashtag", "left").select(
         F.floor((F.col("batch_ms") - first) / length_ms).alias("step"),
         "hashtag",
-        (so_far + F.coalesce("stored", F.lit(0))).alias("count"),
+        (so_far + F.coalesce("before", F.lit(0))).alias("count"),
     )
-    leading = top_hashtags(stored, k).select(F.lit(0).alias("step"), "hashtag", "count")
-    leaders = leaders_by_step(changes.unionByName(leading), k, (last - first) // length_ms + 1)
+    carried = leading.selectExpr("0 AS step", "hashtag", "weight AS count")
+    leaders = leaders_by_step(changes.unionByName(carried), k, (last - first) // length_ms + 1)
     batch_ms = (F.col("step") * length_ms + first).alias("batch_ms")
     return leaders.select(batch_ms, "rank", "hashtag", F.col("count").alias("weight"))
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from signalyard.functions.times import utc_day
 from signalyard.operators.joins import skew_join
 from signalyard.operators.log_formats import LogFormat, index_name
 from signalyard.operators.multiline import FILE, LINE, RAW_LINES_TYPE, as_one_line, gather_events
@@ -26,10 +27,11 @@ from signalyard.sources.topics import Topic
 from signalyard.streaming.runs import StreamRun, cached
 
 _TAILS = TableSpec(
-    "host string, source string, index_name string, byte_offset bigint, "
+    "host string, source string, day date, index_name string, byte_offset bigint, "
     f"raw_lines {RAW_LINES_TYPE}",
-    key=(*FILE, "index_name"),
+    key=(*FILE, "day", "index_name"),
 )
+_MAX_NAMED_INDICES = 1000
 
 
 def ingest_log_stream(
@@ -58,8 +60,7 @@ def _reopened_events(lines: DataFrame, tails: DataFrame, store: KeyedTable) -> D
     """Of each file with new lines, the stored events from the one before its first new line on."""
     first_new = lines.groupBy(*FILE).agg(F.min("byte_offset").alias("first_new"))
     overtaken = tails.join(first_new, list(FILE)).where("byte_offset > first_new")
-    late_indices = [row.index_name for row in overtaken.select("index_name").distinct().collect()]
-    known = tails.unionByName(from_stored(store.scan(late_indices)))
+    known = tails.unionByName(_stored_events(store, overtaken))
     candidates = skew_join(known, first_new, FILE)
     rewind = (
         candidates.where("byte_offset <= first_new")
@@ -73,16 +74,29 @@ def _reopened_events(lines: DataFrame, tails: DataFrame, store: KeyedTable) -> D
     )
 
 
+def _stored_events(store: KeyedTable, tails: DataFrame) -> DataFrame:
+    """All stored events of the files and indices of ``tails``."""
+    days = store.partitions_of(tails)
+    events = store.scan(days, matching=tails.selectExpr("index_name", "source AS file"))
+    if days:
+        # A short list of names reaches the scan, which then skips the other hosts' rows.
+        names = tails.select("index_name").distinct().take(_MAX_NAMED_INDICES + 1)
+        if len(names) <= _MAX_NAMED_INDICES:
+            events = events.where(F.col("index_name").isin([name for (name,) in names]))
+    return from_stored(events)
+
+
 def _join_again(lines: DataFrame, reopened: DataFrame, formats: Sequence[LogFormat]) -> DataFrame:
     old_lines = reopened.select(*FILE, F.inline("raw_lines"))
-    events = gather_events(lines.unionByName(old_lines), formats)
-    return events.withColumn("index_name", index_name("host", F.col("raw_lines")[0]["read_at"]))
+    ts = F.col("raw_lines")[0]["read_at"]
+    index = {"day": utc_day(ts), "index_name": index_name("host", ts)}
+    return gather_events(lines.unionByName(old_lines), formats).withColumns(index)
 
 
 def _absorbed_events(reopened: DataFrame, events: DataFrame) -> DataFrame:
     """Store keys of continuation lines that opened a file until an earlier line turned up."""
     gone = reopened.join(events, list(LINE), "left_anti")
-    return gone.select("index_name", F.col("source").alias("file"), "byte_offset").distinct()
+    return gone.selectExpr("day", "index_name", "source AS file", "byte_offset").distinct()
 
 
 def _last_per_index(events: DataFrame) -> DataFrame:

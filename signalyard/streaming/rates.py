@@ -69,8 +69,9 @@ def _changed_rates(fresh: DataFrame, seen: KeyedTable, step_s: int) -> DataFrame
         F.greatest(F.min(at), hour_start).alias("stale_from"),
         F.least(F.max(at) + _RANGE, hour_start + (_HOUR - 1)).alias("stale_to"),
     )
-    hours = [row.hour for row in reaching.select("hour").distinct().collect()]
-    around = seen.scan(str(hour - back) for hour in hours for back in (0, 1))
+    oldest = dict(reaching.groupBy("hour").agg(F.min(at)).collect())
+    in_reach = F.col("ts") >= F.timestamp_micros(F.lit(min(oldest.values(), default=0) - _RANGE))
+    around = seen.scan(str(hour - back) for hour in oldest for back in (0, 1)).where(in_reach)
     stale_from, stale_to = F.col("stale_from"), F.col("stale_to")
     needed = skew_join(around.withColumn("hour", _hours_reached()), stale, [*LABEL_SET, "hour"])
     rates = counter_rates(needed.where(at.between(stale_from - _RANGE, stale_to)), step_s)

@@ -11,15 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from signalyard.functions.times import MICROS
 from signalyard.jobs.scaling import DECISIONS
-from signalyard.operators.scaling import (
-    POLL_S,
-    condition_firings,
-    decide,
-    read_conditions,
-    scaling_policies,
-)
+from signalyard.operators.scaling import POLL_S, Conditions, decide, scaling_policies
 from signalyard.operators.series import LOOKBACK_S, instant_values
-from signalyard.scratch import materialize
 from signalyard.sources.commits import Load
 from signalyard.sources.inputs import SCHEMAS
 from signalyard.sources.keyed import KeyedTable, Namespace, TableSpec
@@ -49,7 +42,7 @@ class StreamingAutoscaler:
         self.poll_s = poll_s
         self.decisions = store.create_table("decisions", DECISIONS)
         self._policies = scaling_policies(workloads, workload_namespace)
-        self._conditions = materialize(read_conditions(self._policies))
+        self._conditions = Conditions(self._policies)
 
     def start(self, topic: Topic, run: StreamRun) -> StreamingQuery:
         recent = self._recent(run)
@@ -93,8 +86,7 @@ class StreamingAutoscaler:
             F.timestamp_seconds(F.lit(second))
             for second in (polls[0] - LOOKBACK_S, polls[0], polls[-1])
         )
-        firings = condition_firings(
-            self._conditions,
+        firings = self._conditions.firings(
             samples.where(F.col("ts").between(oldest, last)),
             lambda rows: instant_values(rows, self.poll_s).where(F.col("t").between(first, last)),
         )
