@@ -3,13 +3,19 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from signalyard.functions.labels import label_key
+from signalyard.functions.numbers import is_finite
 from signalyard.operators.beans import BeanNaming, name_readings
 from signalyard.operators.dashboards import Dashboard, evaluate_dashboards
+from signalyard.operators.joins import skew_join
 from signalyard.operators.relabel import Rule, attach_target_labels, relabel_targets
+from signalyard.scratch import materialize
 from signalyard.sources.keyed import KeyedTable, Namespace, TableSpec
 
+_SOURCE = ("target_id", "component", "bean")
+
 SAMPLES = TableSpec(
     "metric string, label_key string, target_id bigint, ts timestamp, value double, "
     "labels map<string,string>",
@@ -35,9 +41,13 @@ def ingest_readings(
 
     The table has one row per series and time, with the greatest value read, so a rerun adds none.
     """
-    samples = attach_target_labels(name_readings(readings, namings), relabel_targets(targets, jobs))
+    # Every scrape repeats the same beans, so labels are worked out once per target and bean.
+    usable = readings.where(is_finite("value"))
+    sources = usable.groupBy(*_SOURCE).agg(F.max("value").alias("value"))
+    labelled = attach_target_labels(name_readings(sources, namings), relabel_targets(targets, jobs))
+    series = materialize(labelled.withColumn("label_key", label_key("labels")).drop("value"))
     store = namespace.create_table("samples", SAMPLES)
-    store.upsert(samples.withColumn("label_key", label_key("labels")))
+    store.upsert(skew_join(usable, series, _SOURCE))
     store.compact()
     return store
 

@@ -21,11 +21,10 @@ from signalyard.operators.vehicles import (
     valid_reports,
     with_tile_and_bucket,
 )
-from signalyard.scratch import materialize
+from signalyard.scratch import cached, materialize
 from signalyard.sources.commits import Load
 from signalyard.sources.inputs import SCHEMAS
 from signalyard.sources.keyed import KeyedTable, Namespace, TableSpec
-from signalyard.streaming.runs import cached
 
 _BUCKET_MS = TIME_BUCKET_S * 1000
 

@@ -1,37 +1,39 @@
 """Exact density clustering (DBSCAN; Ester et al., 1996) that never lists the pairs of a crowd.
 
-Points at one position collapse into a weighted *site*. Space is cut into cubes, the *cells*, so
-small that all sites of a cell are neighbours of each other. Two things follow:
+Space is cut into cubes, the *cells*, so small that all points of a cell are neighbours. The cores
+of a cell are thus always connected, and clusters are components of a graph of cells in which every
+node has a bounded number of edges.
 
-- Neighbours are counted by boxes. A box wholly in reach adds its weight, one wholly out of reach is
-  skipped, and only those on the rim are opened into finer boxes and at last into sites.
-- The cores of a cell are always connected, so clusters are components of a graph of cells, in which
-  every node has a bounded number of edges however dense the crowd.
+A scene whose measured size fits a task is clustered there. A larger one is cut into *patches* of
+nearby points. A patch wholly in reach of another adds only its counts, and those on the rim meet
+in tasks of two patches each, so no task grows with the crowd.
 """
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from signalyard.functions.geo import AXES, chord_m, space_position
+from signalyard.functions.geo import AXES, MAX_ZOOM, chord_m, space_position, tile_id
+from signalyard.kernels.neighbours import cluster_scene, count_by_cell
 from signalyard.operators.graphs import connected_components
-from signalyard.operators.joins import skew_join
+from signalyard.operators.joins import skew_join, split_by_group_size
 from signalyard.operators.ordered import rank_rows
 from signalyard.operators.proximity import cube, join_within_reach
 from signalyard.scratch import materialize
 
-# Each level of boxes is this many times finer along every axis than the one above.
-_REFINEMENT = 4
-SITES_PER_LEAF = 32
-_SITE = ("scene", "longitude", "latitude")
+POINTS_PER_TASK = 16_384
+# Just over the square root of 3, so that a cell's diagonal is shorter than the reach.
+_CELLS_PER_REACH = 1.75
+# Patches stay inside cubes of this many reaches, which is how they find each other.
+_REGION_REACHES = 16
 
-_NEAREST = " + ".join(f"pow(greatest(box.{a}_low - {a}, {a} - box.{a}_high, 0), 2)" for a in AXES)
-_FARTHEST = " + ".join(f"pow(greatest({a} - box.{a}_low, box.{a}_high - {a}), 2)" for a in AXES)
+_NEAREST = " + ".join(
+    f"pow(greatest(there.{a} - {a}_high, {a} - there.{a}_high, 0), 2)" for a in AXES
+)
+_FARTHEST = " + ".join(f"pow(greatest(there.{a}_high - {a}, {a}_high - there.{a}), 2)" for a in AXES)
 
 
 def cluster_points(
-    points: DataFrame, radius_m: float, min_points: int, sites_per_leaf: int = SITES_PER_LEAF
+    points: DataFrame, radius_m: float, min_points: int, points_per_task: int = POINTS_PER_TASK
 ) -> DataFrame:
     """Cluster ``(scene, id, longitude, latitude)`` points, each scene on its own.
 
@@ -42,95 +44,121 @@ def cluster_points(
     if radius_m <= 0 or min_points < 1:
         raise ValueError("the radius and the number of points must be positive")
     reach = chord_m(radius_m)
-    points = materialize(points)
-    sites = materialize(
-        points.groupBy(*_SITE)
-        .agg(F.count("*").alias("weight"), F.min("id").alias("least_id"))
+    placed = (
+        materialize(points)
         .withColumns(space_position(F.col("longitude"), F.col("latitude")))
+        .withColumn("cell", _cube_name(reach / _CELLS_PER_REACH))
     )
-    levels = _levels_needed(sites, reach, sites_per_leaf)
-    counted = materialize(
-        _boxes_in_reach(sites, sites, reach, levels)
-        .groupBy(*sites.columns)
-        .agg(F.sum("box.weight").alias("neighbours"))
-        .withColumn("is_core", F.col("neighbours") >= min_points)
+    small, large, _ = split_by_group_size(placed, "scene", points_per_task)
+    added = dict.fromkeys(("neighbours", "cluster_id"), F.lit(None).cast("bigint"))
+    found = small.groupBy("scene").applyInArrow(
+        lambda scene: cluster_scene(scene, reach, min_points), small.withColumns(added).schema
     )
-    labelled = counted.join(_site_clusters(counted, reach, levels), list(_SITE), "left")
+    if large is not None:
+        crowds = _cluster_in_patches(large, reach, min_points, points_per_task)
+        found = found.unionByName(crowds.select(*found.columns))
     role = (
-        F.when(F.col("is_core"), "core")
+        F.when(F.col("neighbours") >= min_points, "core")
         .when(F.col("cluster_id").isNotNull(), "border")
         .otherwise("noise")
     )
-    found = labelled.select(*_SITE, "neighbours", role.alias("role"), "cluster_id")
-    return skew_join(points, found, _SITE)
+    return found.select(*points.columns, "neighbours", role.alias("role"), "cluster_id")
 
 
-def _box_key(reach: float, level: int) -> Column:
-    """The box at ``level`` that holds a site. Level 0 is its cell, whose diagonal is the reach."""
-    return F.struct("scene", cube(reach / math.sqrt(3) / _REFINEMENT**level).alias("cube"))
+def _cube_name(side_m: float) -> Column:
+    return F.struct("scene", cube(side_m)).cast("string")
 
 
-def _levels_needed(sites: DataFrame, reach: float, sites_per_leaf: int) -> int:
-    """The levels of boxes it takes to thin out the fullest cell. Sparse data needs just one."""
-    fullest = sites.groupBy(_box_key(reach, 0)).count().agg(F.max("count")).first()[0] or 1
-    return 1 + max(0, math.ceil(math.log(fullest / sites_per_leaf, _REFINEMENT**2)))
+def _cluster_in_patches(points: DataFrame, reach: float, min_points: int, size: int) -> DataFrame:
+    points = materialize(_cut_into_patches(points, reach, size))
+    pairs = materialize(_patches_in_reach(points, reach))
+    neighbours = _count_in_reach(points, points.withColumn("cell", F.lit("")), pairs, reach)
+    is_core = F.col("neighbours") >= min_points
+    # From here on a core speaks for its whole cell, and any other point for itself.
+    counted = materialize(
+        points.join(neighbours.selectExpr("probe", "points AS neighbours"), "probe").withColumn(
+            "probe", F.when(is_core, F.col("cell")).otherwise(F.col("probe"))
+        )
+    )
+    cores = counted.where(is_core)
+    contacts = materialize(_count_in_reach(counted, cores, pairs, reach))
+    lowest = (
+        skew_join(contacts, _number_cells(cores, contacts), ["cell"])
+        .groupBy("probe")
+        .agg(F.min("cluster_id").alias("cluster_id"))
+    )
+    return skew_join(counted, lowest, ["probe"], "left")
 
 
-def _box(weight: Column, low, high) -> Column:
-    bounds = [bound for a in AXES for bound in (low(a).alias(f"{a}_low"), high(a).alias(f"{a}_high"))]
-    return F.struct(weight.alias("weight"), *bounds)
+def _cut_into_patches(points: DataFrame, reach: float, size: int) -> DataFrame:
+    """Add ``probe``, a unique name, and ``patch``, a run of up to ``size`` points in tile order."""
+    region = _cube_name(reach * _REGION_REACHES)
+    tile = tile_id(F.col("longitude"), F.col("latitude"), MAX_ZOOM)
+    order = ("region", "tile", "id")
+    return (
+        points.withColumns({"region": region, "tile": tile})
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("place", F.monotonically_increasing_id())
+        .withColumn("probe", F.col("place").cast("string"))
+        .withColumn("patch", F.concat_ws(" ", "region", F.expr(f"place div {size}")))
+        .drop("region", "tile", "place")
+    )
 
 
-def _boxes_in_reach(probes: DataFrame, sites: DataFrame, reach: float, levels: int) -> DataFrame:
-    """For each probe, disjoint boxes that hold exactly the ``sites`` in its reach.
+def _patches_in_reach(points: DataFrame, reach: float) -> DataFrame:
+    """``(patch, other, wholly)`` for the patches whose bounding boxes are in reach."""
+    boxes = points.groupBy("scene", "patch").agg(
+        *(F.min(a).alias(a) for a in AXES), *(F.max(a).alias(f"{a}_high") for a in AXES)
+    )
+    others = boxes.select("scene", F.struct(*boxes.columns).alias("there"))
+    spans = {a: (F.col(f"there.{a}"), F.col(f"there.{a}_high")) for a in AXES}
+    wholly = F.expr(_FARTHEST) <= reach**2
+    return (
+        join_within_reach(boxes, others, spans, reach, "scene", cube_reaches=_REGION_REACHES)
+        .where(F.expr(_NEAREST) <= reach**2)
+        .select("patch", F.col("there.patch").alias("other"), wholly.alias("wholly"))
+    )
 
-    Adds ``box``, with the ``weight`` of its sites, and the ``cell`` that it lies in.
-    """
-    touches, is_cut = F.expr(_NEAREST) <= reach**2, F.expr(_FARTHEST) > reach**2
-    around_sites = _box(F.sum("weight"), F.min, F.max)
-    cells = sites.groupBy("scene", _box_key(reach, 0).alias("cell")).agg(around_sites.alias("box"))
-    spans = {a: (F.col(f"box.{a}_low"), F.col(f"box.{a}_high")) for a in AXES}
-    found = join_within_reach(probes, cells, spans, reach, "scene").where(touches)
-    found = found.withColumn("key", F.col("cell"))
-    for level in range(1, levels + 1):
-        outer, inner = _box_key(reach, level - 1).alias("key"), _box_key(reach, level).alias("inner")
-        if level < levels:
-            parts = sites.groupBy(outer, inner).agg(around_sites.alias("part"))
-        else:
-            parts = sites.select(outer, inner, _box(F.col("weight"), F.col, F.col).alias("part"))
-        # A box wholly in reach finds no partner here and passes through unopened.
-        opened = skew_join(
-            found.withColumn("cut", is_cut),
-            parts.withColumn("cut", F.lit(True)),
-            ["key", "cut"],
-            "left",
+
+def _count_in_reach(
+    probes: DataFrame, targets: DataFrame, pairs: DataFrame, reach: float
+) -> DataFrame:
+    """``(probe, cell, points)``: how many ``targets`` of each cell are in reach of each probe."""
+    probes = probes.select("patch", "probe", *AXES)
+    targets = targets.select(F.col("patch").alias("other"), "cell", *AXES)
+
+    def by_rim_pair(side: DataFrame, key: str) -> GroupedData:
+        copies = skew_join(side, pairs.where("NOT wholly").drop("wholly"), [key])
+        # Naming the columns anew lets Spark tell apart two sides that stem from one table.
+        return copies.toDF(*copies.columns).groupBy("patch", "other")
+
+    measured = (
+        by_rim_pair(probes, "patch")
+        .cogroup(by_rim_pair(targets, "other"))
+        .applyInArrow(
+            lambda here, there: count_by_cell(here, there, reach),
+            "probe string, cell string, points bigint",
         )
-        narrowed = opened.withColumns({"box": F.coalesce("part", "box"), "key": F.col("inner")})
-        found = narrowed.drop("part", "inner", "cut").where(touches)
-    return found.drop("key")
-
-
-def _site_clusters(counted: DataFrame, reach: float, levels: int) -> DataFrame:
-    """``cluster_id`` for each site that is a core or has one in reach."""
-    cores = counted.where("is_core")
-    own_cell = _box_key(reach, 0).alias("own_cell")
-    contacts = materialize(
-        _boxes_in_reach(counted.where("is_core OR neighbours > weight"), cores, reach, levels)
-        .select(*_SITE, "is_core", own_cell, "cell")
-        .distinct()
     )
-    links = contacts.where("is_core").selectExpr("own_cell AS a", "cell AS b")
-    core_cells = (
-        cores.groupBy("scene", own_cell.alias("cell"))
-        .agg(F.min("least_id").alias("least_id"))
-        .join(connected_components(links).toDF("cell", "component"), "cell", "left")
-        .withColumn("component", F.coalesce("component", "cell"))
+    covered = (
+        skew_join(pairs.where("wholly"), targets.groupBy("other", "cell").count(), ["other"])
+        .groupBy("patch", "cell")
+        .agg(F.sum("count").alias("points"))
     )
-    clusters = core_cells.groupBy("scene", "component").agg(F.min("least_id").alias("least_id"))
-    numbers = rank_rows(clusters, [F.col("least_id")], ["scene"], "cluster_id")
-    numbered = skew_join(core_cells, numbers.select("component", "cluster_id"), ["component"])
-    return (
-        skew_join(contacts, numbered.select("cell", "cluster_id"), ["cell"])
-        .groupBy(*_SITE)
-        .agg(F.min("cluster_id").alias("cluster_id"))
+    both = measured.unionByName(skew_join(probes, covered, ["patch"]).select(*measured.columns))
+    return both.groupBy("probe", "cell").agg(F.sum("points").alias("points"))
+
+
+def _number_cells(cores: DataFrame, contacts: DataFrame) -> DataFrame:
+    """``(cell, cluster_id)`` for each cell that holds a core."""
+    cells = cores.groupBy("scene", "cell").agg(F.min("id").alias("least_id"))
+    links = contacts.selectExpr("probe AS a", "cell AS b").join(
+        cells.selectExpr("cell AS a"), "a", "left_semi"
     )
+    joined = cells.join(connected_components(links).toDF("cell", "component"), "cell", "left")
+    cells = joined.withColumn("component", F.coalesce("component", "cell"))
+    clusters = cells.groupBy("scene", "component").agg(F.min("least_id").alias("least_id"))
+    numbers = rank_rows(clusters, [F.col("least_id")], ["scene"], "cluster_id")
+    numbered = skew_join(cells, numbers.select("component", "cluster_id"), ["component"])
+    return numbered.select("cell", "cluster_id")

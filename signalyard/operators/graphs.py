@@ -9,28 +9,32 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.operators.joins import narrow_to_keys, skew_join
-from signalyard.scratch import materialize, materialize_measured
+from signalyard.kernels.chains import follow_to_ends
+from signalyard.operators.joins import narrow_to_keys, skew_join, split_by_group_size
+from signalyard.scratch import materialize, materialize_counted
 
+LINKS_PER_TASK = 100_000
 _JUMPS_PER_PASS = 3
 
 
-def _stored(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
-    """Materialize ``rows``, and count those that meet ``where`` on the way."""
-    tally = F.count("*") if where is None else F.count(F.when(where, 1))
-    stored, measures = materialize_measured(rows, tally=tally)
-    return stored, measures["tally"]
-
-
-def follow_links(links: DataFrame) -> DataFrame:
+def follow_links(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Follow ``(tree, node, target)`` links until a target is no node of its tree, or null.
 
     Returns ``(tree, node, target, steps)`` with that last target and the number of links taken.
     Nodes on or below a cycle never get there and are left out.
 
-    This is pointer jumping: every pass multiplies the distance covered by four, so a chain of a
-    million links takes ten passes.
+    Trees are measured first. Those that fit a task are hashed into bundles of about that size and
+    resolved after one shuffle; a larger one is resolved by joins and never gathered.
     """
+    small, large, total = split_by_group_size(links, "tree", links_per_task)
+    bundled = small.withColumn("bundle", F.pmod(F.xxhash64("tree"), total // links_per_task + 1))
+    schema = links.selectExpr("tree", "node", "target", "CAST(NULL AS bigint) AS steps").schema
+    ends = bundled.groupBy("bundle").applyInArrow(follow_to_ends, schema)
+    return ends if large is None else ends.unionByName(_follow_by_joins(large))
+
+
+def _follow_by_joins(links: DataFrame) -> DataFrame:
+    """Pointer jumping: each pass covers four times the distance, so a million links take ten."""
     done = F.col("done")
     latest = links.withColumns({"steps": F.lit(1).cast("bigint"), "done": F.isnull("target")})
     settled, open_count = latest.limit(0), None
@@ -41,7 +45,7 @@ def follow_links(links: DataFrame) -> DataFrame:
         for _ in range(_JUMPS_PER_PASS):
             open_links = _jump(open_links, known)
         settled, earlier_count = settled.unionByName(latest.where(done)), open_count
-        latest, open_count = _stored(open_links, ~done)
+        latest, open_count = materialize_counted(open_links, ~done)
         # The open node nearest to the end of its chain always settles; if none did, all are cyclic.
         if open_count == earlier_count:
             break
@@ -68,7 +72,7 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
     """
     pair = ["source", "target"]
     direct = edges.select(*pair).where("source != target").distinct()
-    newest, found = _stored(direct.withColumn("hops", F.lit(1)))
+    newest, found = materialize_counted(direct.withColumn("hops", F.lit(1)))
     reached, onward = newest, newest.selectExpr("source AS via", "target")
     for hops in count(2):
         if not found:
@@ -80,7 +84,7 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
             .distinct()
             .join(reached.hint("merge"), pair, "left_anti")
         )
-        newest, found = _stored(further.withColumn("hops", F.lit(hops)))
+        newest, found = materialize_counted(further.withColumn("hops", F.lit(hops)))
         reached = reached.unionByName(newest)
 
 
@@ -92,7 +96,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     merges = []
-    remaining, size = _stored(edges.where("a != b").select("a", "b").distinct())
+    remaining, size = materialize_counted(edges.where("a != b").select("a", "b").distinct())
     while size:
         own, other = (_by_hash(end, seed=len(merges)) for end in ("a", "b"))
         least = remaining.groupBy("a").agg(F.min(F.least(own, other))["node"])
@@ -100,7 +104,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for end in ("a", "b"):
             renamed = skew_join(remaining, merges[-1].toDF(end, "merged"), [end])
             remaining = renamed.withColumn(end, F.col("merged")).drop("merged")
-        remaining, size = _stored(remaining.where("a != b").distinct())
+        remaining, size = materialize_counted(remaining.where("a != b").distinct())
 
     components = remaining.selectExpr("a AS node", "b AS component").limit(0)
     for merge in reversed(merges):

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalyard.scratch import materialize, materialize_measured
+
 MAX_BROADCAST_KEYS = 1_000_000
 
 
@@ -22,6 +24,25 @@ def skew_join(
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def split_by_group_size(
+    rows: DataFrame, key: str, max_rows: int
+) -> tuple[DataFrame, DataFrame | None, int]:
+    """Separate the groups of up to ``max_rows`` rows from the larger ones.
+
+    Returns the rows of the small groups, those of the large ones (None if there are none) and the
+    number of all rows.
+    """
+    is_large = F.col("count") > max_rows
+    sizes, found = materialize_measured(
+        rows.groupBy(key).count(), large=F.count(F.when(is_large, 1)), total=F.sum("count")
+    )
+    if not found["large"]:
+        return rows, None, found["total"] or 0
+    keys = materialize(sizes.where(is_large).select(key))
+    small, large = (skew_join(rows, keys, [key], how) for how in ("left_anti", "left_semi"))
+    return small, large, found["total"]
+
+
 def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key: str, wanted_count: int) -> DataFrame:
     """Drop, ahead of a costly step, rows whose ``key`` is not in ``wanted``, if that is cheap.
 

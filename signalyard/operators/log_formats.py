@@ -72,25 +72,26 @@ def structure_events(events: DataFrame, formats: Sequence[LogFormat]) -> DataFra
     laid_out = first_case(
         (F.col("log_host") == each.name, _lay_out(each.patterns, patterns)) for each in formats
     )
+    names = list(dict.fromkeys(name for pattern in patterns for name in _groups(pattern)))
+    places = [[_groups(pattern).get(name) for name in names] for pattern in patterns]
 
-    def group(name: str) -> Column:
-        numbers = constant([_groups(pattern).get(name) for pattern in patterns], "array<int>")
-        return F.get("_parts", F.get(numbers, F.col("_pattern")) + 1)
+    def in_name_order(parts: Column) -> Column:
+        numbers = F.get(constant(places, "array<array<int>>"), F.get(parts, 1).cast("int"))
+        return F.transform(numbers, lambda number: F.get(parts, number + 1))
 
     def field_value(field: str) -> Column:
-        value = group(field)
-        if any(_GUARD + field in _groups(pattern) for pattern in patterns):
-            value = F.when(~group(_GUARD + field).eqNullSafe(""), value)
+        value = F.get("_groups", names.index(field))
+        if _GUARD + field in names:
+            value = F.when(~F.get("_groups", names.index(_GUARD + field)).eqNullSafe(""), value)
         return F.coalesce(value, field) if field in events.columns else value
 
+    # Generated as one method, the code for all formats would be too long for the JVM to compile.
+    # A higher-order function keeps the patterns out of that method, however many there are.
+    groups = F.explode_outer(F.transform(F.array(F.split(laid_out, _CUT)), in_name_order))
     fields = {field: field_value(field) for field in captured_fields(formats)}
-    parsed = F.isnotnull("_pattern") | ~has_format([each for each in formats if each.strict])
-    return (
-        events.withColumn("_parts", F.split(laid_out, _CUT))
-        .withColumn("_pattern", F.get("_parts", 1).cast("int"))
-        .withColumns({**fields, "parsed": parsed})
-        .drop("_parts", "_pattern")
-    )
+    parsed = F.isnotnull("_groups") | ~has_format([each for each in formats if each.strict])
+    structured = events.withColumn("_groups", groups).withColumns({**fields, "parsed": parsed})
+    return structured.drop("_groups")
 
 
 def _lay_out(tried: Sequence[str], patterns: list[str]) -> Column:

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from signalyard.functions.geo import AXES
 from signalyard.operators.joins import skew_join
 
-# The side of a cube in reaches. Larger cubes mean fewer copies of a place, and more candidates.
-_CUBE_REACHES = 4
-
 
 def cube(side_m: float) -> Column:
     """The cube of a grid with the given side that holds the position ``x``, ``y``, ``z``."""
@@ -24,13 +21,15 @@ def join_within_reach(
     reach_m: float,
     key: str,
     how: str = "inner",
+    cube_reaches: int = 4,
 ) -> DataFrame:
     """Join each position once to every place with an equal ``key`` that may be within ``reach_m``.
 
     ``spans`` gives a place's least and greatest coordinate on each axis. The caller filters the
-    candidates by their true distance.
+    candidates by their true distance. ``cube_reaches`` is the side of a cube in reaches: larger
+    cubes mean fewer copies of a place, and more candidates.
     """
-    side = reach_m * _CUBE_REACHES
+    side = reach_m * cube_reaches
     for axis in AXES:
         low, high = spans[axis]
         touched = F.sequence(F.floor((low - reach_m) / side), F.floor((high + reach_m) / side))

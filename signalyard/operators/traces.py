@@ -1,7 +1,7 @@
 """Spans, the calls between services that they show, and the trees that they form.
 
-Spans meet their parents in joins on trace and span id. No trace is ever gathered in one place, so
-it may have any number of spans.
+Spans meet their parents in joins on trace and span id. Only a trace that has been measured as small
+is ever gathered in one place, so a trace may have any number of spans.
 """
 
 from collections.abc import Mapping

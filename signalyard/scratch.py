@@ -2,19 +2,24 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from signalyard.session import runs_in_one_process
 from signalyard.sources.files import FileSystem
 
 
-def _shared_folder(context: SparkContext) -> str:
-    folder = context.getConf().get("spark.checkpoint.dir") or context.getCheckpointDir()
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if context.master == "local" or context.master.startswith("local["):
+    if runs_in_one_process(spark):
         return tempfile.gettempdir()
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
@@ -28,10 +33,9 @@ def _run_folder(context: SparkContext, parent: str) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """Return an unused path under ``spark.checkpoint.dir``, valid while the application runs."""
-    context = spark.sparkContext
-    parent = spark.conf.get("spark.checkpoint.dir", None) or _shared_folder(context)
-    return f"{_run_folder(context, parent)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """Return an unused path in the shared folder, valid while the application runs."""
+    folder = _run_folder(spark.sparkContext, shared_folder(spark))
+    return f"{folder}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -52,3 +56,20 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     named = [measure.alias(name) for name, measure in measures.items()]
     stored = materialize(rows.observe(observation, *named))
     return stored, observation.get
+
+
+def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+    """Materialize ``rows`` and count them, or those that meet ``where``, in the same pass."""
+    tally = F.count("*") if where is None else F.count(F.when(where, 1))
+    stored, measures = materialize_measured(rows, tally=tally)
+    return stored, measures["tally"]
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors inside a ``with`` block. Lost blocks are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

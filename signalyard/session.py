@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Compressed events cost much work per byte, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
     # Micro-batches and iterative operators repeat their plans; keep the compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column makes large rule sets slow to build.
@@ -32,6 +34,11 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this application's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply runtime settings inside a ``with`` block and put the earlier values back after it."""

@@ -13,11 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 from signalyard.operators.frequent import SUMMARY_SCHEMA, counters_for, merge_into_summary
 from signalyard.operators.hashtags import add_counts, count_by_batch, count_hashtags, top_hashtags
 from signalyard.operators.leaders import leaders_by_step
+from signalyard.scratch import cached
 from signalyard.sources.batch_folders import BatchFolders, first_lines
 from signalyard.sources.commits import Load
 from signalyard.sources.keyed import KeyedTable, Namespace, TableSpec
 from signalyard.sources.topics import Topic
-from signalyard.streaming.runs import StreamRun, cached
+from signalyard.streaming.runs import StreamRun
 
 log = logging.getLogger(__name__)
 

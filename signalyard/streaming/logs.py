@@ -19,12 +19,13 @@ from signalyard.functions.times import utc_day
 from signalyard.operators.joins import skew_join
 from signalyard.operators.log_formats import LogFormat, index_name
 from signalyard.operators.multiline import FILE, LINE, RAW_LINES_TYPE, as_one_line, gather_events
+from signalyard.scratch import cached
 from signalyard.sources.commits import Load
 from signalyard.sources.inputs import SCHEMAS
 from signalyard.sources.keyed import KeyedTable, TableSpec
 from signalyard.sources.log_indices import from_stored, open_log_store, to_stored
 from signalyard.sources.topics import Topic
-from signalyard.streaming.runs import StreamRun, cached
+from signalyard.streaming.runs import StreamRun
 
 _TAILS = TableSpec(
     "host string, source string, day date, index_name string, byte_offset bigint, "

@@ -13,11 +13,12 @@ from signalyard.functions.times import MICROS
 from signalyard.operators.joins import skew_join
 from signalyard.operators.rates import RANGE_S, counter_rates
 from signalyard.operators.series import LABEL_SET, as_named_series, select_samples
+from signalyard.scratch import cached
 from signalyard.sources.commits import Load
 from signalyard.sources.inputs import SCHEMAS
 from signalyard.sources.keyed import KeyedTable, Namespace, TableSpec
 from signalyard.sources.topics import Topic
-from signalyard.streaming.runs import StreamRun, cached
+from signalyard.streaming.runs import StreamRun
 
 _HOUR = 3600 * MICROS
 _RANGE = RANGE_S * MICROS
