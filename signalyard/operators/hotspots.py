@@ -53,8 +53,13 @@ def hotspot_centres(
 
 
 def _fit(sites: DataFrame, k: int, tolerance_m: float, seed: int) -> list[Point]:
+    """First centres, learned from one weighted point per square so that iterations stay cheap."""
+    weight = F.col("weight")
+    means = ((F.sum(weight * F.col(axis)) / F.sum(weight)).alias(axis) for axis in "xy")
+    by_square = sites.groupBy(*(F.floor(F.col(axis) / tolerance_m) for axis in "xy"))
+    squares = materialize(by_square.agg(*means, F.sum(weight).alias("weight")).select(sites.columns))
     learner = KMeans(k=k, weightCol="weight", tol=tolerance_m, maxIter=100, seed=seed)
-    model = learner.fit(sites.withColumn("features", array_to_vector(F.array("x", "y"))))
+    model = learner.fit(squares.withColumn("features", array_to_vector(F.array("x", "y"))))
     return [(float(x), float(y)) for x, y in model.clusterCenters()]
 
 

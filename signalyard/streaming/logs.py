@@ -43,15 +43,14 @@ def ingest_log_stream(
     tails = KeyedTable(spark, run.state_path("tails"), _TAILS).create()
 
     def ingest_batch(lines: DataFrame, load: Load) -> None:
-        carried = tails.scan()
         with (
-            cached(_reopened_events(lines, carried, store)) as reopened,
+            cached(_reopened_events(lines, tails.scan(), store)) as reopened,
             cached(_join_again(lines, reopened, formats)) as events,
         ):
             rows = to_stored(as_one_line(events), formats)
             store.upsert(rows, load, delete=_absorbed_events(reopened, events), unique=True)
-            untouched = carried.join(reopened, list(LINE), "left_anti")
-            tails.replace(_last_per_index(untouched.unionByName(events)), load=load)
+            emptied = reopened.select(*_TAILS.key).subtract(events.select(*_TAILS.key).distinct())
+            tails.upsert(_last_per_index(events), load, delete=emptied, unique=True)
         tails.vacuum()
 
     return run.each_batch(topic.records(spark, SCHEMAS["log_lines"]), ingest_batch)

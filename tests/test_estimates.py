@@ -15,6 +15,7 @@ from signalyard.plans.metrics import queries as metrics
 from signalyard.plans.traces import queries as traces
 from signalyard.plans.trends import queries as trends
 from signalyard.plans.trends.sql import EXACT_HASHTAG_REACH, HASHTAG_TOTALS
+from signalyard.plans.vehicles import queries as vehicles
 from signalyard.presets.bean_rules import KAFKA
 from signalyard.presets.log_formats import LOG_FORMATS
 from tests.support import arrow_table, at, data_dir, frame, rows_of, run_sql, table_rows
@@ -118,3 +119,12 @@ def test_hotspots_find_separate_crowds(spark):
     centres = hotspot_centres(positions, 3, FlatMap(78_700, 111_200))
     found = rows_of(centres, "centre_id", "longitude", "latitude", "reports")
     assert np.allclose(found, [(n, *middle, 4) for n, middle in enumerate(middles, 1)], atol=1e-3)
+
+
+def test_twelve_hotspots_explain_most_of_the_spread(spark):
+    centres = np.array(rows_of(vehicles.vehicle_hotspot_centres(spark, data_dir("sf0.01"))))
+    places = centres[:, 1:3] * (vehicles.TOWN_MAP.east_m, vehicles.TOWN_MAP.north_m)
+    reports, within = centres[:, 3], centres[:, 4].sum()
+    between = reports @ ((places - np.average(places, 0, reports)) ** 2).sum(axis=1)
+    assert len(centres) == 12 and (np.diff(places[:, 0]) >= 0).all()
+    assert within <= 0.15 * (within + between)
