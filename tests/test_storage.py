@@ -10,6 +10,7 @@ from signalyard.presets.log_formats import formats_named
 from signalyard.sources.commits import Load
 from signalyard.sources.csv_files import export_csv, read_csv
 from signalyard.sources.keyed import TableSpec
+from signalyard.sources.log_files import read_log_files
 from tests.support import at, frame, rows_of
 
 PAIRS = "name string, amount bigint"
@@ -50,6 +51,17 @@ def test_csv_files_read_back_without_loss(spark, tmp_path):
     assert rows_of(read_csv(spark, folder, schema)) == rows
 
 
+def test_log_files_keep_their_lines_and_no_match_gives_none(spark, tmp_path):
+    folder = tmp_path / "host=web/log_host=redis/source=%2Fvar%2Flog"
+    folder.mkdir(parents=True)
+    (folder / "out.log").write_text("a\n\na\n")
+    lines = read_log_files(spark, str(tmp_path))
+    expected = [("/var/log", number, text) for number, text in enumerate(["a", "", "a"], 1)]
+    assert rows_of(lines, "source", "line_no", "message") == expected
+    none = read_log_files(spark, str(tmp_path), "host=db*")
+    assert none.isEmpty() and none.dtypes == lines.dtypes
+
+
 def test_retention_removes_only_old_indices_with_the_prefix(spark, tmp_path):
     now = at(40 * 86_400)
     origins = [("web", at(0)), ("web", now), ("db", at(0))]
