@@ -14,6 +14,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """The full address of ``path``, with the scheme and host of its file system."""
+        return self._system.makeQualified(self._path(path)).toUri().toString()
+
     def names(self, folder: str) -> list[str]:
         """Sorted names of the entries of ``folder``; none if it does not exist."""
         if not self.exists(folder):
