@@ -1,6 +1,7 @@
 """Encoding texts with the ``tokenizers`` library, each distinct word only once."""
 
-from itertools import chain, pairwise
+from collections.abc import Iterable, Iterator
+from itertools import chain, islice, pairwise
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -43,31 +44,32 @@ class WordEncoder(TextEncoder):
     def encode(self, texts: list[bytes]) -> list[bytes]:
         words = _cut_words(texts)
         new = set(chain.from_iterable(words)).difference(self._known)
+        plain = list(filter(bytes.isalpha, new))
+        others = list(new.difference(plain))
         # A run of small ASCII letters is already normalised and split, which is most of the work.
-        self._learn(self._model_only, [word for word in new if word.isalpha()])
-        self._learn(self._tokenizer, [word for word in new if not word.isalpha()])
+        self._known.update(zip(plain, _encode_each(self._model_only, map(bytes.lower, plain))))
+        self._known.update(zip(others, _encode_each(self._tokenizer, others)))
         encoded = [b"".join(map(self._known.__getitem__, own)) for own in words]
         # Frequent words are met early, so the latest ones are those to forget.
         while len(self._known) > self._max_words:
             self._known.popitem()
         return encoded
 
-    def _learn(self, tokenizer: Tokenizer, words: list[bytes]) -> None:
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            encoding = tokenizer.encode(
-                [word.decode() for word in some], is_pretokenized=True, add_special_tokens=False
-            )
-            ids = np.array(encoding.ids, TOKEN).tobytes()
-            edges = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * TOKEN.itemsize
-            self._known.update(zip(some, (ids[a:b] for a, b in pairwise(edges.tolist())), strict=True))
+
+def _encode_each(tokenizer: Tokenizer, words: Iterable[bytes]) -> Iterator[bytes]:
+    decoded = map(bytes.decode, words)
+    while some := list(islice(decoded, _WORDS_PER_CALL)):
+        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoding.ids, TOKEN).tobytes()
+        edges = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * TOKEN.itemsize
+        yield from (ids[a:b] for a, b in pairwise(edges.tolist()))
 
 
 def _cut_words(texts: list[bytes]) -> list[list[bytes]]:
-    """Lower A-Z and cut at white space, and between a letter a-z and a full stop or comma."""
-    joined = np.frombuffer(b"".join(texts).lower(), np.uint8)
+    """Cut at white space, and between an ASCII letter and a full stop or comma."""
+    joined = np.frombuffer(b"".join(texts), np.uint8)
     marks = 1 + np.flatnonzero((joined[1:] == ord(".")) | (joined[1:] == ord(",")))
-    cuts = marks[(joined[marks - 1] >= ord("a")) & (joined[marks - 1] <= ord("z"))]
+    cuts = marks[np.strings.isalpha(joined[marks - 1].view("S1"))]
     spaced = np.insert(joined, cuts, ord(" ")).tobytes()
     edges = np.cumsum([0, *map(len, texts)])
     edges += np.searchsorted(cuts, edges)
