@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark import SparkContext
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from signalyard.session import runs_in_one_process
 from signalyard.sources.files import FileSystem
 
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -33,11 +36,25 @@ def _run_folder(context: SparkContext, parent: str) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """Return an unused path in the shared folder, valid while the application runs."""
-    folder = _run_folder(spark.sparkContext, shared_folder(spark))
+    """Return an unused path in the shared folder, valid until its step or the application ends."""
+    folder = _step_folder.get() or _run_folder(spark.sparkContext, shared_folder(spark))
     return f"{folder}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def scratch_step(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of a ``with`` block all the scratch files that were made inside it."""
+    folder = scratch_path(spark, "step")
+    files = FileSystem(spark.sparkContext, folder)
+    files.claim(folder)
+    outer = _step_folder.set(folder)
+    try:
+        yield
+    finally:
+        _step_folder.reset(outer)
+        files.discard(folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to shared storage and return them as read back.
 

@@ -1,5 +1,7 @@
 """Spark session set-up."""
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
@@ -21,6 +23,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_settings_lock = threading.Lock()
+_blocks_using: Counter[tuple[SparkSession, str]] = Counter()
+_values_before: dict[tuple[SparkSession, str], str | None] = {}
+
 
 def build_session(
     app_name: str = "signalyard",
@@ -41,18 +47,32 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply runtime settings inside a ``with`` block and put the earlier values back after it."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Apply runtime settings inside a ``with`` block.
+
+    The blocks of jobs that share a session may overlap; the last to end puts the earlier value back.
+    """
+    with _settings_lock:
+        for name, value in settings.items():
+            _values_before.setdefault((spark, name), spark.conf.get(name, None))
+            _blocks_using[spark, name] += 1
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _settings_lock:
+            for name in settings:
+                _release_setting(spark, name)
+
+
+def _release_setting(spark: SparkSession, name: str) -> None:
+    _blocks_using[spark, name] -= 1
+    if _blocks_using[spark, name]:
+        return
+    del _blocks_using[spark, name]
+    if (value := _values_before.pop((spark, name))) is None:
+        spark.conf.unset(name)
+    else:
+        spark.conf.set(name, value)
 
 
 def writing_many_folders(spark: SparkSession) -> AbstractContextManager[None]:

@@ -1,7 +1,15 @@
 """File and folder operations on any storage that Spark can reach."""
 
+import time
+from collections import deque
+
 from pyspark import SparkContext
 
+# How long readers may go on using files that a table no longer needs.
+GRACE_S = 600
+# The paths that this run has made. Nothing else is ever removed.
+_made_in_this_run: set[str] = set()
+
 
 class FileSystem:
     """The Hadoop file system that holds ``location``. For names and markers only, never rows."""
@@ -9,7 +17,6 @@ class FileSystem:
     def __init__(self, context: SparkContext, location: str):
         self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
-        self._own_folders: set[str] = set()
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -55,21 +62,41 @@ class FileSystem:
             raise FileExistsError(path)
         if not self._system.rename(self._path(draft), self._path(path)):
             raise OSError(f"cannot rename {draft} to {path}")
+        if draft in _made_in_this_run:
+            _made_in_this_run.remove(draft)
+            _made_in_this_run.add(path)
 
-    def claim(self, folder: str) -> None:
-        """Declare that the caller is about to make ``folder``, which allows ``discard`` inside it."""
-        if self.exists(folder):
-            raise FileExistsError(folder)
-        self._own_folders.add(folder)
+    def claim(self, path: str) -> None:
+        """Declare that the caller is about to make ``path``, which allows ``discard`` inside it."""
+        if self.exists(path):
+            raise FileExistsError(path)
+        _made_in_this_run.add(path)
 
-    def discard(self, folder: str) -> bool:
-        """Remove a claimed folder or one of its children. Anything else is left alone."""
-        if not self._own_folders & {folder, folder.rpartition("/")[0]}:
+    def discard(self, path: str) -> bool:
+        """Remove a path claimed in this run, or one of its children. Anything else is left alone."""
+        if _made_in_this_run.isdisjoint({path, path.rpartition("/")[0]}):
             return False
-        return self._system.delete(self._path(folder), True)
+        _made_in_this_run.discard(path)
+        return self._system.delete(self._path(path), True)
 
     def make_temporary_folder(self, folder: str) -> None:
         """Make a new folder that is removed when the application ends."""
         self.claim(folder)
         self.make_folder(folder)
         self._system.deleteOnExit(self._path(folder))
+
+
+class RetiredPaths:
+    """Paths that are no longer needed, held back for ``grace_s`` seconds for readers to finish."""
+
+    def __init__(self, grace_s: float):
+        self._grace_s = grace_s
+        self._waiting: deque[tuple[float, str]] = deque()
+
+    def exchange(self, retired: list[str]) -> list[str]:
+        """Take in the paths ``retired`` just now, and give out those whose time is up."""
+        now, due = time.monotonic(), []
+        self._waiting.extend((now + self._grace_s, path) for path in retired)
+        while self._waiting and self._waiting[0][0] <= now:
+            due.append(self._waiting.popleft()[1])
+        return due

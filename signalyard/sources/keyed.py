@@ -4,6 +4,9 @@ Parquet has no MERGE, so a load is written as a new layer of files and becomes v
 commit file. Writing costs as much as the load, not the table; readers never see half a load; and
 an interrupted load leaves the table as it was. Reading a partition of several layers is a group-by
 on the key, and compaction stores the result of that group-by.
+
+Layers and commit files that a run has written and then replaced are removed after a grace period,
+so a stream's table stays bounded. Files of earlier runs are never removed.
 """
 
 import re
@@ -19,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from signalyard.session import listing_many_folders, writing_many_folders
 from signalyard.sources.commits import Commit, CommitLog, Layer, Load
-from signalyard.sources.files import FileSystem
+from signalyard.sources.files import GRACE_S, FileSystem, RetiredPaths
 
 _WHOLE_TABLE = ""
 _PARTITION_FOLDER = "partition="
@@ -51,15 +54,16 @@ class TableSpec:
 
 
 class KeyedTable:
-    """A handle on the table stored at ``path``."""
+    """A handle on the table at ``path``. A scan stays valid for ``grace_s`` after it is outdated."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, grace_s: float = GRACE_S):
         self.spark = spark
         self.path = path.rstrip("/")
         self.spec = spec
         self._schema = StructType.fromDDL(spec.schema)
         self._files = FileSystem(spark.sparkContext, path)
-        self._log = CommitLog(self._files, f"{self.path}/commits")
+        self._log = CommitLog(self._files, f"{self.path}/commits", grace_s)
+        self._retired = RetiredPaths(grace_s)
 
     def create(self) -> "KeyedTable":
         """Create the table if it is absent, and return it."""
@@ -107,7 +111,7 @@ class KeyedTable:
         """Read the rows with the given values in some or all key columns."""
         if not key or not key.keys() <= set(self.spec.key):
             raise ValueError(f"look rows up by columns of the key {self.spec.key}")
-        rows = self.scan()
+        rows = self.scan(self._partitions_fixed_by(key))
         for name, value in key.items():
             rows = rows.where(F.col(name) == value)
         return rows
@@ -136,7 +140,7 @@ class KeyedTable:
             return []
         stamped = self._stamp(rows, base, delete)
         added = self._write(stamped if unique else self._merge(stamped))
-        self._log.swap_layers(base, added, load=load)
+        self._commit(base, added, [], load)
         self._merge_generations()
         return [layer.partition for layer in added]
 
@@ -147,7 +151,7 @@ class KeyedTable:
         base = self._current()
         if not base.holds(load):
             added = self._write(self._stamp(rows, base))
-            self._log.swap_layers(base, added, base.layers_of(partitions), load)
+            self._commit(base, added, base.layers_of(partitions), load)
 
     def compact(self) -> None:
         """Rewrite each partition of several layers as one, so that reading it needs no shuffle."""
@@ -159,22 +163,44 @@ class KeyedTable:
         """Take whole partitions out of the table without reading or writing any rows."""
         base = self._current()
         if dropped := base.layers_of(partitions):
-            self._log.swap_layers(base, [], dropped)
+            self._commit(base, [], dropped)
 
     def vacuum(self) -> list[str]:
-        """Free the space of replaced and dropped rows. Earlier scans must have finished.
+        """Free the space of replaced and dropped rows now. Earlier scans must have finished.
 
-        Only folders written through this handle are removed. The unused folders of earlier runs
-        are returned, for whoever administers the storage to purge.
+        Only folders written in this run are removed. The unused folders of earlier runs are
+        returned, for whoever administers the storage to purge.
         """
         used = {layer.folder for layer in self._log.latest().layers}
         unused = [
-            f"{self.path}/{layer.folder}"
+            layer.folder
             for name in self._files.names(f"{self.path}/data")
             for layer in self._layers_in(f"data/{name}")
             if layer.folder not in used
         ]
-        return [folder for folder in unused if not self._files.discard(folder)]
+        return [f"{self.path}/{folder}" for folder in unused if not self._discard(folder)]
+
+    def _commit(
+        self, base: Commit, added: list[Layer], removed: list[Layer], load: Load | None = None
+    ) -> None:
+        self._log.swap_layers(base, added, removed, load)
+        for folder in self._retired.exchange([layer.folder for layer in removed]):
+            self._discard(folder)
+
+    def _discard(self, folder: str) -> bool:
+        """Remove a layer of this run, and with the last one the folder that its write made."""
+        removed, parent = self._files.discard(f"{self.path}/{folder}"), folder.rpartition("/")[0]
+        if removed and not self._layers_in(parent):
+            self._files.discard(f"{self.path}/{parent}")
+        return removed
+
+    def _partitions_fixed_by(self, key: dict) -> list[str] | None:
+        """The partition that these values of key columns determine; None if they leave it open."""
+        deciding = set(re.findall(r"\w+", self.spec.partition_by or "")).intersection(self.spec.key)
+        if not deciding <= key.keys():
+            return None
+        values = {name: F.lit(key[name]).cast(self._schema[name].dataType) for name in deciding}
+        return self.partitions_of(self.spark.range(1).withColumns(values))
 
     def _current(self) -> Commit:
         commit = self._log.latest()
@@ -220,7 +246,7 @@ class KeyedTable:
             if not merged:
                 return
             added = self._write(self._merge(self._read(merged)), generation + 1)
-            self._log.swap_layers(base, added, merged)
+            self._commit(base, added, merged)
 
     def _stamp(self, rows: DataFrame, base: Commit, delete: DataFrame | None = None) -> DataFrame:
         """Bring rows and deleted keys into the stored form, as part of the commit after ``base``."""
@@ -249,7 +275,10 @@ class KeyedTable:
         self._files.claim(f"{self.path}/{folder}")
         with writing_many_folders(rows.sparkSession):
             writer.parquet(f"{self.path}/{folder}")
-        return self._layers_in(folder, generation)
+        layers = self._layers_in(folder, generation)
+        if not layers:
+            self._files.discard(f"{self.path}/{folder}")
+        return layers
 
     def _layers_in(self, folder: str, generation: int = 0) -> list[Layer]:
         if not self.spec.partition_by:
@@ -264,18 +293,19 @@ class KeyedTable:
 class Namespace:
     """A folder of keyed tables. It comes into being with its first table."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, grace_s: float = GRACE_S):
         if not path:
             raise ValueError("the namespace needs a location")
         self.spark = spark
         self.path = path.rstrip("/")
+        self._grace_s = grace_s
         self._files = FileSystem(spark.sparkContext, path)
 
     def table(self, name: str, spec: TableSpec) -> KeyedTable:
         """A handle on the table ``name``, which need not exist yet."""
         if not re.fullmatch(r"[A-Za-z]\w*", name):
             raise ValueError(f"{name!r} is not a valid table name")
-        return KeyedTable(self.spark, f"{self.path}/{name}", spec)
+        return KeyedTable(self.spark, f"{self.path}/{name}", spec, self._grace_s)
 
     def create_table(self, name: str, spec: TableSpec) -> KeyedTable:
         """Create the namespace and the table ``name`` if they are absent, and return the table."""

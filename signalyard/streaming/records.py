@@ -16,8 +16,9 @@ def route_to_slices(
 ) -> StreamingQuery:
     """Append each record to ``<root>/route=<name>/slice=<day>``. Late ones are flagged and kept."""
     routed = route_records(topic.records(spark, SCHEMAS["tagged_records"]), routes)
-    writer = routed.writeStream.format("parquet").partitionBy("route", "slice")
-    return run.start(writer.option("path", root))
+    # Rebalancing gives each slice few files per micro-batch, yet splits one that is too large.
+    writer = routed.hint("rebalance", "route", "slice").writeStream.format("parquet")
+    return run.start(writer.partitionBy("route", "slice").option("path", root))
 
 
 def read_slices(spark: SparkSession, root: str) -> DataFrame:

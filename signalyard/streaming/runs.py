@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from signalyard.scratch import scratch_step
 from signalyard.sources.commits import Load
 
 
@@ -42,7 +43,7 @@ class StreamRun:
         return writer.trigger(processingTime=f"{int(self.every_s * 1000)} milliseconds").start()
 
     def each_batch(
-        self, stream: DataFrame, handle: Callable[[DataFrame, Load], object]
+        self, stream: DataFrame, handle: Callable[[DataFrame, Load], object], mode: str = "append"
     ) -> StreamingQuery:
         """Start ``stream`` and call ``handle(rows, load)`` for each micro-batch.
 
@@ -52,6 +53,7 @@ class StreamRun:
 
         def handle_batch(rows: DataFrame, batch_id: int) -> None:
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(rows, Load(query_id or self.checkpoint, batch_id))
+            with scratch_step(rows.sparkSession):
+                handle(rows, Load(query_id or self.checkpoint, batch_id))
 
-        return self.start(stream.writeStream.foreachBatch(handle_batch))
+        return self.start(stream.writeStream.outputMode(mode).foreachBatch(handle_batch))

@@ -1,15 +1,22 @@
 """Fixtures shared by all tests."""
 
+from itertools import count
+
+import pyarrow.parquet as pq
 import pytest
 
 from signalyard.session import build_session
-from signalyard.sources.keyed import Namespace
+from signalyard.sources.keyed import KeyedTable, Namespace
+from signalyard.sources.topics import FolderTopic
+from signalyard.streaming.runs import StreamRun
+from tests.support import arrow_table
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.maxMetadataStringLength": "2000",
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
@@ -22,3 +29,29 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def namespace(spark, tmp_path):
     return Namespace(spark, str(tmp_path / "tables"))
+
+
+@pytest.fixture
+def feed(tmp_path, monkeypatch):
+    """Deliver rows to a topic, and restart a streaming job to work them off.
+
+    With ``failing_table``, a first attempt fails just before it writes to the table of that name.
+    """
+    topic, run = FolderTopic(str(tmp_path / "feed")), StreamRun(str(tmp_path / "checkpoint"))
+    (tmp_path / "feed").mkdir()
+    numbers, upsert = count(), KeyedTable.upsert
+
+    def deliver(job, schema: str, rows: list[tuple], failing_table: str | None = None) -> None:
+        def upsert_or_fail(table, *arguments, **options):
+            if table.path.endswith(f"/{failing_table}"):
+                raise OSError("injected failure")
+            return upsert(table, *arguments, **options)
+
+        pq.write_table(arrow_table(rows, schema), f"{topic.path}/{next(numbers)}.parquet")
+        if failing_table:
+            with monkeypatch.context() as patch, pytest.raises(Exception, match="injected failure"):
+                patch.setattr(KeyedTable, "upsert", upsert_or_fail)
+                job(topic, run).awaitTermination()
+        job(topic, run).awaitTermination()
+
+    return deliver

@@ -1,5 +1,6 @@
 """Helpers shared by the tests: building small tables and comparing results."""
 
+import json
 import math
 import os
 from datetime import UTC, datetime, timedelta
@@ -20,6 +21,11 @@ def at(seconds: float) -> datetime:
     return START + timedelta(seconds=seconds)
 
 
+def post(second: float, *tags: str, **fields) -> tuple:
+    """A row of ``post_messages`` with a post that is made up for the test."""
+    return 0, at(second), json.dumps({"entities": {"hashtags": [{"text": tag} for tag in tags]}, **fields})
+
+
 def data_dir(name: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
