@@ -1,13 +1,15 @@
 """Comma-separated files that read back without loss.
 
 The dialect is that of RFC 4180, in UTF-8 and without a header. A null is an empty field, and empty
-text is a pair of quotes.
+text is a pair of quotes. In a file of one column an empty field would be a blank line, which readers
+skip. There a null is ``\\N``, and a text of backslashes and an N gets one backslash more.
 """
 
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _DIALECT = {
@@ -21,6 +23,7 @@ _DIALECT = {
 }
 # Quoted line breaks make a file unsplittable, so no file may grow beyond what one task should read.
 _ROWS_PER_FILE = 2_000_000
+_LONE_NULL = r"\N"
 
 
 def export_csv(rows: DataFrame, columns: Sequence[str], folder: str) -> StructType:
@@ -28,13 +31,26 @@ def export_csv(rows: DataFrame, columns: Sequence[str], folder: str) -> StructTy
     if not columns:
         raise ValueError("choose at least one column")
     chosen = rows.select(*columns)
-    chosen.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(folder)
+    if len(columns) == 1:
+        writer = _replace_in_text(chosen, r"\A\\+N\z", r"\\$0").write.option("nullValue", _LONE_NULL)
+    else:
+        writer = chosen.write
+    writer.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(folder)
     return chosen.schema
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read files written by ``export_csv``."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    reader = spark.read.schema(fields).options(**_DIALECT, multiLine=True)
+    if len(fields) == 1:
+        return _replace_in_text(reader.csv(folder, nullValue=_LONE_NULL), r"\A\\(\\+N)\z", "$1")
     # Spark reads the text named as nullValue as null even if it is quoted, so name none that occurs.
-    no_text = uuid.uuid4().hex
-    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, nullValue=no_text)
-    return reader.csv(folder)
+    return reader.csv(folder, nullValue=uuid.uuid4().hex)
+
+
+def _replace_in_text(column: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    ((name, data_type),) = column.dtypes
+    if data_type != "string":
+        return column
+    return column.select(F.regexp_replace(column[0], pattern, replacement).alias(name))

@@ -1,5 +1,10 @@
 """Keyed tables, CSV files and the jobs that may be run again."""
 
+import shutil
+from contextlib import ExitStack
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,9 +12,11 @@ from signalyard.jobs.logs import expire_indices, ingest_logs
 from signalyard.jobs.metrics import ingest_readings
 from signalyard.operators.beans import BeanNaming, BeanRule
 from signalyard.presets.log_formats import formats_named
+from signalyard.scratch import materialize, scratch_step
+from signalyard.session import session_settings
 from signalyard.sources.commits import Load
 from signalyard.sources.csv_files import export_csv, read_csv
-from signalyard.sources.keyed import TableSpec
+from signalyard.sources.keyed import Namespace, TableSpec
 from signalyard.sources.log_files import read_log_files
 from tests.support import at, frame, rows_of
 
@@ -34,21 +41,59 @@ def test_a_failed_load_leaves_the_table_as_it_was(spark, namespace):
     assert namespace.table_names() == []
 
 
-def test_vacuum_leaves_the_files_of_earlier_runs(spark, namespace):
-    spec = TableSpec(PAIRS, ("name",))
-    namespace.create_table("last", spec).upsert(frame(spark, [("a", 1)], PAIRS))
-    later = namespace.table("last", spec)
-    later.replace(frame(spark, [("b", None)], PAIRS))
+def test_vacuum_frees_the_files_of_this_run_and_leaves_all_others(spark, namespace, tmp_path):
+    spec = TableSpec(PAIRS, ("name",), partition_by="name")
+    namespace.create_table("first", spec).upsert(frame(spark, [("earlier", 1)], PAIRS))
+    # To this run, the copy is a table that an earlier one left.
+    copy = shutil.copytree(tmp_path / "tables/first", tmp_path / "tables/copy")
+    namespace.table("copy", spec).upsert(frame(spark, [("expired", 2), ("live", None)], PAIRS))
+    later = namespace.table("copy", spec)
+    later.drop_partitions(["earlier", "expired"])
     [unused] = later.vacuum()
-    assert spark.read.parquet(unused).count() == 1
-    assert rows_of(later.scan()) == [("b", None)]
-
-
-def test_csv_files_read_back_without_loss(spark, tmp_path):
-    rows = list(enumerate([None, "", " padded ", 'a,"b"', "back\\", "two\nlines\r\n", "žluť 🚌"]))
-    folder = str(tmp_path / "csv")
-    schema = export_csv(frame(spark, rows, "id int, text string"), ["id", "text"], folder)
-    assert rows_of(read_csv(spark, folder, schema)) == rows
+    assert rows_of(spark.read.parquet(unused), "name") == [("earlier",)]
+    assert sorted(path.name for path in copy.glob("data/*/part*")) == ["partition=earlier", "partition=live"]
+    assert rows_of(later.scan()) == [("live", None)]
+
+
+def test_many_loads_leave_no_dead_layers_and_few_commits(spark, tmp_path):
+    spec, load = TableSpec(PAIRS, ("name",), summed=True, partition_by="name"), frame(spark, [("a", 1)], PAIRS)
+    table = Namespace(spark, str(tmp_path), grace_s=0).create_table("sums", spec)
+    for _ in range(20):
+        table.upsert(load, unique=True)
+    assert len(list(tmp_path.glob("sums/data/*"))) == len(table.scan().inputFiles()) == 6
+    assert len(list(tmp_path.glob("sums/commits/*.json"))) <= 8
+    assert rows_of(Namespace(spark, str(tmp_path)).table("sums", spec).scan()) == [("a", 20)]
+
+
+def test_a_lookup_reads_only_the_partition_of_its_key(spark, namespace):
+    table = namespace.create_table("pairs", TableSpec(PAIRS, ("name", "amount"), partition_by="amount div 10"))
+    table.upsert(frame(spark, [("a", 1), ("a", 25)], PAIRS))
+    assert (rows_of(table.lookup(amount=25)), len(table.lookup(amount=25).inputFiles())) == ([("a", 25)], 1)
+    assert rows_of(table.lookup(name="a")) == [("a", 1), ("a", 25)]
+
+
+def test_scratch_files_go_with_their_step(spark):
+    with scratch_step(spark):
+        inside = materialize(spark.range(1)).inputFiles()
+    after = materialize(spark.range(1)).inputFiles()
+    assert [Path(urlparse(files[0]).path).exists() for files in (inside, after)] == [False, True]
+
+
+def test_overlapping_jobs_put_a_setting_back_when_the_last_one_ends(spark):
+    first, second = (session_settings(spark, {"spark.example": "on"}) for _ in range(2))
+    with ExitStack() as longer:
+        with first:
+            longer.enter_context(second)
+        assert spark.conf.get("spark.example") == "on"
+    assert spark.conf.get("spark.example", None) is None
+
+
+@pytest.mark.parametrize("columns", [["id", "text"], ["text"], ["id"]])
+def test_csv_files_read_back_without_loss(spark, tmp_path, columns):
+    texts = [None, "", " ", " padded ", 'a,"b"', "back\\", "two\nlines\r\n", "žluť 🚌", r"\N", r"\\N", "#x"]
+    table = frame(spark, [(number or None, text) for number, text in enumerate(texts)], "id int, text string")
+    schema = export_csv(table, columns, str(tmp_path / "csv"))
+    assert rows_of(read_csv(spark, str(tmp_path / "csv"), schema)) == rows_of(table, *columns)
 
 
 def test_log_files_keep_their_lines_and_no_match_gives_none(spark, tmp_path):
