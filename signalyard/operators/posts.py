@@ -4,6 +4,7 @@ A message is a row whose ``value`` holds JSON text. Nothing about that text can
 missing, null or mistyped field reads as null, and so does every field of an unreadable message.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -17,6 +18,9 @@ from signalyard.functions.json_values import as_integer, as_number, as_string, m
 from signalyard.functions.text import WORD, is_ascii, tokens
 from signalyard.operators.joins import skew_join
 
+# Being random, this key cannot occur in a message.
+_END_MARK = f"end_{uuid.uuid4().hex}"
+
 
 def _tag_texts(entities: Column) -> Column:
     entries = F.try_variant_get(entities, "$.hashtags", "array<struct<text:variant>>")
@@ -45,21 +49,20 @@ def parse_posts(messages: DataFrame, *columns: str) -> DataFrame:
     """
     fields = sorted({_POST_COLUMNS[column][0] for column in columns})
     post_type = ", ".join(f"`{field}`: variant" for field in fields)
-    schema = f"posts array<struct<{post_type}>>, closed boolean, error string"
-    # Spark stops reading after the first JSON value. Inside an envelope, trailing text is an error.
-    envelope = F.concat(F.lit('{"posts":['), "value", F.lit('],"closed":true}'))
-    strict = {
-        "columnNameOfCorruptRecord": "error",
-        "allowSingleQuotes": "false",
-        "allowNonNumericNumbers": "false",
-    }
+    schema = f"array<struct<{post_type}, `{_END_MARK}`: boolean>>"
+    # Spark stops reading after the first JSON value. So the text is read as the first of two
+    # elements of a list, and the second is found in its place only if the text is one whole value.
+    listed = F.concat(F.lit("["), "value", F.lit(f',{{"{_END_MARK}":true}}]'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    # JSON allows a key to repeat. Spark has no option for that but this setting; the last one wins.
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The optimizer would copy a plain projection into every filter on it; it cannot copy explode.
-    parsed = messages.withColumn("_json", F.explode(F.array(F.from_json(envelope, schema, strict))))
-    complete = F.expr("_json.error IS NULL AND _json.closed AND size(_json.posts) = 1")
+    parsed = messages.withColumn("_json", F.explode(F.array(F.from_json(listed, schema, strict))))
+    complete = (F.size("_json") == 2) & F.get("_json", 1)[_END_MARK]
     post = F.col("_post")
     read = {name: _POST_COLUMNS[name][1](post[_POST_COLUMNS[name][0]]) for name in columns}
     return (
-        parsed.withColumn("_post", F.when(complete, F.get("_json.posts", 0)))
+        parsed.withColumn("_post", F.when(complete, F.get("_json", 0)))
         .withColumns({"is_object": post.isNotNull(), **read})
         .drop("_json", "_post")
     )
