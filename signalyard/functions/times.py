@@ -1,5 +1,6 @@
 """Time arithmetic on the epoch, so that no result depends on the session's time zone."""
 
+from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
@@ -49,3 +50,21 @@ def to_micros(moment: datetime) -> int:
 def instant(moment: datetime) -> Column:
     """``moment`` as a timestamp literal. A time without a zone is taken as UTC."""
     return F.timestamp_micros(F.lit(to_micros(moment)))
+
+
+@dataclass(frozen=True)
+class TimeRange:
+    """The instants from ``start`` to ``end``, both included. An end that is None is open."""
+
+    start: datetime | None = None
+    end: datetime | None = None
+
+    def holds(self, column: str) -> Column:
+        """Whether the time in ``column`` lies in the range, as a filter that reaches a scan."""
+        not_before = F.lit(True) if self.start is None else F.col(column) >= instant(self.start)
+        return not_before if self.end is None else not_before & (F.col(column) <= instant(self.end))
+
+    def touches(self, number: int, length_micros: int) -> bool:
+        """Whether the range overlaps the epoch-aligned interval of that ``number`` and length."""
+        not_before = self.start is None or number >= to_micros(self.start) // length_micros
+        return not_before and (self.end is None or number <= to_micros(self.end) // length_micros)

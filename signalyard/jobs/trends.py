@@ -19,8 +19,9 @@ from signalyard.streaming.posts import publish_posts
 from signalyard.streaming.runs import StreamRun
 
 QUARANTINE = TableSpec("msg_id bigint, value string", key=("msg_id",))
-_POLLED_PARTS = TableSpec("part string, poll bigint", key=("part",))
-_POLLER = "batch folders"
+_LISTED_FOLDERS = TableSpec("batch_ms bigint, poll bigint", key=("batch_ms",))
+_JOURNAL_READER = "folder journal"
+_LISTER = "folder listing"
 
 
 def validate_messages(messages: DataFrame, namespace: Namespace) -> DataFrame:
@@ -62,21 +63,36 @@ def stored_popularity(namespace: Namespace, k: int, table: str = "totals") -> Da
 def poll_batch_folders(folders: BatchFolders, namespace: Namespace, k: int) -> DataFrame:
     """Add the newly completed batch folders to the table ``totals`` and rank it.
 
-    Each part file is noted with the number of the poll that takes it, and counts as consumed only
-    once the totals hold that poll. A poll that fails halfway is therefore simply made again.
+    A poll reads only the journal's new entries, and a folder that was published anew replaces its
+    earlier share. Folders count as consumed in the very commit that stores their counts, so a poll
+    that fails halfway is simply made again.
     """
     totals = namespace.create_table("totals", TOTALS)
-    polled = namespace.create_table("polled_parts", _POLLED_PARTS)
-    poll = (totals.progress(_POLLER) or 0) + 1
-    names = pa.table({"part": pa.array(folders.complete_parts(), pa.string())})
-    consumed = polled.scan().where(F.col("poll") < poll)
-    fresh = folders.spark.createDataFrame(names).join(consumed, "part", "left_anti")
-    if parts := [row.part for row in fresh.collect()]:
-        polled.upsert(fresh.withColumn("poll", F.lit(poll)), unique=True)
-        totals.upsert(folders.read_lines(parts), Load(_POLLER, poll))
+    consumed, length = totals.progress(_JOURNAL_READER) or 0, folders.journal_length()
+    if length > consumed:
+        totals.upsert(folders.changes(consumed, length), Load(_JOURNAL_READER, length))
+    elif not folders.keeps_journal():
+        _add_listed_folders(folders, totals, namespace.create_table("listed", _LISTED_FOLDERS))
     return stored_ranking(namespace, k)
 
 
+def _add_listed_folders(folders: BatchFolders, totals: KeyedTable, listed: KeyedTable) -> None:
+    """Add the folders of a writer that keeps no journal, which only a full listing can find.
+
+    Each folder is noted with the number of the poll that takes it, and counts as consumed only once
+    the totals hold that poll.
+    """
+    poll = (totals.progress(_LISTER) or 0) + 1
+    marked = {version.batch_ms: version for version in folders.list_marked()}
+    names = pa.table({"batch_ms": pa.array(list(marked), pa.int64())})
+    consumed = listed.scan().where(F.col("poll") < poll)
+    fresh = folders.spark.createDataFrame(names).join(consumed, "batch_ms", "left_anti")
+    # A writer with a journal may have begun during the listing; its folders come by that way.
+    if (versions := [marked[row.batch_ms] for row in fresh.collect()]) and not folders.keeps_journal():
+        listed.upsert(fresh.withColumn("poll", F.lit(poll)), unique=True)
+        totals.upsert(folders.read_lines(versions), Load(_LISTER, poll))
+
+
 class TrendsChain:
     """The whole way from a feed to a ranking: filter, publish to ``topic``, count, rank.
 

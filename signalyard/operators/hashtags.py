@@ -13,7 +13,7 @@ from signalyard.functions.geo import Box
 from signalyard.functions.numbers import distinct_estimate
 from signalyard.functions.text import is_ascii
 from signalyard.functions.times import floor_millis
-from signalyard.operators.ordered import top_rows
+from signalyard.operators.ordered import rank_rows, top_rows
 from signalyard.operators.posts import parse_posts
 
 # Font sizes in the word cloud: the smallest, and the scale of the rise above it.
@@ -46,10 +46,14 @@ def count_hashtags(messages: DataFrame) -> DataFrame:
     return extract_hashtags(messages).groupBy("hashtag").count()
 
 
+def batch_end(batch_s: int) -> Column:
+    """The column ``batch_ms``: the end of the interval of ``batch_s`` that holds a message's time."""
+    return (floor_millis("ts", batch_s) + batch_s * 1000).alias("batch_ms")
+
+
 def count_by_batch(messages: DataFrame, batch_s: int) -> DataFrame:
-    """``(batch_ms, hashtag, count)`` per interval of message time, named by its end."""
-    batch_end = floor_millis("ts", batch_s) + batch_s * 1000
-    return extract_hashtags(messages).groupBy(batch_end.alias("batch_ms"), "hashtag").count()
+    """``(batch_ms, hashtag, count)`` per interval of message time."""
+    return extract_hashtags(messages).groupBy(batch_end(batch_s), "hashtag").count()
 
 
 def add_counts(first: DataFrame, *others: DataFrame) -> DataFrame:
@@ -60,12 +64,15 @@ def add_counts(first: DataFrame, *others: DataFrame) -> DataFrame:
     return first.groupBy(*keys).agg(F.sum("count").alias("count"))
 
 
-def top_hashtags(
-    counts: DataFrame, k: int = 0, min_count: int = 0, by: Sequence[str] = ()
-) -> DataFrame:
-    """Rank the tags counted at least ``min_count`` times and keep ``k`` of them (0: all)."""
-    frequent = counts.where(F.col("count") >= min_count) if min_count > 1 else counts
-    return top_rows(frequent, ranking_order(), k, by).select(*by, "rank", "hashtag", "count")
+def top_hashtags(counts: DataFrame, k: int = 0, by: Sequence[str] = ()) -> DataFrame:
+    """Rank the tags and keep ``k`` of them (0: all)."""
+    return top_rows(counts, ranking_order(), k, by).select(*by, "rank", "hashtag", "count")
+
+
+def rank_frequent_hashtags(counts: DataFrame, min_count: int) -> DataFrame:
+    """Rank all tags counted at least ``min_count`` times, with ranks of 64 bits."""
+    frequent = counts.where(F.col("count") >= min_count)
+    return rank_rows(frequent, ranking_order()).select("rank", "hashtag", "count")
 
 
 def top_hashtags_by_area(

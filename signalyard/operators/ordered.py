@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from signalyard.functions.times import EPOCH, from_micros
+from signalyard.functions.times import TimeRange, from_micros
 from signalyard.scratch import materialize
 
 # Up to this rank, Spark drops the losing rows of each group before the shuffle.
@@ -41,13 +41,11 @@ def rank_rows(
 def top_rows(
     rows: DataFrame, order: Sequence[Column], k: int, keys: Sequence[str] = (), name: str = "rank"
 ) -> DataFrame:
-    """Keep the first ``k`` rows of each group, or all if ``k`` is 0, and add their rank."""
+    """Keep the first ``k`` rows of each group, or all if ``k`` is 0, and add their rank as an int."""
     if k < 0:
         raise ValueError("the number of rows to keep cannot be negative")
-    if k == 0:
-        return rank_rows(rows, order, keys, name)
-    if k > _GROUP_LIMIT:
-        ranked = rank_rows(rows, order, keys, name).where(F.col(name) <= k)
+    if not 0 < k <= _GROUP_LIMIT:
+        ranked = rank_rows(rows, order, keys, name).where((F.col(name) <= k) | (k == 0))
         return ranked.withColumn(name, F.col(name).cast("int"))
     candidates = rows if keys else rows.orderBy(*order).limit(k)
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
@@ -98,7 +96,12 @@ def _earlier_rows(keys: Sequence[str], order: Column) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def time_span(rows: DataFrame, column: str) -> TimeRange:
+    """From the earliest to the latest time in ``column``; just the epoch if there is none."""
+    ends = rows.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
+    return TimeRange(*(from_micros(micros or 0) for micros in ends))
+
+
 def latest_time(rows: DataFrame, column: str) -> datetime:
     """The latest time in ``column``; the epoch if there is none."""
-    micros = rows.agg(F.unix_micros(F.max(column))).first()[0]
-    return EPOCH if micros is None else from_micros(micros)
+    return time_span(rows, column).end

@@ -14,6 +14,7 @@ from signalyard.operators.hashtags import (
     count_hashtags,
     extract_hashtags,
     hashtag_reach,
+    rank_frequent_hashtags,
     top_hashtags,
     top_hashtags_by_area,
 )
@@ -60,7 +61,7 @@ def hashtag_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashtag_min_count(spark: SparkSession, data_dir: str, min_count: int = 2) -> DataFrame:
     """The ranking of all hashtags that were used at least ``min_count`` times."""
-    return top_hashtags(count_hashtags(_messages(spark, data_dir)), min_count=min_count)
+    return rank_frequent_hashtags(count_hashtags(_messages(spark, data_dir)), min_count)
 
 
 def hashtag_cloud_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,10 +118,9 @@ def post_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashtag_batch_folders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the posts into one folder of counts per five seconds, and read the folders back."""
-    writer = BatchFolderWriter(spark, f"{scratch_path(spark, 'batches')}/counts", wait_s=600)
+    writer = BatchFolderWriter(spark, f"{scratch_path(spark, 'batches')}/counts")
     writer.finish(replay(_messages(spark, data_dir), F.col("msg_id"), writer.start))
-    ranked = top_hashtags(writer.folders.read(), by=["batch_ms"])
-    return ranked.select("batch_ms", "hashtag", "count", F.col("rank").cast("int"))
+    return writer.folders.read()
 
 
 def hashtag_batch_preview(spark: SparkSession, data_dir: str) -> DataFrame:

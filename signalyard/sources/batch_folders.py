@@ -1,25 +1,32 @@
 """Hashtag counts as text: one folder ``<prefix>-<batch_ms>`` of ``hashtag count`` lines per batch.
 
-A folder counts once it holds ``_SUCCESS``. Published files never change. Counts that arrive after
-their batch was published are added as a further part file, so readers sum lines by hashtag.
+A folder counts once it holds ``_SUCCESS``, and its files never change. When counts arrive after their
+batch was published, a merged and newly ranked folder takes its place, and the earlier version is kept
+aside. A journal names the versions in the order they came, so readers need not list old folders.
 """
 
 import json
 import re
 import uuid
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.operators.hashtags import add_counts, ranking_order, top_hashtags
+from signalyard.operators.ordered import totals_before
 from signalyard.session import listing_many_folders, writing_many_folders
+from signalyard.sources.commits import highest_number
 from signalyard.sources.files import FileSystem
 
 MARKER = "_SUCCESS"
 # What stands in a line for the characters that would break it.
 _ESCAPES = (("%", "%25"), ("\n", "%0A"), ("\r", "%0D"))
-_RENAME_THREADS = 8
+_FILE_THREADS = 8
 
 
 def count_line() -> Column:
@@ -43,81 +50,164 @@ def _hashtag_of(line: Column) -> Column:
     return text
 
 
+def _in_parallel(action: Callable, items: Iterable) -> list:
+    with ThreadPoolExecutor(_FILE_THREADS) as pool:
+        return list(pool.map(action, items))
+
+
+class Version(NamedTuple):
+    """One state of a batch's folder, known by the names of its part files."""
+
+    batch_ms: int
+    parts: tuple[str, ...]
+
+
 class BatchFolders:
-    """The batch folders that share ``prefix``."""
+    """The batch folders that share ``prefix``, for one writer and any number of readers."""
 
     def __init__(self, spark: SparkSession, prefix: str):
-        parent, _, name = prefix.rpartition("/")
-        if not parent or not name:
+        parent, _, self._name = prefix.rpartition("/")
+        if not parent or not self._name:
             raise ValueError(f"expected a prefix of the form <folder>/<name>, got {prefix!r}")
         self.spark = spark
         self.prefix = prefix
-        self._staging = f"{parent}/_staging-{name}"
+        self._own = f"{parent}/_{self._name}"
         self._files = FileSystem(spark.sparkContext, prefix)
 
     def is_published(self, release: str) -> bool:
-        return self._files.exists(f"{self._staging}/{release}/_PUBLISHED")
+        staged = f"{self._own}/staging/{release}"
+        return self._files.exists(staged) and not self._files.exists(f"{staged}/entry.json")
 
     def publish(self, counts: DataFrame, release: str) -> None:
-        """Write ``(batch_ms, hashtag, count)`` rows to their folders, each in rank order.
+        """Add ``(batch_ms, hashtag, count)`` rows to their folders, which stay in rank order.
 
         ``release`` names this write. Calling again with the same name finishes an interrupted
         write and never adds the counts twice.
         """
         if self.is_published(release):
             return
-        staged = f"{self._staging}/{release}"
+        staged = f"{self._own}/staging/{release}"
         if not self._files.exists(staged):
             self._stage(counts, staged)
-        batches = json.loads(self._files.read_text(f"{staged}/_batches.json"))
-        with ThreadPoolExecutor(_RENAME_THREADS) as pool:
-            list(pool.map(lambda batch_ms: self._move_into_place(staged, batch_ms), batches))
-        self._files.write_text(f"{staged}/_PUBLISHED")
-
-    def complete_parts(self) -> list[str]:
-        """The part files of all marked folders, each as ``<batch_ms>/<file name>``."""
-        marked = {name.partition("/")[0] for name in self._entries(MARKER)}
-        return [name for name in self._entries("part*") if name.partition("/")[0] in marked]
-
-    def read_lines(self, parts: list[str]) -> DataFrame:
-        """``(batch_ms, hashtag, count)`` for each line of ``parts`` that ends in a count."""
+        added, replaced = self._read_entry(f"{staged}/entry.json")
+        earlier = {version.batch_ms: version for version in replaced}
+        _in_parallel(partial(self._move_into_place, staged, earlier), added)
+        self._add_to_journal(f"{staged}/entry.json")
+
+    def mark(self, batches: Iterable[int]) -> None:
+        """Declare that the new folders of ``batches``, which the caller wrote itself, are complete."""
+
+        def complete(batch_ms: int) -> Version:
+            self._files.write_text(f"{self.prefix}-{batch_ms}/{MARKER}")
+            return self._marked_version(batch_ms)
+
+        draft = f"{self._own}/staging/{uuid.uuid4().hex}.json"
+        self._files.write_text(draft, json.dumps([_in_parallel(complete, batches), []]))
+        self._add_to_journal(draft)
+
+    def keeps_journal(self) -> bool:
+        """Whether the folders come from ``publish`` or ``mark``, not from some other program."""
+        return self._files.exists(self._own)
+
+    def journal_length(self) -> int:
+        return highest_number(lambda number: self._files.exists(self._journal_file(number)))
+
+    def changes(self, after: int, until: int) -> DataFrame:
+        """``(batch_ms, hashtag, count)`` rows that add up to the change between two journal lengths."""
+        added, replaced = set(), set()
+        for number in range(after + 1, until + 1):
+            new, old = self._read_entry(self._journal_file(number))
+            added.update(new)
+            replaced.update(old)
+        taken_back = self.read_lines(replaced - added).withColumn("count", -F.col("count"))
+        return self.read_lines(added - replaced).unionByName(taken_back)
+
+    def list_marked(self) -> list[Version]:
+        """All marked folders, found by listing every folder there is."""
+        own, names = re.compile(rf"/{re.escape(self._name)}-(-?\d+)/([^/]+)$"), defaultdict(list)
+        for match in map(own.search, self._files.glob(f"{self.prefix}-*/{{{MARKER},part*}}")):
+            if match:
+                names[int(match[1])].append(match[2])
+        return [_version(batch_ms, found) for batch_ms, found in names.items() if MARKER in found]
+
+    def read_lines(self, versions: Iterable[Version], *more: Column) -> DataFrame:
+        """``(batch_ms, hashtag, count)`` and ``more`` for each line that ends in a count."""
+        paths = [path for own in _in_parallel(self._part_files, versions) for path in own]
         with listing_many_folders(self.spark):
-            lines = self.spark.read.text([f"{self.prefix}-{part}" for part in parts])
-        name_length = len(self.prefix.rpartition("/")[2])
+            lines = self.spark.read.text(paths)
         folder = F.url_decode(F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)))
         return lines.select(
-            F.substr(folder, F.lit(name_length + 2)).cast("bigint").alias("batch_ms"),
+            F.substr(folder, F.lit(len(self._name) + 2)).cast("bigint").alias("batch_ms"),
             _hashtag_of(F.col("value")).alias("hashtag"),
             F.regexp_extract("value", r" (\d+)\z", 1).try_cast("bigint").alias("count"),
+            *more,
         ).where(F.col("count").isNotNull())
 
     def read(self) -> DataFrame:
-        """``(batch_ms, hashtag, count)`` of all marked folders, one row per batch and hashtag."""
-        return add_counts(self.read_lines(self.complete_parts()))
-
-    def _entries(self, pattern: str) -> list[str]:
-        own = re.compile(rf"/{re.escape(self.prefix.rpartition('/')[2])}-(-?\d+/[^/]+)$")
-        found = map(own.search, self._files.glob(f"{self.prefix}-*/{pattern}"))
-        return [match[1] for match in found if match]
+        """``(batch_ms, hashtag, count, rank)`` of all marked folders; a rank is a line's number."""
+        split = F.struct("_metadata.file_name", "_metadata.file_block_start").alias("split")
+        place = F.monotonically_increasing_id().alias("place")
+        lines = self.read_lines(self.list_marked(), split, place)
+        numbered = totals_before(lines, ["batch_ms"], F.col("place"), F.col("split"), above=F.lit(1))
+        return numbered.selectExpr("batch_ms", "hashtag", "count", "CAST(above + 1 AS int) AS rank")
+
+    def _marked_version(self, batch_ms: int) -> Version | None:
+        names = self._files.names(f"{self.prefix}-{batch_ms}")
+        return _version(batch_ms, names) if MARKER in names else None
+
+    def _aside(self, version: Version) -> str:
+        """Where a version lies once another has taken its place."""
+        parts = uuid.uuid5(uuid.NAMESPACE_URL, "/".join(version.parts)).hex
+        return f"{self._own}/replaced/{parts}/{self._name}-{version.batch_ms}"
+
+    def _part_files(self, version: Version) -> list[str]:
+        aside = self._aside(version)
+        folder = aside if self._files.exists(aside) else f"{self.prefix}-{version.batch_ms}"
+        return [f"{folder}/{part}" for part in version.parts]
+
+    def _journal_file(self, number: int) -> str:
+        return f"{self._own}/journal/{number:012d}.json"
+
+    def _add_to_journal(self, entry: str) -> None:
+        self._files.make_folder(f"{self._own}/journal")
+        self._files.publish(entry, self._journal_file(self.journal_length() + 1))
+
+    def _read_entry(self, path: str) -> list[list[Version]]:
+        """The versions that an entry adds, and those that they replace."""
+        sides = json.loads(self._files.read_text(path))
+        return [[Version(batch_ms, tuple(parts)) for batch_ms, parts in side] for side in sides]
 
     def _stage(self, counts: DataFrame, staged: str) -> None:
+        batches = [batch_ms for (batch_ms,) in counts.select("batch_ms").distinct().collect()]
+        replaced = [version for version in _in_parallel(self._marked_version, batches) if version]
+        if replaced:
+            counts = add_counts(counts, self.read_lines(replaced))
         # Ranges let one very large batch span several part files that are still in rank order.
         order = ["batch_ms", *ranking_order()]
         lines = counts.repartitionByRange(*order).sortWithinPartitions(*order)
         draft = f"{staged}-{uuid.uuid4().hex[:8]}"
         with writing_many_folders(counts.sparkSession):
             lines.select("batch_ms", count_line()).write.partitionBy("batch_ms").text(draft)
-        names = self._files.names(draft)
-        batches = [name.partition("=")[2] for name in names if name.startswith("batch_ms=")]
-        self._files.write_text(f"{draft}/_batches.json", json.dumps(batches))
+
+        def complete(batch_ms: int) -> Version:
+            names = self._files.names(f"{draft}/batch_ms={batch_ms}")
+            self._files.write_text(f"{draft}/batch_ms={batch_ms}/{MARKER}")
+            return _version(batch_ms, names)
+
+        entry = json.dumps([_in_parallel(complete, batches), replaced])
+        self._files.write_text(f"{draft}/entry.json", entry)
         self._files.publish(draft, staged)
 
-    def _move_into_place(self, staged: str, batch_ms: str) -> None:
-        source, folder = f"{staged}/batch_ms={batch_ms}", f"{self.prefix}-{batch_ms}"
-        if self._files.exists(folder):
-            for part in self._files.names(source):
-                self._files.publish(f"{source}/{part}", f"{folder}/{part}")
-        else:
-            self._files.publish(source, folder)
-        if not self._files.exists(f"{folder}/{MARKER}"):
-            self._files.write_text(f"{folder}/{MARKER}")
+    def _move_into_place(self, staged: str, replaced: dict[int, Version], version: Version) -> None:
+        source, folder = f"{staged}/batch_ms={version.batch_ms}", f"{self.prefix}-{version.batch_ms}"
+        if not self._files.exists(source):
+            return
+        if version.batch_ms in replaced and self._files.exists(folder):
+            aside = self._aside(replaced[version.batch_ms])
+            self._files.make_folder(aside.rpartition("/")[0])
+            self._files.publish(folder, aside)
+        self._files.publish(source, folder)
+
+
+def _version(batch_ms: int, names: list[str]) -> Version:
+    return Version(batch_ms, tuple(name for name in names if name.startswith("part")))

@@ -6,14 +6,21 @@ watermark: a message counts however late it comes.
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from signalyard.functions.json_values import constant
 from signalyard.operators.frequent import SUMMARY_SCHEMA, counters_for, merge_into_summary
-from signalyard.operators.hashtags import add_counts, count_by_batch, count_hashtags, top_hashtags
+from signalyard.operators.hashtags import (
+    add_counts,
+    batch_end,
+    count_by_batch,
+    count_hashtags,
+    extract_hashtags,
+)
 from signalyard.operators.leaders import leaders_by_step
-from signalyard.scratch import cached
+from signalyard.scratch import cached, materialize_measured
 from signalyard.sources.batch_folders import BatchFolders, first_lines
 from signalyard.sources.commits import Load
 from signalyard.sources.keyed import KeyedTable, Namespace, TableSpec
@@ -58,7 +65,7 @@ class BatchFolderWriter:
     """Counts hashtags per batch and writes each batch to a folder ``<prefix>-<batch_ms>``.
 
     A batch is held back until the stream has a batch that ends more than ``wait_s`` after it, so
-    that stragglers still get into its ranking. Even later messages add a part file to the folder.
+    that stragglers still get into its ranking. Even later ones have the folder published anew.
     """
 
     def __init__(self, spark: SparkSession, prefix: str, batch_s: int = BATCH_S, wait_s: int = 0):
@@ -116,43 +123,54 @@ def keep_rankings(
 ) -> StreamingQuery:
     """Record the all-time top ``k`` after every batch in the table ``rankings``.
 
-    A micro-batch may span many batches. A message older than the last recorded batch counts from
-    that batch on, so history is not rewritten and no weight ever falls.
+    The totals live in the stream's state, and only those that change meet the last ranking, so a
+    micro-batch costs the same however many tags there have been. It may span many batches. A
+    message older than the last recorded batch counts from that batch on, so history is not
+    rewritten and no weight ever falls.
     """
     _check_batch_length(batch_s)
-    totals = namespace.create_table("totals", TOTALS)
     rankings = namespace.create_table("rankings", RANKINGS)
 
-    def rank_batches(messages: DataFrame, load: Load) -> None:
-        newest_day = rankings.scan(sorted(rankings.partitions(), key=int)[-1:])
-        recorded = F.lit(newest_day.agg(F.max("batch_ms")).first()[0]).cast("bigint")
-        leading = newest_day.where(F.col("batch_ms") == recorded)
-        counted = count_by_batch(messages, batch_s)
-        with cached(counted.withColumn("batch_ms", F.greatest("batch_ms", recorded))) as counts:
-            before = totals.scan(matching=counts.select("hashtag"))
-            # Rankings go first: repeating them after a failure needs the totals as they were.
-            rankings.upsert(_rankings(counts, before, leading, k, batch_s), load, unique=True)
-            totals.upsert(counts, load)
+    def rank_batches(updates: DataFrame, load: Load) -> None:
+        # This runs even for a micro-batch that is stored already, since it also advances the state.
+        updates, span = materialize_measured(
+            add_counts(updates), first=F.min("batch_ms"), last=F.max("batch_ms")
+        )
+        if span["first"] is not None:
+            ranked = _rankings(updates, _last_ranking(rankings, k), k, batch_s * 1000, **span)
+            rankings.upsert(ranked, load, unique=True)
+
+    tags = extract_hashtags(topic.messages(spark))
+    occurrences = tags.select(batch_end(batch_s), "hashtag", F.lit(1).cast("bigint").alias("count"))
+    updates = occurrences.unionByName(tags.groupBy("hashtag").count(), allowMissingColumns=True)
+    return run.each_batch(updates, rank_batches, "update")
+
 
-    return run.each_batch(topic.messages(spark), rank_batches)
+def _last_ranking(rankings: KeyedTable, k: int) -> list[Row]:
+    newest_day = rankings.scan(sorted(rankings.partitions(), key=int)[-1:])
+    rows = newest_day.orderBy(F.desc("batch_ms"), "rank").take(k)
+    return [row for row in rows if row.batch_ms == rows[0].batch_ms]
 
 
 def _rankings(
-    counts: DataFrame, totals: DataFrame, leading: DataFrame, k: int, batch_s: int
+    updates: DataFrame, leading: list[Row], k: int, length_ms: int, first: int, last: int
 ) -> DataFrame:
-    """The ranking after each batch of ``counts``, given the totals and the ranking before them."""
-    length_ms = batch_s * 1000
-    first, last = counts.agg(F.min("batch_ms"), F.max("batch_ms")).fillna(0).first()
-    so_far = F.sum("count").over(Window.partitionBy("hashtag").orderBy("batch_ms"))
-    changes = counts.join(totals.withColumnRenamed("count", "before"), "hashtag", "left").select(
-        F.floor((F.col("batch_ms") - first) / length_ms).alias("step"),
-        "hashtag",
-        (so_far + F.coalesce("before", F.lit(0))).alias("count"),
-    )
-    carried = leading.selectExpr("0 AS step", "hashtag", "weight AS count")
+    """The ranking after each batch from ``first`` to ``last``, given the ranking before them.
+
+    ``updates`` holds each tag's count per batch and, under a null batch, its total after them all.
+    """
+    if leading:
+        first, last = (max(batch_ms, leading[0].batch_ms) for batch_ms in (first, last))
+    in_batch, count = F.isnotnull("batch_ms"), F.col("count")
+    backwards = Window.partitionBy("hashtag").orderBy(F.desc_nulls_first("batch_ms"))
+    total_then = F.sum(F.when(in_batch, -count).otherwise(count)).over(backwards) + count
+    step = F.floor((F.greatest("batch_ms", F.lit(first)) - first) / length_ms).alias("step")
+    changes = updates.withColumn("count", total_then).where(in_batch).select(step, "hashtag", "count")
+    entries = [{"step": 0, "hashtag": row.hashtag, "count": row.weight} for row in leading]
+    carried = updates.sparkSession.tvf.inline(constant(entries, f"array<{changes.schema.simpleString()}>"))
     leaders = leaders_by_step(changes.unionByName(carried), k, (last - first) // length_ms + 1)
     batch_ms = (F.col("step") * length_ms + first).alias("batch_ms")
-    return leaders.select(batch_ms, "rank", "hashtag", F.col("count").alias("weight"))
+    return leaders.select(batch_ms, "rank", "hashtag", count.alias("weight"))
 
 
 def keep_frequent_summary(

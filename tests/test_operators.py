@@ -3,10 +3,10 @@
 import pytest
 
 from signalyard.operators.graphs import follow_links
-from signalyard.operators.hashtags import cloud_sizes, count_hashtags
+from signalyard.operators.hashtags import cloud_sizes, count_hashtags, top_hashtags
 from signalyard.operators.log_formats import LogFormat, structure_events
 from signalyard.operators.multiline import join_lines
-from signalyard.operators.posts import PostFilter
+from signalyard.operators.posts import PostFilter, parse_posts
 from signalyard.operators.rates import counter_rates
 from signalyard.operators.series import as_series, instant_values
 from signalyard.presets.log_formats import LOG_FORMATS
@@ -22,6 +22,22 @@ def test_only_ascii_strings_in_complete_objects_are_hashtags(spark):
     assert rows_of(count_hashtags(messages)) == [("#", 1), ("#spark", 2)]
 
 
+def test_no_text_after_a_post_makes_it_complete_and_keys_may_repeat(spark):
+    # These posts, including the broken ones, are made up for the test.
+    post = '{"entities":{"urls":[],"urls":[],"hashtags":[{"text":"x","text":"a"}]}}'
+    endings = ['],"x":[1', '],"closed":true} junk', "]", ",{}]", ",{}", ",", ',{"x":[0', "}", post]
+    values = [f" {post}\n", *(post + ending for ending in endings), "null", "7", '"text"']
+    parsed = parse_posts(frame(spark, [(value,) for value in values], "value string"), "tags")
+    assert rows_of(parsed.where("is_object OR tags IS NOT NULL")) == [(values[0], True, ["a"])]
+
+
+@pytest.mark.parametrize(("k", "length"), [(0, 3), (2, 2), (5000, 3)])
+def test_ranks_are_ints_and_break_ties_by_tag_at_any_length(spark, k, length):
+    ranked = top_hashtags(frame(spark, [("#z", 1), ("#b", 5), ("#a", 5)], "hashtag string, count bigint"), k)
+    assert ranked.dtypes[0] == ("rank", "int")
+    assert rows_of(ranked) == [(1, "#a", 5), (2, "#b", 5), (3, "#z", 1)][:length]
+
+
 def test_a_post_filter_needs_a_selector():
     with pytest.raises(ValueError, match="at least one"):
         PostFilter()
