@@ -1,12 +1,14 @@
 """The store of dotted series: fixed slots in retention tiers."""
 
+import re
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.functions.numbers import floor_to, is_finite
+from signalyard.functions.numbers import is_finite
+from signalyard.functions.text import whole
 from signalyard.functions.times import DAY_S, MICROS, floor_time, instant, to_micros
 from signalyard.operators.points import (
     RetentionRule,
@@ -15,22 +17,32 @@ from signalyard.operators.points import (
     retention_rule,
     roll_up,
 )
-from signalyard.sources.keyed import Namespace, TableSpec
+from signalyard.scratch import materialize, scratch_step
+from signalyard.sources.keyed import KeyedTable, Namespace, TableSpec
 
 _SLOT = "path string, step_s int, retention_days int, slot timestamp, value double"
 _KEY = ("path", "step_s", "retention_days", "slot")
+_DAY = DAY_S * MICROS
 # Partitioning by the day on which a slot expires turns expiry into dropping partitions.
 _EXPIRY_DAY = f"floor(unix_seconds(slot) / {DAY_S}) + retention_days"
 
 _FINEST = TableSpec(
     f"{_SLOT}, ts timestamp, point_id bigint", _KEY, ("ts", "point_id"), partition_by=_EXPIRY_DAY
 )
-# The roll-up of more slots wins, so a point that comes after its neighbours expired spoils nothing.
-_COARSER = TableSpec(f"{_SLOT}, known int", _KEY, ("known",), partition_by=_EXPIRY_DAY)
+_COARSER = TableSpec(_SLOT, _KEY, partition_by=_EXPIRY_DAY)
+
+
+def _is_alive(now: datetime) -> Column:
+    return F.unix_micros("slot") + F.col("retention_days").cast("bigint") * _DAY > to_micros(now)
 
 
 class PointStore:
-    """One keyed table per tier level: ``tier_0`` holds each path's finest slots, and so on."""
+    """One keyed table per tier level: ``tier_0`` holds each path's finest slots, and so on.
+
+    A late point may displace the value of a slot that has long left the finest tier, and no mean or
+    maximum can take a value back. So ``rollup_inputs`` keeps the finest slots behind each roll-up
+    for as long as the roll-up itself. Only loads read it, and only the days that they touch.
+    """
 
     def __init__(
         self,
@@ -40,8 +52,11 @@ class PointStore:
     ):
         if not retention:
             raise ValueError("give at least one retention rule")
+        self._spark = namespace.spark
         self._retention = reachable_rules(retention)
         self._rollups = rollups
+        self._tiers = retention_rule(self._retention)["tiers"]
+        self._inputs = namespace.create_table("rollup_inputs", _FINEST)
         self._tables = [
             namespace.create_table(f"tier_{level}", _COARSER if level else _FINEST)
             for level in range(max(len(rule.tiers) for rule in self._retention))
@@ -50,35 +65,23 @@ class PointStore:
     def load(self, points: DataFrame, now: datetime) -> None:
         """Write points to their slots, and recompute the coarser slots that they touch.
 
-        Points without a finite value, from after ``now`` or without a rule are rejected. Loads may
-        come in any order and may be repeated.
+        Points without a finite value, from after ``now`` or without a rule are rejected. Loads and
+        expiries may come in any order and be repeated; they equal one load and the last expiry.
         """
         usable = points.where(is_finite("value") & (F.col("ts") <= instant(now)))
-        step_s = F.col("tier.step_s")
-        finest = usable.withColumn("tier", self._tier(0)).withColumns(
-            {"step_s": step_s, "retention_days": F.col("tier.days"), "slot": floor_time("ts", step_s)}
-        )
-        changed = self._tables[0].upsert(finest)
-        for level in range(1, len(self._tables)):
-            finer = self._tables[level - 1].scan(changed, self._slots_below(usable, level))
-            tier = self._tier(level)
-            slots = roll_up(finer, tier["step_s"], self._rollups)
-            changed = self._tables[level].upsert(
-                slots.withColumn("retention_days", tier["days"]), unique=True
-            )
-
-    def expire(self, now: datetime) -> None:
-        """Remove each slot that is not later than ``now`` minus the retention of its tier."""
-        today = to_micros(now) // (DAY_S * MICROS)
-        retention = F.col("retention_days").cast("bigint") * (DAY_S * MICROS)
-        alive = F.unix_micros("slot") + retention > to_micros(now)
-        for table in self._tables:
-            due = [day for day in table.partitions() if int(day) <= today]
-            if str(today) in due:
-                table.replace(table.scan([str(today)]).where(alive), due)
-            else:
-                table.drop_partitions(due)
-            table.vacuum()
+        step_s = self._tiers[0]["step_s"]
+        finest = usable.withColumns({"step_s": step_s, "slot": floor_time("ts", step_s)})
+        self._tables[0].upsert(self._kept_at(0, finest, now))
+        if len(self._tables) > 1:
+            with scratch_step(self._spark):
+                self._roll_up(finest.where(F.size(self._tiers) > 1), now)
+
+    def expire(self, now: datetime) -> list[str]:
+        """Remove each slot that is not later than ``now`` minus the retention of its tier.
+
+        Returns the folders of earlier runs that are no longer used and can be purged.
+        """
+        return [folder for table in (*self._tables, self._inputs) for folder in _expire(table, now)]
 
     def read(self) -> DataFrame:
         """``(path, step_s, retention_days, slot, value)`` of all tiers."""
@@ -87,18 +90,59 @@ class PointStore:
             slots = slots.unionByName(tier)
         return slots
 
-    def _tier(self, level: int) -> Column:
-        """The tier of a row's path at ``level``; null if it has none."""
-        return F.get(retention_rule(self._retention)["tiers"], level)
-
-    def _slots_below(self, points: DataFrame, level: int) -> DataFrame:
-        """``(path, slot)`` of all the finer slots inside those at ``level`` that ``points`` touch."""
-        fine_s, coarse_s = self._tier(level - 1)["step_s"], self._tier(level)["step_s"]
-        start = floor_to(F.unix_seconds("ts"), coarse_s).alias("start")
-        inside = F.sequence("start", F.col("start") + coarse_s - 1, fine_s)
-        return (
-            points.select("path", start)
-            .distinct()
-            .select("path", F.explode(inside).alias("slot"))
-            .withColumn("slot", F.timestamp_seconds("slot"))
+    def fetch(self, pattern: str, start: datetime, end: datetime, now: datetime) -> DataFrame:
+        """Graph the paths that match ``pattern``, in which ``*`` is any text without a dot.
+
+        Returns ``(step_s, slot, series, mean, highest)`` for every slot after ``start`` and up to
+        ``end``, empty ones too. It reads only these days of one tier: among those of the rule that
+        the pattern's own text falls under, the finest that reaches back to ``start``, else the last.
+        """
+        (tiers,) = self._spark.range(1).select(F.lit(pattern).alias("path")).select(self._tiers).first()
+        if not tiers:
+            raise ValueError(f"no retention rule covers {pattern!r}")
+        first, last = to_micros(start), to_micros(end)
+        tier = next((each for each in tiers if each.days * _DAY >= to_micros(now) - first), tiers[-1])
+        days = (str(day + tier.days) for day in range(first // _DAY, last // _DAY + 1))
+        path, fixed = F.col("path"), pattern.split("*")
+        matches = path.startswith(fixed[0]) & path.rlike(whole("[^.]*".join(map(re.escape, fixed))))
+        values = (
+            self._tables[tiers.index(tier)]
+            .scan(days)
+            .where(matches & (F.col("step_s") == tier.step_s))
+            .where(F.col("slot").between(instant(start), instant(end)))
+            .groupBy("slot")
+            .agg(F.count("*"), F.avg("value"), F.max("value"))
+            .toDF("slot", "series", "mean", "highest")
         )
+        step = tier.step_s * MICROS
+        numbers = self._spark.range(first // step + 1, last // step + 1)
+        slots = numbers.select(F.timestamp_micros(F.col("id") * step).alias("slot"))
+        graph = slots.join(values, "slot", "left").fillna({"series": 0})
+        return graph.select(F.lit(tier.step_s).alias("step_s"), "*")
+
+    def _kept_at(self, level: int, slots: DataFrame, now: datetime) -> DataFrame:
+        """Those of ``slots`` that their path's tier at ``level`` still keeps, with its retention."""
+        days = F.get(self._tiers, level)["days"]
+        return slots.withColumn("retention_days", days).where(_is_alive(now))
+
+    def _roll_up(self, finest: DataFrame, now: datetime) -> None:
+        longest = F.array_max(self._tiers["days"])
+        inputs = finest.withColumn("retention_days", longest).where(_is_alive(now))
+        changed = self._inputs.upsert(inputs)
+        widest = floor_time("slot", F.array_max(self._tiers["step_s"])).alias("widest")
+        touched = inputs.select("path", widest).distinct()
+        stored = self._inputs.scan(changed).select("path", "step_s", "slot", "value", widest)
+        slots = materialize(stored.join(touched, touched.columns, "left_semi"))
+        for level, table in enumerate(self._tables[1:], 1):
+            slots = roll_up(slots, F.get(self._tiers, level)["step_s"], self._rollups)
+            table.upsert(self._kept_at(level, slots, now), unique=True)
+
+
+def _expire(table: KeyedTable, now: datetime) -> list[str]:
+    today = to_micros(now) // _DAY
+    due = [day for day in table.partitions() if int(day) <= today]
+    if str(today) in due and not (ending := table.scan([str(today)])).where(~_is_alive(now)).isEmpty():
+        table.replace(ending.where(_is_alive(now)), due)
+    else:
+        table.drop_partitions(day for day in due if day != str(today))
+    return table.vacuum()

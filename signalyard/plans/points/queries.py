@@ -1,8 +1,8 @@
 """Queries over ``path_points``, the points of dotted series."""
 
 from collections.abc import Sequence
-from datetime import datetime
-from functools import partial
+from datetime import datetime, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,13 +33,19 @@ def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "path_points")
 
 
-def _stored_slots(points: DataFrame, rules: Sequence[RetentionRule], now: datetime) -> DataFrame:
+def _filled_store(points: DataFrame, rules: Sequence[RetentionRule], now: datetime) -> PointStore:
     spark = points.sparkSession
     store = PointStore(Namespace(spark, scratch_path(spark, "points")), rules, ROLLUP_RULES)
     for delivery in in_deliveries(points, F.unix_micros("arrived_at")):
         store.load(delivery, now)
     store.expire(now)
-    return store.read()
+    return store
+
+
+def _stats_in_tiers(spark: SparkSession, data_dir: str) -> tuple[PointStore, datetime]:
+    points = _points(spark, data_dir)
+    stats, now = points.where(F.col("path").startswith("stats")), latest_time(points, "arrived_at")
+    return _filled_store(stats, TIERED_RETENTION_RULES, now), now
 
 
 def path_storage_policy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,16 +62,30 @@ def point_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def point_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all points as they arrived under the usual rules, expire, and read the store back."""
     points = _points(spark, data_dir)
-    slots = _stored_slots(points, RETENTION_RULES, latest_time(points, "arrived_at"))
-    return slots.select("path", "slot", "value", "retention_days")
+    store = _filled_store(points, RETENTION_RULES, latest_time(points, "arrived_at"))
+    return store.read().select("path", "slot", "value", "retention_days")
 
 
 def point_tier_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the stats paths as they arrived into three tiers, expire, and read the store back."""
-    points = _points(spark, data_dir)
-    stats = points.where(F.col("path").startswith("stats"))
-    slots = _stored_slots(stats, TIERED_RETENTION_RULES, latest_time(points, "arrived_at"))
-    return slots.select("path", "step_s", "slot", "value")
+    store, _ = _stats_in_tiers(spark, data_dir)
+    return store.read().select("path", "step_s", "slot", "value")
+
+
+def point_graph_fetch(
+    spark: SparkSession,
+    data_dir: str,
+    pattern: str = "stats.*.latency.max",
+    last_hours: Sequence[int] = (24, 72, 720),
+) -> DataFrame:
+    """Graphs of the matching paths over several ranges, each from the tier that covers it."""
+    store, now = _stats_in_tiers(spark, data_dir)
+
+    def graph(hours: int) -> DataFrame:
+        slots = store.fetch(pattern, now - timedelta(hours=hours), now, now)
+        return slots.select(F.lit(hours).alias("hours"), "*")
+
+    return reduce(DataFrame.union, map(graph, last_hours))
 
 
 def request_sums(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,6 +58,21 @@ SELECT path, step_s, slot, value FROM (
 WHERE epoch_us(slot) > {_NOW} - days * 86400000000
 """
 
+LATENCY_GRAPHS = rf"""
+WITH ranges (hours, step_s) AS (VALUES (24, 10), (72, 60), (720, 600)),
+slots AS (
+    SELECT hours, step_s, to_timestamp(step_s * unnest(generate_series(
+        ({_NOW} - hours * 3600000000) // (step_s * 1000000) + 1, {_NOW} // (step_s * 1000000)
+    ))) AS slot
+    FROM ranges
+)
+SELECT hours, step_s, slot, count(value) AS series, avg(value) AS mean, max(value) AS highest
+FROM slots LEFT JOIN (
+    SELECT * FROM ({STORED_TIERS}) WHERE regexp_full_match(path, 'stats\.[^.]*\.latency\.max')
+) USING (step_s, slot)
+GROUP BY ALL
+"""
+
 _REQUESTS = rf"""
 requests AS (
     SELECT path, value, {_floor("ts", 10)} AS bucket,
