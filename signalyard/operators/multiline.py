@@ -1,27 +1,26 @@
 """Joining shipped log lines into events.
 
-A line is ``(host, source, byte_offset, log_host, read_at, message)``. Files are cut into blocks of
-bytes, so a file of any size spreads over the whole cluster. The continuation lines that open a
-block are first handed to the block in which their event starts. After that a single shuffle drops
-resent lines, orders each block and splits it into events.
+A line is ``(host, source, byte_offset, log_host, read_at, message)``. The lines are read twice. The
+first pass finds the event of each continuation line, in blocks of bytes so that a file of any size
+spreads over the whole cluster, and gathers only those lines. The second pass drops resent first
+lines and attaches what was gathered. No text is shuffled in both.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalyard.functions.text import first_case
-from signalyard.operators.joins import skew_join
 from signalyard.operators.log_formats import LogFormat
 from signalyard.operators.ordered import previous_value
+from signalyard.scratch import materialize
 
 FILE = ("host", "source")
 LINE = (*FILE, "byte_offset")
 RAW_LINE = ("byte_offset", "log_host", "read_at", "message")
 RAW_LINES_TYPE = "array<struct<byte_offset:bigint,log_host:string,read_at:timestamp,message:string>>"
-BLOCK_BYTES = 1 << 16
-_BLOCKS_PER_SLICE = 1 << 16
+BLOCK_BYTES = 1 << 20
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -29,88 +28,87 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(list(LINE))
 
 
-def mark_continuations(lines: DataFrame, formats: Sequence[LogFormat]) -> DataFrame:
-    """Add ``continues``: by its own format, the line belongs to the event before it."""
+def continues(formats: Sequence[LogFormat]) -> Column:
+    """Whether, by its own format, a line belongs to the event before it."""
     cases = (
         (F.col("log_host") == each.name, F.col("message").rlike(each.continuation))
         for each in formats
         if each.continuation
     )
-    return lines.withColumn("continues", first_case(cases, default=False))
+    return F.coalesce(first_case(cases), F.lit(False))
 
 
-def gather_events(
+def join_lines(
     lines: DataFrame, formats: Sequence[LogFormat], block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """``(host, source, byte_offset, raw_lines)``: each event's first offset and ordered lines."""
-    block = F.floor(F.col("byte_offset") / block_bytes)
-    event = F.col("event")
-    return (
-        _in_home_blocks(mark_continuations(lines, formats).withColumn("block", block))
-        .groupBy(*FILE, "block")
-        .agg(F.sort_array(F.collect_set(F.struct(*RAW_LINE, "continues"))).alias("lines"))
-        .withColumn("bounds", _event_bounds(F.col("lines.continues")))
-        .select(*FILE, F.explode(_cut(F.col("lines"), F.col("bounds"))).alias("event"))
-        .select(
-            *FILE,
-            event[0]["byte_offset"].alias("byte_offset"),
-            F.arrays_zip(*(event[name] for name in RAW_LINE)).alias("raw_lines"),
-        )
-    )
+    """One row per event: the columns of its first line, but with the whole text as ``message``.
 
-
-def _in_home_blocks(lines: DataFrame) -> DataFrame:
-    """Set each line's ``block`` to that of its event's start.
-
-    Continuation lines at the very beginning of a file have no start and share the null block.
+    ``continuations`` lists its further lines. Those that open a file make an event of their own.
     """
-    offset, first_start = F.col("byte_offset"), F.col("first_start")
-    blocks = lines.groupBy(*FILE, "block").agg(
-        F.min(offset).alias("first_line"),
-        F.min(F.when(~F.col("continues"), offset)).alias("first_start"),
-    )
-    block = F.col("block")
-    with_start = F.when(first_start.isNotNull(), block)
-    handovers = previous_value(
-        blocks, FILE, block, F.floor(block / _BLOCKS_PER_SLICE), with_start, "home"
-    ).where("first_start IS DISTINCT FROM first_line")
-    stays = F.isnull("first_line") | (offset > first_start)
-    continuations = (
-        skew_join(lines.where("continues"), handovers, [*FILE, "block"], "left")
-        .withColumn("block", F.when(stays, block).otherwise(F.col("home")))
-        .select(*lines.columns)
+    goes_on, no_lines = continues(formats), F.array().cast(RAW_LINES_TYPE)
+    starts = distinct_lines(lines.where(~goes_on).select(*FILE, *RAW_LINE))
+    if not any(each.continuation for each in formats):
+        return starts.withColumn("continuations", no_lines)
+    rest = F.coalesce("continuations", no_lines)
+    log_host, read_at, message = (F.coalesce(name, f"opener.{name}") for name in RAW_LINE[1:])
+    return starts.join(_gather_continuations(lines, goes_on, block_bytes), list(LINE), "full").select(
+        *LINE,
+        log_host.alias("log_host"),
+        read_at.alias("read_at"),
+        F.concat_ws("\n", message, rest["message"]).alias("message"),
+        rest.alias("continuations"),
     )
-    return lines.where("NOT continues").unionByName(continuations)
-
 
-def _event_bounds(continues: Column) -> Column:
-    """The positions, from 1, at which a block's events begin, and the one after its last line."""
-    begins = F.transform(continues, lambda goes_on, at: F.when((at == 0) | ~goes_on, at + 1))
-    return F.array_append(F.array_compact(begins), F.size(continues) + 1)
 
+def line_count() -> Column:
+    """The number of lines of a joined event."""
+    return F.size("continuations") + 1
 
-def _cut(items: Column, bounds: Column) -> Column:
-    begins, ends = (F.slice(bounds, first, F.size(bounds) - 1) for first in (1, 2))
-    return F.zip_with(begins, ends, lambda begin, end: F.slice(items, begin, end - begin))
 
+def first_lines_of(events: DataFrame) -> DataFrame:
+    """``events`` with ``message`` cut back to the text of the first line."""
+    rest = F.length(F.concat_ws("\n", F.lit(""), "continuations.message"))
+    return events.withColumn("message", F.left("message", F.length("message") - rest))
 
-def joined_text() -> Column:
-    """The ``raw_lines`` of an event as one text."""
-    return F.concat_ws("\n", "raw_lines.message")
 
+def split_events(events: DataFrame) -> DataFrame:
+    """The lines that ``events`` were joined from."""
+    lines = F.array_prepend("continuations", F.struct(*RAW_LINE))
+    return first_lines_of(events).select(*FILE, F.inline(lines))
 
-def as_one_line(events: DataFrame) -> DataFrame:
-    """Give gathered events their first line's ``log_host`` and ``read_at``, and the whole text."""
-    first = F.col("raw_lines")[0]
-    return events.withColumns(
-        {"log_host": first["log_host"], "read_at": first["read_at"], "message": joined_text()}
-    )
 
+def _gather_continuations(lines: DataFrame, goes_on: Column, block_bytes: int) -> DataFrame:
+    """``(host, source, byte_offset, opener, continuations)`` for each event with such lines.
 
-def join_lines(
-    lines: DataFrame, formats: Sequence[LogFormat], block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
-    """One row per event, with the columns of a line and ``raw_lines``."""
-    if not any(each.continuation for each in formats):
-        return distinct_lines(lines).withColumn("raw_lines", F.array(F.struct(*RAW_LINE)))
-    return as_one_line(gather_events(lines, formats, block_bytes))
+    ``opener`` is the event's first line if that is itself a continuation line.
+    """
+    offset, block, start, rest = map(F.col, ("byte_offset", "block", "start", "rest"))
+    in_block, is_start = Window.partitionBy(*FILE, block).orderBy(offset), F.isnull("line")
+    marks = {
+        "start": F.max(F.when(is_start, offset)).over(in_block),
+        "closes_block": F.lead(offset).over(in_block).isNull(),
+    }
+    pieces = materialize(
+        lines.select(*LINE, F.when(goes_on, F.struct(*RAW_LINE)).alias("line"))
+        .withColumn("block", F.floor(offset / block_bytes))
+        .withColumns(marks)
+        .where(~is_start | F.col("closes_block"))
+        .groupBy(*FILE, block, start)
+        .agg(F.collect_set("line").alias("piece"))
+    )
+    # A piece without a start belongs to the last event that starts in an earlier block.
+    blocks = pieces.groupBy(*FILE, block).agg(F.max(start).alias("start"))
+    opened = previous_value(blocks, FILE, block, F.shiftright(block, 16), start, "open").drop("start")
+    loose = pieces.where(start.isNull()).join(opened, [*FILE, "block"])
+    return (
+        pieces.where(start.isNotNull() & (F.size("piece") > 0))
+        .unionByName(loose.withColumn("start", F.col("open")).drop("open"))
+        .groupBy(*FILE, start)
+        .agg(F.sort_array(F.flatten(F.collect_list("piece"))).alias("rest"))
+        .select(
+            *FILE,
+            F.coalesce(start, rest[0]["byte_offset"]).alias("byte_offset"),
+            F.when(start.isNull(), rest[0]).alias("opener"),
+            F.slice(rest, F.when(start.isNull(), 2).otherwise(1), F.size(rest)).alias("continuations"),
+        )
+    )

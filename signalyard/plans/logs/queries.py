@@ -1,12 +1,13 @@
 """Queries over ``log_lines``, lines shipped from log files, and ``tagged_records``."""
 
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.jobs.logs import ingest_logs
+from signalyard.jobs.logs import ingest_logs, search_store
 from signalyard.operators.log_analysis import (
     errors_with_readiness,
     root_causes,
@@ -21,12 +22,12 @@ from signalyard.operators.log_formats import (
     has_format,
     structure_events,
 )
-from signalyard.operators.multiline import LINE, distinct_lines, join_lines, joined_text
+from signalyard.operators.multiline import LINE, distinct_lines, join_lines, line_count
 from signalyard.presets.log_formats import LOG_FORMATS, formats_named
 from signalyard.presets.routes import ROUTES
 from signalyard.scratch import materialize, scratch_path
 from signalyard.sources.inputs import read_table
-from signalyard.sources.log_indices import open_log_store
+from signalyard.sources.log_indices import list_indices, open_log_store, raw_message
 from signalyard.streaming.logs import ingest_log_stream
 from signalyard.streaming.records import read_slices, route_to_slices
 from signalyard.streaming.replay import replay
@@ -52,7 +53,7 @@ def _structured_only(spark: SparkSession, data_dir: str, *names: str) -> DataFra
 def log_multiline_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack traces and multi-line reports joined into single events."""
     events = join_lines(_lines(spark, data_dir), LOG_FORMATS)
-    lines = F.size("raw_lines").alias("lines")
+    lines = line_count().alias("lines")
     return events.select(*LINE, "log_host", "read_at", lines, "message")
 
 
@@ -164,8 +165,20 @@ def log_ingest_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     job = partial(ingest_log_stream, spark, store_path=path, formats=LOG_FORMATS)
     replay(_lines(spark, data_dir), F.col("_metadata.row_index"), job)
     events = open_log_store(spark, path, LOG_FORMATS).scan()
-    raw_message = joined_text().alias("raw_message")
-    return events.select("received_from", "file", "byte_offset", "index_name", "lines", raw_message)
+    return events.select("received_from", "file", "byte_offset", "index_name", "lines", raw_message())
+
+
+def log_index_search_job(
+    spark: SparkSession, data_dir: str, day: date = date(2025, 1, 19), text: str = "Timeout refused"
+) -> DataFrame:
+    """Ingest all lines; then search the largest index for its own host, and ``day`` for ``text``."""
+    store = ingest_logs(_lines(spark, data_dir), scratch_path(spark, "logs"), LOG_FORMATS)
+    largest = list_indices(store).orderBy(F.desc("entries"), "index_name").first()
+    index = largest.index_name if largest else ""
+    in_index = search_store(store, "received_from", index, index=index).selectExpr("1 AS search_id", "*")
+    in_day = search_store(store, "raw_message", text, day=day).selectExpr("2 AS search_id", "*")
+    event = ("index_name", "received_from", "file", "byte_offset", "raw_message")
+    return in_index.union(in_day).select("search_id", *event, "total_hits")
 
 
 def record_routing_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -174,6 +174,23 @@ WHERE list_has_any(
     ['timeout', 'refused'])
 """
 
+
+def _tokens(text: str) -> str:
+    return rf"list_transform(regexp_extract_all({text}, '[\pL\p{{Nd}}_]+'), lambda token: lower(token))"
+
+
+INDEX_AND_DAY_HITS = f"""
+WITH stored AS (
+    SELECT index_name, received_from, file, byte_offset, raw_message FROM ({STORED_EVENTS})
+)
+SELECT 1 AS search_id, *, count(*) OVER () AS total_hits FROM stored
+WHERE index_name = (SELECT index_name FROM stored GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)
+    AND list_has_any({_tokens("received_from")}, {_tokens("index_name")})
+UNION ALL
+SELECT 2, *, count(*) OVER () FROM stored
+WHERE index_name LIKE '%01.19.2025' AND list_has_any({_tokens("raw_message")}, ['timeout', 'refused'])
+"""
+
 ROOT_CAUSES = f"""
 WITH {_events(f"log_host IN {_STACK_TRACE_HOSTS}")}
 SELECT {_DAY} AS day, log_host, trim(split_part(cause_line, ':', 2), ' ') AS cause,

@@ -1,9 +1,8 @@
 """Continuous ingestion of log lines, with events that span micro-batches.
 
-The stream carries the last event of each file and index: its tail. New lines reopen their file
-from the last event that starts at or before them, and the reopened part is joined again. For lines
-in file order that is just the tail. Only a late or resent line makes the job read the store, and
-then only the indices that the line can affect.
+The stream carries the last event of each file and day: its tail. Lines in file order need nothing
+else. Only a late or resent line makes the job read the store, and then only its file's days from
+that line on. Either way, only events whose lines have changed are written.
 
 A file's last event is stored at once and replaced if it grows. So nothing waits for a timeout, and
 when no more lines come it has been released already.
@@ -16,23 +15,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from signalyard.functions.times import utc_day
-from signalyard.operators.joins import skew_join
-from signalyard.operators.log_formats import LogFormat, index_name
-from signalyard.operators.multiline import FILE, LINE, RAW_LINES_TYPE, as_one_line, gather_events
-from signalyard.scratch import cached
+from signalyard.operators.log_formats import LogFormat
+from signalyard.operators.log_merge import merge_lines, touched_events
+from signalyard.operators.multiline import FILE, LINE, RAW_LINES_TYPE
+from signalyard.scratch import materialize, materialize_measured
 from signalyard.sources.commits import Load
 from signalyard.sources.inputs import SCHEMAS
 from signalyard.sources.keyed import KeyedTable, TableSpec
-from signalyard.sources.log_indices import from_stored, open_log_store, to_stored
+from signalyard.sources.log_indices import from_stored, open_log_store, store_events
 from signalyard.sources.topics import Topic
 from signalyard.streaming.runs import StreamRun
 
-_TAILS = TableSpec(
-    "host string, source string, day date, index_name string, byte_offset bigint, "
-    f"raw_lines {RAW_LINES_TYPE}",
-    key=(*FILE, "day", "index_name"),
-)
-_MAX_NAMED_INDICES = 1000
+_EVENT = f"{SCHEMAS['log_lines']}, continuations {RAW_LINES_TYPE}, day date"
+_TAILS = TableSpec(_EVENT, key=(*FILE, "day"))
+_MERGED = TableSpec(f"{_EVENT}, change string", key=LINE)
 
 
 def ingest_log_stream(
@@ -40,65 +36,40 @@ def ingest_log_stream(
 ) -> StreamingQuery:
     """Join, structure and enrich the lines of ``topic`` into the log store at ``store_path``."""
     store = open_log_store(spark, store_path, formats).create()
-    tails = KeyedTable(spark, run.state_path("tails"), _TAILS).create()
+    tails = KeyedTable(spark, run.state_path("tails"), _TAILS, grace_s=0).create()
+    merged = KeyedTable(spark, run.state_path("merged"), _MERGED, grace_s=0).create()
 
     def ingest_batch(lines: DataFrame, load: Load) -> None:
-        with (
-            cached(_reopened_events(lines, tails.scan(), store)) as reopened,
-            cached(_join_again(lines, reopened, formats)) as events,
-        ):
-            rows = to_stored(as_one_line(events), formats)
-            store.upsert(rows, load, delete=_absorbed_events(reopened, events), unique=True)
-            emptied = reopened.select(*_TAILS.key).subtract(events.select(*_TAILS.key).distinct())
-            tails.upsert(_last_per_index(events), load, delete=emptied, unique=True)
-        tails.vacuum()
+        # What a micro-batch changes is committed first, so that after a failure between the store
+        # and the tails both still get the same events.
+        if merged.progress(load.writer) != load.number:
+            events = merge_lines(_reopen(lines, tails, store), lines, formats)
+            merged.replace(events.withColumn("day", utc_day("read_at")), load=load)
+        store_events(store, merged.scan(), formats, load)
+        _advance_tails(tails, merged.scan(), load)
 
     return run.each_batch(topic.records(spark, SCHEMAS["log_lines"]), ingest_batch)
 
 
-def _reopened_events(lines: DataFrame, tails: DataFrame, store: KeyedTable) -> DataFrame:
-    """Of each file with new lines, the stored events from the one before its first new line on."""
+def _reopen(lines: DataFrame, tails: KeyedTable, store: KeyedTable) -> DataFrame | None:
+    """The tails of the files with new lines, and the other events that those lines can change."""
+    if not tails.partitions():
+        return None
     first_new = lines.groupBy(*FILE).agg(F.min("byte_offset").alias("first_new"))
-    overtaken = tails.join(first_new, list(FILE)).where("byte_offset > first_new")
-    known = tails.unionByName(_stored_events(store, overtaken))
-    candidates = skew_join(known, first_new, FILE)
-    rewind = (
-        candidates.where("byte_offset <= first_new")
-        .groupBy(*FILE)
-        .agg(F.max("byte_offset").alias("rewind_to"))
+    is_overtaken = F.col("byte_offset") > F.col("first_new")
+    own, found = materialize_measured(
+        tails.scan().join(first_new, list(FILE)),
+        days=F.collect_set(F.when(is_overtaken, F.col("day").cast("string"))),
     )
-    return (
-        skew_join(candidates, rewind, FILE, "left")
-        .where("rewind_to IS NULL OR byte_offset >= rewind_to")
-        .select(*tails.columns)
-    )
-
-
-def _stored_events(store: KeyedTable, tails: DataFrame) -> DataFrame:
-    """All stored events of the files and indices of ``tails``."""
-    days = store.partitions_of(tails)
-    events = store.scan(days, matching=tails.selectExpr("index_name", "source AS file"))
-    if days:
-        # A short list of names reaches the scan, which then skips the other hosts' rows.
-        names = tails.select("index_name").distinct().take(_MAX_NAMED_INDICES + 1)
-        if len(names) <= _MAX_NAMED_INDICES:
-            events = events.where(F.col("index_name").isin([name for (name,) in names]))
-    return from_stored(events)
-
-
-def _join_again(lines: DataFrame, reopened: DataFrame, formats: Sequence[LogFormat]) -> DataFrame:
-    old_lines = reopened.select(*FILE, F.inline("raw_lines"))
-    ts = F.col("raw_lines")[0]["read_at"]
-    index = {"day": utc_day(ts), "index_name": index_name("host", ts)}
-    return gather_events(lines.unionByName(old_lines), formats).withColumns(index)
-
-
-def _absorbed_events(reopened: DataFrame, events: DataFrame) -> DataFrame:
-    """Store keys of continuation lines that opened a file until an earlier line turned up."""
-    gone = reopened.join(events, list(LINE), "left_anti")
-    return gone.selectExpr("day", "index_name", "source AS file", "byte_offset").distinct()
-
-
-def _last_per_index(events: DataFrame) -> DataFrame:
-    last = F.max_by(F.struct("byte_offset", "raw_lines"), "byte_offset")
-    return events.groupBy(*_TAILS.key).agg(last.alias("last")).select(*_TAILS.key, "last.*")
+    if not found["days"]:
+        return own.drop("first_new")
+    overtaken = own.where(is_overtaken).select(*_TAILS.key)
+    stored = from_stored(store.scan(found["days"])).join(overtaken, overtaken.columns, "left_semi")
+    return own.drop("first_new").unionByName(materialize(touched_events(stored, lines)))
+
+
+def _advance_tails(tails: KeyedTable, merged: DataFrame, load: Load) -> None:
+    remaining = F.when(F.col("change") != "absorbed", F.col("byte_offset"))
+    last = merged.groupBy(*_TAILS.key).agg(F.max(remaining).alias("byte_offset"))
+    changed = merged.where("change = 'new'").join(last, last.columns, "left_semi")
+    tails.upsert(changed, load, delete=last.where("byte_offset IS NULL"), unique=True)
