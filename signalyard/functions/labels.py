@@ -11,6 +11,12 @@ def label(name: Column | str) -> Column:
     return F.coalesce(F.col("labels")[name], F.lit(""))
 
 
+def label_columns(*names: str, **renamed: str) -> dict[str, Column]:
+    """The labels ``names`` as columns of those names, and the ``renamed`` ones under their keywords."""
+    sources = {name: name for name in names} | renamed
+    return {column: label(name) for column, name in sources.items()}
+
+
 def label_entries(labels: Column | str) -> Column:
     """The non-empty labels as ``(key, value)`` structs sorted by name, which can be compared."""
     entries = F.map_entries(labels)

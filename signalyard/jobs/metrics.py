@@ -1,4 +1,4 @@
-"""Filling the sample store and refreshing dashboards."""
+"""Filling the sample store."""
 
 from collections.abc import Mapping, Sequence
 
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from signalyard.functions.labels import label_key
 from signalyard.functions.numbers import is_finite
 from signalyard.operators.beans import BeanNaming, name_readings
-from signalyard.operators.dashboards import Dashboard, evaluate_dashboards
 from signalyard.operators.joins import skew_join
 from signalyard.operators.relabel import Rule, attach_target_labels, relabel_targets
 from signalyard.scratch import materialize
@@ -23,11 +22,6 @@ SAMPLES = TableSpec(
     newest_by=("value",),
     partition_by="floor(unix_seconds(ts) / 3600)",
 )
-PANEL_LINES = TableSpec(
-    "dashboard string, panel string, namespace string, selection string, line string, "
-    "t timestamp, value double, status string",
-    key=("dashboard", "namespace", "selection", "panel", "line", "t"),
-)
 
 
 def ingest_readings(
@@ -50,12 +44,3 @@ def ingest_readings(
     store.upsert(skew_join(usable, series, _SOURCE))
     store.compact()
     return store
-
-
-def refresh_dashboards(
-    samples: DataFrame, namespace: Namespace, dashboards: Sequence[Dashboard]
-) -> KeyedTable:
-    """Evaluate ``dashboards`` and switch the table ``panel_lines`` to the result in one step."""
-    table = namespace.create_table("panel_lines", PANEL_LINES)
-    table.replace(evaluate_dashboards(samples, dashboards))
-    return table

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from signalyard.functions.json_values import constant
 from signalyard.functions.labels import label, label_entries, label_key
 from signalyard.functions.text import first_case, whole
+from signalyard.functions.times import TimeRange
 from signalyard.operators.joins import skew_join
 from signalyard.operators.panels import PANEL_STEP_S, cpu_figure, status_of
 from signalyard.operators.rates import counter_rates
@@ -23,13 +24,15 @@ from signalyard.operators.series import (
     as_series,
     expand_held,
     held_values,
+    instant_values,
     is_selected,
-    time_grid,
+    visible_in,
     with_label_set,
 )
 from signalyard.scratch import materialize
 
 _SERIES = (*LABEL_SET, "metric")
+_ENTRY = ("variable", "namespace", "selection")
 _LINE = ("panel_no", "namespace", "selection", "line")
 
 
@@ -97,8 +100,8 @@ class Dashboard:
     panels: tuple[Panel, ...]
 
 
-def menu_entries(samples: DataFrame, menus: Sequence[Menu]) -> DataFrame:
-    """The distinct ``(variable, namespace, value)`` of all ``menus``, from one scan."""
+def menu_entries(samples: DataFrame, menus: Sequence[Menu], *also: str) -> DataFrame:
+    """The distinct ``(variable, namespace, value)`` and ``also`` of all ``menus``, from one scan."""
 
     def entry(menu: Menu) -> Column:
         namespace = label(menu.namespace_label) if menu.namespace_label else F.lit("")
@@ -110,34 +113,48 @@ def menu_entries(samples: DataFrame, menus: Sequence[Menu]) -> DataFrame:
         fields = {"variable": F.lit(menu.name), "namespace": namespace, "value": label(menu.label)}
         return F.when(offered, F.struct(*(value.alias(name) for name, value in fields.items())))
 
-    entries = samples.select(F.inline(F.array(*map(entry, menus))))
+    entries = samples.select(F.inline(F.array(*map(entry, menus))), *also)
     return entries.where(F.col("variable").isNotNull()).distinct()
 
 
-def evaluate_dashboards(samples: DataFrame, dashboards: Sequence[Dashboard]) -> DataFrame:
-    """All panels for all namespaces and menu entries, over the whole time of ``samples``.
+def evaluate_dashboards(
+    samples: DataFrame, dashboards: Sequence[Dashboard], during: TimeRange = TimeRange()
+) -> DataFrame:
+    """All panels at the instants of ``during``, for every entry that their menu offers then.
+
+    A menu offers what it has seen in the five minutes before an instant, so the result for a range
+    is that slice of the result for all time. Only the metrics and times needed are read.
 
     Returns ``(dashboard, panel, namespace, selection, line, t, value, status)``; ``line`` lists the
     labels that tell a panel's lines apart.
     """
-    panels = _panel_table(dashboards)
+    panels, menus = _panel_table(dashboards), [board.menu for board in dashboards]
     panel = F.get(panels, F.col("panel_no"))
-    catalogue = materialize(_series_catalogue(samples))
-    menus = menu_entries(catalogue, [each.menu for each in dashboards])
-    selections = menus.withColumnRenamed("value", "selection")
+    every_panel = [each for board in dashboards for each in board.panels]
+    samples = visible_in(samples, during)
+    catalogue = materialize(_series_catalogue(_read_by(samples, [*menus, *every_panel])))
+    selections = menu_entries(catalogue, menus, *_SERIES).withColumnRenamed("value", "selection")
     feeds = materialize(_feeds(catalogue, selections, dashboards, panels))
+    sightings = skew_join(as_series(_read_by(samples, menus)), selections, _SERIES)
+    offered = instant_values(sightings.select(*_ENTRY, "ts", "value"), PANEL_STEP_S)
+    offered = materialize(offered.where(during.holds("t")).select(*_ENTRY, "t"))
 
-    every_panel = [each for board in dashboards for each in board.panels]
-    gauges = _series_of(samples, [each for each in every_panel if each.combine != "cpu"])
-    counters = _series_of(samples, [each for each in every_panel if each.combine == "cpu"])
+    gauges = as_series(_read_by(samples, [each for each in every_panel if each.combine != "cpu"]))
+    counters = as_series(_read_by(samples, [each for each in every_panel if each.combine == "cpu"]))
     is_cpu = panel["combine"] == "cpu"
     values = (
         _gauge_values(gauges, feeds.where(~is_cpu), panel)
         .unionByName(_cpu_values(counters, feeds.where(is_cpu)))
-        .unionByName(_instants_to_fill(catalogue, selections, panels), allowMissingColumns=True)
+        .unionByName(_instants_to_fill(offered, panels), allowMissingColumns=True)
+        .where(during.holds("t"))
     )
     combined = F.when(panel["combine"] == "mean", F.avg("value")).otherwise(F.sum("value"))
-    lines = values.groupBy(*_LINE, "t").agg(F.coalesce(combined, F.lit(0.0)).alias("value"))
+    lines = (
+        values.groupBy(*_LINE, "t")
+        .agg(F.coalesce(combined, F.lit(0.0)).alias("value"))
+        .withColumn("variable", panel["variable"])
+        .join(offered, offered.columns, "left_semi")
+    )
     return lines.select(
         panel["dashboard"].alias("dashboard"),
         panel["title"].alias("panel"),
@@ -150,8 +167,9 @@ def evaluate_dashboards(samples: DataFrame, dashboards: Sequence[Dashboard]) ->
     )
 
 
-def _series_of(samples: DataFrame, panels: Sequence[Panel]) -> DataFrame:
-    return as_series(samples.where(F.col("metric").isin({panel.metric for panel in panels})))
+def _read_by(samples: DataFrame, readers: Sequence[Menu | Panel]) -> DataFrame:
+    metrics = {reader.metric for reader in readers}
+    return samples if None in metrics else samples.where(F.col("metric").isin(metrics))
 
 
 def _panel_table(dashboards: Sequence[Dashboard]) -> Column:
@@ -178,9 +196,7 @@ def _panel_table(dashboards: Sequence[Dashboard]) -> Column:
 
 
 def _series_catalogue(samples: DataFrame) -> DataFrame:
-    distinct = samples.groupBy("metric", label_entries("labels").alias("labels")).agg(
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
-    )
+    distinct = samples.select("metric", label_entries("labels").alias("labels")).distinct()
     return with_label_set(distinct.withColumn("labels", F.map_from_entries("labels")))
 
 
@@ -230,7 +246,7 @@ def _feeds(
             label(panel["pod_label"]).alias("pod"),
             F.array_position(panel["containers"], label(panel["container_label"])).alias("choice"),
         )
-        .join(selections, ["variable", "namespace", "selection"], "left_semi")
+        .join(selections, list(_ENTRY), "left_semi")
     )
 
 
@@ -250,18 +266,11 @@ def _cpu_values(series: DataFrame, feeds: DataFrame) -> DataFrame:
     )
 
 
-def _instants_to_fill(catalogue: DataFrame, selections: DataFrame, panels: Column) -> DataFrame:
+def _instants_to_fill(offered: DataFrame, panels: Column) -> DataFrame:
     """Every instant of each panel that shows 0 where it has no value."""
-    spans = (
-        selections.select("*", F.posexplode(panels).alias("panel_no", "panel"))
+    return (
+        offered.select("*", F.posexplode(panels).alias("panel_no", "panel"))
         .where("panel.default_zero AND panel.variable = variable")
-        .select(
-            "panel_no",
-            "namespace",
-            "selection",
-            F.lit("").alias("line"),
-            catalogue.agg(F.min("first_ts")).scalar().alias("first_ts"),
-            catalogue.agg(F.max("last_ts")).scalar().alias("last_ts"),
-        )
+        .withColumn("line", F.lit(""))
+        .select(*_LINE, "t")
     )
-    return time_grid(spans, PANEL_STEP_S)

@@ -4,7 +4,8 @@
 is empty belongs to no group and is left out.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
@@ -28,6 +29,28 @@ STATUS_RANGES = ((0, 0, "DOWN"), (1, 100, "UP"))
 Group = Mapping[str, Column]
 
 
+@dataclass(frozen=True)
+class FleetPanel:
+    """A panel for all groups at once.
+
+    Attributes:
+        compute: Turns raw samples into one row per line and instant ``t``.
+        key: The columns of those rows that tell the lines apart.
+        value: The column that is drawn.
+        default_zero: Once a line has begun, it shows 0 wherever it has no row.
+    """
+
+    compute: Callable[[DataFrame], DataFrame]
+    key: tuple[str, ...]
+    value: str
+    default_zero: bool = False
+
+    def lines(self, samples: DataFrame) -> DataFrame:
+        """``(line, t, value)``, where ``line`` joins the key's values with bars."""
+        line, value = F.concat_ws("|", *self.key), F.col(self.value).cast("double")
+        return self.compute(samples).select(line.alias("line"), "t", value.alias("value"))
+
+
 def in_some_group(samples: DataFrame, group: Group) -> DataFrame:
     """The samples that have all of ``group``."""
     return samples.where(reduce(and_, (value != "" for value in group.values()), F.lit(True)))
@@ -43,15 +66,19 @@ def panel_lines(samples: DataFrame, group: Group) -> DataFrame:
     return instant_values(as_named_series(in_some_group(samples, group), **group), PANEL_STEP_S)
 
 
+def panel_vector(samples: DataFrame, group: Group, **optional: Column) -> DataFrame:
+    """The ``grouped_series`` on the panel grid."""
+    return instant_values(grouped_series(samples, group, **optional), PANEL_STEP_S)
+
+
 def panel_totals(samples: DataFrame, group: Group, **optional: Column) -> DataFrame:
     """``series``, ``total`` and ``mean`` per group, ``optional`` attributes and instant."""
-    vector = instant_values(grouped_series(samples, group, **optional), PANEL_STEP_S)
-    return aggregate_vector(vector, [*group, *optional])
+    return aggregate_vector(panel_vector(samples, group, **optional), [*group, *optional])
 
 
 def ready_counts(samples: DataFrame, group: Group) -> DataFrame:
     """``ready``: the number of series at exactly 1. Instants with none have no row."""
-    ready = instant_values(grouped_series(samples, group), PANEL_STEP_S).where("value = 1")
+    ready = panel_vector(samples, group).where("value = 1")
     return ready.groupBy(*group, "t").agg(F.count("*").alias("ready"))
 
 

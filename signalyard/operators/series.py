@@ -11,6 +11,7 @@ over half an hour of one series, so no series, however long, has to fit one task
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import reduce
 from operator import and_
 from typing import Literal
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from signalyard.functions.labels import entries_text, label, label_entries
 from signalyard.functions.numbers import ceil_to, floor_to, is_finite, steps_between
 from signalyard.functions.text import whole
-from signalyard.functions.times import MICROS
+from signalyard.functions.times import MICROS, TimeRange
 
 LOOKBACK_S = 300
 # The two halves of a 128-bit hash that stands for a set of labels in shuffles and sorts.
@@ -58,6 +59,12 @@ def select_samples(samples: DataFrame, metric: str, *matchers: Matcher) -> DataF
     return samples.where(is_selected(metric, matchers))
 
 
+def visible_in(samples: DataFrame, during: TimeRange, lookback_s: int = LOOKBACK_S) -> DataFrame:
+    """Keep the samples that an instant of ``during`` can see. The times reach the scan."""
+    oldest = during.start and during.start - timedelta(seconds=lookback_s)
+    return samples.where(TimeRange(oldest, during.end).holds("ts"))
+
+
 def with_label_set(rows: DataFrame) -> DataFrame:
     """Add the columns ``LABEL_SET`` and the readable ``label_key`` for the map ``labels``."""
     hashes = {name: F.xxhash64(F.lit(seed), "_entries") for seed, name in enumerate(LABEL_SET)}

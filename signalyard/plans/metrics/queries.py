@@ -1,19 +1,20 @@
 """Queries over ``metric_samples``, ``mbean_readings`` and ``scrape_targets``."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from signalyard.functions.labels import label, label_key, public_labels
-from signalyard.functions.text import before_last_hyphen
+from signalyard.functions.labels import label, label_columns, label_key, public_labels
 from signalyard.functions.times import DAY_S
-from signalyard.jobs.metrics import ingest_readings, refresh_dashboards
+from signalyard.jobs.dashboards import PanelStore, refresh_dashboards
+from signalyard.jobs.metrics import ingest_readings
 from signalyard.operators import panels
 from signalyard.operators.beans import BeanNaming, name_readings
 from signalyard.operators.dashboards import menu_entries
-from signalyard.operators.ordered import latest_time
+from signalyard.operators.ordered import latest_time, time_span
 from signalyard.operators.rates import counter_rates
 from signalyard.operators.relabel import ADDRESS, relabel_targets
 from signalyard.operators.series import (
@@ -28,7 +29,7 @@ from signalyard.operators.series import (
     select_samples,
 )
 from signalyard.operators.series_reports import label_cardinality, linear_forecast, summarize_series
-from signalyard.presets import bean_rules, metrics
+from signalyard.presets import bean_rules, fleet_panels, metrics
 from signalyard.presets.dashboards import DASHBOARDS, MENUS
 from signalyard.presets.scrape_jobs import METRICS_PATH, PROBE_TARGET, SCHEME, SCRAPE_JOBS
 from signalyard.scratch import scratch_path
@@ -38,10 +39,9 @@ from signalyard.streaming.rates import RATES, keep_rates
 from signalyard.streaming.replay import replay
 
 MINUTE_S = 60
-FIRST_EXPORTER = Matcher("release", "!=", metrics.DUPLICATE_RELEASE)
 UNZONED_SERVICE_PODS = (
     Matcher("zone", "=", ""),
-    FIRST_EXPORTER,
+    fleet_panels.FIRST_EXPORTER,
     Matcher("pod", "=~", "(kafka|zk|worker)-.*"),
 )
 TOPIC_BYTES_BEAN = "kafka.server<type=BrokerTopicMetrics, name=BytesInPerSec, topic=_%><>Count"
@@ -59,15 +59,6 @@ def _each_minute(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return instant_values(as_named_series(_metric(spark, data_dir, name)), MINUTE_S)
 
 
-def _labels(*names: str, **renamed: str) -> dict[str, Column]:
-    sources = {name: name for name in names} | renamed
-    return {column: label(name) for column, name in sources.items()}
-
-
-def _per_app(pod: str, container: str) -> dict[str, Column]:
-    return _labels("namespace") | {"app": before_last_hyphen(label(pod))} | _labels(container)
-
-
 def _named_readings(spark: SparkSession, data_dir: str, naming: BeanNaming) -> DataFrame:
     named = name_readings(read_table(spark, data_dir, "mbean_readings"), [naming])
     return named.select("reading_id", "metric", "label_key", "ts", "value")
@@ -145,7 +136,7 @@ def topic_traffic_from_mbeans(spark: SparkSession, data_dir: str) -> DataFrame:
     pods = {"kubernetes-pods": SCRAPE_JOBS["kubernetes-pods"]}
     store = Namespace(spark, scratch_path(spark, "metrics"))
     stored = ingest_readings(of_topics, targets, store, [bean_rules.KAFKA], pods)
-    group = _labels(namespace="kubernetes_namespace", pod="kubernetes_pod_name")
+    group = label_columns(namespace="kubernetes_namespace", pod="kubernetes_pod_name")
     series = panels.grouped_series(stored.scan(), group, target_id=F.col("target_id"))
     vector = instant_values(series, panels.PANEL_STEP_S)
     return aggregate_vector(vector, list(group)).withColumnRenamed("total", "bytes_in").drop("mean")
@@ -247,72 +238,65 @@ def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_dashboards(_samples(spark, data_dir), namespace, DASHBOARDS).scan()
 
 
+def dashboard_range_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all panels up to the last instant but one, then refresh only the last five minutes."""
+    samples = _samples(spark, data_dir)
+    store = PanelStore(Namespace(spark, scratch_path(spark, "panels")), fleet_panels.FLEET_PANELS)
+    history = time_span(samples, "ts")
+    store.refresh(samples, history.start, history.end - timedelta(seconds=panels.PANEL_STEP_S))
+    store.refresh(samples, end=history.end)
+    return store.read()
+
+
+def dashboard_legends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all panels, then reduce each stored line to its current, average and greatest value."""
+    samples = _samples(spark, data_dir)
+    store = PanelStore(Namespace(spark, scratch_path(spark, "panels")), fleet_panels.FLEET_PANELS)
+    history = time_span(samples, "ts")
+    store.refresh(samples, history.start, history.end)
+    return store.legends()
+
+
 def panel_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many containers of each app are ready over time, and whether it is up or down."""
-    samples = _metric(spark, data_dir, metrics.READY)
-    return panels.availability(samples, _per_app("pod", "container"))
+    return fleet_panels.availability(_samples(spark, data_dir))
 
 
 def panel_running_containers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each app's running containers over time, without the second exporter's copies."""
-    samples = _metric(spark, data_dir, metrics.READY, FIRST_EXPORTER)
-    counts = panels.ready_counts(samples, _per_app("pod", "container"))
-    return counts.withColumnRenamed("ready", "running")
+    return fleet_panels.running_containers(_samples(spark, data_dir))
 
 
 def panel_memory_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each app's total container memory over time."""
-    group = _per_app("pod_name", "container_name")
-    totals = panels.panel_totals(_metric(spark, data_dir, metrics.MEMORY), group)
-    return totals.select(*group, "t", F.col("total").alias("memory_bytes"))
+    return fleet_panels.memory_total(_samples(spark, data_dir))
 
 
 def panel_cpu_by_pod(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboards' CPU figure for every pod and container over time."""
-    group = _labels("namespace", "pod_name", "container_name")
-    return panels.cpu_usage(_metric(spark, data_dir, metrics.CPU), group)
+    return fleet_panels.cpu_by_pod(_samples(spark, data_dir))
 
 
 def panel_cpu_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sum of its pods' CPU figures for every app over time."""
-    return (
-        panel_cpu_by_pod(spark, data_dir)
-        .withColumn("app", before_last_hyphen(F.col("pod_name")))
-        .where("app != ''")
-        .groupBy("namespace", "app", "container_name", "t")
-        .agg(F.sum("cpu").alias("cpu"))
-    )
+    return fleet_panels.cpu_total(_samples(spark, data_dir))
 
 
 def panel_container_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The memory and file-system use of every container series over time."""
-    samples = _samples(spark, data_dir)
-    usage = samples.where(F.col("metric").isin(metrics.MEMORY, metrics.FILE_SYSTEM))
-    group = _labels("namespace", "pod_name", "container_name")
-    resource = F.when(F.col("metric") == metrics.MEMORY, "memory").otherwise("fs").alias("resource")
-    vector = panels.panel_lines(usage, group)
-    return vector.select(resource, "label_key", "t", *group, F.col("value").alias("bytes"))
+    return fleet_panels.container_usage(_samples(spark, data_dir))
 
 
 def panel_request_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data store's mean request timeouts per pod and request type over time."""
-    group = _labels(namespace="kubernetes_namespace", app="app")
-    lines = _labels(pod="kubernetes_pod_name", request_type="clientrequest")
-    totals = panels.panel_totals(_metric(spark, data_dir, metrics.REQUEST_TIMEOUTS), group, **lines)
-    return totals.select(*group, *lines, "t", F.col("mean").alias("timeouts"))
+    return fleet_panels.request_timeouts(_samples(spark, data_dir))
 
 
 def panel_topic_bytes_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes that each broker pod has received over all its topics, over time."""
-    samples = _metric(spark, data_dir, metrics.TOPIC_BYTES_IN, Matcher("topic", "!=", ""))
-    group = _labels(namespace="kubernetes_namespace", pod="kubernetes_pod_name")
-    return panels.panel_totals(samples, group).select(*group, "t", F.col("total").alias("bytes_in"))
+    return fleet_panels.topic_bytes_in(_samples(spark, data_dir))
 
 
 def panel_alive_workers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live workers of every compute master over time."""
-    group = _labels(namespace="kubernetes_namespace", release="release", pod="kubernetes_pod_name")
-    of_own_release = F.col("pod").contains(F.concat(F.lit("-"), "release", F.lit("-")))
-    vector = panels.panel_lines(_metric(spark, data_dir, metrics.ALIVE_WORKERS), group)
-    workers = F.col("value").alias("workers")
-    return vector.where(of_own_release).select("label_key", "t", *group, workers)
+    return fleet_panels.alive_workers(_samples(spark, data_dir))

@@ -30,7 +30,8 @@ def instants(step_s: int, condition: str = "true") -> str:
     )"""
 
 
-def _rates(step_s: int, condition: str) -> str:
+def rates(step_s: int, condition: str) -> str:
+    """``rates``: the five-minute rate of each of ``series`` at every multiple of ``step_s``."""
     return f"""
     in_range AS (
         SELECT *, lag(value) OVER (PARTITION BY metric, entries, second ORDER BY ts) AS earlier
@@ -63,7 +64,7 @@ def _app(pod: str) -> str:
     return f"nullif(regexp_extract({pod}, '(?s)^(.*)-', 1), '')"
 
 
-_CPU_RATES = f"""{SERIES}, {_rates(10, "metric = 'container_cpu_usage_seconds_total'")}"""
+_CPU_RATES = f"""{SERIES}, {rates(10, "metric = 'container_cpu_usage_seconds_total'")}"""
 
 SELECTED_SERIES = f"""
 WITH {SERIES}
@@ -107,7 +108,7 @@ FROM used ANTI JOIN (SELECT entries, t FROM limits WHERE value > 0) USING (entri
 """
 
 COUNTER_RATES = f"""
-WITH {SERIES}, {_rates(60, "ends_with(metric, '_total')")}
+WITH {SERIES}, {rates(60, "ends_with(metric, '_total')")}
 SELECT metric, label_key, t, samples, increase, rate FROM rates WHERE samples > 1
 """
 
@@ -164,11 +165,13 @@ WHERE value <> ''
 _READY_GROUP = f"""labels['namespace'] AS namespace, {_app("labels['pod']")} AS app,
     labels['container'] AS container"""
 
-AVAILABILITY = f"""
+
+def _availability(until: str) -> str:
+    return f"""
 WITH {_panel("kube_pod_container_status_ready")},
 grid AS (
     SELECT namespace, app, container, to_timestamp(unnest(generate_series(
-        (epoch_us(first_ts) + 9999999) // 10000000 * 10, epoch_us(last_ts) // 1000000, 10))) AS t
+        (epoch_us(first_ts) + 9999999) // 10000000 * 10, epoch_us({until}) // 1000000, 10))) AS t
     FROM (SELECT {_READY_GROUP}, min(ts) AS first_ts, max(ts) AS last_ts FROM series GROUP BY ALL)
     WHERE namespace || app || container IS NOT NULL
 )
@@ -179,6 +182,9 @@ FROM grid LEFT JOIN (SELECT {_READY_GROUP}, t, value FROM instants WHERE value =
 GROUP BY namespace, app, container, t
 """
 
+
+AVAILABILITY = _availability(until="last_ts")
+
 RUNNING_CONTAINERS = f"""
 WITH {_panel("kube_pod_container_status_ready")}
 SELECT {_READY_GROUP}, t, count(*) AS running FROM instants
@@ -244,6 +250,14 @@ chosen AS (
         IF(dashboard = 'spark', ['spark-master', 'worker'], [dashboard]) AS containers
     FROM ({MENU_ENTRIES}) WHERE variable <> 'namespace'
 ),
+offered AS (
+    SELECT DISTINCT replace(split_part(labels['app'], '-', 1), 'zk', 'zookeeper') AS dashboard,
+        labels['kubernetes_namespace'] AS namespace,
+        labels[IF(dashboard IN ('kafka', 'cassandra'), 'app', 'release')] AS selection,
+        to_timestamp({_seen_at(10)}) AS t
+    FROM series WHERE metric = 'jvm_info' AND namespace || selection IS NOT NULL
+        AND regexp_matches(labels['app'], '^(kafka|cassandra|spark|zk)-')
+),
 scoped AS (
     SELECT *,
         CASE WHEN metric LIKE 'kube%' THEN labels['pod']
@@ -266,11 +280,7 @@ ready AS (
     FROM (
         SELECT dashboard, namespace, selection, t, 1 AS one FROM scoped WHERE is_ready
         UNION ALL
-        SELECT dashboard, namespace, selection, to_timestamp(unnest((
-            SELECT generate_series((epoch_us(min(ts)) + 9999999) // 10000000 * 10,
-                epoch_us(max(ts)) // 1000000, 10)
-            FROM metric_samples))), 0
-        FROM chosen
+        SELECT dashboard, namespace, selection, t, 0 FROM offered
     )
     GROUP BY ALL
 ),
@@ -324,7 +334,34 @@ lines (dashboard, panel, namespace, selection, line, t, value) AS (
 SELECT *,
     CASE WHEN panel <> 'Availability' THEN NULL WHEN value = 0 THEN 'DOWN'
         WHEN value <= 100 THEN 'UP' END AS status
-FROM lines
+FROM lines SEMI JOIN offered USING (dashboard, namespace, selection, t)
+"""
+
+_NOW = "(SELECT max(ts) FROM metric_samples)"
+_PANEL_LINES = " UNION ALL ".join(
+    f"SELECT 'panel_{name}' AS panel, concat_ws('|', {key}) AS line, t, {value}::DOUBLE AS value "
+    f"FROM ({rows}) WHERE t <= {_NOW}"
+    for name, rows, key, value in (
+        ("availability", _availability(until=_NOW), "namespace, app, container", "ready"),
+        ("running_containers", RUNNING_CONTAINERS, "namespace, app, container", "running"),
+        ("memory_total", MEMORY_TOTALS, "namespace, app, container_name", "memory_bytes"),
+        ("cpu_by_pod", CPU_BY_POD, "namespace, pod_name, container_name", "cpu"),
+        ("cpu_total", CPU_TOTALS, "namespace, app, container_name", "cpu"),
+        ("container_usage", CONTAINER_USAGE, "resource, label_key", "bytes"),
+        ("request_timeouts", REQUEST_TIMEOUTS, "namespace, app, pod, request_type", "timeouts"),
+        ("topic_bytes_in", TOPIC_BYTES_IN, "namespace, pod", "bytes_in"),
+        ("alive_workers", ALIVE_WORKERS, "label_key", "workers"),
+    )
+)
+
+REFRESHED_PANEL_LINES = f"""
+SELECT *, IF(epoch_us(t) >= epoch_us({_NOW}) - 300000000, 2, 1) AS refresh FROM ({_PANEL_LINES})
+"""
+
+PANEL_LEGENDS = f"""
+SELECT panel, line, count(*) AS instants, max(t) AS last_t, arg_max(value, t) AS current_value,
+    avg(value) AS avg_value, max(value) AS max_value
+FROM ({_PANEL_LINES}) GROUP BY ALL
 """
 
 TOPIC_TRAFFIC = f"""

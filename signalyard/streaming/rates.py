@@ -1,6 +1,6 @@
 """Counter rates kept up to date on a stream of samples.
 
-A watermark would drop late samples, so the stream keeps its samples in a table by hour instead.
+A watermark would drop late samples, so the stream fills a store of samples by hour instead.
 Each micro-batch recomputes just the instants that its samples can change, from just the hours
 around them, and overwrites those rates.
 """
@@ -29,7 +29,7 @@ RATES = TableSpec(
     key=(*LABEL_SET, "t"),
     partition_by=f"floor(unix_micros(t) / {_HOUR})",
 )
-_SEEN_SAMPLES = TableSpec(
+COUNTER_SAMPLES = TableSpec(
     f"{_SERIES}, ts timestamp, value double",
     key=(*LABEL_SET, "ts"),
     newest_by=("value",),
@@ -45,9 +45,9 @@ def keep_rates(
     metric: str,
     step_s: int = 10,
 ) -> StreamingQuery:
-    """Keep the five-minute rate of every series of ``metric`` in the table ``rates``."""
+    """Store the series of ``metric`` in ``counter_samples``, and their five-minute ``rates``."""
     rates = namespace.create_table("rates", RATES)
-    seen = KeyedTable(spark, run.state_path("samples"), _SEEN_SAMPLES).create()
+    seen = namespace.create_table("counter_samples", COUNTER_SAMPLES)
 
     def refresh(samples: DataFrame, load: Load) -> None:
         with cached(as_named_series(select_samples(samples, metric))) as fresh:
