@@ -1,13 +1,16 @@
-"""One poll of the autoscaler."""
+"""Polls of the autoscaler, and the table of their decisions."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.functions.times import instant
-from signalyard.operators.scaling import Conditions, decide, scaling_policies
-from signalyard.operators.series import values_at
+from signalyard.functions.times import MICROS, TimeRange, from_micros, instant, to_micros
+from signalyard.operators.ordered import time_span
+from signalyard.operators.scaling import POLL_S, Conditions, decide, replica_bounds, scaling_policies
+from signalyard.operators.series import values_at, visible_in
+from signalyard.sources.commits import Load
 from signalyard.sources.keyed import KeyedTable, Namespace, TableSpec
 
 DECISIONS = TableSpec(
@@ -16,6 +19,12 @@ DECISIONS = TableSpec(
     key=("t", "workload_id"),
     partition_by="floor(unix_seconds(t) / 3600)",
 )
+_POLLS = "polls"
+# A backlog is decided in steps of this many polls, which bounds what is gathered per workload.
+_POLLS_PER_COMMIT = 480
+
+# From raw samples to rows with a ``workload_id`` and a poll ``t``; it fires wherever it has a row.
+Condition = Callable[[DataFrame], DataFrame]
 
 
 def poll_autoscaler(
@@ -35,3 +44,67 @@ def poll_autoscaler(
     decisions = store.create_table("decisions", DECISIONS)
     decisions.upsert(decide(policies, firings, F.array(t)), unique=True)
     return decisions
+
+
+def replay_polls(
+    workloads: DataFrame, samples: DataFrame, store: Namespace, up: Condition, down: Condition
+) -> KeyedTable:
+    """Decide every open poll in the time of ``samples`` by the caller's conditions.
+
+    The conditions get the samples from five minutes before the polls in question.
+    """
+
+    def firings(visible: DataFrame) -> DataFrame:
+        ups = up(visible).selectExpr("workload_id", "'up' AS direction", "t")
+        return ups.union(down(visible).selectExpr("workload_id", "'down'", "t")).distinct()
+
+    history = PollHistory(replica_bounds(workloads), firings, store)
+    history.advance(samples, time_span(samples, "ts"))
+    return history.decisions
+
+
+class PollHistory:
+    """Consecutive polls, each of which starts from the replica counts that the one before left.
+
+    ``firings`` turns raw samples into ``(workload_id, direction, t)``. Decisions and the record
+    that their polls were made are one commit, so no poll is ever made twice.
+    """
+
+    def __init__(self, policies: DataFrame, firings: Condition, store: Namespace, poll_s: int = POLL_S):
+        self.decisions = store.create_table("decisions", DECISIONS)
+        self._policies = policies
+        self._firings = firings
+        self._poll_s = poll_s
+
+    def advance(self, samples: DataFrame, span: TimeRange) -> int:
+        """Decide the open polls up to the end of ``span``; return the next one, in epoch seconds."""
+        decided = self.decisions.progress(_POLLS)
+        if decided is None:
+            first = -(-to_micros(span.start) // (self._poll_s * MICROS)) * self._poll_s
+        else:
+            first = decided + self._poll_s
+        polls = range(first, to_micros(span.end) // MICROS + 1, self._poll_s)
+        for start in range(0, len(polls), _POLLS_PER_COMMIT):
+            self._commit_polls(samples, polls[start : start + _POLLS_PER_COMMIT])
+        return first + len(polls) * self._poll_s
+
+    def _commit_polls(self, samples: DataFrame, polls: range) -> None:
+        during = TimeRange(from_micros(polls[0] * MICROS), from_micros(polls[-1] * MICROS))
+        firings = self._firings(visible_in(samples, during)).where(during.holds("t"))
+        seconds = F.sequence(F.lit(polls[0]), F.lit(polls[-1]), F.lit(self._poll_s))
+        decisions = decide(self._current_policies(), firings, F.transform(seconds, F.timestamp_seconds))
+        self.decisions.upsert(decisions, Load(_POLLS, polls[-1]), unique=True)
+
+    def _current_policies(self) -> DataFrame:
+        """The policies with the replica counts that the last poll left."""
+        decided = self.decisions.progress(_POLLS)
+        if decided is None:
+            return self._policies
+        last_poll = (
+            self.decisions.scan([str(decided // 3600)])
+            .where(F.col("t") == F.timestamp_seconds(F.lit(decided)))
+            .select("workload_id", "replicas_after")
+        )
+        carried = self._policies.join(last_poll, "workload_id", "left")
+        replicas = F.coalesce("replicas_after", "replicas")
+        return carried.withColumn("replicas", replicas).drop("replicas_after")

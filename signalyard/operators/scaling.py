@@ -13,10 +13,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.functions.labels import label
-from signalyard.functions.text import whole
+from signalyard.functions.labels import label, label_columns
+from signalyard.functions.text import before_last_hyphen, whole
 from signalyard.operators.joins import narrow_to_keys, skew_join
-from signalyard.operators.series import as_series
+from signalyard.operators.rates import counter_rates
+from signalyard.operators.series import as_series, select_samples
 from signalyard.scratch import materialize, materialize_measured
 
 POLL_S = 30
@@ -28,17 +29,24 @@ _PAIRS = r'[A-Za-z_]\w*="[^"]*"(?:,[A-Za-z_]\w*="[^"]*")*'
 _CONDITION = whole(rf"([A-Za-z_:][\w:]*)\{{{_PAIRS}\}} ([<>]) (-?\d+(?:\.\d+)?)")
 
 
-def scaling_policies(workloads: DataFrame, namespace: str | None = None) -> DataFrame:
-    """``(workload_id, replicas, least, most, up, down)`` of the workloads that have a condition.
+def replica_bounds(workloads: DataFrame, *also: Column) -> DataFrame:
+    """``(workload_id, replicas, least, most)`` and ``also`` for each workload.
 
     A bound that is not a plain integer counts as 0, and a maximum of 0 means no limit.
     """
-    annotations = F.col("annotations")
 
     def bound(name: str) -> Column:
-        text = annotations[_ANNOTATION + name]
+        text = F.col("annotations")[_ANNOTATION + name]
         return F.when(text.rlike(whole("[+-]?[0-9]+")), text.try_cast("double")).otherwise(0)
 
+    least, most = bound("minReplicas"), F.least(F.nullifzero(bound("maxReplicas")), F.lit(_NO_LIMIT))
+    return workloads.select("workload_id", "replicas", least.alias("least"), most.alias("most"), *also)
+
+
+def scaling_policies(workloads: DataFrame, namespace: str | None = None) -> DataFrame:
+    """The ``replica_bounds`` and the texts ``up`` and ``down`` of the workloads with a condition."""
+    annotations = F.col("annotations")
+
     def condition(direction: str) -> Column:
         key = _ANNOTATION + direction
         text = F.coalesce(annotations[key], F.lit(""))
@@ -46,13 +54,26 @@ def scaling_policies(workloads: DataFrame, namespace: str | None = None) -> Data
 
     if namespace is not None:
         workloads = workloads.where(F.col("namespace") == namespace)
-    return workloads.select(
-        "workload_id",
-        "replicas",
-        bound("minReplicas").alias("least"),
-        F.least(F.nullifzero(bound("maxReplicas")), F.lit(_NO_LIMIT)).alias("most"),
-        *map(condition, DIRECTIONS),
-    ).dropna(how="all", subset=list(DIRECTIONS))
+    policies = replica_bounds(workloads, *map(condition, DIRECTIONS))
+    return policies.dropna(how="all", subset=list(DIRECTIONS))
+
+
+def mean_pod_rates(workloads: DataFrame, samples: DataFrame, metric: str) -> DataFrame:
+    """``(workload_id, t, rate)``: the five-minute rate of the counter ``metric`` per pod, at each poll.
+
+    A pod belongs to every workload of its namespace that bears its name up to the last hyphen.
+    """
+    series = as_series(select_samples(samples, metric), **label_columns("namespace", "pod_name"))
+    return (
+        counter_rates(series, POLL_S)
+        .where("rate IS NOT NULL AND contains(pod_name, '-')")
+        .groupBy("namespace", "pod_name", "t")
+        .agg(F.sum("rate").alias("rate"))
+        .groupBy("namespace", before_last_hyphen(F.col("pod_name")).alias("name"), "t")
+        .agg(F.avg("rate").alias("rate"))
+        .join(workloads, ["namespace", "name"])
+        .select("workload_id", "t", "rate")
+    )
 
 
 def _selector(names: Column, values: Column) -> Column:

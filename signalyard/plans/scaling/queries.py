@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.functions.times import instant
-from signalyard.jobs.scaling import poll_autoscaler
+from signalyard.jobs.scaling import poll_autoscaler, replay_polls
 from signalyard.operators.ordered import latest_time
-from signalyard.operators.scaling import POLL_S, Conditions, scaling_policies
+from signalyard.operators.scaling import POLL_S, Conditions, mean_pod_rates, scaling_policies
 from signalyard.operators.series import instant_values
-from signalyard.scratch import scratch_path
+from signalyard.presets.metrics import CPU
+from signalyard.scratch import materialize, scratch_path
 from signalyard.sources.inputs import read_table
 from signalyard.sources.keyed import Namespace
 from signalyard.streaming.replay import replay
@@ -50,3 +51,24 @@ def autoscale_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return autoscaler.decisions.scan().select(
         "workload_id", "t", "decision", F.col("replicas_after").alias("replicas")
     )
+
+
+def autoscale_on_rate_job(
+    spark: SparkSession, data_dir: str, above: float = 1.0, below: float = 0.5
+) -> DataFrame:
+    """Replay every poll, scaling each workload by the mean five-minute CPU rate of its pods."""
+    workloads, samples = _inputs(spark, data_dir)
+    rates, rounded = materialize(mean_pod_rates(workloads, samples, CPU)), F.round("rate", 6)
+    polled = rates.where(F.col("t") <= instant(latest_time(samples, "ts")))
+    decisions = replay_polls(
+        workloads.join(polled, "workload_id", "left_semi"),
+        samples,
+        Namespace(spark, scratch_path(spark, "scaling")),
+        up=lambda visible: mean_pod_rates(workloads, visible, CPU).where(rounded > above),
+        down=lambda visible: mean_pod_rates(workloads, visible, CPU).where(rounded < below),
+    )
+    return (
+        decisions.scan()
+        .join(polled, ["workload_id", "t"], "left")
+        .selectExpr("workload_id", "t", "rate AS cpu", "decision", "replicas_after AS replicas")
+    )

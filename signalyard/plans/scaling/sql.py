@@ -1,8 +1,16 @@
 """The results of the scaling queries, stated independently in DuckDB SQL."""
 
-from signalyard.plans.metrics.sql import SERIES, instants
+from signalyard.plans.metrics.sql import SERIES, instants, rates
 
-_CONDITIONS = r"""
+_BOUNDS = r"""
+    SELECT workload_id, replicas,
+        coalesce(TRY_CAST(regexp_extract(annotations['autoscale/minReplicas'], '^[+-]?\d+$')
+            AS DOUBLE), 0) AS minimum,
+        coalesce(TRY_CAST(regexp_extract(annotations['autoscale/maxReplicas'], '^[+-]?\d+$')
+            AS DOUBLE), 0) AS maximum
+    FROM workloads"""
+
+_CONDITIONS = f"bounds AS ({_BOUNDS})," + r"""
 conditions AS (
     SELECT workload_id, e.key[11:] AS direction,
         coalesce(regexp_full_match(e.value,
@@ -28,14 +36,7 @@ firings AS (
     JOIN instants USING (metric, entries)
     WHERE IF(comparison = '>', value > threshold, value < threshold)
 ),
-policies AS (
-    SELECT workload_id, replicas,
-        coalesce(TRY_CAST(regexp_extract(annotations['autoscale/minReplicas'], '^[+-]?\d+$')
-            AS DOUBLE), 0) AS minimum,
-        coalesce(TRY_CAST(regexp_extract(annotations['autoscale/maxReplicas'], '^[+-]?\d+$')
-            AS DOUBLE), 0) AS maximum
-    FROM workloads SEMI JOIN conditions USING (workload_id)
-),
+policies AS (SELECT * FROM bounds SEMI JOIN conditions USING (workload_id)),
 polled AS (
     SELECT policies.*, polls.t, coalesce(bool_or(direction = 'up'), false) AS up_fires,
         coalesce(bool_or(direction = 'down'), false) AS down_fires
@@ -44,12 +45,13 @@ polled AS (
     GROUP BY ALL
 )"""
 
-_ALL_POLLS = f"""{SERIES}, {instants(30)},
+_POLLS = """
 polls AS (
     SELECT to_timestamp(unnest(generate_series((epoch_us(min(ts)) + 29999999) // 30000000 * 30,
         epoch_us(max(ts)) // 1000000, 30))) AS t
     FROM metric_samples
-), {_CONDITIONS}"""
+)"""
+_ALL_POLLS = f"{SERIES}, {instants(30)}, {_POLLS}, {_CONDITIONS}"
 
 
 def _change(replicas: str) -> str:
@@ -78,8 +80,7 @@ SELECT workload_id, up_fires, down_fires, ['down', 'hold', 'up'][change + 2] AS
 FROM (SELECT *, {_change("replicas")} AS change FROM polled)
 """
 
-DECISION_HISTORY = f"""
-WITH RECURSIVE {_ALL_POLLS},
+_STEPPED = f"""
 steps AS MATERIALIZED (
     SELECT *, row_number() OVER (PARTITION BY workload_id ORDER BY t) AS step FROM polled
 ),
@@ -90,7 +91,27 @@ history (workload_id, step, t, change, replicas) AS (
         history.replicas + {_change("history.replicas")}
     FROM history
     JOIN steps ON steps.workload_id = history.workload_id AND steps.step = history.step + 1
-)
-SELECT workload_id, t, ['down', 'hold', 'up'][change + 2] AS decision, replicas
-FROM history WHERE step > 0
+),
+decisions AS (
+    SELECT workload_id, t, ['down', 'hold', 'up'][change + 2] AS decision, replicas
+    FROM history WHERE step > 0
+)"""
+
+DECISION_HISTORY = f"WITH RECURSIVE {_ALL_POLLS}, {_STEPPED} SELECT * FROM decisions"
+
+DECISIONS_ON_CPU_RATE = f"""
+WITH RECURSIVE {SERIES}, {rates(30, "metric = 'container_cpu_usage_seconds_total'")}, {_POLLS},
+loads AS (
+    SELECT workload_id, t, sum(rate) / count(DISTINCT labels['pod_name']) AS cpu
+    FROM rates SEMI JOIN polls USING (t) JOIN workloads
+        ON namespace = labels['namespace'] AND name = regexp_extract(labels['pod_name'], '(?s)^(.*)-', 1)
+    WHERE rate IS NOT NULL GROUP BY ALL
+),
+policies AS ({_BOUNDS} SEMI JOIN loads USING (workload_id)),
+polled AS (
+    SELECT *, round(cpu, 6) > 1 AS up_fires, round(cpu, 6) < 0.5 AS down_fires
+    FROM policies JOIN polls ON true LEFT JOIN loads USING (workload_id, t)
+),
+{_STEPPED}
+SELECT workload_id, t, cpu, decision, replicas FROM decisions LEFT JOIN loads USING (workload_id, t)
 """

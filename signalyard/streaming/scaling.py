@@ -5,13 +5,15 @@ decisions and the record that it was made are one commit, and the next poll star
 counts in those decisions. All the stream carries besides is the last five minutes of samples.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from signalyard.functions.times import MICROS
-from signalyard.jobs.scaling import DECISIONS
-from signalyard.operators.scaling import POLL_S, Conditions, decide, scaling_policies
+from signalyard.functions.times import TimeRange, from_micros
+from signalyard.jobs.scaling import PollHistory
+from signalyard.operators.scaling import POLL_S, Conditions, scaling_policies
 from signalyard.operators.series import LOOKBACK_S, instant_values
 from signalyard.sources.commits import Load
 from signalyard.sources.inputs import SCHEMAS
@@ -21,9 +23,6 @@ from signalyard.streaming.runs import StreamRun
 
 # Always replaced as a whole and never merged, so rows may share this key.
 _RECENT_SAMPLES = TableSpec(SCHEMAS["metric_samples"], key=("metric", "ts"))
-_POLLS = "polls"
-# A backlog is decided in steps of this many polls, which bounds what is gathered per workload.
-_POLLS_PER_COMMIT = 480
 
 
 class StreamingAutoscaler:
@@ -39,10 +38,10 @@ class StreamingAutoscaler:
         if not 1 <= poll_s <= LOOKBACK_S:
             raise ValueError(f"polls must be between 1 and {LOOKBACK_S} seconds apart")
         self.spark = store.spark
-        self.poll_s = poll_s
-        self.decisions = store.create_table("decisions", DECISIONS)
-        self._policies = scaling_policies(workloads, workload_namespace)
-        self._conditions = Conditions(self._policies)
+        policies = scaling_policies(workloads, workload_namespace)
+        firings = partial(Conditions(policies).firings, to_vector=partial(instant_values, step_s=poll_s))
+        self._history = PollHistory(policies, firings, store, poll_s)
+        self.decisions = self._history.decisions
 
     def start(self, topic: Topic, run: StreamRun) -> StreamingQuery:
         recent = self._recent(run)
@@ -70,41 +69,5 @@ class StreamingAutoscaler:
         oldest, newest = samples.agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))).first()
         if newest is None:
             return None
-        decided = self.decisions.progress(_POLLS)
-        if decided is None:
-            first = -(-oldest // (self.poll_s * MICROS)) * self.poll_s
-        else:
-            first = decided + self.poll_s
-        reached = (newest if include_newest else newest - 1) // MICROS
-        polls = range(first, reached + 1, self.poll_s)
-        for start in range(0, len(polls), _POLLS_PER_COMMIT):
-            self._commit_polls(samples, polls[start : start + _POLLS_PER_COMMIT])
-        return first + len(polls) * self.poll_s
-
-    def _commit_polls(self, samples: DataFrame, polls: range) -> None:
-        oldest, first, last = (
-            F.timestamp_seconds(F.lit(second))
-            for second in (polls[0] - LOOKBACK_S, polls[0], polls[-1])
-        )
-        firings = self._conditions.firings(
-            samples.where(F.col("ts").between(oldest, last)),
-            lambda rows: instant_values(rows, self.poll_s).where(F.col("t").between(first, last)),
-        )
-        seconds = F.sequence(F.lit(polls[0]), F.lit(polls[-1]), F.lit(self.poll_s))
-        times = F.transform(seconds, F.timestamp_seconds)
-        decisions = decide(self._current_policies(), firings, times)
-        self.decisions.upsert(decisions, Load(_POLLS, polls[-1]), unique=True)
-
-    def _current_policies(self) -> DataFrame:
-        """The policies with the replica counts that the last poll left."""
-        decided = self.decisions.progress(_POLLS)
-        if decided is None:
-            return self._policies
-        last_poll = (
-            self.decisions.scan([str(decided // 3600)])
-            .where(F.col("t") == F.timestamp_seconds(F.lit(decided)))
-            .select("workload_id", "replicas_after")
-        )
-        carried = self._policies.join(last_poll, "workload_id", "left")
-        replicas = F.coalesce("replicas_after", "replicas")
-        return carried.withColumn("replicas", replicas).drop("replicas_after")
+        span = TimeRange(from_micros(oldest), from_micros(newest if include_newest else newest - 1))
+        return self._history.advance(samples, span)
