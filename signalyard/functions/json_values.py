@@ -5,6 +5,14 @@ import json
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# With these options times keep their microseconds, and a null field is written out.
+LOSSLESS = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "ignoreNullFields": "false",
+}
+
 
 def member(value: Column, path: str) -> Column:
     """The variant at ``path`` inside the variant ``value``."""
@@ -27,3 +35,8 @@ def as_number(value: Column) -> Column:
 def constant(value: list | dict, data_type: str) -> Column:
     """Nested Python data as a single literal of ``data_type``, for rule tables."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def to_lossless_json(record: Column) -> Column:
+    """A struct as a JSON object that decodes to the same values. NaN and infinities are quoted."""
+    return F.to_json(record, LOSSLESS)

@@ -1,12 +1,14 @@
 """Queries that take rows through a table or file format and read them back."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.jobs.tables import build_reverse_index
 from signalyard.operators.joins import skew_join
+from signalyard.operators.preview import preview
 from signalyard.scratch import scratch_path
 from signalyard.sources.csv_files import export_csv, read_csv
 from signalyard.sources.inputs import read_table
@@ -46,6 +48,22 @@ def reverse_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return skew_join(index.scan(), sizes, ["route_id"])
 
 
+def table_preview(
+    spark: SparkSession,
+    data_dir: str,
+    names: Sequence[str] = ("vehicle_reports", "tagged_records", "workloads"),
+) -> DataFrame:
+    """The first ten rows of each named table by its first column, as JSON and as text."""
+
+    def first_rows(name: str) -> DataFrame:
+        table = read_table(spark, data_dir, name)
+        row_id = F.col("row")[table.columns[0]].alias("row_id")
+        shown = preview(table, table.columns[:1], forms=("json", "text"))
+        return shown.select(F.lit(name).alias("table_name"), "position", row_id, "as_json", "as_text")
+
+    return reduce(DataFrame.union, map(first_rows, names))
+
+
 def csv_export(
     spark: SparkSession,
     data_dir: str,

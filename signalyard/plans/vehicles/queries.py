@@ -25,9 +25,12 @@ from signalyard.operators.vehicles import (
     visits_to_stops,
 )
 from signalyard.scratch import scratch_path
-from signalyard.sources.inputs import read_table
+from signalyard.sources.inputs import SCHEMAS, read_table
 from signalyard.sources.keyed import Namespace
+from signalyard.sources.topics import FolderTopic
+from signalyard.streaming.messages import decode_topic, publish_records
 from signalyard.streaming.replay import replay
+from signalyard.streaming.runs import StreamRun
 from signalyard.streaming.vehicles import digest_reports
 
 TOWN_CENTRE = Box(-0.05, 44.95, 0.07, 45.03)
@@ -44,6 +47,19 @@ def _namespace(spark: SparkSession) -> Namespace:
     return Namespace(spark, scratch_path(spark, "vehicles"))
 
 
+def vehicle_topic_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every report to a topic as a JSON message, and decode the topic again as a stream."""
+    topic, decoded = FolderTopic(scratch_path(spark, "topic")), scratch_path(spark, "decoded")
+    schema = SCHEMAS["vehicle_reports"]
+
+    def pass_on(feed: FolderTopic, run: StreamRun) -> None:
+        publish_records(feed.records(spark, schema), topic, run.stage("publish")).awaitTermination()
+        decode_topic(spark, topic, run.stage("decode"), schema, decoded).awaitTermination()
+
+    replay(_reports(spark, data_dir), F.col("report_id"), pass_on)
+    return spark.read.schema(schema).parquet(decoded)
+
+
 def vehicle_digest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the reports into the tables by vehicle and by tile, and read the second back."""
     namespace = _namespace(spark)

@@ -130,3 +130,5 @@ SELECT route_id, order_id, stop_id,
     stops.display_name AS stop_name, longitude, latitude, route_infos.display_name AS route_name
 FROM (SELECT DISTINCT * FROM route_stops) AS stops LEFT JOIN route_infos USING (route_id)
 """
+
+DECODED_REPORTS = "SELECT * FROM vehicle_reports"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from signalyard.functions.json_values import to_lossless_json
 from signalyard.sources.files import FileSystem
 
 MESSAGE_SCHEMA = "ts timestamp, value string"
@@ -87,6 +88,11 @@ def open_topic(address: str) -> Topic:
     return KafkaTopic(servers, name)
 
 
+def encode_messages(records: DataFrame) -> DataFrame:
+    """``(ts, value)``: each record as one JSON object, stamped with the time it is sent."""
+    return records.select(F.current_timestamp().alias("ts"), to_lossless_json(F.struct("*")).alias("value"))
+
+
 def decode_messages(messages: DataFrame, schema: str) -> DataFrame:
     """Decode JSON values into the columns of ``schema``, leaving out those that cannot be read."""
     options = {"columnNameOfCorruptRecord": "_unreadable"}
