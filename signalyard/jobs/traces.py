@@ -1,13 +1,15 @@
-"""The daily table of links between services."""
+"""The store of spans, and the daily table of links between services."""
 
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.functions.times import instant
+from signalyard.functions.json_values import to_lossless_json
+from signalyard.functions.times import instant, utc_day
 from signalyard.operators.joins import skew_join
 from signalyard.operators.traces import LINK, daily_links
+from signalyard.sources.inputs import SCHEMAS
 from signalyard.sources.keyed import KeyedTable, Namespace, TableSpec
 
 SERVICE_LINKS = TableSpec(
@@ -15,6 +17,39 @@ SERVICE_LINKS = TableSpec(
     key=("day", *LINK),
     partition_by="day",
 )
+_UNDATED = "undated"
+_REPORTS = TableSpec(
+    f"day string, content bigint, {SCHEMAS['trace_spans']}",
+    key=("day", "trace_id", "span_id", "content"),
+    partition_by="day",
+)
+_TRACE_DAYS = TableSpec("day string, trace_id bigint", key=("day", "trace_id"), partition_by="day")
+
+
+class SpanStore:
+    """Span reports by day, beside an index of the days on which each trace has any.
+
+    A trace may reach over any number of days, so no fixed look-back would find all parents.
+    """
+
+    def __init__(self, namespace: Namespace):
+        self._reports = namespace.create_table("span_reports", _REPORTS)
+        self._trace_days = namespace.create_table("trace_days", _TRACE_DAYS)
+
+    def load(self, reports: DataFrame) -> None:
+        """Add ``reports``. Repeating a load, or finishing one that failed, doubles nothing."""
+        day = F.coalesce(utc_day("ts").cast("string"), F.lit(_UNDATED))
+        placed = reports.withColumns({"day": day, "content": F.xxhash64(to_lossless_json(F.struct("*")))})
+        self._trace_days.upsert(placed)
+        self._reports.upsert(placed)
+
+    def reports_for(self, day: date | None = None) -> DataFrame:
+        """The reports of just those days that the traces of ``day`` touch; by default all."""
+        if day is None:
+            return self._reports.scan().drop("day", "content")
+        traces = self._trace_days.scan([day.isoformat()]).select("trace_id")
+        days = self._reports.partitions_of(self._trace_days.scan(matching=traces))
+        return self._reports.scan(days).drop("day", "content")
 
 
 def store_service_links(

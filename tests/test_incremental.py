@@ -6,17 +6,19 @@ from functools import partial
 
 from pyspark.sql import functions as F
 
-from signalyard.jobs.traces import store_service_links
+from signalyard.jobs.traces import SpanStore, store_service_links
 from signalyard.jobs.trends import poll_batch_folders
-from signalyard.operators.multiline import join_lines, joined_text
+from signalyard.jobs.vehicles import PositionStore
+from signalyard.operators.multiline import join_lines
 from signalyard.operators.rates import counter_rates
 from signalyard.operators.series import as_named_series
 from signalyard.presets.log_formats import formats_named
 from signalyard.sources.batch_folders import BatchFolders
-from signalyard.sources.log_indices import open_log_store
+from signalyard.sources.log_indices import open_log_store, raw_message
 from signalyard.streaming.logs import ingest_log_stream
 from signalyard.streaming.rates import RATES, keep_rates
 from signalyard.streaming.replay import replay
+from signalyard.streaming.vehicles import digest_reports
 from tests.support import assert_same_rows, at, frame, rows_of
 
 
@@ -42,6 +44,28 @@ def test_rerunning_a_day_replaces_only_its_links(spark, namespace):
     assert rows_of(links, "day", "child_service") == expected
 
 
+def test_a_days_links_read_only_the_days_that_its_traces_touch(spark, namespace):
+    def span(trace: int, number: int, parent: int | None, service: str | None, day: int | None):
+        return trace, number, parent, service, None, None if day is None else at(day * 86_400), 1, None
+
+    needed = [span(1, 1, None, None, 0), span(1, 1, None, "web", None), span(1, 2, 1, "db", 30)]
+    store, day = SpanStore(namespace), date(2024, 1, 31)
+    for rows in (needed[:2], [*needed, span(2, 1, None, "web", 29)]):
+        store.load(frame(spark, rows, "trace_spans"))
+    reports = store.reports_for(day)
+    assert rows_of(reports) == rows_of(frame(spark, needed, "trace_spans"))
+    assert rows_of(store_service_links(reports, namespace, day).scan()) == [(day, "web", "db", 1, 0)]
+
+
+def test_positions_survive_a_failure_between_their_two_tables(spark, feed, namespace):
+    job = partial(digest_reports, spark, namespace=namespace)
+    first, corrected = ((n, "bus", at(0), float(n), 45.0, None, None, None, None) for n in (1, 2))
+    feed(job, "vehicle_reports", [first])
+    feed(job, "vehicle_reports", [corrected], failing_table="positions")
+    store = PositionStore(namespace)
+    assert rows_of(store.by_tile.scan(), "report_id") == rows_of(store.by_vehicle.scan(), "report_id") == [(2,)]
+
+
 def test_streamed_rates_do_not_depend_on_the_order_of_samples(spark, namespace):
     rows = [("m", [("pod", "a")], at(t), float(t % 400)) for t in range(3200, 4100, 45)]
     samples = frame(spark, rows, "metric_samples")
@@ -60,4 +84,4 @@ def test_streamed_events_do_not_depend_on_the_order_of_lines(spark, tmp_path):
     replay(lines, F.hash("byte_offset"), job, deliveries=3)
     stored = open_log_store(spark, str(tmp_path), formats).scan()
     at_once = rows_of(join_lines(lines, formats), "byte_offset", "message")
-    assert rows_of(stored.select("byte_offset", joined_text())) == at_once
+    assert rows_of(stored.select("byte_offset", raw_message())) == at_once
