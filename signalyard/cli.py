@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from typing import get_args, get_origin
+from typing import Literal, get_args, get_origin
 
 from signalyard.commands import COMMANDS
 from signalyard.functions.geo import Box
@@ -23,12 +23,14 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
     """Offer each parameter after the session as an option; that of a sequence may be repeated."""
     _, *parameters = inspect.signature(command).parameters.values()
     for parameter in parameters:
-        kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
+        origin, inner = get_origin(parameter.annotation), get_args(parameter.annotation)
+        kind = str if origin is Literal else (inner or [parameter.annotation])[0]
         required = parameter.default is parameter.empty
         parser.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             type=_READERS.get(kind, kind),
-            action="append" if get_origin(parameter.annotation) is Sequence else "store",
+            choices=inner if origin is Literal else None,
+            action="append" if origin is Sequence else "store",
             required=required,
             default=argparse.SUPPRESS,
             help=None if required or not parameter.default else f"default: {parameter.default}",

@@ -6,35 +6,42 @@ works off what the topic holds and ends. Either way it resumes from ``checkpoint
 
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
+from typing import Literal
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from signalyard.functions.geo import Box
-from signalyard.jobs import logs, metrics, points, scaling, traces, trends, vehicles
-from signalyard.operators.log_analysis import search_field, with_hit_total
+from signalyard.functions.times import TimeRange
+from signalyard.jobs import dashboards, logs, metrics, points, scaling, traces, trends, vehicles
 from signalyard.operators.log_formats import INDEX_DATE_FORMAT
 from signalyard.operators.posts import PostFilter
+from signalyard.operators.preview import preview
 from signalyard.presets import retention
 from signalyard.presets.bean_rules import BEAN_NAMINGS
 from signalyard.presets.dashboards import DASHBOARDS
+from signalyard.presets.fleet_panels import FLEET_PANELS
 from signalyard.presets.log_formats import LOG_FORMATS
+from signalyard.presets.metrics import CPU
 from signalyard.presets.routes import ROUTES
 from signalyard.presets.scrape_jobs import SCRAPE_JOBS
 from signalyard.sources.batch_folders import BatchFolders
 from signalyard.sources.inputs import read_input
 from signalyard.sources.keyed import Namespace
-from signalyard.sources.log_indices import open_log_store
-from signalyard.sources.topics import open_topic
-from signalyard.streaming import hashtags, posts
+from signalyard.sources.log_files import read_log_files
+from signalyard.sources.log_indices import list_indices, open_log_store
+from signalyard.sources.topics import FolderTopic, open_topic
+from signalyard.streaming import hashtags, messages, posts
 from signalyard.streaming.logs import ingest_log_stream
 from signalyard.streaming.points import keep_bucket_sums
+from signalyard.streaming.rates import keep_rates
 from signalyard.streaming.records import route_to_slices
 from signalyard.streaming.runs import StreamRun
 from signalyard.streaming.scaling import StreamingAutoscaler
 from signalyard.streaming.vehicles import digest_reports
 
 Streams = list[StreamingQuery]
+_RETENTION_ORDERS = {"usual": retention.RETENTION_RULES, "tiered": retention.TIERED_RETENTION_RULES}
 
 
 def publish_posts(
@@ -82,10 +89,12 @@ def count_to_folders(
     prefix: str,
     checkpoint: str,
     batch_s: int = hashtags.BATCH_S,
+    wait_s: int = 0,
     every_s: float | None = None,
 ) -> None:
     """Write the hashtag counts of each batch of a topic to a folder of text lines."""
-    writer, run = hashtags.BatchFolderWriter(spark, prefix, batch_s), StreamRun(checkpoint, every_s)
+    writer = hashtags.BatchFolderWriter(spark, prefix, batch_s, wait_s)
+    run = StreamRun(checkpoint, every_s)
     writer.start(open_topic(topic), run).awaitTermination()
     writer.finish(run)
 
@@ -101,6 +110,41 @@ def popularity(spark: SparkSession, namespace: str, table: str = "totals", top:
     print(trends.stored_popularity(Namespace(spark, namespace), top, table).first().document)
 
 
+def rank_live(
+    spark: SparkSession,
+    topic: str,
+    namespace: str,
+    checkpoint: str,
+    top: int = 25,
+    every_s: float | None = None,
+) -> Streams:
+    """Record the all-time leading hashtags after every batch of a topic."""
+    run, tables = StreamRun(checkpoint, every_s), Namespace(spark, namespace)
+    return [hashtags.keep_rankings(spark, open_topic(topic), run, tables, top)]
+
+
+def run_trends(
+    spark: SparkSession,
+    feed: str,
+    topic: str,
+    namespace: str,
+    checkpoint: str,
+    track: Sequence[str],
+    storage: Literal["table", "folders"] = "table",
+    top: int = 25,
+) -> None:
+    """Filter a feed by phrases, publish it, count its hashtags and show the leaders."""
+    tables = Namespace(spark, namespace)
+    chain = trends.TrendsChain(PostFilter(track=track), open_topic(topic), tables, storage)
+    chain.catch_up(open_topic(feed), StreamRun(checkpoint))
+    chain.ranking(top).show(top, truncate=False)
+
+
+def ingest_log_files(spark: SparkSession, root: str, store: str, pattern: str = "host=*") -> None:
+    """Add what is new in collected log files to the log store."""
+    logs.ingest_logs(read_log_files(spark, root, pattern), store, LOG_FORMATS)
+
+
 def ingest_logs(spark: SparkSession, lines: str, store: str) -> None:
     """Turn shipped log lines into structured events in the log store."""
     logs.ingest_logs(read_input(spark, lines, "log_lines"), store, LOG_FORMATS)
@@ -114,12 +158,26 @@ def stream_logs(
     return [ingest_log_stream(spark, open_topic(topic), run, store, LOG_FORMATS)]
 
 
+def list_log_indices(spark: SparkSession, store: str, output: str) -> None:
+    """Write the log store's indices with their numbers of events to a new folder, as JSON."""
+    list_indices(open_log_store(spark, store, LOG_FORMATS)).write.json(output)
+
+
 def search_logs(
-    spark: SparkSession, store: str, text: str, output: str, field: str = "message"
+    spark: SparkSession,
+    store: str,
+    text: str,
+    output: str,
+    field: str = "message",
+    index: str | None = None,
+    day: date | None = None,
 ) -> None:
-    """Write every stored event whose field holds one of the terms to a new folder, as JSON."""
-    events = open_log_store(spark, store, LOG_FORMATS).scan().drop("raw_lines")
-    with_hit_total(search_field(events, field, text)).write.json(output)
+    """Write every stored event whose field holds one of the terms to a new folder, as JSON.
+
+    With an index or a day, no other day is read.
+    """
+    events = open_log_store(spark, store, LOG_FORMATS)
+    logs.search_store(events, field, text, index, day).write.json(output)
 
 
 def expire_logs(
@@ -150,10 +208,54 @@ def ingest_metrics(spark: SparkSession, readings: str, targets: str, namespace:
     metrics.ingest_readings(beans, scraped, Namespace(spark, namespace), BEAN_NAMINGS, SCRAPE_JOBS)
 
 
-def refresh_dashboards(spark: SparkSession, samples: str, namespace: str) -> None:
-    """Compute and store every panel of the four service dashboards."""
-    series = read_input(spark, samples, "metric_samples")
-    metrics.refresh_dashboards(series, Namespace(spark, namespace), DASHBOARDS)
+def refresh_dashboards(
+    spark: SparkSession,
+    samples: str,
+    namespace: str,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> None:
+    """Recompute a time range of the four service dashboards; by default the last five minutes."""
+    series, recent = read_input(spark, samples, "metric_samples"), dashboards.last_minutes(end)
+    during = TimeRange(start or recent.start, recent.end)
+    dashboards.refresh_dashboards(series, Namespace(spark, namespace), DASHBOARDS, during)
+
+
+def refresh_panels(
+    spark: SparkSession,
+    samples: str,
+    namespace: str,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> None:
+    """Recompute a time range of the panels of the whole fleet; by default the last five minutes."""
+    store = dashboards.PanelStore(Namespace(spark, namespace), FLEET_PANELS)
+    store.refresh(read_input(spark, samples, "metric_samples"), start, end)
+
+
+def write_legends(
+    spark: SparkSession,
+    namespace: str,
+    output: str,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> None:
+    """Write each stored fleet line's current, average and greatest value to a new folder, as JSON."""
+    store = dashboards.PanelStore(Namespace(spark, namespace), FLEET_PANELS)
+    store.legends(TimeRange(start, end)).write.json(output)
+
+
+def stream_rates(
+    spark: SparkSession,
+    topic: str,
+    namespace: str,
+    checkpoint: str,
+    metric: str = CPU,
+    every_s: float | None = None,
+) -> Streams:
+    """Keep the five-minute rates of a counter up to date from a topic of samples."""
+    run, tables = StreamRun(checkpoint, every_s), Namespace(spark, namespace)
+    return [keep_rates(spark, open_topic(topic), run, tables, metric)]
 
 
 def poll_scaling(
@@ -188,14 +290,41 @@ def stream_scaling(
     return [autoscaler.start(open_topic(topic), StreamRun(checkpoint, every_s))]
 
 
+def _point_store(spark: SparkSession, namespace: str, rules: str) -> points.PointStore:
+    tables = Namespace(spark, namespace)
+    return points.PointStore(tables, _RETENTION_ORDERS[rules], retention.ROLLUP_RULES)
+
+
 def store_points(
-    spark: SparkSession, source: str, namespace: str, now: datetime | None = None
+    spark: SparkSession,
+    source: str,
+    namespace: str,
+    rules: Literal["usual", "tiered"] = "usual",
+    now: datetime | None = None,
 ) -> None:
-    """Write the points of dotted series to their slots and expire the old slots."""
-    tables, now = Namespace(spark, namespace), now or datetime.now(UTC)
-    store = points.PointStore(tables, retention.RETENTION_RULES, retention.ROLLUP_RULES)
+    """Write the points of dotted series to their slots and expire the old slots.
+
+    Prints the folders of earlier runs that are no longer used and can be purged.
+    """
+    store, now = _point_store(spark, namespace, rules), now or datetime.now(UTC)
     store.load(read_input(spark, source, "path_points"), now)
-    store.expire(now)
+    for folder in store.expire(now):
+        print(folder)
+
+
+def fetch_graph(
+    spark: SparkSession,
+    namespace: str,
+    pattern: str,
+    start: datetime,
+    output: str,
+    rules: Literal["usual", "tiered"] = "usual",
+    end: datetime | None = None,
+    now: datetime | None = None,
+) -> None:
+    """Write the combined slots of the paths that match a pattern to a new folder, as JSON."""
+    now = now or datetime.now(UTC)
+    _point_store(spark, namespace, rules).fetch(pattern, start, end or now, now).write.json(output)
 
 
 def sum_requests(
@@ -226,10 +355,53 @@ def load_routes(spark: SparkSession, stops: str, names: str, namespace: str) ->
     vehicles.load_routes(*rows, Namespace(spark, namespace))
 
 
-def link_services(spark: SparkSession, spans: str, namespace: str, day: date | None = None) -> None:
-    """Replace the links between services of one day, or of all days."""
-    reports = read_input(spark, spans, "trace_spans")
-    traces.store_service_links(reports, Namespace(spark, namespace), day)
+def store_spans(spark: SparkSession, spans: str, namespace: str) -> None:
+    """Add reported spans to the span store, from which links can be made day by day."""
+    traces.SpanStore(Namespace(spark, namespace)).load(read_input(spark, spans, "trace_spans"))
+
+
+def link_services(
+    spark: SparkSession, namespace: str, spans: str | None = None, day: date | None = None
+) -> None:
+    """Replace the links between services of one day, or of all days.
+
+    Without a table of spans, only the needed days of the span store are read.
+    """
+    tables = Namespace(spark, namespace)
+    if spans:
+        reports = read_input(spark, spans, "trace_spans")
+    else:
+        reports = traces.SpanStore(tables).reports_for(day)
+    traces.store_service_links(reports, tables, day)
+
+
+def publish_records(
+    spark: SparkSession, source: str, schema: str, topic: str, checkpoint: str, every_s: float | None = None
+) -> Streams:
+    """Publish the rows of a folder of Parquet files to a topic as JSON messages."""
+    records = FolderTopic(source).records(spark, schema)
+    return [messages.publish_records(records, open_topic(topic), StreamRun(checkpoint, every_s))]
+
+
+def decode_topic(
+    spark: SparkSession, topic: str, schema: str, output: str, checkpoint: str, every_s: float | None = None
+) -> Streams:
+    """Append the JSON messages of a topic to a folder of Parquet files with the given columns."""
+    run = StreamRun(checkpoint, every_s)
+    return [messages.decode_topic(spark, open_topic(topic), run, schema, output)]
+
+
+def show(
+    spark: SparkSession,
+    table: str,
+    order: Sequence[str],
+    rows: int = 10,
+    form: Literal["text", "json"] = "text",
+) -> None:
+    """Print the first rows of any Parquet table in the order of some of its columns."""
+    shown = preview(spark.read.parquet(table), order, rows, [form]).drop("row")
+    for _, line in sorted(shown.collect()):
+        print(line)
 
 
 COMMANDS = (
@@ -239,19 +411,31 @@ COMMANDS = (
     count_to_folders,
     poll_folders,
     popularity,
+    rank_live,
+    run_trends,
     ingest_logs,
+    ingest_log_files,
     stream_logs,
+    list_log_indices,
     search_logs,
     expire_logs,
     route_records,
     ingest_metrics,
     refresh_dashboards,
+    refresh_panels,
+    write_legends,
+    stream_rates,
     poll_scaling,
     stream_scaling,
     store_points,
+    fetch_graph,
     sum_requests,
     digest_vehicles,
     cluster_vehicles,
     load_routes,
+    store_spans,
     link_services,
+    publish_records,
+    decode_topic,
+    show,
 )

@@ -1,17 +1,21 @@
-"""Streaming jobs through the command line, stopped and restarted after every delivery."""
+"""Jobs through the command line; streams are stopped and restarted after every delivery."""
 
 import json
+import re
 
 import pyarrow.parquet as pq
 import pytest
 
 from signalyard.cli import build_parser, main
 from signalyard.functions.geo import Box
+from signalyard.jobs.dashboards import PANEL_LINES
 from signalyard.jobs.vehicles import PositionStore
-from signalyard.operators.multiline import joined_text
+from signalyard.presets import metrics
 from signalyard.presets.log_formats import LOG_FORMATS
-from signalyard.sources.log_indices import open_log_store
-from tests.support import arrow_table, at, rows_of
+from signalyard.sources.log_indices import open_log_store, raw_message
+from signalyard.streaming.hashtags import RANKINGS
+from signalyard.streaming.rates import RATES
+from tests.support import arrow_table, at, post, rows_of
 
 
 @pytest.fixture
@@ -26,6 +30,17 @@ def deliver(spark, tmp_path):
     return run
 
 
+@pytest.fixture
+def stored(spark, tmp_path):
+    """Write rows to a folder of Parquet files, and give its path."""
+
+    def write(rows: list[tuple], schema: str) -> str:
+        pq.write_to_dataset(arrow_table(rows, schema), tmp_path / "input")
+        return str(tmp_path / "input")
+
+    return write
+
+
 def test_options_follow_the_parameters_of_a_command():
     paths = ["--feed=a", "--topic=b", "--checkpoint=c"]
     selectors = ["--follow=1", "--follow=2", "--location=-74,40,-73,41"]
@@ -36,10 +51,8 @@ def test_options_follow_the_parameters_of_a_command():
 
 
 def test_totals_carry_over_a_restart(deliver, namespace, capsys):
-    # The post is made up for the test.
-    post = json.dumps({"entities": {"hashtags": [{"text": "Tram"}]}})
     tables = f"--namespace={namespace.path}"
-    deliver(["count-to-table", tables], "post_messages", [(1, at(9), post)], [(2, at(0), post)])
+    deliver(["count-to-table", tables], "post_messages", [post(9, "Tram")], [post(0, "Tram")])
     main(["popularity", tables])
     assert json.loads(capsys.readouterr().out) == {"popularity": [{"text": "#tram", "weight": 2}]}
 
@@ -49,7 +62,7 @@ def test_a_late_line_takes_in_the_frames_that_came_before_it(spark, deliver, tmp
     lines = [("h", "f", n, "zookeeper", at(n - 1), text) for n, text in enumerate(texts)]
     deliver(["stream-logs", f"--store={tmp_path}/logs"], "log_lines", lines[1:3], lines)
     events = open_log_store(spark, f"{tmp_path}/logs", LOG_FORMATS).scan()
-    assert rows_of(events.select("index_name", joined_text())) == [
+    assert rows_of(events.select("index_name", raw_message())) == [
         ("h-01.01.2024", "INFO ok\n\tat z"),
         ("h-12.31.2023", "ERROR x\n\tat y"),
     ]
@@ -65,3 +78,61 @@ def test_a_corrected_position_leaves_its_old_tile(deliver, namespace):
     store = PositionStore(namespace)
     for table in (store.by_tile, store.by_vehicle):
         assert rows_of(table.scan(), "report_id", "longitude") == [(3, 2.0)]
+
+
+@pytest.mark.parametrize("storage", ["table", "folders"])
+def test_the_trends_chain_ranks_alike_in_either_storage(stored, namespace, tmp_path, capsys, storage):
+    places = [f"--topic={tmp_path}/topic", f"--namespace={namespace.path}", f"--checkpoint={tmp_path}/run"]
+    for tags in (["a"], ["b", "b", "a", "b"]):
+        posts = [post(0, *tags, id=1, lang="en", text=text) for text in ("a tram", "a bus")]
+        feed = stored(posts, "post_messages")
+        main(["run-trends", f"--feed={feed}", *places, "--track=tram", f"--storage={storage}"])
+    assert re.findall(r"(#\w) *\|(\d)", capsys.readouterr().out) == [("#a", "1"), ("#b", "3"), ("#a", "2")]
+
+
+def test_live_rankings(deliver, namespace):
+    deliver(["rank-live", f"--namespace={namespace.path}", "--top=1"], "post_messages", [post(0, "b", "a")])
+    assert rows_of(namespace.table("rankings", RANKINGS).scan(), "hashtag", "weight") == [("#a", 1)]
+
+
+def test_live_rates(deliver, namespace):
+    samples = [("m", [], at(second), 2.0 * second) for second in (0, 300)]
+    deliver(["stream-rates", f"--namespace={namespace.path}", "--metric=m"], "metric_samples", samples)
+    assert rows_of(namespace.table("rates", RATES).scan(), "t", "rate") == [(at(300), 2.0)]
+
+
+def test_a_line_of_a_log_file_is_found_exactly_once(spark, tmp_path):
+    folder, store = tmp_path / "files/host=h/log_host=stub/source=f", f"--store={tmp_path}/logs"
+    folder.mkdir(parents=True)
+    (folder / "out.log").write_text("one line to find\nanother\n")
+    main(["ingest-log-files", f"--root={tmp_path}/files", store])
+    main(["list-log-indices", store, f"--output={tmp_path}/indices"])
+    index = spark.read.json(f"{tmp_path}/indices").first().index_name
+    main(["search-logs", store, f"--index={index}", "--text=find", f"--output={tmp_path}/hits"])
+    assert rows_of(spark.read.json(f"{tmp_path}/hits"), "message", "total_hits") == [("one line to find", 1)]
+
+
+def test_points_go_into_tiers_and_come_back_as_a_graph(spark, stored, namespace, tmp_path):
+    source = stored([(1, "stats.a.max", at(610), 7.0, at(610))], "path_points")
+    store = [f"--namespace={namespace.path}", "--rules=tiered", "--now=2024-02-01"]
+    main(["store-points", f"--source={source}", *store])
+    main(["fetch-graph", *store, "--pattern=stats.*.max", "--start=2024-01-01", f"--output={tmp_path}/graph"])
+    graph = spark.read.json(f"{tmp_path}/graph").where("series > 0")
+    assert rows_of(graph, "step_s", "highest") == [(600, 7.0)]
+
+
+def test_a_refresh_covers_the_last_five_minutes_by_default(stored, namespace):
+    labels = {"app": "kafka-a", "kubernetes_namespace": "n"}
+    samples = stored([(metrics.JVM_INFO, labels, at(60 * n), 1.0) for n in range(20)], "metric_samples")
+    main(["refresh-dashboards", f"--samples={samples}", f"--namespace={namespace.path}", f"--end={at(900)}"])
+    lines = namespace.table("panel_lines", PANEL_LINES).scan()
+    assert rows_of(lines, "t") == [(at(second),) for second in range(600, 901, 10)]
+
+
+def test_records_pass_through_a_topic_and_are_shown(stored, tmp_path, capsys):
+    schema = "id int, name string"
+    source, topic = stored([(2, "b"), (1, None)], schema), [f"--topic={tmp_path}/topic", f"--schema={schema}"]
+    main(["publish-records", f"--source={source}", *topic, f"--checkpoint={tmp_path}/sent"])
+    main(["decode-topic", *topic, f"--output={tmp_path}/out", f"--checkpoint={tmp_path}/read"])
+    main(["show", f"--table={tmp_path}/out", "--order=id", "--form=json"])
+    assert capsys.readouterr().out.split() == ['{"id":1,"name":null}', '{"id":2,"name":"b"}']
