@@ -37,6 +37,7 @@ STATED_IN_SQL = {
     trends.stream_top_hashtags: trends_sql.RANKING_AFTER_EACH_BATCH,
     logs.log_ingest_job: logs_sql.INDEX_SUMMARIES,
     logs.log_ingest_stream_job: logs_sql.STORED_EVENTS,
+    logs.log_index_search_job: logs_sql.INDEX_AND_DAY_HITS,
     logs.log_multiline_events: logs_sql.MULTILINE_EVENTS,
     logs.log_structure_stack_traces: logs_sql.STRUCTURED_STACK_TRACES,
     logs.log_structure_compute: logs_sql.STRUCTURED_COMPUTE_LOGS,
@@ -67,6 +68,8 @@ STATED_IN_SQL = {
     metrics.disk_usage_forecast: metrics_sql.DISK_USAGE_FORECAST,
     metrics.dashboard_variables: metrics_sql.MENU_ENTRIES,
     metrics.dashboard_refresh_job: metrics_sql.DASHBOARD_LINES,
+    metrics.dashboard_range_refresh_job: metrics_sql.REFRESHED_PANEL_LINES,
+    metrics.dashboard_legends: metrics_sql.PANEL_LEGENDS,
     metrics.panel_availability: metrics_sql.AVAILABILITY,
     metrics.panel_running_containers: metrics_sql.RUNNING_CONTAINERS,
     metrics.panel_memory_total: metrics_sql.MEMORY_TOTALS,
@@ -79,13 +82,16 @@ STATED_IN_SQL = {
     scaling.scale_condition_firings: scaling_sql.CONDITION_HISTORY,
     scaling.autoscale_poll_job: scaling_sql.POLL_DECISIONS,
     scaling.autoscale_stream_job: scaling_sql.DECISION_HISTORY,
+    scaling.autoscale_on_rate_job: scaling_sql.DECISIONS_ON_CPU_RATE,
     points.path_storage_policy: points_sql.STORAGE_POLICIES,
     points.point_minute_rollup: points_sql.MINUTE_ROLLUP,
     points.point_store_job: points_sql.STORED_SLOTS,
     points.point_tier_store_job: points_sql.STORED_TIERS,
+    points.point_graph_fetch: points_sql.LATENCY_GRAPHS,
     points.request_sums: points_sql.REQUEST_SUMS,
     points.request_aggregator_job: points_sql.TIMELY_REQUEST_SUMS,
     vehicles.vehicle_digest_job: vehicles_sql.TILED_POSITIONS,
+    vehicles.vehicle_topic_round_trip: vehicles_sql.DECODED_REPORTS,
     vehicles.vehicle_tile_lookup: vehicles_sql.VIEWPORT_POSITIONS,
     vehicles.vehicle_recent_track: vehicles_sql.RECENT_TRACKS,
     vehicles.vehicle_cluster_members: vehicles_sql.CLUSTER_MEMBERS,
