@@ -17,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from signalyard.llm.batches import SLICE_BYTES, annotate, slices, whole_text
-from signalyard.llm.word_encoder import TOKEN, TextEncoder, WordEncoder
+from signalyard.llm.batches import annotate, slices, whole_text
+from signalyard.llm.word_encoder import TextEncoder, WordEncoder
 
 MAX_BROADCAST_SHARDS = 4_000_000
+_TEXT_BYTES_AT_ONCE = 8 << 20
 _ENCODED = "doc_id bigint, offset bigint, n_tokens bigint, tokens array<int>"
 _SHARD = f"{_ENCODED}, shard int"
 
@@ -74,16 +75,17 @@ def write_tokens(
     # A broadcast value lives as long as a worker runs this job, and with it the encoder's memory.
     shared = spark.sparkContext.broadcast({"definition": Path(vocabulary.path).read_text("utf-8")})
     kind = WordEncoder if vocabulary.by_word else TextEncoder
-    end = np.array(vocabulary.end_id, TOKEN).tobytes()
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state, written = shared.value, 0
-        for piece in slices(batches, SLICE_BYTES):
+        for piece in slices(batches, _TEXT_BYTES_AT_ONCE):
             if "encoder" not in state:
                 state["encoder"] = kind(state["definition"])
-            encoded = state["encoder"].encode(piece["text"].cast(pa.binary()).to_pylist())
-            edges = np.cumsum([0, *(len(ids) // TOKEN.itemsize + 1 for ids in encoded)])
-            tokens = pa.ListArray.from_arrays(edges, np.frombuffer(end.join([*encoded, b""]), TOKEN))
+            encoded = state["encoder"].encode(piece["text"])
+            edges = encoded.offsets.to_numpy().astype(np.int64)
+            ids = np.insert(encoded.values.to_numpy(), edges[1:], vocabulary.end_id)
+            edges += np.arange(len(edges))
+            tokens = pa.ListArray.from_arrays(edges, ids)
             columns = [piece["doc_id"], written + edges[:-1], np.diff(edges), tokens]
             yield pa.record_batch(columns, ["doc_id", "offset", "n_tokens", "tokens"])
             written += edges[-1]
@@ -123,6 +125,6 @@ def _read_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _checksums(tokens: pa.ListArray) -> list:
-    ids, offsets = tokens.flatten().to_numpy().astype(TOKEN, copy=False), tokens.offsets.to_numpy()
+    ids, offsets = tokens.flatten().to_numpy().astype("<u4"), tokens.offsets.to_numpy()
     edges = (offsets - offsets[0]).tolist()
     return [np.diff(edges), [zlib.crc32(ids[a:b]) for a, b in pairwise(edges)]]

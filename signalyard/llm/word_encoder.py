@@ -1,13 +1,12 @@
 """Encoding texts with the ``tokenizers`` library, each distinct word only once."""
 
-from collections.abc import Iterable, Iterator
-from itertools import chain, islice, pairwise
+from array import array
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-TOKEN = np.dtype("<i4")
-_WORDS_PER_CALL = 256
 _PROBE = "It's 12.5 Degrees,  isn't it...\n\tCafé déjà-vu, e.g. ÉTÉ. (x,y)  "
 
 
@@ -19,11 +18,10 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each UTF-8 text, as packed ``TOKEN`` values."""
-        decoded = [text.decode() for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [np.array(encoding.ids, TOKEN).tobytes() for encoding in encodings]
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
 
 
 class WordEncoder(TextEncoder):
@@ -35,42 +33,42 @@ class WordEncoder(TextEncoder):
 
     def __init__(self, definition: str, max_words: int = 1_000_000):
         super().__init__(definition)
-        self._model_only = Tokenizer(self._tokenizer.model)
-        self._known: dict[bytes, bytes] = {}
-        self._max_words = max_words
-        if self.encode([_PROBE.encode()]) != super().encode([_PROBE.encode()]):
+        self._ids_of = _WordIds(self._tokenizer, max_words)
+        if self.encode(pa.array([_PROBE])) != super().encode(pa.array([_PROBE])):
             raise ValueError("this tokenizer does not encode word by word")
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        words = _cut_words(texts)
-        new = set(chain.from_iterable(words)).difference(self._known)
-        plain = list(filter(bytes.isalpha, new))
-        others = list(new.difference(plain))
-        # A run of small ASCII letters is already normalised and split, which is most of the work.
-        self._known.update(zip(plain, _encode_each(self._model_only, map(bytes.lower, plain))))
-        self._known.update(zip(others, _encode_each(self._tokenizer, others)))
-        encoded = [b"".join(map(self._known.__getitem__, own)) for own in words]
-        # Frequent words are met early, so the latest ones are those to forget.
-        while len(self._known) > self._max_words:
-            self._known.popitem()
-        return encoded
-
-
-def _encode_each(tokenizer: Tokenizer, words: Iterable[bytes]) -> Iterator[bytes]:
-    decoded = map(bytes.decode, words)
-    while some := list(islice(decoded, _WORDS_PER_CALL)):
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, TOKEN).tobytes()
-        edges = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * TOKEN.itemsize
-        yield from (ids[a:b] for a, b in pairwise(edges.tolist()))
-
-
-def _cut_words(texts: list[bytes]) -> list[list[bytes]]:
-    """Cut at white space, and between an ASCII letter and a full stop or comma."""
-    joined = np.frombuffer(b"".join(texts), np.uint8)
-    marks = 1 + np.flatnonzero((joined[1:] == ord(".")) | (joined[1:] == ord(",")))
-    cuts = marks[np.strings.isalpha(joined[marks - 1].view("S1"))]
-    spaced = np.insert(joined, cuts, ord(" ")).tobytes()
-    edges = np.cumsum([0, *map(len, texts)])
-    edges += np.searchsorted(cuts, edges)
-    return [spaced[a:b].split() for a, b in pairwise(edges.tolist())]
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        packed = list(map(self._ids_of.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)))
+        edges = np.append(0, np.fromiter(map(len, packed), np.int64).cumsum()) // _WordIds.ID_BYTES
+        known = pa.ListArray.from_arrays(edges, np.frombuffer(b"".join(packed), np.int32))
+        spelled = known.take(words.indices)
+        return pa.ListArray.from_arrays(spelled.offsets.take(split.offsets), spelled.values)
+
+
+class _WordIds(dict):
+    """The packed ids of any word. Frequent words are met early, so a full memory takes no more."""
+
+    ID_BYTES = array("i").itemsize
+
+    def __init__(self, tokenizer: Tokenizer, max_words: int):
+        self._tokenizer = tokenizer
+        self._model = tokenizer.model
+        self._max_words = max_words
+
+    def __missing__(self, word: str) -> bytes:
+        stem = word.rstrip(".,")
+        if stem != word and stem[-1:].isascii() and stem[-1:].isalpha():
+            return self[stem] + self[word[len(stem) :]]
+        if not (word.isascii() and word.isalpha()):
+            ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+        elif word.islower():
+            # Such a word is already normalised and split, which is most of the work.
+            ids = [token.id for token in self._model.tokenize(word)]
+        else:
+            return self[word.lower()]
+        packed = array("i", ids).tobytes()
+        if len(self) < self._max_words:
+            self[word] = packed
+        return packed
