@@ -23,11 +23,15 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
     """Offer each parameter after the session as an option; that of a sequence may be repeated."""
     _, *parameters = inspect.signature(command).parameters.values()
     for parameter in parameters:
+        flag = f"--{parameter.name.replace('_', '-')}"
+        if parameter.annotation is bool:
+            parser.add_argument(flag, action="store_true")
+            continue
         origin, inner = get_origin(parameter.annotation), get_args(parameter.annotation)
         kind = str if origin is Literal else (inner or [parameter.annotation])[0]
         required = parameter.default is parameter.empty
         parser.add_argument(
-            f"--{parameter.name.replace('_', '-')}",
+            flag,
             type=_READERS.get(kind, kind),
             choices=inner if origin is Literal else None,
             action="append" if origin is Sequence else "store",
@@ -37,11 +41,13 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
         )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one sub-command for each of ``COMMANDS``."""
-    parser = argparse.ArgumentParser(prog="signalyard", description=__doc__)
+def build_parser(
+    commands: Sequence[Callable] = COMMANDS, program: str = "signalyard", description: str = __doc__
+) -> argparse.ArgumentParser:
+    """A parser with one sub-command for each of ``commands``."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
     choices = parser.add_subparsers(required=True, metavar="job")
-    for command in COMMANDS:
+    for command in commands:
         purpose = inspect.getdoc(command)
         name = command.__name__.replace("_", "-")
         own = choices.add_parser(name, help=purpose.splitlines()[0], description=purpose)
@@ -50,9 +56,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None
+) -> None:
     """Run the job that ``arguments`` name, and wait for the streams that it starts."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars((parser or build_parser()).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("signalyard").setLevel(logging.INFO)
     command = options.pop("command")
