@@ -159,7 +159,7 @@ def find_personal_data(docs: DataFrame, parsers: Sequence[Parser] = PARSERS) ->
 
     The candidates of a kind are leftmost and do not overlap. One that fails its validation is
     dropped, and its text is not tried again for that kind. Spans of different kinds may overlap;
-    they are ordered by start and then as ``parsers`` are. ``spans.redacted`` cuts them out.
+    they are ordered by start and then as ``parsers`` are. ``redact_documents`` cuts them out.
 
     Null and empty texts have no spans, and texts of any length are read whole. Null ids and
     repeated rows pass through, other columns are ignored, and no rows give no rows.

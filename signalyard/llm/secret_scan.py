@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from signalyard.functions.text import first_case
 from signalyard.llm.batches import annotate, group_by_row, whole_text
 from signalyard.llm.grammars import ASCII, FormatAutomaton
-from signalyard.llm.spans import SPANS
+from signalyard.llm.spans import SPAN_FIELDS, SPANS
 from signalyard.operators.ordered import top_rows
 from signalyard.scratch import materialize
 
@@ -75,7 +75,7 @@ def find_secrets(
     labelled ``credentials`` (``format``, ``value``) and from what the rules find in ``docs``, so a
     token that is assigned somewhere teaches the scan to know its like without a cue. ``learned``
     gives the format and the evidence in bits for each span of that kind. ``spans`` is ordered by
-    start and then as ``KINDS`` is; ``spans.redacted`` cuts them out.
+    start and then as ``KINDS`` is; ``redact_documents`` cuts them out.
 
     Null and empty texts have no spans, and texts of any length are read whole. Credentials with a
     null or with other than token characters are ignored, and repeated ones count once. Null ids and
@@ -120,16 +120,15 @@ def _format_name(value: Column) -> Column:
 def _ordinary_text(scanned: DataFrame) -> np.ndarray:
     """Two models of what is no secret, as tables of the bits of one character after another.
 
-    One knows only how words and names are built. The other adds the counts of all candidates in
-    documents where the rules found nothing.
+    One knows only how words and names are built. The other adds the counts of all the corpus's
+    candidates that the rules did not find.
     """
     prior = np.full((ASCII, ASCII), 2.0**-30)
     for group, chances in zip(_GROUPS, _GROUP_FOLLOWS, strict=True):
         for following, chance in zip(_GROUPS, chances, strict=True):
             prior[np.ix_(list(group.encode()), list(following.encode()))] = chance / len(following)
     pairs = (
-        scanned.where(F.size("ruled") == 0)
-        .select(F.explode("candidates.value").alias("value"))
+        scanned.select(F.explode(F.array_except("candidates.value", "secrets")).alias("value"))
         .selectExpr("value", "explode(sequence(1, length(value) - 1)) AS place")
         .groupBy(F.substring("value", "place", 2))
         .count()
@@ -149,9 +148,7 @@ def _all_spans() -> Column:
         F.transform("ruled", lambda span: ranked(span, span["kind"])),
         F.transform("learned", lambda span: ranked(span, F.lit("learned"))),
     )
-    return F.transform(
-        F.sort_array(both), lambda span: F.struct(*(span[n].alias(n) for n in ("kind", "start", "end")))
-    )
+    return F.arrays_zip(*(F.sort_array(both)[name].alias(name) for name in SPAN_FIELDS))
 
 
 def _scan_texts(texts: pa.Array) -> Iterator[tuple]:

@@ -1,12 +1,17 @@
 """Spans of text that a scan has found: listing, counting and redacting them."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalyard.llm.corpus import document_key, join_decisions
+from signalyard.scratch import materialize
+
 # Offsets count code points, and the end is exclusive.
 SPANS = "array<struct<kind string, start int, end int>>"
+SPAN_FIELDS = ("kind", "start", "end")
 Span = tuple[str, int, int]
 
 
@@ -17,7 +22,7 @@ def in_order(spans: Iterable[Span], kinds: Sequence[str]) -> list[Span]:
 
 def listed(spans: Column) -> Column:
     """``kind:start:end`` for each span, joined by commas."""
-    entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    entries = F.transform(spans, lambda span: F.concat_ws(":", *map(span.getField, SPAN_FIELDS)))
     return F.array_join(entries, ",")
 
 
@@ -34,19 +39,29 @@ def summary(spans: Column, base_kinds: Sequence[str]) -> list[Column]:
     ]
 
 
-def redacted(text: Column, spans: Column) -> Column:
-    """``text`` with ``[kind]`` in place of each span; overlapping spans go with the first."""
-    start = F.struct(F.lit("").alias("written"), F.lit(0).alias("read"))
+def redact_documents(docs: DataFrame, scan: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` with ``[kind]`` in place of each span that ``scan`` finds in ``text``.
+
+    Overlapping spans go with the first. Texts without spans, null ones too, and all other columns
+    stay as they are, and so does the number of rows.
+    """
+    found = scan(docs.select(document_key().alias("doc_id"), "text")).where(F.size("spans") > 0)
+    marked = materialize(found.select(F.col("doc_id").alias("key"), "spans").distinct())
+    rows = join_decisions(docs, document_key(), marked, "left")
+    text = F.arrow_udf(_redact_texts, "string")(F.make_valid_utf8("row.text"), "spans")
+    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+
 
-    def replace(state: Column, span: Column) -> Column:
-        before = text.substr(state["read"] + 1, span["start"] - state["read"])
-        piece = F.when(span["start"] >= state["read"], F.format_string("%s[%s]", before, span["kind"]))
-        return F.struct(
-            F.concat_ws("", state["written"], piece).alias("written"),
-            F.greatest(state["read"], span["end"]).alias("read"),
-        )
+def _redact_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    return pa.array(map(_redact, texts.to_pylist(), spans.to_pylist()), pa.string())
 
-    def finish(state: Column) -> Column:
-        return F.concat(state["written"], F.substr(text, state["read"] + 1))
 
-    return F.aggregate(spans, start, replace, finish)
+def _redact(text: str | None, spans: list[dict] | None) -> str | None:
+    if not spans:
+        return text
+    pieces, read = [], 0
+    for span in spans:
+        if span["start"] >= read:
+            pieces += text[read : span["start"]], f"[{span['kind']}]"
+        read = max(read, span["end"])
+    return "".join([*pieces, text[read:]])

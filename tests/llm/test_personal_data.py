@@ -7,7 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from signalyard.llm.personal_data import BASE_KINDS, find_personal_data
-from signalyard.llm.spans import redacted, summary
+from signalyard.llm.spans import redact_documents, summary
 from tests.llm.support import documents, given_documents, odd_documents, scrambled_texts
 from tests.support import executed_plan, rows_of
 
@@ -66,9 +66,10 @@ def test_cues_and_schemes_add_spans_and_all_are_redacted(spark):
     }
     harmless = ["IBAN GB83 WEST 1234 5698 7654 32", "at 12:30:45, std::bad", "account 12", "1" * 50_000, "", None]
     cases |= {text: text for text in harmless}
-    docs = documents(spark, list(enumerate(cases)))
-    found = find_personal_data(docs).join(docs.select("doc_id", "text"), "doc_id")
-    assert dict(found.select("text", redacted(F.col("text"), F.col("spans"))).collect()) == cases
+    docs = documents(spark, [(None, text, text) for text in cases] * 2)
+    redacted = redact_documents(docs, find_personal_data)
+    assert redacted.columns == docs.columns
+    assert Counter(rows_of(redacted, "source", "text")) == Counter([*cases.items()] * 2)
 
 
 def test_no_documents_give_no_rows(spark):
