@@ -33,8 +33,10 @@ class LeakRules:
     max_conflicts: float = 0.1
 
 
-def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """Check every row of ``docs`` (``doc_id``, ``text``) against ``benchmark`` (``item_id``, ``text``).
+def flag_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()
+) -> DataFrame:
+    """Check each row of ``docs`` (``doc_id``, ``text``) for the items (``item_id``, ``text``).
 
     Returns ``doc_id``, ``contaminated`` and ``n_items``. For the item that is covered best, the
     smallest id among ties, ``item_id``, ``coverage`` and ``changed_slots`` follow, else nulls.
@@ -56,7 +58,9 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()
+) -> DataFrame:
     """The rows that ``flag_contaminated`` finds clean, with all their columns unchanged."""
     leaking = materialize(_leaks(docs, benchmark, rules).select("key").distinct())
     return join_decisions(docs, document_key(), leaking, "left_anti").select("row.*")
@@ -135,7 +139,8 @@ def _consistent(tokens: Column, max_conflicts: float) -> Column:
         pairs = F.arrays_zip(slots["was"], slots["now"])
         return F.size(F.array_distinct(pairs)) - F.size(F.array_distinct(slots[side]))
 
-    conflicts = splits(NAME, "was") + splits(NAME, "now") + splits(UNIT, "was") + splits(NUMBER, "was") / 2
-    slot_count = F.size(F.filter(tokens["shape"], is_slot))
-    words_agree = F.forall(tokens, lambda token: is_slot(token["shape"]) | (token["was"] == token["now"]))
-    return words_agree & (conflicts <= max_conflicts * slot_count)
+    of_names = splits(NAME, "was") + splits(NAME, "now")
+    conflicts = of_names + splits(UNIT, "was") + splits(NUMBER, "was") / 2
+    words = F.filter(tokens, lambda token: ~is_slot(token["shape"]))
+    slot_count = F.size(tokens) - F.size(words)
+    return (words["was"] == words["now"]) & (conflicts <= max_conflicts * slot_count)

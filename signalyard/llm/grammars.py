@@ -74,7 +74,8 @@ def _compatible(settled: State, tree: State, significance: float) -> bool:
     slack, pairs = math.sqrt(math.log(2 / significance) / 2), [(settled, tree)]
     while pairs:
         one, other = pairs.pop()
-        if _difference(one, other) > slack * (one.counts.total() ** -0.5 + other.counts.total() ** -0.5):
+        bound = slack * (one.counts.total() ** -0.5 + other.counts.total() ** -0.5)
+        if _difference(one, other) > bound:
             return False
         pairs += ((one.children[s], child) for s, child in other.children.items() if s in one.children)
     return True

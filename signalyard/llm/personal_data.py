@@ -84,6 +84,7 @@ def _is_iban(value: str) -> bool:
 _MAILBOX = partial(_run_of, string.ascii_letters + string.digits + "._%+-")
 _HOST_LABEL = "[A-Za-z0-9-]++"
 _AFTER_CUE = r"(?i:[ _-]?(?:number|no\.?))?(?: is)?[ :#=]{1,4}"
+_IBAN = "[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?"
 _STREET_TYPES = ("Street", "Avenue", "Road", "Boulevard", "Lane", "Drive")
 _STREET_NAME = re.compile(r"\b[0-9]{1,5}[A-Za-z]?(?: [A-Z0-9][\w'.-]{0,19}){1,4}\Z")
 _STREET_NAME_REACH = 90
@@ -132,12 +133,7 @@ CUED_PARSERS = (
         rf"\b(?i:telephone|tel|sms|phone|mobile|fax){_AFTER_CUE}(\(?[0-9][ ().0-9-]+[0-9])",
         valid=partial(_has_digits, 7, 15),
     ),
-    Parser(
-        "iban",
-        ["iban"],
-        rf"\b(?i:iban){_AFTER_CUE}([A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[0-9]{{1,3}})?)\b",
-        valid=_is_iban,
-    ),
+    Parser("iban", ["iban"], rf"\b(?i:iban){_AFTER_CUE}({_IBAN})\b", valid=_is_iban),
     Parser(
         "account",
         ["account", "acct", "routing"],

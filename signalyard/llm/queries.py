@@ -90,13 +90,15 @@ def warc_capture_index(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "warc")
     write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
     record = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
-    return capture_histories(read_captures(spark, folder)).select(*record, "url_key", "version", "position")
+    index = capture_histories(read_captures(spark, folder))
+    return index.select(*record, "url_key", "version", "position")
 
 
 def water_filling_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size, its source's target, and the words that the mix takes from it."""
     plan = plan_documents(read_corpus_table(spark, data_dir, "documents"), MIXTURE)
-    return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies")
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return plan.select("doc_id", "size", "source_size", "target", taken, "copies")
 
 
 def anchored_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,9 @@ BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "learned")
 MIN_CANDIDATE_LENGTH = 16
 
+_SCANNED = f"ruled {SPANS}, secrets array<string>, candidates array<struct<start int, value string>>"
+_LEARNED = "learned array<struct<start int, end int, format string, bits double>>"
+
 _TOKEN = "[A-Za-z0-9+/_.=-]"
 _ASSIGNMENT = re.compile(
     rf"""(?:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?({_TOKEN}+)""", re.I | re.ASCII
@@ -81,16 +84,15 @@ def find_secrets(
     null or with other than token characters are ignored, and repeated ones count once. Null ids and
     repeated rows pass through, other columns are ignored, and no rows give no rows.
     """
-    fields = f"ruled {SPANS}, secrets array<string>, candidates array<struct<start int, value string>>"
-    scanned = materialize(annotate(docs.select("doc_id", whole_text()), "text", _scan_texts, fields))
+    scanned = materialize(annotate(docs.select("doc_id", whole_text()), "text", _scan_texts, _SCANNED))
     found = scanned.select(F.explode("secrets").alias("value"))
     labelled = found.select(_format_name(F.col("value")).alias("format"), "value")
     if credentials is not None:
         labelled = labelled.unionByName(credentials.select("format", "value"))
 
-    score = partial(_score, learn_formats(labelled, settings), _ordinary_text(scanned), settings.min_bits)
-    fields = "learned array<struct<start int, end int, format string, bits double>>"
-    scored = annotate(scanned.drop("secrets"), "candidates", score, fields)
+    formats = learn_formats(labelled, settings)
+    score = partial(_score, formats, _ordinary_text(scanned), settings.min_bits)
+    scored = annotate(scanned.drop("secrets"), "candidates", score, _LEARNED)
     return scored.select("doc_id", _all_spans().alias("spans"), "learned")
 
 
@@ -142,7 +144,8 @@ def _ordinary_text(scanned: DataFrame) -> np.ndarray:
 def _all_spans() -> Column:
     def ranked(span: Column, kind: Column) -> Column:
         rank = F.array_position(F.lit(list(KINDS)), kind).alias("rank")
-        return F.struct(span["start"].alias("start"), rank, span["end"].alias("end"), kind.alias("kind"))
+        start, end = (span[name].alias(name) for name in ("start", "end"))
+        return F.struct(start, rank, end, kind.alias("kind"))
 
     both = F.concat(
         F.transform("ruled", lambda span: ranked(span, span["kind"])),
@@ -158,7 +161,9 @@ def _scan_texts(texts: pa.Array) -> Iterator[tuple]:
 def _scan(text: str) -> tuple[list, list, list]:
     """The rules' spans, the secrets in them, and the candidates with their places."""
     assignments = _ASSIGNMENT.finditer(text) if "=" in text or ":" in text else ()
-    ruled = [("assign", match, match[1]) for match in assignments if len(match[1]) >= _MIN_ASSIGNED_LENGTH]
+    ruled = [
+        ("assign", match, match[1]) for match in assignments if len(match[1]) >= _MIN_ASSIGNED_LENGTH
+    ]
     candidates = set()
     for run in _LONG_RUN.finditer(text):
         for kind, rule in _BARE_RULES.items():
@@ -190,4 +195,5 @@ def _score(
     learned = pa.StructArray.from_arrays(
         [first, first + lengths[hits], names, bits[hits]], ["start", "end", "format", "bits"]
     )
-    return [group_by_row(learned, pc.list_parent_indices(candidates).to_numpy()[hits], len(candidates))]
+    rows = pc.list_parent_indices(candidates).to_numpy()
+    return [group_by_row(learned, rows[hits], len(candidates))]

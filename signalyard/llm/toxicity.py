@@ -141,9 +141,8 @@ def _vote_log_odds(evidence: Column, prior: float) -> Column:
 
     def votes(label: int, start: float) -> Column:
         similarities = F.filter(evidence, lambda hit: hit["toxic"] == label)["similarity"]
-        return F.aggregate(
-            similarities, F.lit(start), lambda total, near: total + near / (1 - near + _DISTANCE_OFFSET)
-        )
+        weights = F.transform(similarities, lambda near: near / (1 - near + _DISTANCE_OFFSET))
+        return F.aggregate(weights, F.lit(start), lambda total, weight: total + weight)
 
     return F.log(votes(1, prior) / votes(0, 1 - prior))
 

@@ -111,7 +111,8 @@ def read_payloads(captures: DataFrame, folder: str) -> DataFrame:
             with files.open_input_file(f"{root}/{place['archive']}") as stream:
                 stream.seek(place["offset"])
                 capture, payload = next(read_records(stream, place["offset"]))
-            yield pa.record_batch({"page_id": pa.array([capture.page_id], "int64"), "payload": [payload]})
+            page_id = pa.array([capture.page_id], pa.int64())
+            yield pa.record_batch({"page_id": page_id, "payload": [payload]})
 
     places = captures.where("record_type = 'response'").select("archive", "offset")
     return places.mapInArrow(fetch, "page_id bigint, payload binary")
