@@ -376,7 +376,12 @@ def link_services(
 
 
 def publish_records(
-    spark: SparkSession, source: str, schema: str, topic: str, checkpoint: str, every_s: float | None = None
+    spark: SparkSession,
+    source: str,
+    schema: str,
+    topic: str,
+    checkpoint: str,
+    every_s: float | None = None,
 ) -> Streams:
     """Publish the rows of a folder of Parquet files to a topic as JSON messages."""
     records = FolderTopic(source).records(spark, schema)
@@ -384,7 +389,12 @@ def publish_records(
 
 
 def decode_topic(
-    spark: SparkSession, topic: str, schema: str, output: str, checkpoint: str, every_s: float | None = None
+    spark: SparkSession,
+    topic: str,
+    schema: str,
+    output: str,
+    checkpoint: str,
+    every_s: float | None = None,
 ) -> Streams:
     """Append the JSON messages of a topic to a folder of Parquet files with the given columns."""
     run = StreamRun(checkpoint, every_s)

@@ -12,7 +12,7 @@ def label(name: Column | str) -> Column:
 
 
 def label_columns(*names: str, **renamed: str) -> dict[str, Column]:
-    """The labels ``names`` as columns of those names, and the ``renamed`` ones under their keywords."""
+    """The labels ``names`` under their own names, and the ``renamed`` ones under their keywords."""
     sources = {name: name for name in names} | renamed
     return {column: label(name) for column, name in sources.items()}
 

@@ -110,8 +110,9 @@ class PanelStore:
         lines = materialize(lines)
         begun = lines.groupBy("panel", "line").agg(F.min("t").alias("first_ts"))
         self._starts.upsert(begun.withColumn("age", -F.unix_micros("first_ts")), unique=True)
-        span = {"first_ts": F.greatest("first_ts", instant(during.start)), "last_ts": instant(during.end)}
-        spans = self._starts.lookup(panel=name).drop("age").withColumns(span)
+        first = F.greatest("first_ts", instant(during.start)).alias("first_ts")
+        last = instant(during.end).alias("last_ts")
+        spans = self._starts.lookup(panel=name).select("panel", "line", first, last)
         grid = time_grid(spans, PANEL_STEP_S)
         return grid.join(lines, list(FLEET_LINES.key), "left").fillna({"value": 0.0})
 

@@ -97,7 +97,8 @@ class PointStore:
         ``end``, empty ones too. It reads only these days of one tier: among those of the rule that
         the pattern's own text falls under, the finest that reaches back to ``start``, else the last.
         """
-        (tiers,) = self._spark.range(1).select(F.lit(pattern).alias("path")).select(self._tiers).first()
+        as_path = self._spark.range(1).select(F.lit(pattern).alias("path"))
+        (tiers,) = as_path.select(self._tiers).first()
         if not tiers:
             raise ValueError(f"no retention rule covers {pattern!r}")
         first, last = to_micros(start), to_micros(end)
@@ -140,9 +141,9 @@ class PointStore:
 
 def _expire(table: KeyedTable, now: datetime) -> list[str]:
     today = to_micros(now) // _DAY
-    due = [day for day in table.partitions() if int(day) <= today]
-    if str(today) in due and not (ending := table.scan([str(today)])).where(~_is_alive(now)).isEmpty():
-        table.replace(ending.where(_is_alive(now)), due)
+    past, ending = [day for day in table.partitions() if int(day) < today], table.scan([str(today)])
+    if ending.where(~_is_alive(now)).isEmpty():
+        table.drop_partitions(past)
     else:
-        table.drop_partitions(day for day in due if day != str(today))
+        table.replace(ending.where(_is_alive(now)), [*past, str(today)])
     return table.vacuum()

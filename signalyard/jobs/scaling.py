@@ -70,7 +70,9 @@ class PollHistory:
     that their polls were made are one commit, so no poll is ever made twice.
     """
 
-    def __init__(self, policies: DataFrame, firings: Condition, store: Namespace, poll_s: int = POLL_S):
+    def __init__(
+        self, policies: DataFrame, firings: Condition, store: Namespace, poll_s: int = POLL_S
+    ):
         self.decisions = store.create_table("decisions", DECISIONS)
         self._policies = policies
         self._firings = firings
@@ -92,7 +94,8 @@ class PollHistory:
         during = TimeRange(from_micros(polls[0] * MICROS), from_micros(polls[-1] * MICROS))
         firings = self._firings(visible_in(samples, during)).where(during.holds("t"))
         seconds = F.sequence(F.lit(polls[0]), F.lit(polls[-1]), F.lit(self._poll_s))
-        decisions = decide(self._current_policies(), firings, F.transform(seconds, F.timestamp_seconds))
+        times = F.transform(seconds, F.timestamp_seconds)
+        decisions = decide(self._current_policies(), firings, times)
         self.decisions.upsert(decisions, Load(_POLLS, polls[-1]), unique=True)
 
     def _current_policies(self) -> DataFrame:

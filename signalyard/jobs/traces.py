@@ -39,7 +39,8 @@ class SpanStore:
     def load(self, reports: DataFrame) -> None:
         """Add ``reports``. Repeating a load, or finishing one that failed, doubles nothing."""
         day = F.coalesce(utc_day("ts").cast("string"), F.lit(_UNDATED))
-        placed = reports.withColumns({"day": day, "content": F.xxhash64(to_lossless_json(F.struct("*")))})
+        content = F.xxhash64(to_lossless_json(F.struct("*")))
+        placed = reports.withColumns({"day": day, "content": content})
         self._trace_days.upsert(placed)
         self._reports.upsert(placed)
 

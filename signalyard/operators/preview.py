@@ -20,7 +20,7 @@ _LINE_BREAKS = {"\n": r"\n", "\r": r"\r"} | {
 def preview(
     table: DataFrame, order: Sequence[Column | str], rows: int = 10, forms: Sequence[Form] = ("text",)
 ) -> DataFrame:
-    """The first ``rows`` of ``table`` in ``order``: ``position``, the struct ``row``, and ``as_<form>``.
+    """The first ``rows`` in ``order``: their ``position``, the struct ``row``, and ``as_<form>``.
 
     The JSON form decodes to the row's values. The text form shows every value uncut, between bars.
     Each task sends on only its own first rows, and only those are rendered.

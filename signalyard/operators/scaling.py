@@ -59,7 +59,7 @@ def scaling_policies(workloads: DataFrame, namespace: str | None = None) -> Data
 
 
 def mean_pod_rates(workloads: DataFrame, samples: DataFrame, metric: str) -> DataFrame:
-    """``(workload_id, t, rate)``: the five-minute rate of the counter ``metric`` per pod, at each poll.
+    """``(workload_id, t, rate)``: the five-minute rate per pod of a counter, at each poll.
 
     A pod belongs to every workload of its namespace that bears its name up to the last hyphen.
     """

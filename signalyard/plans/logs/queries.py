@@ -175,10 +175,10 @@ def log_index_search_job(
     store = ingest_logs(_lines(spark, data_dir), scratch_path(spark, "logs"), LOG_FORMATS)
     largest = list_indices(store).orderBy(F.desc("entries"), "index_name").first()
     index = largest.index_name if largest else ""
-    in_index = search_store(store, "received_from", index, index=index).selectExpr("1 AS search_id", "*")
-    in_day = search_store(store, "raw_message", text, day=day).selectExpr("2 AS search_id", "*")
-    event = ("index_name", "received_from", "file", "byte_offset", "raw_message")
-    return in_index.union(in_day).select("search_id", *event, "total_hits")
+    in_index = search_store(store, "received_from", index, index=index)
+    in_day = search_store(store, "raw_message", text, day=day)
+    hit = ("index_name", "received_from", "file", "byte_offset", "raw_message", "total_hits")
+    return in_index.selectExpr("1 AS search_id", *hit).union(in_day.selectExpr("2", *hit))
 
 
 def record_routing_job(spark: SparkSession, data_dir: str) -> DataFrame:

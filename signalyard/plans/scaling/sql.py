@@ -104,7 +104,8 @@ WITH RECURSIVE {SERIES}, {rates(30, "metric = 'container_cpu_usage_seconds_total
 loads AS (
     SELECT workload_id, t, sum(rate) / count(DISTINCT labels['pod_name']) AS cpu
     FROM rates SEMI JOIN polls USING (t) JOIN workloads
-        ON namespace = labels['namespace'] AND name = regexp_extract(labels['pod_name'], '(?s)^(.*)-', 1)
+        ON namespace = labels['namespace']
+        AND name = regexp_extract(labels['pod_name'], '(?s)^(.*)-', 1)
     WHERE rate IS NOT NULL GROUP BY ALL
 ),
 policies AS ({_BOUNDS} SEMI JOIN loads USING (workload_id)),

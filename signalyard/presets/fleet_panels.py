@@ -14,7 +14,8 @@ FIRST_EXPORTER = Matcher("release", "!=", metrics.DUPLICATE_RELEASE)
 
 
 def _per_app(pod: str, container: str) -> dict[str, Column]:
-    return label_columns("namespace") | {"app": before_last_hyphen(label(pod))} | label_columns(container)
+    app = before_last_hyphen(label(pod))
+    return {"namespace": label("namespace"), "app": app, container: label(container)}
 
 
 def availability(samples: DataFrame) -> DataFrame:
@@ -32,7 +33,8 @@ def ready_containers(samples: DataFrame) -> DataFrame:
 def running_containers(samples: DataFrame) -> DataFrame:
     """Each app's running containers, without the second exporter's copies."""
     ready = select_samples(samples, metrics.READY, FIRST_EXPORTER)
-    return panels.ready_counts(ready, _per_app("pod", "container")).withColumnRenamed("ready", "running")
+    counts = panels.ready_counts(ready, _per_app("pod", "container"))
+    return counts.withColumnRenamed("ready", "running")
 
 
 def memory_total(samples: DataFrame) -> DataFrame:
@@ -85,15 +87,20 @@ def topic_bytes_in(samples: DataFrame) -> DataFrame:
 
 def alive_workers(samples: DataFrame) -> DataFrame:
     """The live workers of every compute master."""
-    group = label_columns(namespace="kubernetes_namespace", release="release", pod="kubernetes_pod_name")
+    group = label_columns(
+        namespace="kubernetes_namespace", release="release", pod="kubernetes_pod_name"
+    )
     of_own_release = F.col("pod").contains(F.concat(F.lit("-"), "release", F.lit("-")))
     vector = panels.panel_lines(select_samples(samples, metrics.ALIVE_WORKERS), group)
-    return vector.where(of_own_release).select("label_key", "t", *group, F.col("value").alias("workers"))
+    workers = F.col("value").alias("workers")
+    return vector.where(of_own_release).select("label_key", "t", *group, workers)
 
 
 _APP = ("namespace", "app")
 FLEET_PANELS = {
-    "panel_availability": FleetPanel(ready_containers, (*_APP, "container"), "ready", default_zero=True),
+    "panel_availability": FleetPanel(
+        ready_containers, (*_APP, "container"), "ready", default_zero=True
+    ),
     "panel_running_containers": FleetPanel(running_containers, (*_APP, "container"), "running"),
     "panel_memory_total": FleetPanel(memory_total, (*_APP, "container_name"), "memory_bytes"),
     "panel_cpu_by_pod": FleetPanel(cpu_by_pod, ("namespace", "pod_name", "container_name"), "cpu"),

@@ -113,7 +113,7 @@ class BatchFolders:
         return highest_number(lambda number: self._files.exists(self._journal_file(number)))
 
     def changes(self, after: int, until: int) -> DataFrame:
-        """``(batch_ms, hashtag, count)`` rows that add up to the change between two journal lengths."""
+        """``(batch_ms, hashtag, count)`` rows that add up to what those journal entries change."""
         added, replaced = set(), set()
         for number in range(after + 1, until + 1):
             new, old = self._read_entry(self._journal_file(number))

@@ -90,7 +90,8 @@ def open_topic(address: str) -> Topic:
 
 def encode_messages(records: DataFrame) -> DataFrame:
     """``(ts, value)``: each record as one JSON object, stamped with the time it is sent."""
-    return records.select(F.current_timestamp().alias("ts"), to_lossless_json(F.struct("*")).alias("value"))
+    value = to_lossless_json(F.struct("*"))
+    return records.select(F.current_timestamp().alias("ts"), value.alias("value"))
 
 
 def decode_messages(messages: DataFrame, schema: str) -> DataFrame:

@@ -167,7 +167,8 @@ def _rankings(
     step = F.floor((F.greatest("batch_ms", F.lit(first)) - first) / length_ms).alias("step")
     changes = updates.withColumn("count", total_then).where(in_batch).select(step, "hashtag", "count")
     entries = [{"step": 0, "hashtag": row.hashtag, "count": row.weight} for row in leading]
-    carried = updates.sparkSession.tvf.inline(constant(entries, f"array<{changes.schema.simpleString()}>"))
+    earlier = constant(entries, f"array<{changes.schema.simpleString()}>")
+    carried = updates.sparkSession.tvf.inline(earlier)
     leaders = leaders_by_step(changes.unionByName(carried), k, (last - first) // length_ms + 1)
     batch_ms = (F.col("step") * length_ms + first).alias("batch_ms")
     return leaders.select(batch_ms, "rank", "hashtag", count.alias("weight"))

@@ -39,7 +39,8 @@ class StreamingAutoscaler:
             raise ValueError(f"polls must be between 1 and {LOOKBACK_S} seconds apart")
         self.spark = store.spark
         policies = scaling_policies(workloads, workload_namespace)
-        firings = partial(Conditions(policies).firings, to_vector=partial(instant_values, step_s=poll_s))
+        at_polls = partial(instant_values, step_s=poll_s)
+        firings = partial(Conditions(policies).firings, to_vector=at_polls)
         self._history = PollHistory(policies, firings, store, poll_s)
         self.decisions = self._history.decisions
 
