@@ -168,8 +168,9 @@ def _in_repeated_window(words: pa.Array, rows: np.ndarray) -> np.ndarray:
     suspect = pc.is_in(hashes, pa.array(ordered[1:][ordered[1:] == ordered[:-1]]))
     windows = starts[suspect.to_numpy(zero_copy_only=False), None] + steps
 
-    spelled = np.column_stack([rows[windows[:, 0]], codes[windows]])
-    _, kinds, counts = np.unique(spelled, axis=0, return_inverse=True, return_counts=True)
+    spelled = np.vstack([codes[windows].T, rows[windows[:, 0]]])
+    order = np.lexsort(spelled)
+    equals_next = np.flatnonzero(~np.diff(spelled[:, order]).any(axis=0))
     covered = np.zeros(len(words), bool)
-    covered[windows[counts[kinds.ravel()] > 1]] = True
+    covered[windows[order[equals_next]]] = covered[windows[order[equals_next + 1]]] = True
     return covered

@@ -117,7 +117,7 @@ CUED_PARSERS = (
     Parser(
         "host",
         [f":{sign}" for sign in ":0123456789abcdef"],
-        r"[0-9A-Fa-f:]++",
+        r"[0-9A-Fa-f:]{2,40}+(?!\w)",
         partial(_run_of, string.hexdigits),
         _is_ipv6,
     ),
@@ -185,10 +185,10 @@ def _expand_anchors(automaton: ahocorasick.Automaton, text: str) -> list[Span]:
         anchor = last + 1 - length
         for parser, ahead in parsers:
             floor = consumed[parser.kind]
-            if anchor < floor:
+            if anchor < floor or not (match := ahead.match(text, anchor)):
                 continue
             earlier = parser.behind(text, anchor, floor) if parser.behind else anchor
-            if earlier is None or not (match := ahead.match(text, anchor)):
+            if earlier is None:
                 continue
             start, end = match.span(1) if ahead.groups else (earlier, match.end())
             consumed[parser.kind] = end

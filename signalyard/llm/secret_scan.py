@@ -131,8 +131,8 @@ def _ordinary_text(scanned: DataFrame) -> np.ndarray:
             prior[np.ix_(list(group.encode()), list(following.encode()))] = chance / len(following)
     pairs = (
         scanned.select(F.explode(F.array_except("candidates.value", "secrets")).alias("value"))
-        .selectExpr("value", "explode(sequence(1, length(value) - 1)) AS place")
-        .groupBy(F.substring("value", "place", 2))
+        .select(F.explode(F.regexp_extract_all("value", F.lit("(?=(..))"))).alias("pair"))
+        .groupBy("pair")
         .count()
     )
     counts = prior * _PRIOR_OBSERVATIONS
