@@ -36,9 +36,12 @@ def word_vocabulary(folder: str | None = None) -> Vocabulary:
     return Vocabulary(path, end_id=2, by_word=True)
 
 
-def store_and_checksum(docs: DataFrame) -> DataFrame:
-    """Write the token ids of ``docs`` to a new store, and sum up each document as read back."""
-    folder = scratch_path(docs.sparkSession, "tokens")
+def store_and_checksum(docs: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write the token ids of ``docs`` to a new store, and sum up each document as read back.
+
+    Without ``folder`` the store lasts only as long as the application.
+    """
+    folder = folder or scratch_path(docs.sparkSession, "tokens")
     write_tokens(docs, folder, word_vocabulary())
     return checksum_tokens(read_tokens(docs.sparkSession, folder))
 

@@ -92,7 +92,7 @@ def write_tokens(
 
     order = (F.asc_nulls_last("doc_id"), "tie")
     (
-        docs.select("doc_id", F.xxhash64("text").alias("tie"), whole_text())
+        docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("tie"), whole_text())
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .mapInArrow(encode_shard, _ENCODED)
