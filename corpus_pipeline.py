@@ -37,9 +37,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_documents(docs, MIXTURE)
 
 
-def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_token_ids(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the ids of every row, repeated ones too, and give each one's place and checksum."""
-    return store_and_checksum(docs)
+    return store_and_checksum(docs, output)
 
 
 STAGES = [
@@ -51,9 +53,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``, each to the stored result of the one before."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the table ``documents``, each to the stored result of the one before.
+
+    The token store goes to the new folder ``output``, or else lasts as long as the application.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *filters, (_, write) = STAGES
+    for _, stage in filters:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return write(spark, docs, sf_dir, output)
