@@ -6,7 +6,7 @@ A candidate is carried to the later steps of its block; what earlier blocks cont
 problem one level up, with blocks for steps. The work is linear in the number of steps.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalyard.operators.hashtags import top_hashtags
@@ -30,21 +30,24 @@ def leaders_by_step(
     return _leaders(_best(totals, k), k, steps, block_steps, own_step=True)
 
 
-def _best(totals: DataFrame, k: int) -> DataFrame:
-    greatest = totals.groupBy("step", "hashtag").agg(F.max("count").alias("count"))
-    return top_hashtags(greatest, k, by=["step"])
+def _best(totals: DataFrame, k: int, *also: str) -> DataFrame:
+    greatest = totals.groupBy(*also, "step", "hashtag").agg(F.max("count").alias("count"))
+    return top_hashtags(greatest, k, by=[*also, "step"])
 
 
 def _leaders(changes: DataFrame, k: int, steps: int, block_steps: int, own_step: bool) -> DataFrame:
     """Rank, for each step of ``changes``, those of all earlier steps and perhaps its own."""
     changes = changes.withColumn("block", F.floor(F.col("step") / block_steps))
     since = F.col("step") if own_step else F.col("step") + 1
-    candidates = changes.select("block", since.alias("since"), "hashtag", "count")
+    candidates = changes.select("block", "step", since.alias("since"), "hashtag", "count")
     if steps > block_steps:
         by_block = _best(changes.select(F.col("block").alias("step"), "hashtag", "count"), k)
         earlier = _leaders(by_block, k, -(-steps // block_steps), block_steps, own_step=False)
-        candidates = candidates.unionByName(
-            earlier.selectExpr("step AS block", "0 AS since", "hashtag", "count")
-        )
-    wanted = changes.where("rank = 1").select("block", "step")
-    return _best(candidates.join(wanted, "block").where("since <= step"), k)
+        candidates = candidates.union(earlier.selectExpr("step", "NULL", "0", "hashtag", "count"))
+    # A block holds at most k candidates per step, so the rest needs just this one shuffle.
+    carried = (
+        candidates.withColumn("steps", F.collect_set("step").over(Window.partitionBy("block")))
+        .withColumn("step", F.explode("steps"))
+        .where("since <= step")
+    )
+    return _best(carried, k, "block").drop("block")

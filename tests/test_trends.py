@@ -1,10 +1,13 @@
 """Batch folders, their poller and the live ranking. All posts are made up for the tests."""
 
+import random
+from collections import Counter
 from functools import partial
 
 import pytest
 
 from signalyard.jobs.trends import poll_batch_folders
+from signalyard.operators.leaders import leaders_by_step
 from signalyard.sources.batch_folders import BatchFolders
 from signalyard.sources.files import FileSystem
 from signalyard.streaming.hashtags import RANKINGS, BatchFolderWriter, keep_rankings
@@ -64,3 +67,15 @@ def test_rankings_keep_their_totals_through_failures_and_late_messages(spark, fe
         (15_000, 1, "#a", 4),
         (15_000, 2, "#c", 3),
     ]
+
+
+def test_leaders_over_several_levels_of_blocks_equal_a_running_count(spark):
+    chance, totals, changes, expected = random.Random(1), Counter(), [], []
+    for step in sorted(chance.sample(range(40), 25)):
+        tags = chance.choices("abcdefgh", k=3)
+        totals.update(tags)
+        changes += [(step, tag, totals[tag]) for tag in set(tags)]
+        leading = sorted(totals.items(), key=lambda entry: (-entry[1], entry[0]))[:3]
+        expected += [(step, rank, *entry) for rank, entry in enumerate(leading, 1)]
+    table = frame(spark, changes, "step bigint, hashtag string, count bigint")
+    assert rows_of(leaders_by_step(table, k=3, steps=40, block_steps=4)) == expected
