@@ -22,7 +22,9 @@ def label_entries(labels: Column | str) -> Column:
     entries = F.map_entries(labels)
     filled = F.filter(entries, lambda entry: entry["value"] != "")
     # Lambdas are interpreted, so the filter runs only on the few rows that need it.
-    return F.sort_array(F.when(~F.array_contains(F.map_values(labels), ""), entries).otherwise(filled))
+    return F.sort_array(
+        F.when(~F.array_contains(F.map_values(labels), ""), entries).otherwise(filled)
+    )
 
 
 def entries_text(entries: Column | str) -> Column:

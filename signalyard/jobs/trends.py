@@ -87,8 +87,9 @@ def _add_listed_folders(folders: BatchFolders, totals: KeyedTable, listed: Keyed
     names = pa.table({"batch_ms": pa.array(list(marked), pa.int64())})
     consumed = listed.scan().where(F.col("poll") < poll)
     fresh = folders.spark.createDataFrame(names).join(consumed, "batch_ms", "left_anti")
+    versions = [marked[row.batch_ms] for row in fresh.collect()]
     # A writer with a journal may have begun during the listing; its folders come by that way.
-    if (versions := [marked[row.batch_ms] for row in fresh.collect()]) and not folders.keeps_journal():
+    if versions and not folders.keeps_journal():
         listed.upsert(fresh.withColumn("poll", F.lit(poll)), unique=True)
         totals.upsert(folders.read_lines(versions), Load(_LISTER, poll))
 

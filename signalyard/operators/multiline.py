@@ -109,6 +109,6 @@ def _gather_continuations(lines: DataFrame, goes_on: Column, block_bytes: int) -
             *FILE,
             F.coalesce(start, rest[0]["byte_offset"]).alias("byte_offset"),
             F.when(start.isNull(), rest[0]).alias("opener"),
-            F.slice(rest, F.when(start.isNull(), 2).otherwise(1), F.size(rest)).alias("continuations"),
+            F.expr("IF(start IS NULL, slice(rest, 2, size(rest)), rest)").alias("continuations"),
         )
     )

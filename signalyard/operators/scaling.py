@@ -40,7 +40,9 @@ def replica_bounds(workloads: DataFrame, *also: Column) -> DataFrame:
         return F.when(text.rlike(whole("[+-]?[0-9]+")), text.try_cast("double")).otherwise(0)
 
     least, most = bound("minReplicas"), F.least(F.nullifzero(bound("maxReplicas")), F.lit(_NO_LIMIT))
-    return workloads.select("workload_id", "replicas", least.alias("least"), most.alias("most"), *also)
+    return workloads.select(
+        "workload_id", "replicas", least.alias("least"), most.alias("most"), *also
+    )
 
 
 def scaling_policies(workloads: DataFrame, namespace: str | None = None) -> DataFrame:

@@ -106,7 +106,9 @@ FLEET_PANELS = {
     "panel_cpu_by_pod": FleetPanel(cpu_by_pod, ("namespace", "pod_name", "container_name"), "cpu"),
     "panel_cpu_total": FleetPanel(cpu_total, (*_APP, "container_name"), "cpu"),
     "panel_container_usage": FleetPanel(container_usage, ("resource", "label_key"), "bytes"),
-    "panel_request_timeouts": FleetPanel(request_timeouts, (*_APP, "pod", "request_type"), "timeouts"),
+    "panel_request_timeouts": FleetPanel(
+        request_timeouts, (*_APP, "pod", "request_type"), "timeouts"
+    ),
     "panel_topic_bytes_in": FleetPanel(topic_bytes_in, ("namespace", "pod"), "bytes_in"),
     "panel_alive_workers": FleetPanel(alive_workers, ("label_key",), "workers"),
 }

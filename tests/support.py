@@ -23,7 +23,9 @@ def at(seconds: float) -> datetime:
 
 def post(second: float, *tags: str, **fields) -> tuple:
     """A row of ``post_messages`` with a post that is made up for the test."""
-    return 0, at(second), json.dumps({"entities": {"hashtags": [{"text": tag} for tag in tags]}, **fields})
+    return 0, at(second), json.dumps(
+        {"entities": {"hashtags": [{"text": tag} for tag in tags]}, **fields}
+    )
 
 
 def data_dir(name: str) -> str:

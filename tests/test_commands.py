@@ -82,22 +82,31 @@ def test_a_corrected_position_leaves_its_old_tile(deliver, namespace):
 
 @pytest.mark.parametrize("storage", ["table", "folders"])
 def test_the_trends_chain_ranks_alike_in_either_storage(stored, namespace, tmp_path, capsys, storage):
-    places = [f"--topic={tmp_path}/topic", f"--namespace={namespace.path}", f"--checkpoint={tmp_path}/run"]
+    places = [
+        f"--topic={tmp_path}/topic", f"--namespace={namespace.path}", f"--checkpoint={tmp_path}/run"
+    ]
     for tags in (["a"], ["b", "b", "a", "b"]):
         posts = [post(0, *tags, id=1, lang="en", text=text) for text in ("a tram", "a bus")]
         feed = stored(posts, "post_messages")
         main(["run-trends", f"--feed={feed}", *places, "--track=tram", f"--storage={storage}"])
-    assert re.findall(r"(#\w) *\|(\d)", capsys.readouterr().out) == [("#a", "1"), ("#b", "3"), ("#a", "2")]
+    found = re.findall(r"(#\w) *\|(\d)", capsys.readouterr().out)
+    assert found == [("#a", "1"), ("#b", "3"), ("#a", "2")]
 
 
 def test_live_rankings(deliver, namespace):
-    deliver(["rank-live", f"--namespace={namespace.path}", "--top=1"], "post_messages", [post(0, "b", "a")])
+    deliver(
+        ["rank-live", f"--namespace={namespace.path}", "--top=1"],
+        "post_messages",
+        [post(0, "b", "a")],
+    )
     assert rows_of(namespace.table("rankings", RANKINGS).scan(), "hashtag", "weight") == [("#a", 1)]
 
 
 def test_live_rates(deliver, namespace):
     samples = [("m", [], at(second), 2.0 * second) for second in (0, 300)]
-    deliver(["stream-rates", f"--namespace={namespace.path}", "--metric=m"], "metric_samples", samples)
+    deliver(
+        ["stream-rates", f"--namespace={namespace.path}", "--metric=m"], "metric_samples", samples
+    )
     assert rows_of(namespace.table("rates", RATES).scan(), "t", "rate") == [(at(300), 2.0)]
 
 
@@ -109,7 +118,8 @@ def test_a_line_of_a_log_file_is_found_exactly_once(spark, tmp_path):
     main(["list-log-indices", store, f"--output={tmp_path}/indices"])
     index = spark.read.json(f"{tmp_path}/indices").first().index_name
     main(["search-logs", store, f"--index={index}", "--text=find", f"--output={tmp_path}/hits"])
-    assert rows_of(spark.read.json(f"{tmp_path}/hits"), "message", "total_hits") == [("one line to find", 1)]
+    found = rows_of(spark.read.json(f"{tmp_path}/hits"), "message", "total_hits")
+    assert found == [("one line to find", 1)]
 
 
 def test_points_go_into_tiers_and_come_back_as_a_graph(spark, stored, namespace, tmp_path):
@@ -123,7 +133,9 @@ def test_points_go_into_tiers_and_come_back_as_a_graph(spark, stored, namespace,
 
 def test_a_refresh_covers_the_last_five_minutes_by_default(stored, namespace):
     labels = {"app": "kafka-a", "kubernetes_namespace": "n"}
-    samples = stored([(metrics.JVM_INFO, labels, at(60 * n), 1.0) for n in range(20)], "metric_samples")
+    samples = stored(
+        [(metrics.JVM_INFO, labels, at(60 * n), 1.0) for n in range(20)], "metric_samples"
+    )
     main(["refresh-dashboards", f"--samples={samples}", f"--namespace={namespace.path}", f"--end={at(900)}"])
     lines = namespace.table("panel_lines", PANEL_LINES).scan()
     assert rows_of(lines, "t") == [(at(second),) for second in range(600, 901, 10)]
@@ -131,7 +143,9 @@ def test_a_refresh_covers_the_last_five_minutes_by_default(stored, namespace):
 
 def test_records_pass_through_a_topic_and_are_shown(stored, tmp_path, capsys):
     schema = "id int, name string"
-    source, topic = stored([(2, "b"), (1, None)], schema), [f"--topic={tmp_path}/topic", f"--schema={schema}"]
+    source, topic = stored([(2, "b"), (1, None)], schema), [
+        f"--topic={tmp_path}/topic", f"--schema={schema}"
+    ]
     main(["publish-records", f"--source={source}", *topic, f"--checkpoint={tmp_path}/sent"])
     main(["decode-topic", *topic, f"--output={tmp_path}/out", f"--checkpoint={tmp_path}/read"])
     main(["show", f"--table={tmp_path}/out", "--order=id", "--form=json"])

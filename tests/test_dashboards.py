@@ -20,7 +20,8 @@ def test_a_refresh_equals_its_slice_of_a_full_run_and_replaces_only_that(spark,
     outside = rows_of(everything.where(~during.holds("t")))
     assert 0 < len(outside) < everything.count()
 
-    assert rows_of(refresh_dashboards(samples.limit(0), namespace, DASHBOARDS, during).scan()) == outside
+    found = rows_of(refresh_dashboards(samples.limit(0), namespace, DASHBOARDS, during).scan())
+    assert found == outside
     refilled = refresh_dashboards(samples, namespace, DASHBOARDS, during).scan()
     assert_same_rows(rows_of(refilled), rows_of(everything))
     assert set(refilled.inputFiles()) & set(everything.inputFiles())

@@ -63,7 +63,8 @@ def test_positions_survive_a_failure_between_their_two_tables(spark, feed, names
     feed(job, "vehicle_reports", [first])
     feed(job, "vehicle_reports", [corrected], failing_table="positions")
     store = PositionStore(namespace)
-    assert rows_of(store.by_tile.scan(), "report_id") == rows_of(store.by_vehicle.scan(), "report_id") == [(2,)]
+    for table in (store.by_tile, store.by_vehicle):
+        assert rows_of(table.scan(), "report_id") == [(2,)]
 
 
 def test_streamed_rates_do_not_depend_on_the_order_of_samples(spark, namespace):
@@ -78,7 +79,9 @@ def test_streamed_rates_do_not_depend_on_the_order_of_samples(spark, namespace):
 
 def test_streamed_events_do_not_depend_on_the_order_of_lines(spark, tmp_path):
     starts = random.Random(3).choices(["ERROR", "\tat", "Caused by:"], k=90)
-    rows = [(f"h{n % 6}", "f", n, "zookeeper", at(n * 5000), f"{s} {n}") for n, s in enumerate(starts)]
+    rows = [
+        (f"h{n % 6}", "f", n, "zookeeper", at(n * 5000), f"{s} {n}") for n, s in enumerate(starts)
+    ]
     lines, formats = frame(spark, rows, "log_lines"), formats_named("zookeeper")
     job = partial(ingest_log_stream, spark, store_path=str(tmp_path), formats=formats)
     replay(lines, F.hash("byte_offset"), job, deliveries=3)

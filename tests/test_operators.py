@@ -33,7 +33,9 @@ def test_no_text_after_a_post_makes_it_complete_and_keys_may_repeat(spark):
 
 @pytest.mark.parametrize(("k", "length"), [(0, 3), (2, 2), (5000, 3)])
 def test_ranks_are_ints_and_break_ties_by_tag_at_any_length(spark, k, length):
-    ranked = top_hashtags(frame(spark, [("#z", 1), ("#b", 5), ("#a", 5)], "hashtag string, count bigint"), k)
+    ranked = top_hashtags(
+        frame(spark, [("#z", 1), ("#b", 5), ("#a", 5)], "hashtag string, count bigint"), k
+    )
     assert ranked.dtypes[0] == ("rank", "int")
     assert rows_of(ranked) == [(1, "#a", 5), (2, "#b", 5), (3, "#z", 1)][:length]
 

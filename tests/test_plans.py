@@ -39,7 +39,9 @@ def test_no_python_and_no_join_without_keys(spark, query):
 
 def test_a_ranking_reads_one_column_counts_before_the_shuffle_and_never_sorts_all(spark):
     plan = executed_plan(trends.trending_hashtags(spark, data_dir("sf0.001")))
-    assert all(part in plan for part in ("ReadSchema: struct<value:string>", "partial_count", "TakeOrdered"))
+    assert all(
+        part in plan for part in ("ReadSchema: struct<value:string>", "partial_count", "TakeOrdered")
+    )
     assert plan.count("Exchange") == 1
 
 
@@ -49,15 +51,20 @@ def test_previews_shuffle_nothing(spark):
 
 def test_joining_lines_reads_them_twice_and_gathers_no_first_lines(spark, monkeypatch):
     steps = []
-    monkeypatch.setattr(multiline, "materialize", lambda rows: steps.append(rows) or materialize(rows))
+    monkeypatch.setattr(
+        multiline, "materialize", lambda rows: steps.append(rows) or materialize(rows)
+    )
     events = executed_plan(logs.log_multiline_events(spark, data_dir("sf0.001")))
-    assert [plan.count("log_lines.parquet") for plan in (*map(executed_plan, steps), events)] == [1, 1]
+    found = [plan.count("log_lines.parquet") for plan in (*map(executed_plan, steps), events)]
+    assert found == [1, 1]
     assert "collect_set" not in events
 
 
 @pytest.mark.parametrize("name", FLEET_PANELS)
 def test_metric_and_time_reach_every_scan_of_a_panel(spark, name):
-    samples = visible_in(read_table(spark, data_dir("sf0.001"), "metric_samples"), TimeRange(at(0), at(300)))
+    samples = visible_in(
+        read_table(spark, data_dir("sf0.001"), "metric_samples"), TimeRange(at(0), at(300))
+    )
     pushed = re.findall(r"PushedFilters: .*", executed_plan(FLEET_PANELS[name].lines(samples)))
     wanted = ("(metric,", "GreaterThanOrEqual(ts,", "LessThanOrEqual(ts,")
     assert pushed and all(part in filters for filters in pushed for part in wanted)

@@ -14,7 +14,9 @@ DAY = 86_400
 
 @pytest.fixture
 def open_store(spark, tmp_path):
-    return lambda name: PointStore(Namespace(spark, str(tmp_path / name)), TIERED_RETENTION_RULES, ROLLUP_RULES)
+    return lambda name: PointStore(
+        Namespace(spark, str(tmp_path / name)), TIERED_RETENTION_RULES, ROLLUP_RULES
+    )
 
 
 def points(spark, rows: list[tuple]):
@@ -36,7 +38,12 @@ def test_loads_mixed_with_expiries_equal_one_load_and_one_expiry(spark, open_sto
     chance, paths = random.Random(2), ["stats.a", "stats.a.min", "stats.a.max", "carbon.x", "other"]
     starts = [0, 5 * DAY, 9 * DAY - 600, 10 * DAY - 900]
     rows = [
-        (n, chance.choice(paths), chance.choice(starts) + chance.randrange(900), chance.randrange(100))
+        (
+            n,
+            chance.choice(paths),
+            chance.choice(starts) + chance.randrange(900),
+            chance.randrange(100),
+        )
         for n in range(3000)
     ]
     in_parts, at_once = open_store("parts"), open_store("once")

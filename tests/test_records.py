@@ -26,12 +26,17 @@ def test_messages_are_valid_json_and_decode_without_loss(spark):
     for (value,) in rows_of(messages, "value"):
         assert list(json.loads(value, parse_constant=pytest.fail)) == ["id", "value", "ts", "amount"]
     delivered = frame(spark, [*rows_of(messages, "value"), ("{cut off",), (None,)], "value string")
-    assert repr(rows_of(decode_messages(delivered, RECORD))) == repr(rows_of(frame(spark, RECORDS, RECORD)))
+    found = repr(rows_of(decode_messages(delivered, RECORD)))
+    assert found == repr(rows_of(frame(spark, RECORDS, RECORD)))
 
 
 def test_a_preview_shows_each_row_on_one_line(spark):
-    table = frame(spark, RECORDS, RECORD).withColumnsRenamed({"id": "position", "value": "row"}).drop("ts")
-    shown = preview(table.where("position < 4"), [F.desc("position")], 3, ("text", "json")).drop("row")
+    table = frame(spark, RECORDS, RECORD).withColumnsRenamed(
+        {"id": "position", "value": "row"}
+    ).drop("ts")
+    shown = preview(
+        table.where("position < 4"), [F.desc("position")], 3, ("text", "json")
+    ).drop("row")
     assert rows_of(shown) == [
         (
             1,

@@ -25,18 +25,34 @@ TIME = "2024-01-01 00:00:07,179"
 LOG_LINES = [
     ("kafka-connector", f"[{TIME}] INFO ready", {"log_level": "INFO", "message_time": TIME}),
     ("redis", "1:M 01 Jan 00:00:07 * ready", {"message_time": None}),
-    ("zookeeper", f"{TIME} [myid:1] - ERROR [main:Peer@12] - ready", {"myid": "1", "log_level": "ERROR"}),
+    (
+        "zookeeper",
+        f"{TIME} [myid:1] - ERROR [main:Peer@12] - ready",
+        {"myid": "1", "log_level": "ERROR"},
+    ),
     ("grafana", 't=2024-01-01T00:00:07+0000 lvl=info msg="ready"', {"log_level": "info"}),
     ("prometheus", 'time="2024-01-01T00:00:07Z" level=info msg="ready"', {"log_level": "info"}),
-    ("kafka", f"[{TIME}] INFO [Broker 1]: ready (kafka.Server)", {"source": "Broker 1", "class": "kafka.Server"}),
+    (
+        "kafka",
+        f"[{TIME}] INFO [Broker 1]: ready (kafka.Server)",
+        {"source": "Broker 1", "class": "kafka.Server"},
+    ),
     ("zeppelin", f"INFO [{TIME}] ({{main}} Server.java) - ready", {"thread": "main"}),
     ("spark", f"[INFO] {TIME} ready", {"trace_level": "INFO"}),
     ("spark", "junk", {"parsed": False, "message": "junk"}),
     ("cassandra", f"INFO  [main] {TIME} ready", {"thread": "main"}),
     ("mariadb", "240101 0:00:07 ready", {"log_date": "240101"}),
     ("mariadb", "[Note] ready", {"severity": "Note"}),
-    ("mongodb", "2024-01-01T00:00:07.179+0000 I NETWORK  [conn1] ready", {"component": "NETWORK", "context": "conn1"}),
-    ("fission", '{"log": "ready", "stream": "stdout", "time": "2024-01-01T00:00:07Z"}', {"stream": "stdout"}),
+    (
+        "mongodb",
+        "2024-01-01T00:00:07.179+0000 I NETWORK  [conn1] ready",
+        {"component": "NETWORK", "context": "conn1"},
+    ),
+    (
+        "fission",
+        '{"log": "ready", "stream": "stdout", "time": "2024-01-01T00:00:07Z"}',
+        {"stream": "stdout"},
+    ),
     ("vernemq", "2024-01-01 00:00:07.179 [info] ready", {"log_level": "info"}),
     ("rabbitmq", "=INFO REPORT==== 1-Jan-2024::00:00:07 ===\nready", {"message": "\nready"}),
     ("other", "anything", {"message": "anything"}),
@@ -72,14 +88,18 @@ SCRAPED_POD = {ADDRESS: "10.0.0.1:8080", f"{POD}annotation_prometheus_io_scrape"
 
 def test_one_line_of_every_log_format(spark):
     rows = [(number, name, line) for number, (name, line, _) in enumerate(LOG_LINES)]
-    events = structure_events(frame(spark, rows, "number int, log_host string, message string"), LOG_FORMATS)
+    events = structure_events(
+        frame(spark, rows, "number int, log_host string, message string"), LOG_FORMATS
+    )
     for event, (_, _, fields) in zip(sorted(events.collect()), LOG_LINES, strict=True):
         expected = {"message": "ready", "parsed": True} | fields
         assert {name: event[name] for name in expected} == expected
 
 
 def test_bean_names(spark):
-    beans = {("kafka", f"kafka.{bean}"): name and f"kafka_{name}" for bean, name in BROKER_BEANS.items()}
+    beans = {
+        ("kafka", f"kafka.{bean}"): name and f"kafka_{name}" for bean, name in BROKER_BEANS.items()
+    }
     timeouts = "org.apache.cassandra.metrics<type=ClientRequest, scope=Read, name=Timeouts><>Count"
     beans["cassandra", timeouts] = "cassandra_clientrequest_timeouts clientrequest=Read"
     beans["spark", "metrics<name=master.aliveWorkers><>Value"] = "spark_master_aliveWorkers "
@@ -93,7 +113,8 @@ def test_the_port_annotation_replaces_the_port_of_a_pod(spark):
     with_port = SCRAPED_POD | {f"{POD}annotation_prometheus_io_port": "9102"}
     rows = [(n, "kubernetes-pods", labels) for n, labels in enumerate([with_port, SCRAPED_POD, {}])]
     targets = relabel_targets(frame(spark, rows, "scrape_targets"), SCRAPE_JOBS)
-    assert rows_of(targets.select("target_id", label(ADDRESS))) == [(0, "10.0.0.1:9102"), (1, "10.0.0.1:8080")]
+    found = rows_of(targets.select("target_id", label(ADDRESS)))
+    assert found == [(0, "10.0.0.1:9102"), (1, "10.0.0.1:8080")]
 
 
 def test_the_metric_job_from_a_bean_to_a_labelled_sample(spark, tmp_path):
@@ -111,7 +132,9 @@ def test_the_metric_job_from_a_bean_to_a_labelled_sample(spark, tmp_path):
 
 
 def test_a_box_includes_its_edges(spark):
-    places = frame(spark, [(-73.5, 40.5), (-74.0, 40.0), (-72.0, 40.5), (None, 40.5)], "x double, y double")
+    places = frame(
+        spark, [(-73.5, 40.5), (-74.0, 40.0), (-72.0, 40.5), (None, 40.5)], "x double, y double"
+    )
     inside = places.where(Box(-74, 40, -73, 41).contains(F.col("x"), F.col("y")))
     assert rows_of(inside) == [(-74, 40), (-73.5, 40.5)]
 
@@ -132,7 +155,9 @@ def test_the_first_of_two_vectors_takes_precedence(spark):
 
 
 def test_roll_ups_go_by_suffix_and_need_enough_slots(spark):
-    known = dict.fromkeys(["x.load", "x.min", "x.max", "x.count"], (1.0, 2.0, 6.0)) | {"y.load": (1.0, 2.0)}
+    known = dict.fromkeys(
+        ["x.load", "x.min", "x.max", "x.count"], (1.0, 2.0, 6.0)
+    ) | {"y.load": (1.0, 2.0)}
     rows = [(path, 10, at(10 * n), value) for path, values in known.items() for n, value in enumerate(values)]
     slots = frame(spark, rows, "path string, step_s int, slot timestamp, value double")
     minutes = rows_of(roll_up(slots, F.lit(60), ROLLUP_RULES), "path", "value")
@@ -149,7 +174,9 @@ def test_roll_ups_go_by_suffix_and_need_enough_slots(spark):
 )
 def test_two_polls_of_the_autoscaler(spark, bounds, replicas, firing, expected):
     annotations = {f"autoscale/{name}": text for name, text in bounds.items()}
-    policies = replica_bounds(frame(spark, [(1, "n", "Deployment", "w", replicas, annotations)], "workloads"))
+    policies = replica_bounds(
+        frame(spark, [(1, "n", "Deployment", "w", replicas, annotations)], "workloads")
+    )
     rows = [(1, direction, at(second)) for direction in firing for second in (0, 30)]
     firings = frame(spark, rows, "workload_id bigint, direction string, t timestamp")
     decisions = decide(policies, firings, F.array(instant(at(0)), instant(at(30))))

@@ -51,12 +51,14 @@ def test_vacuum_frees_the_files_of_this_run_and_leaves_all_others(spark, namespa
     later.drop_partitions(["earlier", "expired"])
     [unused] = later.vacuum()
     assert rows_of(spark.read.parquet(unused), "name") == [("earlier",)]
-    assert sorted(path.name for path in copy.glob("data/*/part*")) == ["partition=earlier", "partition=live"]
+    found = sorted(path.name for path in copy.glob("data/*/part*"))
+    assert found == ["partition=earlier", "partition=live"]
     assert rows_of(later.scan()) == [("live", None)]
 
 
 def test_many_loads_leave_no_dead_layers_and_few_commits(spark, tmp_path):
-    spec, load = TableSpec(PAIRS, ("name",), summed=True, partition_by="name"), frame(spark, [("a", 1)], PAIRS)
+    spec = TableSpec(PAIRS, ("name",), summed=True, partition_by="name")
+    load = frame(spark, [("a", 1)], PAIRS)
     table = Namespace(spark, str(tmp_path), grace_s=0).create_table("sums", spec)
     for _ in range(20):
         table.upsert(load, unique=True)
@@ -66,9 +68,12 @@ def test_many_loads_leave_no_dead_layers_and_few_commits(spark, tmp_path):
 
 
 def test_a_lookup_reads_only_the_partition_of_its_key(spark, namespace):
-    table = namespace.create_table("pairs", TableSpec(PAIRS, ("name", "amount"), partition_by="amount div 10"))
+    table = namespace.create_table(
+        "pairs", TableSpec(PAIRS, ("name", "amount"), partition_by="amount div 10")
+    )
     table.upsert(frame(spark, [("a", 1), ("a", 25)], PAIRS))
-    assert (rows_of(table.lookup(amount=25)), len(table.lookup(amount=25).inputFiles())) == ([("a", 25)], 1)
+    found = table.lookup(amount=25)
+    assert (rows_of(found), len(found.inputFiles())) == ([("a", 25)], 1)
     assert rows_of(table.lookup(name="a")) == [("a", 1), ("a", 25)]
 
 
@@ -90,8 +95,12 @@ def test_overlapping_jobs_put_a_setting_back_when_the_last_one_ends(spark):
 
 @pytest.mark.parametrize("columns", [["id", "text"], ["text"], ["id"]])
 def test_csv_files_read_back_without_loss(spark, tmp_path, columns):
-    texts = [None, "", " ", " padded ", 'a,"b"', "back\\", "two\nlines\r\n", "žluť 🚌", r"\N", r"\\N", "#x"]
-    table = frame(spark, [(number or None, text) for number, text in enumerate(texts)], "id int, text string")
+    texts = [
+        None, "", " ", " padded ", 'a,"b"', "back\\", "two\nlines\r\n", "žluť 🚌", r"\N", r"\\N", "#x"
+    ]
+    table = frame(
+        spark, [(number or None, text) for number, text in enumerate(texts)], "id int, text string"
+    )
     schema = export_csv(table, columns, str(tmp_path / "csv"))
     assert rows_of(read_csv(spark, str(tmp_path / "csv"), schema)) == rows_of(table, *columns)
 
@@ -120,7 +129,9 @@ def test_ingested_readings_get_their_targets_labels_once(spark, namespace):
     naming = BeanNaming("queue", [BeanRule(r"size of (\w+)", "size", {"zone": "$1"})])
     values = [(1, "size of q", 2.0), (1, "size of q", 3.0), (1, "size of q", float("nan"))]
     values += [(1, "size of q", None), (1, "other", 1.0), (9, "size of q", 1.0)]
-    rows = [(n, target, "queue", bean, at(0), value) for n, (target, bean, value) in enumerate(values)]
+    rows = [
+        (n, target, "queue", bean, at(0), value) for n, (target, bean, value) in enumerate(values)
+    ]
     readings = frame(spark, rows, "mbean_readings")
     targets = frame(spark, [(1, "all", [("__address__", "h:1"), ("zone", "z")])], "scrape_targets")
     for _ in range(2):
