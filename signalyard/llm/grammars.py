@@ -66,7 +66,9 @@ def merge_states(root: State, significance: float) -> list[State]:
 
 def _difference(one: State, other: State) -> float:
     ones, others = one.counts.total(), other.counts.total()
-    return max(abs(one.counts[s] / ones - other.counts[s] / others) for s in one.counts | other.counts)
+    return max(
+        abs(one.counts[s] / ones - other.counts[s] / others) for s in one.counts | other.counts
+    )
 
 
 def _compatible(settled: State, tree: State, significance: float) -> bool:
@@ -77,7 +79,9 @@ def _compatible(settled: State, tree: State, significance: float) -> bool:
         bound = slack * (one.counts.total() ** -0.5 + other.counts.total() ** -0.5)
         if _difference(one, other) > bound:
             return False
-        pairs += ((one.children[s], child) for s, child in other.children.items() if s in one.children)
+        pairs += (
+            (one.children[s], child) for s, child in other.children.items() if s in one.children
+        )
     return True
 
 

@@ -112,14 +112,14 @@ def _measure(docs: DataFrame, seed: int) -> DataFrame:
 
 def _plan_sources(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     """``(key, source_size, target, epochs, cut, filler)`` for each source."""
-    sources, corpus = materialize_measured(
-        sizes.groupBy("key.source").agg(F.sum("size").alias("source_size")), words=F.sum("source_size")
-    )
+    sources = sizes.groupBy("key.source").agg(F.sum("size").alias("source_size"))
+    sources, corpus = materialize_measured(sources, words=F.sum("source_size"))
     weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0)).alias("weight")
     weighted = mixture.weigh(sources).select(F.struct("source").alias("key"), "source_size", weight)
     words = mixture.budget * (corpus["words"] or 0)
     epochs = F.zeroifnull(F.floor(F.try_divide("target", "source_size"))).cast("int")
-    targets = water_fill(materialize(weighted), words, mixture.max_epochs).withColumn("epochs", epochs)
+    filled = water_fill(materialize(weighted), words, mixture.max_epochs)
+    targets = filled.withColumn("epochs", epochs)
     rests = targets.selectExpr("key", "target - epochs * source_size AS rest").where("rest > 0")
     return materialize(targets.join(_last_epochs(sizes, rests), "key", "left"))
 

@@ -112,5 +112,7 @@ def anchored_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def template_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, as it is or with other values in its slots."""
-    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, benchmark = (
+        read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")
+    )
     return flag_contaminated(docs, benchmark)

@@ -84,7 +84,9 @@ def find_secrets(
     null or with other than token characters are ignored, and repeated ones count once. Null ids and
     repeated rows pass through, other columns are ignored, and no rows give no rows.
     """
-    scanned = materialize(annotate(docs.select("doc_id", whole_text()), "text", _scan_texts, _SCANNED))
+    scanned = materialize(
+        annotate(docs.select("doc_id", whole_text()), "text", _scan_texts, _SCANNED)
+    )
     found = scanned.select(F.explode("secrets").alias("value"))
     labelled = found.select(_format_name(F.col("value")).alias("format"), "value")
     if credentials is not None:
@@ -175,7 +177,10 @@ def _scan(text: str) -> tuple[list, list, list]:
 
 
 def _score(
-    formats: Mapping[str, FormatAutomaton], ordinary: np.ndarray, min_bits: float, candidates: pa.Array
+    formats: Mapping[str, FormatAutomaton],
+    ordinary: np.ndarray,
+    min_bits: float,
+    candidates: pa.Array,
 ) -> list[pa.Array]:
     """The candidates whose best format beats both models of ordinary text by ``min_bits``."""
     starts, values = candidates.flatten().flatten()

@@ -39,7 +39,9 @@ CAPTURE_FIELDS = (
 def encode_record(page: dict, payload: bytes, digest: str, original: dict | None) -> bytes:
     """A response for ``page`` (``page_id``, ``url``, ``date``), or a revisit of ``original``."""
     block = _head(
-        "HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
+        "HTTP/1.1 200 OK", {
+            "Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)
+        }
     )
     fields = {
         "WARC-Type": "revisit" if original else "response",

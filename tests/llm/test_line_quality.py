@@ -12,7 +12,9 @@ def measure(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     seen = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(5)}
+    repeated = {
+        at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(5)
+    }
     symbols = sum(sign in "#*$%&|<>" for sign in text or "")
     failed = len(words) < 10 or 100 * len(repeated) > 20 * len(words)
     counts = len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
@@ -22,7 +24,9 @@ def measure(text: str | None) -> tuple:
 def test_measures_equal_those_of_plain_python(spark):
     edges = ["a a a a a a", "a b c d e\na b c d e\n\n \n \na b c d e\r", "a b c", "d e a b c d e <#>"]
     rows = given_documents() + odd_documents() + [(9100 + n, text) for n, text in enumerate(edges)]
-    judged = rows_of(judge_documents(documents(spark, rows)), "doc_id", *MEASURES, "base_failed", "kept")
+    judged = rows_of(
+        judge_documents(documents(spark, rows)), "doc_id", *MEASURES, "base_failed", "kept"
+    )
     assert Counter(row[:-1] for row in judged) == Counter((row[0], *measure(row[1])) for row in rows)
     assert not any(failed and kept for *_, failed, kept in judged)
 
@@ -38,7 +42,8 @@ def test_lines_are_counted_by_distinct_document_and_host(spark):
         (None, f"Copyright 2021, Acme\n{prose(5)}", None),
     ]
     docs, limits = documents(spark, rows), QualityLimits(line_documents=2)
-    assert rows_of(judge_documents(docs, limits), "doc_id", "kept", "n_removed_words", "removed_lines") == [
+    found = rows_of(judge_documents(docs, limits), "doc_id", "kept", "n_removed_words", "removed_lines")
+    assert found == [
         (None, True, 0, []),
         (1, True, 43, [0, 3]),
         (2, True, 43, [1, 2]),

@@ -34,8 +34,11 @@ def test_sources_are_weighed_in_order_and_meet_their_targets(spark):
     assert rows_of(plan_documents(docs.repartition(5), MIXTURE)) == plan
 
     level = (6000 - 300) / 6
-    for source, expected in {"B": level, "a": 2 * level, "b": 300, "é": level, None: 2 * level}.items():
-        _, sizes, source_sizes, targets, copies = zip(*(r for r in plan if sources[r[0]] == source), strict=True)
+    shares = {"B": level, "a": 2 * level, "b": 300, "é": level, None: 2 * level}
+    for source, expected in shares.items():
+        _, sizes, source_sizes, targets, copies = zip(
+            *(r for r in plan if sources[r[0]] == source), strict=True
+        )
         assert (set(source_sizes), set(targets)) == ({10 * counts[source]}, {expected})
         assert abs(sum(map(int.__mul__, sizes, copies)) - expected) <= 19 / 2
         assert max(copies) <= 3 and max(copies) - min(copies) <= 1
@@ -45,7 +48,9 @@ def test_odd_rows_are_taken_as_planned_and_the_seed_matters(spark):
     rows = odd_documents() + [(n, prose(n), "site") for n in range(100)]
     docs, weights = documents(spark, rows), fixed_weights({"odd": 50, None: 5, "site": 1})
     plan = rows_of(plan_documents(docs, Mixture(weights, budget=2)), "doc_id", "size", "copies")
-    assert Counter(row[:2] for row in plan) == Counter((n, len(words_of(text))) for n, text, _ in rows)
+    assert Counter(row[:2] for row in plan) == Counter(
+        (n, len(words_of(text))) for n, text, _ in rows
+    )
 
     mixed, reseeded = (mix_documents(docs, Mixture(weights, budget=2, seed=seed)) for seed in (0, 1))
     assert mixed.columns == docs.columns

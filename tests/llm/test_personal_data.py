@@ -24,7 +24,9 @@ def passes_luhn(value: str) -> bool:
 RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda value: 12 <= len(digits(value)) <= 19 and passes_luhn(value)),
+    "card": (
+        r"[0-9]([ -]?[0-9])+", lambda value: 12 <= len(digits(value)) <= 19 and passes_luhn(value)
+    ),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
 }
 
@@ -44,7 +46,9 @@ def expected_summary(text: str | None) -> tuple:
 def test_base_spans_equal_those_of_regular_expressions(spark):
     numbers = ["1", "25", "256", "007", "4111 1111-1111", ".9.8", "+49 30"]
     pieces = [*"@@...+ -()aZ_é🙂٣\n", *numbers, "@b.c", "tel:", "::"]
-    rows = given_documents() + odd_documents() + list(enumerate(scrambled_texts(pieces, 20_000), 10_000))
+    rows = given_documents() + odd_documents() + list(
+        enumerate(scrambled_texts(pieces, 20_000), 10_000)
+    )
     found = find_personal_data(documents(spark, rows))
     summaries = rows_of(found.select("doc_id", *summary(F.col("spans"), BASE_KINDS)).drop("spans"))
     assert Counter(summaries) == Counter((row[0], *expected_summary(row[1])) for row in rows)
@@ -64,7 +68,14 @@ def test_cues_and_schemes_add_spans_and_all_are_redacted(spark):
         "Account no. 12345678 and SSN: 078-05-1120": "Account no. [account] and SSN: [ssn]",
         "4111-1111-1111-1111" + " x" * 50_000: "[card]" + " x" * 50_000,
     }
-    harmless = ["IBAN GB83 WEST 1234 5698 7654 32", "at 12:30:45, std::bad", "account 12", "1" * 50_000, "", None]
+    harmless = [
+        "IBAN GB83 WEST 1234 5698 7654 32",
+        "at 12:30:45, std::bad",
+        "account 12",
+        "1" * 50_000,
+        "",
+        None,
+    ]
     cases |= {text: text for text in harmless}
     docs = documents(spark, [(None, text, text) for text in cases] * 2)
     redacted = redact_documents(docs, find_personal_data)

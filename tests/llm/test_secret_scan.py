@@ -20,7 +20,11 @@ from tests.support import frame, rows_of
 
 BASE62 = string.ascii_letters + string.digits
 RULES = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    "assign": (
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        2,
+        12,
+    ),
     "access": ("AKIA[A-Z0-9]+", 0, 18),
     "hex": ("[0-9a-f]+", 0, 16),
 }
@@ -66,7 +70,9 @@ def test_a_format_generalises_its_body_and_keeps_its_prefix():
 def test_base_spans_equal_those_of_regular_expressions(spark):
     cues = ["token", "ToKen=", "API_KEY: '", 'passwd" = ', "to\u212aen=", "AKIA", "ſecret="]
     pieces = [*" :='é🙂\n./", *cues, "0123abcd", "deadbeef", "QWERTY12", "xyz"]
-    rows = given_documents() + odd_documents() + list(enumerate(scrambled_texts(pieces, 4000), 10_000))
+    rows = given_documents() + odd_documents() + list(
+        enumerate(scrambled_texts(pieces, 4000), 10_000)
+    )
     summaries = rows_of(summarise_secrets(documents(spark, rows)).drop("spans"))
     assert Counter(summaries) == Counter((row[0], *expected_summary(row[1])) for row in rows)
     assert all(sum(row[column] for row in summaries) > 10 for column in range(1, 4))
@@ -79,11 +85,15 @@ def test_formats_are_learned_from_labels_and_from_the_corpus(spark):
     bare = tokens(2, 40, "demo_", BASE62, 36) + tokens(3, 40, "", "0123456789ABCDEF", 32)
     settings = ["é {}.", "x={}&y", "https://host.example/{}/raw", "({})"]
     hidden = [settings[n % 4].format(value) for n, value in enumerate(bare)]
-    plain = ["demo_AbstractSingletonProxyFactoryBeanTwo", "antidisestablishmentarianisation", "1" * 15]
+    plain = [
+        "demo_AbstractSingletonProxyFactoryBeanTwo", "antidisestablishmentarianisation", "1" * 15
+    ]
     docs = documents(spark, list(enumerate(hidden + plain + assigned)))
 
     found = find_secrets(docs, frame(spark, labelled, "format string, value string"))
-    learned = rows_of(found.where(F.col("doc_id") < len(hidden + plain)).select("doc_id", F.inline("learned")))
+    learned = rows_of(
+        found.where(F.col("doc_id") < len(hidden + plain)).select("doc_id", F.inline("learned"))
+    )
     assert [(hidden + plain)[n][start:end] for n, start, end, *_ in learned] == bare
     assert [name for *_, name, _ in learned] == ["demo"] * 40 + ["<HEX:32>"] * 40
 

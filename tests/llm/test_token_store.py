@@ -23,11 +23,17 @@ def byte_level_path() -> Path:
 
 
 def test_encoding_by_word_equals_encoding_whole_texts():
-    pieces = [*"abZ.,.,'s  \n\t\x0b7!İΣßé\u0301\u00a0\u2028\x1c\x00漢🙂", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    pieces = [
+        *"abZ.,.,'s  \n\t\x0b7!İΣßé\u0301\u00a0\u2028\x1c\x00漢🙂",
+        "'ll",
+        "<|endoftext|>",
+        "<|ENDOFTEXT|>",
+    ]
     texts = pa.array(["", "a", ".", "", *scrambled_texts(pieces, 3000, 12)])
     definition = Path(word_vocabulary().path).read_text("utf-8")
     forgetful, expected = WordEncoder(definition, max_words=50), TextEncoder(definition).encode(texts)
-    assert pa.concat_arrays(map(forgetful.encode, [texts[:1], texts[1:1000], texts[1000:]])) == expected
+    found = pa.concat_arrays(map(forgetful.encode, [texts[:1], texts[1:1000], texts[1000:]]))
+    assert found == expected
 
 
 def test_a_tokenizer_that_keeps_white_space_cannot_go_by_word():
@@ -40,7 +46,9 @@ def test_round_trip_in_order_of_id(spark, tmp_path):
     write_tokens(documents(spark, rows), folder, word_vocabulary())
     stored = read_tokens(spark, folder).orderBy("start").collect()
     tokenizer = Tokenizer.from_file(word_vocabulary().path)
-    expected = [(n, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]) for n, text, _ in rows]
+    expected = [
+        (n, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]) for n, text, _ in rows
+    ]
 
     assert sorted(((row.doc_id, row.tokens) for row in stored), key=str) == sorted(expected, key=str)
     ids = [row.doc_id for row in stored]

@@ -23,7 +23,9 @@ def random_matrix(seed: int, rows: int, terms: int) -> np.ndarray:
 
 def as_vectors(matrix: np.ndarray) -> Vectors:
     rows, terms = matrix.nonzero()
-    return Vectors(np.searchsorted(rows, range(len(matrix) + 1)), terms, matrix[rows, terms]).normalised()
+    return Vectors(
+        np.searchsorted(rows, range(len(matrix) + 1)), terms, matrix[rows, terms]
+    ).normalised()
 
 
 @pytest.mark.parametrize(("examples", "block_size", "k"), [(900, 16, 5), (70, 64, 100), (3, 8, 2)])
@@ -41,7 +43,9 @@ def test_search_equals_brute_force(examples, block_size, k):
 def test_most_blocks_are_never_scored(monkeypatch):
     index, scored = BlockMaxIndex(as_vectors(random_matrix(1, 20_000, 30)), 30), []
     score = index.score_blocks
-    monkeypatch.setattr(index, "score_blocks", lambda *asked: scored.append(len(asked[1])) or score(*asked))
+    monkeypatch.setattr(
+        index, "score_blocks", lambda *asked: scored.append(len(asked[1])) or score(*asked)
+    )
     index.nearest(as_vectors(random_matrix(2, 100, 30)), 10)
     assert 0 < sum(scored) < 0.5 * 100 * index.block_count
 

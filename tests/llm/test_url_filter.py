@@ -13,7 +13,16 @@ from signalyard.llm.wildcards import WildcardAutomaton
 from tests.llm.support import scrambled_texts, with_clashing_columns
 from tests.support import executed_plan, frame, rows_of
 
-AS_REGEX = {"a": "a", "é": "é", "/": "/", "?": ".", "*a": "[^/]*a", "**b": ".*b", "[a-b]": "[ab]", r"\*": r"\*"}
+AS_REGEX = {
+    "a": "a",
+    "é": "é",
+    "/": "/",
+    "?": ".",
+    "*a": "[^/]*a",
+    "**b": ".*b",
+    "[a-b]": "[ab]",
+    r"\*": r"\*",
+}
 
 
 def pages(spark, urls):
@@ -26,8 +35,12 @@ def test_automaton_of_many_words_equals_regular_expressions():
     globs = [chance.choices(list(AS_REGEX), k=length) for length in (6, 5, 4, 3) for _ in range(40)]
     globs.append(["a"] * 150)
     patterns = [re.compile("".join(map(AS_REGEX.get, glob)), re.DOTALL) for glob in globs]
-    texts = [text for size in range(9) for text in scrambled_texts(list("aab/é*\n"), 200, size)] + ["a" * 150]
-    expected = [next((n for n, each in enumerate(patterns) if each.fullmatch(text)), -1) for text in texts]
+    texts = [
+        text for size in range(9) for text in scrambled_texts(list("aab/é*\n"), 200, size)
+    ] + ["a" * 150]
+    expected = [
+        next((n for n, each in enumerate(patterns) if each.fullmatch(text)), -1) for text in texts
+    ]
     automaton = WildcardAutomaton(["".join(glob) for glob in globs])
     assert automaton.first_match([text.encode() for text in texts]).tolist() == expected
     assert len(set(expected)) > 30
@@ -51,14 +64,21 @@ def test_site_rules_come_before_the_blocklist(spark):
         None: ("", "", None, "allow"),
     }
     judged = judge_urls(pages(spark, [*cases, *cases]), SITE_RULES)
-    assert Counter(rows_of(judged, "host", "path", "rule", "verdict")) == Counter([*cases.values()] * 2)
+    found = Counter(rows_of(judged, "host", "path", "rule", "verdict"))
+    assert found == Counter([*cases.values()] * 2)
     assert "Exchange" not in executed_plan(judged)
 
 
 def test_the_longest_glob_wins_and_then_the_first(spark):
-    rules = [GlobRule("block", "a.com/**"), GlobRule("allow", "a.com/x**"), GlobRule("block", "a.com/**x")]
-    judged = judge_urls(pages(spark, ["s://a.com/x", "s://a.com/y", "s://b.com/"]), (), rules, "block")
-    assert rows_of(judged, "glob", "verdict") == [(None, "block"), ("a.com/**", "block"), ("a.com/x**", "allow")]
+    rules = [
+        GlobRule("block", "a.com/**"), GlobRule("allow", "a.com/x**"), GlobRule("block", "a.com/**x")
+    ]
+    judged = judge_urls(
+        pages(spark, ["s://a.com/x", "s://a.com/y", "s://b.com/"]), (), rules, "block"
+    )
+    assert rows_of(judged, "glob", "verdict") == [
+        (None, "block"), ("a.com/**", "block"), ("a.com/x**", "allow")
+    ]
 
 
 def test_canonical_forms(spark):

@@ -63,10 +63,17 @@ def test_histories_are_in_global_order_though_one_url_spans_many_ranges(spark, t
     chance, folder = random.Random(0), str(tmp_path / "crawl")
     sites = [chance.choice(["hot", f"s{chance.randrange(40)}"]) for _ in range(600)]
     rows = [
-        (n, f"http://{chance.choice(['', 'WWW.'])}{site}.org/", prose(n % 200), at(chance.randrange(50) / 8))
+        (
+            n,
+            f"http://{chance.choice(['', 'WWW.'])}{site}.org/",
+            prose(n % 200),
+            at(chance.randrange(50) / 8),
+        )
         for n, site in enumerate(sites)
     ]
-    write_archives(frame(spark, rows, f"{PAGES}, seen timestamp"), folder, F.col("seen"), archive_bytes=20_000)
+    write_archives(
+        frame(spark, rows, f"{PAGES}, seen timestamp"), folder, F.col("seen"), archive_bytes=20_000
+    )
     assert len(list(Path(folder, "archives").glob("*.warc.gz"))) > 10
 
     versions, expected = Counter(), []
@@ -79,7 +86,9 @@ def test_histories_are_in_global_order_though_one_url_spans_many_ranges(spark, t
 
 def test_damage_is_noticed():
     # The record is corrupted on purpose, first by a wrong digest and then by cutting it short.
-    record = encode_record({"page_id": 1, "url": "s://a", "date": "2024-01-01T00:00:00Z"}, b"x", "00", None)
+    record = encode_record(
+        {"page_id": 1, "url": "s://a", "date": "2024-01-01T00:00:00Z"}, b"x", "00", None
+    )
     with pytest.raises(ValueError, match="damaged"):
         list(read_records(io.BytesIO(record)))
     with pytest.raises(EOFError):
