@@ -1,8 +1,9 @@
 """Benchmark decontamination by templates, in DataFrame operations only.
 
-Documents and benchmark items become templates, whose windows are hash-joined. Matches that line up
-are then checked for consistent slots, which tells a question with other numbers, names or units
-from a text that merely has the same skeleton.
+Documents and benchmark items become templates, whose windows are hash-joined; a Bloom filter keeps
+nearly all windows of clean text out of the shuffle. Matches that line up are then checked for
+consistent slots, which tells a question with other numbers, names or units from a text that merely
+has the same skeleton.
 """
 
 from dataclasses import dataclass
@@ -10,10 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalyard.llm.bloom import probably_among
 from signalyard.llm.corpus import document_key, join_decisions
-from signalyard.llm.templates import NAME, NUMBER, UNIT, is_slot, templates, windows
-from signalyard.operators.joins import narrow_to_keys, skew_join
-from signalyard.scratch import materialize, materialize_counted, materialize_measured
+from signalyard.llm.templates import NAME, NUMBER, UNIT, in_window, is_slot, templates, windows
+from signalyard.operators.joins import skew_join
+from signalyard.scratch import materialize, materialize_measured
 
 
 @dataclass(frozen=True)
@@ -89,10 +91,10 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFra
 
     ``tokens`` says for each place of the item in the window what stood there and what stands now.
     """
-    wanted, count, lengths = _item_windows(benchmark, rules)
+    wanted, lengths = _item_windows(benchmark, rules)
     offered = windows(templates(docs.select(document_key(), "text")), lengths)
-    hits = narrow_to_keys(offered, wanted, "hash", count).select(
-        "key", "place", "hash", _in_window("shapes").alias("shape"), _in_window("values").alias("now")
+    hits = probably_among(offered, wanted, "hash").select(
+        "key", "place", "hash", in_window("shapes").alias("shape"), in_window("values").alias("now")
     )
     return skew_join(hits, wanted, ["hash"]).select(
         "key",
@@ -102,8 +104,8 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFra
     )
 
 
-def _item_windows(benchmark: DataFrame, rules: LeakRules) -> tuple[DataFrame, int, list[int]]:
-    """``(item, hash, places, was)`` for the items' windows, their number and their lengths."""
+def _item_windows(benchmark: DataFrame, rules: LeakRules) -> tuple[DataFrame, list[int]]:
+    """``(item, hash, places, was)`` for the items' windows, and the lengths among them."""
     # In a copy that is all in one case, or all capitalised, names cannot be told from words.
     spellings = F.explode(F.array("text", F.upper("text"), F.initcap("text"))).alias("text")
     key = F.struct("item_id", F.xxhash64("text").alias("content")).alias("key")
@@ -118,13 +120,9 @@ def _item_windows(benchmark: DataFrame, rules: LeakRules) -> tuple[DataFrame, in
         F.col("key").withField("size", size).alias("item"),
         "hash",
         F.expr("sequence(place, place + length - 1)").alias("places"),
-        _in_window("values").alias("was"),
+        in_window("values").alias("was"),
     )
-    return *materialize_counted(wanted.distinct()), lengths
-
-
-def _in_window(column: str) -> Column:
-    return F.slice(column, F.col("place") + 1, "length")
+    return materialize(wanted.distinct()), lengths
 
 
 def _consistent(tokens: Column, max_conflicts: float) -> Column:

@@ -32,7 +32,7 @@ _TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[$€£¥%°]"
 
 
 def is_slot(shape: Column) -> Column:
-    return shape.between(NUMBER, NAME)
+    return F.shiftrightunsigned(shape, NAME.bit_length()) == 0
 
 
 def _shape(token: Column, value: Column) -> Column:
@@ -60,21 +60,25 @@ def templates(texts: DataFrame) -> DataFrame:
 
 def windows(templated: DataFrame, lengths: Sequence[int]) -> DataFrame:
     """Add ``place`` (from 0), ``length`` and ``hash`` for each window of each of the ``lengths``."""
-    place, size = F.col("place"), F.size("shapes")
+    size = F.size("shapes")
     starts = F.when(size >= min(lengths), F.sequence(F.lit(0), size - min(lengths)))
     length = F.explode(F.lit(list(lengths))) if len(lengths) > 1 else F.lit(lengths[0])
-    hashes = (F.when(F.col("length") == own, _window_hash(place, own)) for own in lengths)
     return (
         templated.withColumn("place", F.explode(starts))
         .withColumn("length", length)
-        .where(place + F.col("length") <= size)
-        .withColumn("hash", F.coalesce(*hashes))
+        .where(F.col("place") + F.col("length") <= size)
+        .withColumn("hash", _window_hash(max(lengths)))
     )
 
 
-def _window_hash(place: Column, length: int) -> Column:
-    """The hash of a window's template, or of its very words if it is too much slots to be telling."""
-    shapes = [F.get("shapes", place + step) for step in range(length)]
-    slots = reduce(add, (is_slot(shape).cast("int") for shape in shapes))
-    literal = F.xxhash64(F.slice("values", place + 1, length))
-    return F.when(2 * slots <= length, F.xxhash64(*shapes)).otherwise(literal)
+def in_window(column: str) -> Column:
+    """The part of the array ``column`` that a row of ``windows`` stands for."""
+    return F.slice(column, F.col("place") + 1, "length")
+
+
+def _window_hash(max_length: int) -> Column:
+    """The hash of a window's template, or of its very words if it has too many slots to be telling."""
+    place, length = F.col("place"), F.col("length")
+    shapes = [F.when(step < length, F.get("shapes", place + step)) for step in range(max_length)]
+    slots = reduce(add, (F.when(is_slot(shape), 1).otherwise(0) for shape in shapes))
+    return F.when(2 * slots <= length, F.xxhash64(*shapes)).otherwise(F.xxhash64(in_window("values")))

@@ -3,6 +3,7 @@
 import re
 
 from signalyard.llm import decontamination
+from signalyard.llm.bloom import probably_among
 from signalyard.llm.decontamination import drop_contaminated, flag_contaminated
 from signalyard.llm.queries import template_decontamination
 from signalyard.scratch import materialize
@@ -27,7 +28,9 @@ def test_copies_and_new_parameters_are_caught_but_not_a_shared_skeleton(spark):
         ITEM.upper().replace(" ", " |\n"): (1, 1.0, 0),
         ITEM.lower(): (1, 1.0, 0),
         ITEM.title(): (1, 1.0, 0),
-        QUESTION.format("Zoë", "1,200.5", "km", "Raj", "nine", "km", "Raj", "Zoë", "she"): (1, 1.0, 9),
+        QUESTION.format(
+            "Zoë", "1,200.5", "km", "Raj", "nine", "km", "Raj", "Zoë", "she"
+        ): (1, 1.0, 9),
         " ".join(ITEM.split()[:15]): (1, 15 / 31, 0),
         f"{prose(7, 60_000)} {SHORT_ITEM}?": (None, 1.0, 0),
     }
@@ -38,7 +41,9 @@ def test_copies_and_new_parameters_are_caught_but_not_a_shared_skeleton(spark):
         "yes or no",
     ]
     rows = [(n, f"{prose(n)} {text} {prose(-n)}") for n, text in enumerate([*leaks, *clean])]
-    items = [(2, ITEM), (1, ITEM), (1, ITEM), (None, SHORT_ITEM), (3, None), (4, ""), (5, "yes or no")]
+    items = [
+        (2, ITEM), (1, ITEM), (1, ITEM), (None, SHORT_ITEM), (3, None), (4, ""), (5, "yes or no")
+    ]
     items = benchmark(spark, [*items, (6, "1 2 3 4 5 6 7 8 9")])
     docs = documents(spark, [*rows, rows[0], (0, prose(0)), *odd_documents()])
 
@@ -60,12 +65,24 @@ def test_the_given_corpus_against_a_substring_search_and_without_python(spark, m
     texts = {n: plain(text) for n, text in given_rows("documents", "doc_id", "text", scale="sf0.01")}
     expected = [(n,) for n, text in texts.items() if any(item in text for item in items)]
     steps = []
-    monkeypatch.setattr(decontamination, "materialize", lambda rows: steps.append(rows) or materialize(rows))
+    monkeypatch.setattr(
+        decontamination, "materialize", lambda rows: steps.append(rows) or materialize(rows)
+    )
     flagged = template_decontamination(spark, data_dir("sf0.01"))
     assert expected and rows_of(flagged.where("contaminated"), "doc_id") == expected
-    assert not re.search("Python|Pandas|Arrow|Cartesian", "".join(map(executed_plan, [*steps, flagged])))
+    assert not re.search(
+        "Python|Pandas|Arrow|Cartesian", "".join(map(executed_plan, [*steps, flagged]))
+    )
 
 
 def test_empty_tables(spark):
     assert flag_contaminated(documents(spark, []), benchmark(spark, [(1, ITEM)])).count() == 0
     assert drop_contaminated(documents(spark, [(1, ITEM)]), benchmark(spark, [])).count() == 1
+
+
+def test_the_bloom_filter_loses_no_key_and_lets_few_others_through(spark):
+    keys = spark.range(2_000_000).selectExpr("id < 1000000 AS wanted", "xxhash64(id) AS hash")
+    passed = dict(
+        probably_among(keys, keys.where("wanted"), "hash").groupBy("wanted").count().collect()
+    )
+    assert passed[True] == 1_000_000 and passed.get(False, 0) < 100
