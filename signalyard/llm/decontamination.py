@@ -32,7 +32,7 @@ class LeakRules:
     min_item_tokens: int = 5
     min_tokens: int = 13
     min_coverage: float = 0.7
-    max_conflicts: float = 0.1
+    max_conflicts: float = 0.05
 
 
 def flag_contaminated(

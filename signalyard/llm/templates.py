@@ -28,6 +28,8 @@ UNITS = """
 # The pronouns that change when a person is renamed.
 PRONOUNS = "he she him her his hers himself herself".upper().split()
 
+# With fewer fixed words, a window would match any list of numbers or names.
+_MIN_FIXED_WORDS = 2
 _TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[$€£¥%°]"
 
 
@@ -77,8 +79,9 @@ def in_window(column: str) -> Column:
 
 
 def _window_hash(max_length: int) -> Column:
-    """The hash of a window's template, or of its very words if it has too many slots to be telling."""
+    """The hash of a window's template, or of its very tokens if it is nearly all slots."""
     place, length = F.col("place"), F.col("length")
     shapes = [F.when(step < length, F.get("shapes", place + step)) for step in range(max_length)]
-    slots = reduce(add, (F.when(is_slot(shape), 1).otherwise(0) for shape in shapes))
-    return F.when(2 * slots <= length, F.xxhash64(*shapes)).otherwise(F.xxhash64(in_window("values")))
+    words = reduce(add, (F.when(~is_slot(shape), 1).otherwise(0) for shape in shapes))
+    literal = F.xxhash64(in_window("values"))
+    return F.when(words >= _MIN_FIXED_WORDS, F.xxhash64(*shapes)).otherwise(literal)

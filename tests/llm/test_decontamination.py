@@ -57,6 +57,17 @@ def test_copies_and_new_parameters_are_caught_but_not_a_shared_skeleton(spark):
     assert rows_of(kept, "doc_id") == rows_of(flagged.where("NOT contaminated"), "doc_id")
 
 
+def test_a_question_that_is_mostly_slots_is_caught_unless_a_name_parts(spark):
+    question = "{} drives {} {} in {} hours. How many {} does {} drive in {} hours?"
+    rows = [
+        (1, question.format("Omar", 45, "miles", 3, "miles", "Omar", 7)),
+        (2, question.format("Omar", 45, "miles", 3, "miles", "Lena", 7)),
+    ]
+    items = benchmark(spark, [(1, question.format("Alice", 60, "km", 2, "km", "Alice", 5))])
+    flagged = flag_contaminated(documents(spark, rows), items)
+    assert rows_of(flagged, "doc_id", "coverage", "changed_slots") == [(1, 1.0, 7), (2, None, None)]
+
+
 def test_the_given_corpus_against_a_substring_search_and_without_python(spark, monkeypatch):
     def plain(text: str) -> str:
         return f" {' '.join(re.findall(r'[^ .,!\n]+', text.upper()))} "
