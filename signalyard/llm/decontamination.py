@@ -23,9 +23,9 @@ class LeakRules:
     """When a document holds a benchmark item.
 
     Windows have ``window`` tokens. A shorter item is one window, unless it has fewer than
-    ``min_item_tokens`` and is too common to tell anything. The consistent matches must cover
-    ``min_tokens`` of an item's tokens or the share ``min_coverage`` of them. A stretch of matches is
-    consistent if its conflicts amount to at most the share ``max_conflicts`` of its slots.
+    ``min_item_tokens`` and is too common to tell anything. The matches must cover ``min_tokens``
+    of an item's tokens or the share ``min_coverage`` of them. Windows with changed slots count only
+    if the conflicts in their stretch amount to at most the share ``max_conflicts`` of its slots.
     """
 
     window: int = 8
@@ -71,13 +71,17 @@ def drop_contaminated(
 def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """``(key, item_id, coverage, changed_slots)`` for each item that a document holds."""
     tokens = F.col("tokens")
-    gathered = F.array_distinct(F.flatten(F.collect_set(tokens))).alias("tokens")
+    unchanged = F.when(tokens["was"] == tokens["now"], tokens)
     # A stretch holds each token of its item at most once, however long the document is.
-    stretches = _matches(docs, benchmark, rules).groupBy("key", "item", "shift").agg(gathered)
+    stretches = (
+        _matches(docs, benchmark, rules)
+        .groupBy("key", "item", "shift")
+        .agg(_union(tokens).alias("tokens"), _union(unchanged).alias("verbatim"))
+    )
+    counting = F.when(_consistent(tokens, rules.max_conflicts), tokens).otherwise(F.col("verbatim"))
     changed = F.count_distinct(F.when(F.col("was") != F.col("now"), F.col("place")))
     covered = (
-        stretches.where(_consistent(tokens, rules.max_conflicts))
-        .select("key", "item", F.inline(tokens))
+        stretches.select("key", "item", F.inline(counting))
         .groupBy("key", "item")
         .agg(F.count_distinct("place").alias("matched"), changed.alias("changed_slots"))
         .withColumn("coverage", F.col("matched") / F.col("item.size"))
@@ -86,6 +90,10 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame
     return covered.where(enough).select("key", "item.item_id", "coverage", "changed_slots")
 
 
+def _union(arrays: Column) -> Column:
+    return F.array_distinct(F.flatten(F.collect_set(arrays)))
+
+
 def _matches(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """``(key, item, shift, tokens)`` for each window that a document shares with an item.
 

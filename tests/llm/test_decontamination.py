@@ -31,11 +31,12 @@ def test_copies_and_new_parameters_are_caught_but_not_a_shared_skeleton(spark):
         QUESTION.format(
             "Zoë", "1,200.5", "km", "Raj", "nine", "km", "Raj", "Zoë", "she"
         ): (1, 1.0, 9),
+        QUESTION.format("Tom", 3, "miles", "Ann", 5, "hours", "Sue", "Max", "he"): (1, 16 / 31, 0),
         " ".join(ITEM.split()[:15]): (1, 15 / 31, 0),
         f"{prose(7, 60_000)} {SHORT_ITEM}?": (None, 1.0, 0),
     }
     clean = [
-        QUESTION.format("Tom", 3, "miles", "Ann", 5, "hours", "Sue", "Max", "he"),
+        QUESTION.format("Bob", 4, "miles", "Eve", 6, "hours", "Sue", "Max", "he"),
         " ".join(ITEM.split()[:9]),
         "10 20 30 40 50 60 70 80 90",
         "yes or no",
