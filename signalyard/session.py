@@ -1,5 +1,6 @@
 """Spark session set-up."""
 
+import sys
 import threading
 from collections import Counter
 from collections.abc import Iterator, Mapping
@@ -23,6 +24,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Without its native library, Hadoop starts a process for every local file that it makes.
+_LOCAL_LINUX_SETTINGS = {"spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork"}
+
 _settings_lock = threading.Lock()
 _blocks_using: Counter[tuple[SparkSession, str]] = Counter()
 _values_before: dict[tuple[SparkSession, str], str | None] = {}
@@ -37,6 +41,8 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if master.startswith("local") and sys.platform == "linux":
+            builder = builder.config(map=_LOCAL_LINUX_SETTINGS)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
