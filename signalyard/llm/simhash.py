@@ -10,7 +10,7 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.llm.batches import annotate, whole_text
@@ -21,6 +21,7 @@ from signalyard.operators.joins import skew_join
 from signalyard.scratch import materialize, materialize_counted
 
 SHINGLE_SEED = 42
+_FINGERPRINTS_PER_TASK = 100_000
 _SHINGLES_PER_COUNT = 2**16 - 1
 
 
@@ -50,16 +51,17 @@ def drop_near_duplicates(
     Rows that tie on the id are told apart by hashes of their content, and of repeated rows one
     stays. All columns pass through unchanged, whatever their names.
     """
-    leaders = _leaders(_fingerprints(docs, shingle_words), max_distance)
-    kept = materialize(leaders.where("own = leader").select("leader.key"))
-    rows = join_decisions(docs, document_key(), kept, "left_semi")
-    return _one_row_per_key(rows).select("row.*")
-
-
-def _one_row_per_key(rows: DataFrame) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("key").orderBy("tie"))
-    tied = rows.withColumn("tie", F.xxhash64(F.col("row").dropFields("text").cast("string")))
-    return tied.withColumn("place", place).where("place = 1")
+    prints = _fingerprints(docs, shingle_words)
+    leaders = _leaders(prints, max_distance).where("own = leader").select("leader.key")
+    kept, repeats = materialize_counted(
+        prints.groupBy("key").count().join(leaders, "key", "left_semi"), F.col("count") > 1
+    )
+    rows = join_decisions(docs, document_key(), kept.where("count = 1"), "left_semi").select("row")
+    if repeats:
+        repeated = join_decisions(docs, document_key(), kept.where("count > 1"), "left_semi")
+        first = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
+        rows = rows.union(repeated.groupBy("key").agg(first).select("row"))
+    return rows.select("row.*")
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -72,7 +74,10 @@ def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
     """``(fingerprint, own, leader)``: the first document of each fingerprint and of its group."""
     rank = F.struct(F.isnull("key.doc_id").alias("unnamed"), "key")
     nodes, count = materialize_counted(prints.groupBy("fingerprint").agg(F.min(rank).alias("own")))
-    pairs = close_pairs(nodes, max_distance, HammingCode.for_count(count))
+    # A fingerprint takes few bytes but makes hundreds of copies, so tasks are sized by rows.
+    tasks = max(prints.sparkSession.sparkContext.defaultParallelism, count // _FINGERPRINTS_PER_TASK)
+    spread = nodes.select("fingerprint").repartition(tasks, "fingerprint")
+    pairs = close_pairs(spread, max_distance, HammingCode.for_count(count))
     edges = pairs.selectExpr("stack(2, a, b, b, a) AS (a, b)")
     components = connected_components(edges).toDF("fingerprint", "component")
     linked = materialize(nodes.join(components, "fingerprint"))
