@@ -141,17 +141,18 @@ def evaluate_dashboards(
 
     gauges = as_series(_read_by(samples, [each for each in every_panel if each.combine != "cpu"]))
     counters = as_series(_read_by(samples, [each for each in every_panel if each.combine == "cpu"]))
-    is_cpu = panel["combine"] == "cpu"
-    values = (
-        _gauge_values(gauges, feeds.where(~is_cpu), panel)
-        .unionByName(_cpu_values(counters, feeds.where(is_cpu)))
-        .unionByName(_instants_to_fill(offered, panels), allowMissingColumns=True)
-        .where(during.holds("t"))
-    )
+    held, is_cpu = held_values(gauges, PANEL_STEP_S), panel["combine"] == "cpu"
+    by_series = panel["lines_by"].isNull()
     combined = F.when(panel["combine"] == "mean", F.avg("value")).otherwise(F.sum("value"))
     lines = (
-        values.groupBy(*_LINE, "t")
+        _gauge_values(held, feeds.where(~is_cpu & ~by_series), panel)
+        .unionByName(_cpu_values(counters, feeds.where(is_cpu)))
+        .unionByName(_instants_to_fill(offered, panels), allowMissingColumns=True)
+        .groupBy(*_LINE, "t")
         .agg(F.coalesce(combined, F.lit(0.0)).alias("value"))
+        # Most rows belong to lines of a single series, which need no combining.
+        .unionByName(_gauge_values(held, feeds.where(~is_cpu & by_series), panel))
+        .where(during.holds("t"))
         .withColumn("variable", panel["variable"])
         .join(offered, offered.columns, "left_semi")
     )
@@ -250,9 +251,9 @@ def _feeds(
     )
 
 
-def _gauge_values(series: DataFrame, feeds: DataFrame, panel: Column) -> DataFrame:
-    held = skew_join(held_values(series, PANEL_STEP_S), feeds, _SERIES)
-    counted = held.where((panel["combine"] != "ready") | (F.col("value") == 1))
+def _gauge_values(held: DataFrame, feeds: DataFrame, panel: Column) -> DataFrame:
+    fed = skew_join(held, feeds, _SERIES)
+    counted = fed.where((panel["combine"] != "ready") | (F.col("value") == 1))
     return expand_held(counted, PANEL_STEP_S).select(*_LINE, "t", "value")
 
 

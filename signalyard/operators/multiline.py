@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.text import first_case
 from signalyard.operators.log_formats import LogFormat
-from signalyard.operators.ordered import previous_value
 from signalyard.scratch import materialize
 
 FILE = ("host", "source")
 LINE = (*FILE, "byte_offset")
 RAW_LINE = ("byte_offset", "log_host", "read_at", "message")
 RAW_LINES_TYPE = "array<struct<byte_offset:bigint,log_host:string,read_at:timestamp,message:string>>"
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 4 << 20
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -97,8 +96,9 @@ def _gather_continuations(lines: DataFrame, goes_on: Column, block_bytes: int) -
         .agg(F.collect_set("line").alias("piece"))
     )
     # A piece without a start belongs to the last event that starts in an earlier block.
+    earlier = Window.partitionBy(*FILE).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
     blocks = pieces.groupBy(*FILE, block).agg(F.max(start).alias("start"))
-    opened = previous_value(blocks, FILE, block, F.shiftright(block, 16), start, "open").drop("start")
+    opened = blocks.select(*FILE, block, F.max(start).over(earlier).alias("open"))
     loose = pieces.where(start.isNull()).join(opened, [*FILE, "block"])
     return (
         pieces.where(start.isNotNull() & (F.size("piece") > 0))
