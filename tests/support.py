@@ -4,6 +4,7 @@ import json
 import math
 import os
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -66,10 +67,8 @@ def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over the input tables in ``folder``."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = f"{folder}/{name}.parquet"
-            if os.path.exists(path):
-                connection.read_parquet(path).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return pa.table(connection.sql(sql))
 
 
