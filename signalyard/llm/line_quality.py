@@ -33,10 +33,10 @@ _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 class QualityLimits:
     """The limits of the quality rules.
 
-    A line is boilerplate on a host if it is in more than ``line_documents`` of the host's documents
-    and in more than ``line_share`` of them. A document needs ``min_words`` words both before and
-    after its boilerplate goes, may lose ``removed_percent`` of its words that way, and may have
-    ``repeat_percent`` of them in repeated five-word windows.
+    A line is boilerplate on a host if it is in more than ``line_documents`` of the host's distinct
+    documents and in more than ``line_share`` of them. A document needs ``min_words`` words both
+    before and after its boilerplate goes, may lose ``removed_percent`` of its words that way, and may
+    have ``repeat_percent`` of them in repeated five-word windows.
     """
 
     line_documents: int = 5
@@ -54,11 +54,12 @@ def judge_documents(
     Returns ``doc_id``, the ``MEASURES`` of the original text, ``base_failed`` (too short or too
     repetitive), ``kept``, ``n_removed_words`` and ``removed_lines``, the numbers from 0 of the
     boilerplate lines. Lines are compared without case, white space and ASCII punctuation, and
-    with all digits alike.
+    with all digits alike. Documents are distinct if their texts are: a page that is mirrored under
+    many ids does not become boilerplate, and is left to de-duplication, which keeps one copy.
 
     A null text is empty and fails. A null host is one host, and a null id an id like any other.
-    Repeated rows count as one document, and each gets the same result. Texts of any length are
-    read whole, other columns are ignored, and no rows give no rows.
+    Repeated rows each get the same result. Texts of any length are read whole, other columns are
+    ignored, and no rows give no rows.
     """
     return _verdicts(docs, limits, host).select("key.doc_id", "*").drop("key")
 
@@ -110,14 +111,14 @@ def _boilerplate(profiles: DataFrame, limits: QualityLimits) -> DataFrame:
     """``(host, hash)`` of the lines above both limits."""
     hashes = F.array_distinct("lines.hash").alias("hashes")
     frequent = (
-        profiles.select("key", "host", hashes)
+        profiles.select("key.content", "host", hashes)
         .distinct()
         .select("host", F.explode("hashes").alias("hash"))
         .groupBy("host", "hash")
         .count()
         .where(F.col("count") > limits.line_documents)
     )
-    hosts = profiles.groupBy("host").agg(F.count_distinct("key").alias("documents"))
+    hosts = profiles.groupBy("host").agg(F.count_distinct("key.content").alias("documents"))
     widespread = F.col("count") > limits.line_share * F.col("documents")
     above_limits = skew_join(frequent, hosts, ["host"]).where(widespread)
     return materialize(above_limits.select("host", "hash"))

@@ -56,6 +56,14 @@ def test_lines_are_counted_by_distinct_document_and_host(spark):
     assert Counter(rows_of(cleaned, "doc_id", "text", "source")) == Counter(expected)
 
 
+def test_exact_copies_do_not_turn_their_text_into_boilerplate(spark):
+    mirrored = [(n, f"Accept all cookies\n{prose(100)}") for n in range(100, 150)]
+    others = [(n, f"Accept all cookies\n{prose(n)}") for n in range(5)]
+    cleaned = clean_documents(documents(spark, mirrored + others))
+    expected = [(n, prose(n)) for n, _ in others] + [(n, prose(100)) for n, _ in mirrored]
+    assert rows_of(cleaned, "doc_id", "text") == expected
+
+
 def test_a_line_must_also_reach_a_share_of_its_host(spark):
     shared = [(n, f"read more\n{prose(n)}", host) for n in range(3) for host in ("small", "large")]
     rows = shared + [(n, prose(n), "large") for n in range(3, 30)]
