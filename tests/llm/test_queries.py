@@ -1,11 +1,13 @@
-"""The ready-made corpus queries give one row per input row, with their promised columns first."""
+"""The ready-made corpus queries: their rows and columns, and their results against SQL."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
-from signalyard.llm import queries
-from tests.llm.support import given_rows
-from tests.support import data_dir, rows_of
+from signalyard.llm import queries, sql
+from signalyard.llm.corpus import SCHEMAS
+from tests.llm.support import given_rows, odd_documents, prose, scrambled_texts
+from tests.support import arrow_table, assert_matches_sql, data_dir, rows_of
 
 LEADING_COLUMNS = {
     queries.line_frequency_quality: (
@@ -26,6 +28,36 @@ LEADING_COLUMNS = {
     ),
     queries.template_decontamination: "doc_id long, contaminated boolean",
 }
+STATED_IN_SQL = {
+    queries.line_frequency_quality: sql.QUALITY_VERDICTS,
+    queries.wildcard_url_filter: sql.URL_VERDICTS,
+    queries.warc_capture_index: sql.CAPTURE_INDEX,
+}
+URL_PIECES = "/ / /. . ? # @ :80 %61 %2F % + É www. example .net .ORG /en/ /fr/ casino .exe".split()
+
+
+@pytest.fixture(scope="module")
+def odd_tables(tmp_path_factory) -> str:
+    """The smallest given tables, with made-up odd documents, broken URLs and repeated pages."""
+    lines = ["Home | About\n", "PAGE 12\n", "page 99!\n", "---\n", "\n", f"{prose(0, 12)}\n", "word "]
+    templated = [(n, text, "shop") for n, text in enumerate(scrambled_texts(lines, 40, 6), 10_000)]
+    urls = [None, "", "no scheme", *(f"s://{rest}" for rest in scrambled_texts(URL_PIECES, 3_000, 5))]
+    payloads = [None, "", "é" * 49, "é" * 50, prose(1)]
+    pages = [(n, url, payloads[n % len(payloads)]) for n, url in enumerate(urls, 10_000)]
+    added = {
+        "documents": [(n, text, None, host, None) for n, text, host in odd_documents() + templated],
+        "pages": [*pages, *pages[:10], (None, "s://a.net/", prose(1))],
+    }
+    folder = tmp_path_factory.mktemp("odd")
+    for name, rows in added.items():
+        given = given_rows(name, *StructType.fromDDL(SCHEMAS[name]).names)
+        pq.write_table(arrow_table(given + rows, SCHEMAS[name]), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(spark, odd_tables, query):
+    assert_matches_sql(query(spark, odd_tables), STATED_IN_SQL[query], odd_tables)
 
 
 @pytest.mark.parametrize("query", LEADING_COLUMNS, ids=lambda query: query.__name__)
