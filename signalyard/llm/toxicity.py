@@ -2,11 +2,13 @@
 
 A few words make a long text toxic, so over all words the nearest texts are merely those of the same
 language and topic. As usual for nearest-neighbour text classifiers (Yang and Pedersen, 1997), the
-vectors therefore span the terms whose use differs between the two labels.
+vectors therefore span the terms whose use differs between the two labels. Terms are words and their
+stems, so that in any language the inflected forms of an insult vouch for each other. All other words
+are pooled into one last term, which tells a stray use in a long text from a text full of them.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -26,6 +28,8 @@ _EVIDENCE = "evidence array<struct<example_id bigint, toxic int, similarity doub
 _SEARCH_SLICE_BYTES = 128 << 10
 # Keeps the vote of an example at distance 0 finite.
 _DISTANCE_OFFSET = 0.1
+_NO_TERM = -1
+_STEM_MARK = "*"
 
 
 @dataclass(frozen=True)
@@ -35,13 +39,15 @@ class ToxicitySettings:
     ``max_examples`` bounds the seeded sample of labelled rows, and ``max_terms`` the vocabulary;
     their product bounds the postings of the index that every task gets. A term needs a
     log-likelihood ratio between the labels of ``min_keyness``, by default twice the logarithm of
-    the number of terms, which chance alone seldom reaches.
+    the number of terms, which chance alone seldom reaches. A word's stems are its first letters, as
+    many as each of the ``stem_lengths``.
     """
 
     neighbours: int = 10
     max_examples: int = 20_000
     max_terms: int = 1_000
     min_keyness: float | None = None
+    stem_lengths: Sequence[int] = (5, 6, 7)
     seed: int = 0
 
 
@@ -62,7 +68,7 @@ def score_toxicity(
     """
     examples = _sample_examples(docs, labels, settings)
     vocabulary = _select_terms(examples, settings)
-    count_terms = partial(_count_terms, vocabulary)
+    count_terms = partial(_count_terms, vocabulary, settings.stem_lengths)
     counted = materialize(annotate(docs.select("doc_id", whole_text()), "text", count_terms, _COUNTS))
     examples = materialize(annotate(examples, "text", count_terms, _COUNTS))
 
@@ -97,8 +103,9 @@ def _sample_examples(docs: DataFrame, labels: DataFrame, settings: ToxicitySetti
 
 def _select_terms(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
     """The terms that lean most to either label, by Dunning's log-likelihood ratio."""
+    distinct_terms = partial(_distinct_terms, settings.stem_lengths)
     uses, totals = materialize_measured(
-        annotate(examples, "text", _distinct_terms, "terms array<string>")
+        annotate(examples, "text", distinct_terms, "terms array<string>")
         .select("toxic", F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")),
@@ -117,15 +124,30 @@ def _select_terms(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
     keyness = surprise("toxic") + surprise("clean")
     least = 2 * math.log(totals["terms"]) if settings.min_keyness is None else settings.min_keyness
     best = uses.where(keyness >= least).orderBy(keyness.desc(), "term").limit(settings.max_terms)
-    return pa.array([row.term for row in best.collect()], pa.string())
+    return pa.array(_most_specific(best.collect(), settings.stem_lengths), pa.string())
+
+
+def _most_specific(uses: Sequence[tuple[str, int, int]], stem_lengths: Sequence[int]) -> list[str]:
+    """The terms of ``(term, toxic, clean)``, but no stem that a longer form fully accounts for.
+
+    Such a stem has no evidence of its own, and would only catch harmless words that start alike.
+    """
+    accounted_for = {
+        (stem, *counts)
+        for term, *counts in uses
+        for length in stem_lengths
+        if (stem := term[:length] + _STEM_MARK) != term
+    }
+    return [term for term, *counts in uses if (term, *counts) not in accounted_for]
 
 
 def _inverse_frequencies(counted: DataFrame, term_count: int) -> np.ndarray:
+    """The smoothed weight of each term, and 1 for the pooled one, as for a word of every text."""
     frequencies = np.zeros(term_count)
-    uses = counted.select(F.explode("counts.term").alias("term"))
+    uses = counted.select(F.explode("counts.term").alias("term")).where(F.col("term") < term_count)
     for term, documents in uses.groupBy("term").count().collect():
         frequencies[term] = documents
-    return 1 + np.log((1 + counted.count()) / (1 + frequencies))
+    return np.append(1 + np.log((1 + counted.count()) / (1 + frequencies)), 1.0)
 
 
 def _rate_without_terms(sample: pa.Table) -> float:
@@ -165,22 +187,42 @@ def _fit_calibration(votes: np.ndarray, toxic: np.ndarray) -> Callable[[Column],
     return lambda vote: 1 / (1 + F.exp(-(slope * vote + intercept)))
 
 
-def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    return split_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " "))
+def _terms(stem_lengths: Sequence[int], texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The different terms in ``texts``, a column of their numbers per word, and each word's row."""
+    letters = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " ")
+    words, rows = split_words(letters)
+    encoded = words.dictionary_encode()
+    forms = [encoded.dictionary, *(_stems(encoded.dictionary, length) for length in stem_lengths)]
+    terms = pa.concat_arrays(forms).dictionary_encode()
+    codes = terms.indices.fill_null(_NO_TERM).to_numpy().reshape(len(forms), len(encoded.dictionary))
+    return terms.dictionary, codes[:, encoded.indices.to_numpy()], rows
+
+
+def _stems(words: pa.Array, length: int) -> pa.Array:
+    """The first ``length`` letters of each word, marked as a stem; null for a shorter word."""
+    stems = pc.utf8_rpad(pc.utf8_slice_codeunits(words, 0, length), length + 1, _STEM_MARK)
+    return pc.if_else(pc.greater_equal(pc.utf8_length(words), length), stems, None)
+
+
+def _tally(rows: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different pairs of row and term number, ascending, and how often each occurs."""
+    pairs, counts = np.unique((rows << 32 | codes)[codes != _NO_TERM], return_counts=True)
+    return *np.divmod(pairs, 1 << 32), counts
 
 
-def _distinct_terms(texts: pa.Array) -> list[pa.Array]:
-    terms, rows = _terms(texts)
-    encoded = terms.dictionary_encode()
-    rows, codes = np.divmod(np.unique(rows << 32 | encoded.indices.to_numpy()), 1 << 32)
-    return [group_by_row(encoded.dictionary.take(codes), rows, len(texts))]
+def _distinct_terms(stem_lengths: Sequence[int], texts: pa.Array) -> list[pa.Array]:
+    terms, codes, rows = _terms(stem_lengths, texts)
+    rows, codes, _ = _tally(rows, codes)
+    return [group_by_row(terms.take(codes), rows, len(texts))]
 
 
-def _count_terms(vocabulary: pa.Array, texts: pa.Array) -> list[pa.Array]:
-    terms, rows = _terms(texts)
-    codes = pc.index_in(terms, vocabulary).fill_null(-1).to_numpy()
-    pairs, counts = np.unique((rows << 32 | codes)[codes >= 0], return_counts=True)
-    rows, codes = np.divmod(pairs, 1 << 32)
+def _count_terms(vocabulary: pa.Array, stem_lengths: Sequence[int], texts: pa.Array) -> list[pa.Array]:
+    """Each text's counts of the ``vocabulary`` and, if it has any, the count of its other words."""
+    terms, codes, rows = _terms(stem_lengths, texts)
+    codes = np.append(pc.index_in(terms, vocabulary).fill_null(_NO_TERM), _NO_TERM)[codes]
+    known = (codes != _NO_TERM).any(axis=0)
+    codes[0, ~known & np.isin(rows, rows[known])] = len(vocabulary)
+    rows, codes, counts = _tally(rows, codes)
     entries = pa.StructArray.from_arrays([codes, counts], ["term", "count"])
     return [group_by_row(entries, rows, len(texts))]
 

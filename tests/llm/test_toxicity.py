@@ -84,6 +84,15 @@ def test_odd_rows_and_labels_get_scores(spark):
     assert {row.doc_id for row in scored if row.score >= 0.5} == {*range(30), 500}
 
 
+def test_an_unseen_form_of_an_insult_is_known_by_its_stem(spark):
+    # The insult and its endings are made up for the test; no form occurs twice.
+    taught = [(n, f"{prose(n)} {f'dunderhead{prose(n + 1000, 1)}' * (n < 30)}") for n in range(120)]
+    docs = documents(spark, [*taught, (500, "What dunderheadedness!"), (501, "Dundee in autumn")])
+    labels = frame(spark, [(n, int(n < 30)) for n in range(120)], LABELS)
+    flagged = score_toxicity(docs, labels).where("doc_id >= 500 AND score >= 0.5")
+    assert [row.doc_id for row in flagged.collect()] == [500]
+
+
 def test_without_labels_or_documents(spark):
     labels = frame(spark, [], LABELS)
     assert score_toxicity(documents(spark, [(1, "any")]), labels).collect() == [(1, 0.0, [])]
