@@ -8,7 +8,7 @@ are pooled into one last term, which tells a stray use in a long text from a tex
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -143,9 +143,17 @@ def _most_specific(uses: Sequence[tuple[str, int, int]], stem_lengths: Sequence[
 
 def _inverse_frequencies(counted: DataFrame, term_count: int) -> np.ndarray:
     """The smoothed weight of each term, and 1 for the pooled one, as for a word of every text."""
+
+    def tally_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        documents = np.zeros(term_count + 1, np.int64)
+        for batch in batches:
+            documents += np.bincount(batch["counts"].flatten().field("term"), None, len(documents))
+        used = np.flatnonzero(documents[:term_count])
+        yield pa.record_batch({"term": used, "documents": documents[used]})
+
+    tallies = counted.select("counts").mapInArrow(tally_task, "term bigint, documents bigint")
     frequencies = np.zeros(term_count)
-    uses = counted.select(F.explode("counts.term").alias("term")).where(F.col("term") < term_count)
-    for term, documents in uses.groupBy("term").count().collect():
+    for term, documents in tallies.groupBy("term").sum("documents").collect():
         frequencies[term] = documents
     return np.append(1 + np.log((1 + counted.count()) / (1 + frequencies)), 1.0)
 
