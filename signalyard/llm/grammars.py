@@ -6,7 +6,9 @@ by means of a state merging method", 1994).
 """
 
 import math
+import pickle
 import string
+import zlib
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from os.path import commonprefix
@@ -125,12 +127,30 @@ class FormatAutomaton:
                     self._bits[number, codes] = bits - math.log2(len(codes))
                     self._next[number, codes] = states.index(state.children[symbol])
 
+    def to_bytes(self) -> bytes:
+        """The automaton's tables without its class, which executors need not be able to import."""
+        return zlib.compress(pickle.dumps(vars(self)))
+
+    @classmethod
+    def from_bytes(cls, packed: bytes) -> "FormatAutomaton":
+        automaton = cls.__new__(cls)
+        vars(automaton).update(pickle.loads(zlib.decompress(packed)))
+        return automaton
+
     def log_likelihood(self, strings: np.ndarray) -> np.ndarray:
         """The binary logarithm of the probability of each row of character codes."""
+        result = np.full(len(strings), -np.inf)
         if strings.shape[1] not in self.lengths:
-            return np.full(len(strings), -np.inf)
+            return result
+        rows = np.arange(len(strings))
         states, bits = np.zeros(len(strings), np.int32), np.zeros(len(strings))
-        for codes in strings.T:
+        for column in strings.T:
+            codes = column[rows]
             bits += self._bits[states, codes]
-            states = self._next[states, codes]
-        return bits + self._end_bits[states]
+            # Most strings are impossible within a few characters, and need no further steps.
+            alive = np.isfinite(bits)
+            rows, states, bits = rows[alive], self._next[states, codes][alive], bits[alive]
+            if not len(rows):
+                break
+        result[rows] = bits + self._end_bits[states]
+        return result

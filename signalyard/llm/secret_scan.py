@@ -2,23 +2,24 @@
 
 The texts are read once, for the rules' matches and for all candidates: the long runs of token
 characters. A candidate is reported if some learned format explains it much better than ordinary
-text does.
+text does. Formats grow in number with the corpus, so they stay in a table, and blocks of them meet
+blocks of candidates in a join on length.
 """
 
 import re
 import string
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalyard.functions.text import first_case
-from signalyard.llm.batches import annotate, group_by_row, whole_text
+from signalyard.llm.batches import SLICE_BYTES, annotate, slices, whole_text
 from signalyard.llm.grammars import ASCII, FormatAutomaton
 from signalyard.llm.spans import SPAN_FIELDS, SPANS
 from signalyard.operators.ordered import top_rows
@@ -29,7 +30,10 @@ KINDS = (*BASE_KINDS, "learned")
 MIN_CANDIDATE_LENGTH = 16
 
 _SCANNED = f"ruled {SPANS}, secrets array<string>, candidates array<struct<start int, value string>>"
-_LEARNED = "learned array<struct<start int, end int, format string, bits double>>"
+_FITTED = "lengths array<int>, automaton binary"
+_CANDIDATE_BLOCK = "length bigint, rows array<bigint>, starts array<int>, characters binary"
+_HITS = "row bigint, start int, end int, format string, bits double"
+_FORMATS_PER_BLOCK = 64
 
 _TOKEN = "[A-Za-z0-9+/_.=-]"
 _ASSIGNMENT = re.compile(
@@ -56,16 +60,15 @@ _PRIOR_OBSERVATIONS = 10_000
 class SecretSettings:
     """How formats are learned and applied.
 
-    The ``max_formats`` best attested formats with at least ``min_examples`` different credentials
-    are learned, each from a fixed sample of at most ``max_examples`` of up to ``max_example_length``
-    characters. A candidate must be ``2 ** min_bits`` times likelier under one than as ordinary text.
+    Every format with at least ``min_examples`` different credentials is learned, from a fixed
+    sample of at most ``max_examples`` of up to ``max_example_length`` characters. A candidate must
+    be ``2 ** min_bits`` times likelier under one than as ordinary text.
     """
 
     min_bits: float = 16.0
     min_examples: int = 20
     max_examples: int = 200
     max_example_length: int = 512
-    max_formats: int = 100
 
 
 def find_secrets(
@@ -84,22 +87,20 @@ def find_secrets(
     null or with other than token characters are ignored, and repeated ones count once. Null ids and
     repeated rows pass through, other columns are ignored, and no rows give no rows.
     """
-    scanned = materialize(
-        annotate(docs.select("doc_id", whole_text()), "text", _scan_texts, _SCANNED)
-    )
+    scanned = annotate(docs.select("doc_id", whole_text()), "text", _scan_texts, _SCANNED)
+    scanned = materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
     found = scanned.select(F.explode("secrets").alias("value"))
     labelled = found.select(_format_name(F.col("value")).alias("format"), "value")
     if credentials is not None:
         labelled = labelled.unionByName(credentials.select("format", "value"))
 
-    formats = learn_formats(labelled, settings)
-    score = partial(_score, formats, _ordinary_text(scanned), settings.min_bits)
-    scored = annotate(scanned.drop("secrets"), "candidates", score, _LEARNED)
+    learned = _learned_spans(scanned, learn_formats(labelled, settings), settings.min_bits)
+    scored = scanned.join(learned, "row", "left").withColumn("learned", F.ifnull("learned", F.array()))
     return scored.select("doc_id", _all_spans().alias("spans"), "learned")
 
 
-def learn_formats(credentials: DataFrame, settings: SecretSettings) -> dict[str, FormatAutomaton]:
-    """One automaton per ``format`` of the labelled ``credentials``, from a bounded sample."""
+def learn_formats(credentials: DataFrame, settings: SecretSettings) -> DataFrame:
+    """``(format, lengths, automaton)`` per format of ``credentials``, each from a bounded sample."""
     usable = F.col("value").rlike(rf"\A{_TOKEN}{{1,{settings.max_example_length}}}\z")
     different = credentials.select("format", "value").dropna().where(usable).distinct()
     sample = top_rows(different, [F.xxhash64("value")], settings.max_examples, ["format"])
@@ -107,10 +108,13 @@ def learn_formats(credentials: DataFrame, settings: SecretSettings) -> dict[str,
         sample.groupBy("format")
         .agg(F.collect_list("value").alias("examples"))
         .where(F.size("examples") >= settings.min_examples)
-        .orderBy(F.size("examples").desc(), "format")
-        .limit(settings.max_formats)
     )
-    return {name: FormatAutomaton(examples) for name, examples in formats.collect()}
+    return annotate(formats, "examples", _fit, _FITTED)
+
+
+def _fit(samples: pa.Array) -> Iterator[tuple]:
+    automata = map(FormatAutomaton, samples.to_pylist())
+    return zip(*((list(each.lengths), each.to_bytes()) for each in automata), strict=True)
 
 
 def _format_name(value: Column) -> Column:
@@ -176,29 +180,65 @@ def _scan(text: str) -> tuple[list, list, list]:
     return spans, [secret for *_, secret in ruled], sorted(candidates)
 
 
+def _learned_spans(scanned: DataFrame, formats: DataFrame, min_bits: float) -> DataFrame:
+    """``(row, learned)``: each reported candidate under its best format, or the first by name."""
+    candidates = scanned.select("row", "candidates").mapInArrow(_candidate_blocks, _CANDIDATE_BLOCK)
+    score = partial(_score, _ordinary_text(scanned), min_bits)
+    hits = candidates.join(_format_blocks(formats), "length").mapInArrow(score, _HITS)
+    best = hits.groupBy("row", "start", "end").agg(
+        F.min_by("format", F.struct(-F.col("bits"), "format")).alias("format"),
+        F.max("bits").alias("bits"),
+    )
+    spans = F.sort_array(F.collect_list(F.struct("start", "end", "format", "bits")))
+    return materialize(best.groupBy("row").agg(spans.alias("learned")))
+
+
+def _format_blocks(formats: DataFrame) -> DataFrame:
+    """``(length, formats)``: all formats that allow a length, in as many rows as they need."""
+    place = F.row_number().over(Window.partitionBy("length").orderBy("format")) - 1
+    return materialize(
+        formats.withColumn("length", F.explode("lengths"))
+        .withColumn("block", F.floor(place / _FORMATS_PER_BLOCK))
+        .groupBy("length", "block")
+        .agg(F.collect_list(F.struct("format", "automaton")).alias("formats"))
+        .drop("block")
+    )
+
+
+def _candidate_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for the candidates of each length in each slice of the scanned rows."""
+    for piece in slices(batches, SLICE_BYTES):
+        starts, values = piece["candidates"].flatten().flatten()
+        rows = piece["row"].take(pc.list_parent_indices(piece["candidates"]))
+        lengths = pc.binary_length(values).to_numpy()
+        for length in np.unique(lengths).tolist():
+            same = np.flatnonzero(lengths == length)
+            yield pa.record_batch(
+                {
+                    "length": [length],
+                    "rows": [rows.take(same).to_numpy()],
+                    "starts": [starts.take(same).to_numpy()],
+                    "characters": ["".join(values.take(same).to_pylist()).encode()],
+                }
+            )
+
+
 def _score(
-    formats: Mapping[str, FormatAutomaton],
-    ordinary: np.ndarray,
-    min_bits: float,
-    candidates: pa.Array,
-) -> list[pa.Array]:
-    """The candidates whose best format beats both models of ordinary text by ``min_bits``."""
-    starts, values = candidates.flatten().flatten()
-    lengths = pc.binary_length(values).to_numpy()
-    best, bits = np.zeros(len(values), np.int64), np.full(len(values), -np.inf)
-    for length in np.unique(lengths) if formats else ():
-        same = np.flatnonzero(lengths == length)
-        joined = "".join(values.take(same).to_pylist()).encode()
-        strings = np.frombuffer(joined, np.uint8).reshape(len(same), length)
-        as_format = np.array([automaton.log_likelihood(strings) for automaton in formats.values()])
+    ordinary: np.ndarray, min_bits: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each candidate with each format that beats both models of ordinary text by ``min_bits``."""
+    for block in (block for batch in batches for block in batch.to_struct_array()):
+        length = block["length"].as_py()
+        rows, starts = (block[name].values.to_numpy() for name in ("rows", "starts"))
+        strings = np.frombuffer(block["characters"].as_buffer(), np.uint8).reshape(-1, length)
         as_text = ordinary[:, strings[:, :-1], strings[:, 1:]].sum(axis=2).max(axis=0)
         # Like the automata, the models of ordinary text must pay for the first character and the end.
         as_text -= np.log2(len("".join(_GROUPS)) * length * np.e)
-        best[same], bits[same] = as_format.argmax(axis=0), as_format.max(axis=0) - as_text
-    hits = np.flatnonzero(bits >= min_bits)
-    first, names = starts.to_numpy()[hits], pa.array(list(formats), pa.string()).take(best[hits])
-    learned = pa.StructArray.from_arrays(
-        [first, first + lengths[hits], names, bits[hits]], ["start", "end", "format", "bits"]
-    )
-    rows = pc.list_parent_indices(candidates).to_numpy()
-    return [group_by_row(learned, rows[hits], len(candidates))]
+        for fitted in block["formats"].as_py():
+            bits = FormatAutomaton.from_bytes(fitted["automaton"]).log_likelihood(strings) - as_text
+            if len(hits := np.flatnonzero(bits >= min_bits)):
+                first, names = starts[hits], pa.repeat(fitted["format"], len(hits))
+                yield pa.record_batch(
+                    [rows[hits], first, first + length, names, bits[hits]],
+                    ["row", "start", "end", "format", "bits"],
+                )

@@ -98,5 +98,34 @@ def test_formats_are_learned_from_labels_and_from_the_corpus(spark):
     assert [name for *_, name, _ in learned] == ["demo"] * 40 + ["<HEX:32>"] * 40
 
 
+def test_every_format_is_learned_however_many_the_corpus_holds(spark):
+    prefixes = [f"{one}{other}_" for one in "abcde" for other in string.ascii_lowercase]
+    assigned = [
+        " ".join(f"token: {value}" for value in tokens(seed, 40, prefix, string.digits, 30))
+        for seed, prefix in enumerate(prefixes)
+    ]
+    bare = {f"{prefix}<mixed:33>": tokens(500, 1, prefix, string.digits, 30)[0] for prefix in prefixes}
+    # Both labelled formats explain the last token, and the better one sorts after all others.
+    labelled = [("a wide", value) for value in tokens(501, 40, "zz_", "0123456789abcdef", 30)]
+    labelled += [("z narrow", value) for value in tokens(502, 40, "zz_", string.digits, 30)]
+    bare["z narrow"] = tokens(503, 1, "zz_", string.digits, 30)[0]
+    rows = [*enumerate(bare.values()), *((-1, text) for text in assigned)]
+
+    found = find_secrets(documents(spark, rows), frame(spark, labelled, "format string, value string"))
+    learned = found.where("doc_id >= 0").select("doc_id", F.inline("learned")).drop("bits")
+    assert rows_of(learned) == [(number, 0, 33, name) for number, name in enumerate(bare)]
+
+
+def test_rows_with_equal_or_null_ids_keep_their_own_learned_spans(spark):
+    values = tokens(0, 100, "demo_", BASE62, 30) + tokens(1, 100, "demo_", BASE62, 34)
+    labelled = frame(spark, [("demo", value) for value in values], "format string, value string")
+    short, long = tokens(2, 1, "demo_", BASE62, 30)[0], tokens(3, 1, "demo_", BASE62, 34)[0]
+    rows = [(1, short), (1, short), (1, "plain"), (None, f"{long} {short}"), (None, None)]
+    found = find_secrets(documents(spark, rows), labelled).collect()
+    assert Counter((row.doc_id, *(span[:2] for span in row.learned)) for row in found) == Counter(
+        [(1, (0, 35)), (1, (0, 35)), (1,), (None, (0, 39), (40, 75)), (None,)]
+    )
+
+
 def test_no_documents_give_no_rows(spark):
     assert find_secrets(documents(spark, [])).count() == 0
