@@ -1,9 +1,9 @@
 """Finding secrets by fixed rules and by credential formats learned from examples.
 
-The texts are read once, for the rules' matches and for all candidates: the long runs of token
-characters. A candidate is reported if some learned format explains it much better than ordinary
-text does. Formats grow in number with the corpus, so they stay in a table, and blocks of them meet
-blocks of candidates in a join on length.
+The texts are read once, for the rules' matches and for all candidates: the runs of token characters
+that are long enough for some format. A candidate is reported if a learned format explains it much
+better than ordinary text does. Formats grow in number with the corpus, so they stay in a table, and
+blocks of them meet blocks of candidates in a join on length.
 """
 
 import re
@@ -27,7 +27,6 @@ from signalyard.scratch import materialize
 
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "learned")
-MIN_CANDIDATE_LENGTH = 16
 
 _SCANNED = f"ruled {SPANS}, secrets array<string>, candidates array<struct<start int, value string>>"
 _FITTED = "lengths array<int>, automaton binary"
@@ -41,7 +40,6 @@ _ASSIGNMENT = re.compile(
 )
 _MIN_ASSIGNED_LENGTH = 12
 _BARE_RULES = {"access": re.compile("AKIA[A-Z0-9]{14,}"), "hex": re.compile("[0-9a-f]{16,}")}
-_LONG_RUN = re.compile(f"{_TOKEN}{{{MIN_CANDIDATE_LENGTH},}}")
 # A token may be a whole run, the value in "name=value", or a step of a path or a dotted name.
 _RUN_PARTS = tuple(map(re.compile, (r"[^.].*[^.]", r"[^=.](?:[^=]*[^=.])?", r"[^=/.]+")))
 
@@ -87,7 +85,8 @@ def find_secrets(
     null or with other than token characters are ignored, and repeated ones count once. Null ids and
     repeated rows pass through, other columns are ignored, and no rows give no rows.
     """
-    scanned = annotate(docs.select("doc_id", whole_text()), "text", _scan_texts, _SCANNED)
+    scan = partial(_scan_texts, _shortest_format(credentials, settings))
+    scanned = annotate(docs.select("doc_id", whole_text()), "text", scan, _SCANNED)
     scanned = materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
     found = scanned.select(F.explode("secrets").alias("value"))
     labelled = found.select(_format_name(F.col("value")).alias("format"), "value")
@@ -101,15 +100,27 @@ def find_secrets(
 
 def learn_formats(credentials: DataFrame, settings: SecretSettings) -> DataFrame:
     """``(format, lengths, automaton)`` per format of ``credentials``, each from a bounded sample."""
+    return annotate(_sample_formats(credentials, settings), "examples", _fit, _FITTED)
+
+
+def _sample_formats(credentials: DataFrame, settings: SecretSettings) -> DataFrame:
+    """``(format, examples)`` for the formats that have enough different credentials."""
     usable = F.col("value").rlike(rf"\A{_TOKEN}{{1,{settings.max_example_length}}}\z")
     different = credentials.select("format", "value").dropna().where(usable).distinct()
     sample = top_rows(different, [F.xxhash64("value")], settings.max_examples, ["format"])
-    formats = (
+    return (
         sample.groupBy("format")
         .agg(F.collect_list("value").alias("examples"))
         .where(F.size("examples") >= settings.min_examples)
     )
-    return annotate(formats, "examples", _fit, _FITTED)
+
+
+def _shortest_format(credentials: DataFrame | None, settings: SecretSettings) -> int:
+    """The least length that a format can have, whether the rules or ``credentials`` teach it."""
+    if credentials is None:
+        return _MIN_ASSIGNED_LENGTH
+    examples = _sample_formats(credentials, settings).select(F.explode("examples").alias("value"))
+    return examples.agg(F.least(F.min(F.length("value")), F.lit(_MIN_ASSIGNED_LENGTH))).first()[0]
 
 
 def _fit(samples: pa.Array) -> Iterator[tuple]:
@@ -160,22 +171,23 @@ def _all_spans() -> Column:
     return F.arrays_zip(*(F.sort_array(both)[name].alias(name) for name in SPAN_FIELDS))
 
 
-def _scan_texts(texts: pa.Array) -> Iterator[tuple]:
-    return zip(*map(_scan, texts.to_pylist()), strict=True)
+def _scan_texts(shortest: int, texts: pa.Array) -> Iterator[tuple]:
+    long_run = re.compile(f"{_TOKEN}{{{shortest},}}")
+    return zip(*(_scan(text, long_run, shortest) for text in texts.to_pylist()), strict=True)
 
 
-def _scan(text: str) -> tuple[list, list, list]:
+def _scan(text: str, long_run: re.Pattern, shortest: int) -> tuple[list, list, list]:
     """The rules' spans, the secrets in them, and the candidates with their places."""
     assignments = _ASSIGNMENT.finditer(text) if "=" in text or ":" in text else ()
     ruled = [
         ("assign", match, match[1]) for match in assignments if len(match[1]) >= _MIN_ASSIGNED_LENGTH
     ]
     candidates = set()
-    for run in _LONG_RUN.finditer(text):
+    for run in long_run.finditer(text):
         for kind, rule in _BARE_RULES.items():
             ruled += ((kind, match, match[0]) for match in rule.finditer(text, *run.span()))
         parts = (part for pattern in _RUN_PARTS for part in pattern.finditer(text, *run.span()))
-        candidates.update((p.start(), p[0]) for p in parts if len(p[0]) >= MIN_CANDIDATE_LENGTH)
+        candidates.update((p.start(), p[0]) for p in parts if len(p[0]) >= shortest)
     spans = [(kind, *match.span()) for kind, match, _ in ruled]
     return spans, [secret for *_, secret in ruled], sorted(candidates)
 

@@ -10,6 +10,7 @@ import string
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from signalyard.llm.grammars import FormatAutomaton, merge_states, prefix_tree
@@ -127,5 +128,21 @@ def test_rows_with_equal_or_null_ids_keep_their_own_learned_spans(spark):
     )
 
 
+@pytest.mark.parametrize("length", [12, 15])
+def test_short_assigned_secrets_are_known_without_a_cue(spark, length):
+    bare, *assigned = tokens(0, 101, "zq_", BASE62, length - 3)
+    texts = [f"see {bare}.", "internationally acknowledged", *(f"token: {each}" for each in assigned)]
+    found = find_secrets(documents(spark, list(enumerate(texts)))).where("doc_id < 2")
+    learned = found.select("doc_id", F.inline("learned")).drop("bits")
+    assert rows_of(learned) == [(0, 4, 4 + length, f"zq_<mixed:{length}>")]
+
+
+def test_a_labelled_format_may_be_shorter_than_any_rule_allows(spark):
+    bare, *known = tokens(0, 101, "k9_Q", BASE62, 5)
+    labelled = frame(spark, [("pin", value) for value in known], "format string, value string")
+    found = find_secrets(documents(spark, [(1, f"see {bare} somewhere")]), labelled)
+    assert rows_of(found.select(F.inline("learned")).drop("bits")) == [(4, 13, "pin")]
+
+
 def test_no_documents_give_no_rows(spark):
     assert find_secrets(documents(spark, [])).count() == 0
