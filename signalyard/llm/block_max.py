@@ -41,7 +41,10 @@ class Vectors(NamedTuple):
 
 
 class BlockMaxIndex:
-    """The postings of unit vectors with positive weights, laid out by term and block."""
+    """The postings of unit vectors with positive weights, laid out by term and block.
+
+    Only the cells of term and block that have postings are stored, so rare terms take little room.
+    """
 
     def __init__(self, examples: Vectors, term_count: int, block_size: int = 64):
         if len(examples.lengths) > MAX_EXAMPLES:
@@ -56,9 +59,10 @@ class BlockMaxIndex:
         cells = examples.terms * self.block_count + blocks
         order = np.argsort(cells, kind="stable")
         self._slots, self._weights = slots[order].astype(np.int32), examples.weights[order]
-        self._starts = np.searchsorted(cells[order], np.arange(term_count * self.block_count + 1))
-        self._maxima = np.zeros((term_count, self.block_count))
-        np.maximum.at(self._maxima, (examples.terms, blocks), examples.weights)
+        self._cells, starts = np.unique(cells[order], return_index=True)
+        self._starts = np.append(starts, len(cells))
+        self._maxima = np.maximum.reduceat(self._weights, starts)
+        self._first_cells = np.searchsorted(self._cells, np.arange(term_count + 1) * self.block_count)
 
     def nearest(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """``(query, example, cosine)`` for each query's ``k`` nearest examples, nearest first.
@@ -67,8 +71,7 @@ class BlockMaxIndex:
         """
         asking = np.flatnonzero(queries.lengths)
         best = np.zeros((len(asking), k), np.int64)
-        reach = queries.weights[:, None] * self._maxima[queries.terms]
-        bounds = np.add.reduceat(reach, queries.offsets[asking]) if len(asking) else reach
+        bounds = self._bounds(queries, asking)
         active = np.arange(len(asking))
         for blocks in np.argsort(-bounds, axis=1).T:
             bound = np.ceil(bounds[active, blocks[active]] * _SIMILARITY_UNIT)
@@ -89,14 +92,26 @@ class BlockMaxIndex:
         entries = ranges(queries.offsets[rows], lengths)
         owners = np.repeat(np.arange(len(rows)), lengths)
         cells = queries.terms[entries] * self.block_count + blocks[owners]
-        sizes = self._starts[cells + 1] - self._starts[cells]
-        postings = ranges(self._starts[cells], sizes)
+        starts, ends = self._starts[np.searchsorted(self._cells, [cells, cells + 1])]
+        sizes = ends - starts
+        postings = ranges(starts, sizes)
         products = np.repeat(queries.weights[entries], sizes) * self._weights[postings]
         targets = np.repeat(owners * self.block_size, sizes) + self._slots[postings]
         cosines = np.bincount(targets, products, len(rows) * self.block_size)
         fixed = np.rint(cosines * _SIMILARITY_UNIT).astype(np.int64).reshape(len(rows), -1)
         return fixed << _NUMBER_BITS | MAX_EXAMPLES - self._members[blocks]
 
+    def _bounds(self, queries: Vectors, asking: np.ndarray) -> np.ndarray:
+        """The greatest cosine that each block can hold for ``asking``, the queries with a term."""
+        firsts = self._first_cells[queries.terms]
+        sizes = self._first_cells[queries.terms + 1] - firsts
+        cells = ranges(firsts, sizes)
+        owners = np.repeat(np.arange(len(asking)), queries.lengths[asking])
+        targets = np.repeat(owners * self.block_count, sizes) + self._cells[cells] % self.block_count
+        reach = np.repeat(queries.weights, sizes) * self._maxima[cells]
+        bounds = np.bincount(targets, reach, len(asking) * self.block_count)
+        return bounds.reshape(len(asking), self.block_count)
+
 
 def _similar_first(examples: Vectors) -> np.ndarray:
     """The examples with a term, by heaviest term and its weight, which keeps block bounds tight."""

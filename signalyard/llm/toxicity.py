@@ -36,8 +36,8 @@ _STEM_MARK = "*"
 class ToxicitySettings:
     """How the classifier is fitted.
 
-    ``max_examples`` bounds the seeded sample of labelled rows, and ``max_terms`` the vocabulary;
-    their product bounds the postings of the index that every task gets. A term needs a
+    ``max_examples`` bounds the seeded sample of labelled rows, whose words in turn bound the
+    vocabulary and the postings of the index that every task gets. Every term is kept that has a
     log-likelihood ratio between the labels of ``min_keyness``, by default twice the logarithm of
     the number of terms, which chance alone seldom reaches. A word's stems are its first letters, as
     many as each of the ``stem_lengths``.
@@ -45,7 +45,6 @@ class ToxicitySettings:
 
     neighbours: int = 10
     max_examples: int = 20_000
-    max_terms: int = 1_000
     min_keyness: float | None = None
     stem_lengths: Sequence[int] = (5, 6, 7)
     seed: int = 0
@@ -102,7 +101,7 @@ def _sample_examples(docs: DataFrame, labels: DataFrame, settings: ToxicitySetti
 
 
 def _select_terms(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
-    """The terms that lean most to either label, by Dunning's log-likelihood ratio."""
+    """All terms that lean significantly to either label, by Dunning's log-likelihood ratio."""
     distinct_terms = partial(_distinct_terms, settings.stem_lengths)
     uses, totals = materialize_measured(
         annotate(examples, "text", distinct_terms, "terms array<string>")
@@ -123,8 +122,8 @@ def _select_terms(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
 
     keyness = surprise("toxic") + surprise("clean")
     least = 2 * math.log(totals["terms"]) if settings.min_keyness is None else settings.min_keyness
-    best = uses.where(keyness >= least).orderBy(keyness.desc(), "term").limit(settings.max_terms)
-    return pa.array(_most_specific(best.collect(), settings.stem_lengths), pa.string())
+    telling = uses.where(keyness >= least).orderBy(keyness.desc(), "term")
+    return pa.array(_most_specific(telling.collect(), settings.stem_lengths), pa.string())
 
 
 def _most_specific(uses: Sequence[tuple[str, int, int]], stem_lengths: Sequence[int]) -> list[str]:

@@ -1,6 +1,7 @@
 """The block-max search against brute force, and the classifier on held-out labels."""
 
 import math
+import pickle
 from collections import Counter
 
 import numpy as np
@@ -50,6 +51,12 @@ def test_most_blocks_are_never_scored(monkeypatch):
     assert 0 < sum(scored) < 0.5 * 100 * index.block_count
 
 
+def test_the_index_grows_with_its_postings_and_not_with_terms_times_blocks():
+    terms = np.arange(20_000)
+    examples = Vectors(np.arange(len(terms) + 1), terms, np.ones(len(terms)))
+    assert len(pickle.dumps(BlockMaxIndex(examples, len(terms)))) < 100 * len(terms)
+
+
 def test_evidence_is_the_tf_idf_cosine_with_frequencies_of_all_documents(spark):
     texts = {1: "red red fox", 2: "blue fox", 3: "Red, blue; owl!", 4: "fox owl", 5: "fox"}
     labels = frame(spark, [(1, 1), (2, 0), (4, 0)], LABELS)
@@ -93,6 +100,18 @@ def test_an_unseen_form_of_an_insult_is_known_by_its_stem(spark):
     assert [row.doc_id for row in flagged.collect()] == [500]
 
 
+def test_every_significant_term_counts_however_many_there_are(spark):
+    # The insults are made up for the test; each is in 20 toxic texts and in no clean one.
+    insults = [f"x{number:03x}" for number in range(1500)]
+    toxic = [f"{' '.join(insults[n % 30 :: 30])} {prose(n, 1)}" for n in range(600)]
+    taught = list(enumerate(toxic + [prose(n, 30) for n in range(600, 1200)]))
+    docs = documents(spark, [*taught, *enumerate(insults, 5000), (9000, prose(9000))])
+    labels = frame(spark, [(n, int(n < 600)) for n, _ in taught], LABELS)
+    flagged = score_toxicity(docs, labels).where("doc_id >= 5000 AND score >= 0.5").collect()
+    assert sorted(row.doc_id for row in flagged) == list(range(5000, 6500))
+    assert all(row.evidence for row in flagged)
+
+
 def test_without_labels_or_documents(spark):
     labels = frame(spark, [], LABELS)
     assert score_toxicity(documents(spark, [(1, "any")]), labels).collect() == [(1, 0.0, [])]
