@@ -109,8 +109,9 @@ class BatchFolderWriter:
             return
         due = held.scan().where("due").drop("due")
         self.folders.publish(due, held.commit_id())
-        for shown in first_lines(due).orderBy("batch_ms", "rank").toLocalIterator():
-            log.info("batch %d: %s", shown.batch_ms, shown.line)
+        if log.isEnabledFor(logging.INFO):
+            for shown in first_lines(due).orderBy("batch_ms", "rank").toLocalIterator():
+                log.info("batch %d: %s", shown.batch_ms, shown.line)
 
 
 def keep_rankings(

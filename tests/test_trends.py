@@ -1,5 +1,6 @@
 """Batch folders, their poller and the live ranking. All posts are made up for the tests."""
 
+import logging
 import random
 from collections import Counter
 from functools import partial
@@ -33,6 +34,19 @@ def test_a_late_message_has_its_folder_ranked_anew(spark, feed, namespace, tmp_p
     assert rows_of(poll()) == rows_of(poll()) == [(1, "#b", 4), (2, "#a", 2)]
 
 
+def test_first_lines_are_fetched_only_for_a_log_that_shows_them(
+    spark, feed, tmp_path, monkeypatch, caplog
+):
+    writer = BatchFolderWriter(spark, f"{tmp_path}/out/counts")
+    with caplog.at_level(logging.INFO, "signalyard"):
+        feed(writer.start, "post_messages", [post(0, *"abcdefghijkl"), post(6, "m")])
+    assert caplog.messages == [f"batch {FIRST_BATCH_MS}: #{tag} 1" for tag in "abcdefghij"]
+    monkeypatch.delattr("signalyard.streaming.hashtags.first_lines")
+    with caplog.at_level(logging.WARNING, "signalyard"):
+        feed(writer.start, "post_messages", [post(11, "n")])
+    assert lines_in(tmp_path / f"out/counts-{FIRST_BATCH_MS + 5000}") == ["#m 1"]
+
+
 def test_an_interrupted_release_is_finished_and_counted_once(spark, namespace, tmp_path, monkeypatch):
     folders, rename = BatchFolders(spark, f"{tmp_path}/counts"), FileSystem.publish
     counts = frame(spark, [(5000, "#a", 1), (10_000, "#a\n", 2)], COUNTS)
