@@ -65,3 +65,17 @@ def group_by_row(values: pa.Array, rows: np.ndarray, row_count: int) -> pa.ListA
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The integers of all ranges ``[start, start + length)``, one range after the other."""
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+
+
+def list_lengths(lists: pa.Array) -> np.ndarray:
+    return pc.list_value_length(lists).to_numpy().astype(np.int64)
+
+
+def pairs_within(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pair the entries of two columns of lists, of the lengths ``left`` and ``right``, row by row.
+
+    Returns each pair's row and the places of its entries in the flattened columns.
+    """
+    rows = np.repeat(np.arange(len(left)), left)
+    ones = np.repeat(np.arange(len(rows)), right[rows])
+    return rows[ones], ones, ranges((np.cumsum(right) - right)[rows], right[rows])
