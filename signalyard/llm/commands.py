@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from signalyard.llm import spans
 from signalyard.llm.capture_index import capture_histories
+from signalyard.llm.conversations import audit_repairs, edited_turns, repair_conversations
 from signalyard.llm.decontamination import drop_contaminated
+from signalyard.llm.divergence import DivergenceSettings, audit_sources
 from signalyard.llm.line_quality import clean_documents
+from signalyard.llm.minhash import SimilaritySettings, drop_similar_documents
 from signalyard.llm.mixing import Mixture, fixed_weights, mix_documents
 from signalyard.llm.personal_data import find_personal_data
 from signalyard.llm.secret_scan import find_secrets
@@ -17,6 +20,7 @@ from signalyard.llm.token_store import Vocabulary, write_tokens
 from signalyard.llm.toxicity import score_toxicity
 from signalyard.llm.url_filter import BLOCKLIST, GlobRule, judge_urls
 from signalyard.llm.warc import read_captures, write_archives
+from signalyard.scratch import materialize
 
 
 def clean(spark: SparkSession, docs: str, output: str, host: str = "source") -> None:
@@ -93,15 +97,41 @@ def decontaminate(spark: SparkSession, docs: str, benchmark: str, output: str) -
     drop_contaminated(spark.read.parquet(docs), spark.read.parquet(benchmark)).write.parquet(output)
 
 
+def deduplicate_by_overlap(
+    spark: SparkSession, docs: str, output: str, shingle_words: int = 5, percent: int = 80
+) -> None:
+    """Keep the first document of each group whose word shingles overlap by at least a percentage."""
+    settings = SimilaritySettings(shingle_words, percent)
+    drop_similar_documents(spark.read.parquet(docs), settings).write.parquet(output)
+
+
+def compare_sources(
+    spark: SparkSession, docs: str, output: str, min_documents: int = 10, top_terms: int = 10
+) -> None:
+    """Report how far the sources of each language differ, and the terms most typical of each."""
+    settings = DivergenceSettings(min_documents, top_terms=top_terms)
+    audit_sources(spark.read.parquet(docs), settings).write.parquet(output)
+
+
+def repair_chats(spark: SparkSession, turns: str, output: str) -> None:
+    """Make the roles of each conversation alternate; write the edited turns and an audit."""
+    blocks = materialize(repair_conversations(spark.read.parquet(turns)))
+    edited_turns(blocks).write.parquet(f"{output}/turns")
+    audit_repairs(blocks).write.parquet(f"{output}/audit")
+
+
 COMMANDS = (
     filter_urls,
     archive,
     clean,
     deduplicate,
+    deduplicate_by_overlap,
     toxicity,
     redact_personal_data,
     redact_secrets,
     decontaminate,
+    compare_sources,
+    repair_chats,
     mix,
     tokenize,
 )

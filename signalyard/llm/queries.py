@@ -9,7 +9,9 @@ from signalyard.llm import personal_data, secret_scan, spans
 from signalyard.llm.capture_index import capture_histories
 from signalyard.llm.corpus import read_corpus_table
 from signalyard.llm.decontamination import flag_contaminated
+from signalyard.llm.divergence import audit_sources
 from signalyard.llm.line_quality import judge_documents
+from signalyard.llm.minhash import SimilaritySettings, similar_document_groups
 from signalyard.llm.mixing import Mixture, cycling_weights, plan_documents
 from signalyard.llm.simhash import near_duplicate_groups
 from signalyard.llm.token_store import Vocabulary, checksum_tokens, read_tokens, write_tokens
@@ -28,6 +30,7 @@ SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
 MIXTURE = Mixture(cycling_weights([1, 2, 3]), budget=1.0, max_epochs=3)
 HELD_OUT_FOLDS = 5
+SIMILARITY = SimilaritySettings(shingle_words=4, percent=80)
 
 
 def word_vocabulary(folder: str | None = None) -> Vocabulary:
@@ -116,3 +119,13 @@ def template_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
         read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")
     )
     return flag_contaminated(docs, benchmark)
+
+
+def source_divergence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source is from the others of its language, and the terms most typical of it."""
+    return audit_sources(read_corpus_table(spark, data_dir, "documents"))
+
+
+def set_sketch_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of shingles, and its group of documents with nearly the same ones."""
+    return similar_document_groups(read_corpus_table(spark, data_dir, "documents"), SIMILARITY)
