@@ -1,6 +1,6 @@
-"""NumPy routines that run inside tasks, each on a group of rows whose size has been checked.
+"""Routines that run inside tasks, each on a group of rows whose size is checked or bounded.
 
-Their code travels with the task, so executors need NumPy and PyArrow but not this package.
+Their code travels with the task, so executors need NumPy, pandas and PyArrow but not this package.
 """
 
 import sys

@@ -27,10 +27,10 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(list(LINE))
 
 
-def continues(formats: Sequence[LogFormat]) -> Column:
+def continues(formats: Sequence[LogFormat], text: Column | str = "message") -> Column:
     """Whether, by its own format, a line belongs to the event before it."""
     cases = (
-        (F.col("log_host") == each.name, F.col("message").rlike(each.continuation))
+        (F.col("log_host") == each.name, F.rlike(text, F.lit(each.continuation)))
         for each in formats
         if each.continuation
     )
@@ -64,16 +64,16 @@ def line_count() -> Column:
     return F.size("continuations") + 1
 
 
-def first_lines_of(events: DataFrame) -> DataFrame:
-    """``events`` with ``message`` cut back to the text of the first line."""
+def first_line() -> Column:
+    """The ``message`` of a joined event, cut back to the text of its first line."""
     rest = F.length(F.concat_ws("\n", F.lit(""), "continuations.message"))
-    return events.withColumn("message", F.left("message", F.length("message") - rest))
+    return F.left("message", F.length("message") - rest)
 
 
 def split_events(events: DataFrame) -> DataFrame:
     """The lines that ``events`` were joined from."""
     lines = F.array_prepend("continuations", F.struct(*RAW_LINE))
-    return first_lines_of(events).select(*FILE, F.inline(lines))
+    return events.withColumn("message", first_line()).select(*FILE, F.inline(lines))
 
 
 def _gather_continuations(lines: DataFrame, goes_on: Column, block_bytes: int) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalyard.functions.times import utc_day
 from signalyard.jobs.logs import ingest_logs, search_store
 from signalyard.operators.log_analysis import (
     errors_with_readiness,
@@ -28,12 +29,21 @@ from signalyard.presets.routes import ROUTES
 from signalyard.scratch import materialize, scratch_path
 from signalyard.sources.inputs import read_table
 from signalyard.sources.log_indices import list_indices, open_log_store, raw_message
+from signalyard.sources.log_lookups import SEARCHABLE_FIELDS
 from signalyard.streaming.logs import ingest_log_stream
 from signalyard.streaming.records import read_slices, route_to_slices
 from signalyard.streaming.replay import replay
 
 STACK_TRACE_FORMATS = ("kafka-connector", "zookeeper", "cassandra")
 HELD_OUT_EVERY = 5
+# A line whose offset is a multiple of this is ingested after the others.
+LATE_EVERY = 7
+SEARCHES = (
+    ("raw_message", "Timeout refused"),
+    ("raw_message", "QuotaException BLÖCKE"),
+    ("received_from", "ZK"),
+)
+_ORIGIN = ("received_from AS host", "file AS source", "byte_offset")
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,15 +182,50 @@ def log_index_search_job(
     spark: SparkSession, data_dir: str, day: date = date(2025, 1, 19), text: str = "Timeout refused"
 ) -> DataFrame:
     """Ingest all lines; then search the largest index for its own host, and ``day`` for ``text``."""
-    store = ingest_logs(_lines(spark, data_dir), scratch_path(spark, "logs"), LOG_FORMATS)
+    path = scratch_path(spark, "logs")
+    store = ingest_logs(_lines(spark, data_dir), path, LOG_FORMATS, SEARCHABLE_FIELDS)
     largest = list_indices(store).orderBy(F.desc("entries"), "index_name").first()
     index = largest.index_name if largest else ""
     in_index = search_store(store, "received_from", index, index=index)
-    in_day = search_store(store, "raw_message", text, day=day)
+    in_day = search_store(store, "raw_message", text, days=[day])
     hit = ("index_name", "received_from", "file", "byte_offset", "raw_message", "total_hits")
     return in_index.selectExpr("1 AS search_id", *hit).union(in_day.selectExpr("2", *hit))
 
 
+def _timely_and_late(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    lines, is_late = _lines(spark, data_dir), F.col("byte_offset") % LATE_EVERY == 0
+    return lines.where(~is_late), lines.where(is_late)
+
+
+def log_rerun_job(spark: SparkSession, data_dir: str, overlap: date = date(2025, 1, 19)) -> DataFrame:
+    """Ingest all lines in four runs, and give each stored event with the run that last changed it.
+
+    The runs take the timely lines up to and from the day ``overlap``, then the late lines, and then
+    the second part once more.
+    """
+    timely, late = _timely_and_late(spark, data_dir)
+    day, path = utc_day("read_at"), scratch_path(spark, "logs")
+    older, newer = timely.where(day <= overlap), timely.where(day >= overlap)
+    for part in (older, newer, late, newer):
+        store = ingest_logs(part, path, LOG_FORMATS)
+    events = store.scan().select("*", raw_message())
+    return events.selectExpr(*_ORIGIN, "day", "lines", "raw_message", "CAST(run AS int) AS last_run")
+
+
+def log_token_index_job(
+    spark: SparkSession, data_dir: str, searches: Sequence[tuple[str, str]] = SEARCHES
+) -> DataFrame:
+    """Ingest the timely lines and then the late ones; after each run, search the token index."""
+    path, answers = scratch_path(spark, "logs"), []
+    for run, part in enumerate(_timely_and_late(spark, data_dir), 1):
+        store = ingest_logs(part, path, LOG_FORMATS, SEARCHABLE_FIELDS)
+        for number, (field, text) in enumerate(searches, 1):
+            asked = f"{run} AS run", f"{number} AS search_id"
+            hits = search_store(store, field, text)
+            answers.append(hits.selectExpr(*asked, *_ORIGIN, "raw_message", "total_hits"))
+    return reduce(DataFrame.union, answers)
+
+
 def record_routing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream tagged records into daily file sets per route, and read them back."""
     root = scratch_path(spark, "records")

@@ -27,6 +27,7 @@ def _events(condition: str = "true") -> str:
             first(read_at ORDER BY byte_offset) AS read_at,
             count(*)::INT AS lines,
             string_agg(message, chr(10) ORDER BY byte_offset) AS message,
+            list(byte_offset ORDER BY byte_offset) AS offsets,
             last(message ORDER BY byte_offset) FILTER (starts_with(message, 'Caused by:'))
                 AS cause_line
         FROM numbered GROUP BY host, source, event
@@ -50,7 +51,7 @@ def _captured(*shapes: tuple[str, str, str]) -> str:
     return f"{events}, captured AS (SELECT *, CASE {cases} END AS c FROM events)"
 
 
-MULTILINE_EVENTS = f"WITH {_events()} SELECT * EXCLUDE (cause_line) FROM events"
+MULTILINE_EVENTS = f"WITH {_events()} SELECT * EXCLUDE (offsets, cause_line) FROM events"
 
 STORED_EVENTS = f"""
 WITH {_events()}
@@ -191,6 +192,37 @@ SELECT 2, *, count(*) OVER () FROM stored
 WHERE index_name LIKE '%01.19.2025' AND list_has_any({_tokens("raw_message")}, ['timeout', 'refused'])
 """
 
+_TIMELY = "byte_offset % 7 <> 0"
+
+
+def _events_of(condition: str) -> str:
+    return f"(WITH {_events(condition)} FROM events)"
+
+
+EVENTS_AFTER_RERUNS = f"""
+SELECT host, source, byte_offset, {_DAY} AS day, lines, message AS raw_message,
+    CASE WHEN after_second IS NULL THEN 3 WHEN after_first IS NULL THEN 2 ELSE 1 END AS last_run
+FROM {_events_of("true")}
+LEFT JOIN (SELECT host, source, offsets, true AS after_second FROM {_events_of(_TIMELY)})
+    USING (host, source, offsets)
+LEFT JOIN (
+    SELECT host, source, offsets, true AS after_first
+    FROM {_events_of(f"{_TIMELY} AND {_DAY} < '2025-01-20'")}
+) USING (host, source, offsets)
+"""
+
+HITS_AFTER_EACH_RUN = f"""
+SELECT run, search_id, host, source, byte_offset, message AS raw_message,
+    count(*) OVER (PARTITION BY run, search_id) AS total_hits
+FROM (
+    SELECT *, unnest([1, 2, 3]) AS search_id
+    FROM (SELECT 1 AS run, * FROM {_events_of(_TIMELY)} UNION ALL SELECT 2, * FROM {_events_of("true")})
+)
+WHERE list_has_any(
+    {_tokens("IF(search_id = 3, host, message)")},
+    [['timeout', 'refused'], ['quotaexception', 'blöcke'], ['zk']][search_id])
+"""
+
 ROOT_CAUSES = f"""
 WITH {_events(f"log_host IN {_STACK_TRACE_HOSTS}")}
 SELECT {_DAY} AS day, log_host, trim(split_part(cause_line, ':', 2), ' ') AS cause,

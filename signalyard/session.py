@@ -97,3 +97,19 @@ def listing_many_folders(spark: SparkSession) -> AbstractContextManager[None]:
     tasks = str(spark.sparkContext.defaultParallelism)
     settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
     return session_settings(spark, settings)
+
+
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for starting a stream whose keyed state may outgrow the heap.
+
+    The state lives in RocksDB, within one memory budget per executor, and a micro-batch checkpoints
+    only the keys that it changed. Timeouts wait for the next micro-batch that has data.
+    """
+    store = "spark.sql.streaming.stateStore"
+    settings = {
+        f"{store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{store}.rocksdb.boundedMemoryUsage": "true",
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+    return session_settings(spark, settings)

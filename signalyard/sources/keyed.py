@@ -86,25 +86,33 @@ class KeyedTable:
 
     def progress(self, writer: str) -> int | None:
         """The number of the last load of ``writer``, if it has made one."""
-        return self._current().progress.get(writer)
+        return self.writers().get(writer)
+
+    def writers(self) -> dict[str, int]:
+        """The number of the last load of each writer."""
+        return self._current().progress
 
     def commit_id(self) -> str:
         """A unique name for the table's present state."""
         return self._current().id
 
     def scan(
-        self, partitions: Iterable[str] | None = None, matching: DataFrame | None = None
+        self,
+        partitions: Iterable[str] | None = None,
+        matching: DataFrame | None = None,
+        where: Column | str = "true",
     ) -> DataFrame:
         """Read the table as it stands now; later loads do not change the result.
 
         Args:
             partitions: Read only these partitions.
             matching: Read only rows that agree with one of these, whose columns are key columns.
+            where: Read only rows that meet this. Whatever replaces such a row must meet it too.
         """
         chosen = self._current().by_partition(partitions).values()
-        rows = self._read([layers[0] for layers in chosen if len(layers) == 1], matching)
+        rows = self._read([layers[0] for layers in chosen if len(layers) == 1], matching).where(where)
         if stacked := [layer for layers in chosen if len(layers) > 1 for layer in layers]:
-            rows = rows.unionByName(self._merge(self._read(stacked, matching)))
+            rows = rows.unionByName(self._merge(self._read(stacked, matching).where(where)))
         return rows.where("NOT _deleted").drop("_version", "_deleted")
 
     def lookup(self, **key) -> DataFrame:

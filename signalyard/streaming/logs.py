@@ -1,75 +1,112 @@
 """Continuous ingestion of log lines, with events that span micro-batches.
 
-The stream carries the last event of each file and day: its tail. Lines in file order need nothing
-else. Only a late or resent line makes the job read the store, and then only its file's days from
-that line on. Either way, only events whose lines have changed are written.
+The stream keeps the last event of each file, its tail, in keyed state. Lines in file order need
+nothing else, so their micro-batch reads no stored table. A late or resent line is looked up in the
+store's offset ranges, and only the days that it can change are opened.
 
-A file's last event is stored at once and replaced if it grows. So nothing waits for a timeout, and
-when no more lines come it has been released already.
+A file's lines never gather in one task. They are joined into events block by block, and each task
+passes only the last few lines that it has of a file on to the state.
+
+A tail is stored at once and replaced if it grows. So when no more lines come it has been released
+already, and the timeout merely frees its state.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from signalyard.functions.times import utc_day
+from signalyard.functions.json_values import LOSSLESS, to_lossless_json
+from signalyard.jobs.logs import events_touched_by, store_lines
+from signalyard.kernels import tails
+from signalyard.operators.joins import skew_join
 from signalyard.operators.log_formats import LogFormat
-from signalyard.operators.log_merge import merge_lines, touched_events
-from signalyard.operators.multiline import FILE, LINE, RAW_LINES_TYPE
-from signalyard.scratch import materialize, materialize_measured
+from signalyard.operators.multiline import FILE, LINE, RAW_LINE, RAW_LINES_TYPE, continues
+from signalyard.scratch import cached, materialize_counted
+from signalyard.session import state_on_disk
 from signalyard.sources.commits import Load
 from signalyard.sources.inputs import SCHEMAS
-from signalyard.sources.keyed import KeyedTable, TableSpec
-from signalyard.sources.log_indices import from_stored, open_log_store, store_events
+from signalyard.sources.keyed import KeyedTable
+from signalyard.sources.log_indices import open_log_store
 from signalyard.sources.topics import Topic
 from signalyard.streaming.runs import StreamRun
 
-_EVENT = f"{SCHEMAS['log_lines']}, continuations {RAW_LINES_TYPE}, day date"
-_TAILS = TableSpec(_EVENT, key=(*FILE, "day"))
-_MERGED = TableSpec(f"{_EVENT}, change string", key=LINE)
+IDLE_S = 600
 
 
 def ingest_log_stream(
-    spark: SparkSession, topic: Topic, run: StreamRun, store_path: str, formats: Sequence[LogFormat]
+    spark: SparkSession,
+    topic: Topic,
+    run: StreamRun,
+    store_path: str,
+    formats: Sequence[LogFormat],
+    idle_s: float = IDLE_S,
 ) -> StreamingQuery:
-    """Join, structure and enrich the lines of ``topic`` into the log store at ``store_path``."""
+    """Join, structure and enrich the lines of ``topic`` into the log store at ``store_path``.
+
+    The tail of a file that has been silent for ``idle_s`` leaves the state; should the file go on
+    after all, it is fetched from the store. So are all tails once any other job has written there.
+    """
     store = open_log_store(spark, store_path, formats).create()
-    tails = KeyedTable(spark, run.state_path("tails"), _TAILS, grace_s=0).create()
-    merged = KeyedTable(spark, run.state_path("merged"), _MERGED, grace_s=0).create()
-
-    def ingest_batch(lines: DataFrame, load: Load) -> None:
-        # What a micro-batch changes is committed first, so that after a failure between the store
-        # and the tails both still get the same events.
-        if merged.progress(load.writer) != load.number:
-            events = merge_lines(_reopen(lines, tails, store), lines, formats)
-            merged.replace(events.withColumn("day", utc_day("read_at")), load=load)
-        store_events(store, merged.scan(), formats, load)
-        _advance_tails(tails, merged.scan(), load)
-
-    return run.each_batch(topic.records(spark, SCHEMAS["log_lines"]), ingest_batch)
-
-
-def _reopen(lines: DataFrame, tails: KeyedTable, store: KeyedTable) -> DataFrame | None:
-    """The tails of the files with new lines, and the other events that those lines can change."""
-    if not tails.partitions():
-        return None
-    first_new = lines.groupBy(*FILE).agg(F.min("byte_offset").alias("first_new"))
-    is_overtaken = F.col("byte_offset") > F.col("first_new")
-    own, found = materialize_measured(
-        tails.scan().join(first_new, list(FILE)),
-        days=F.collect_set(F.when(is_overtaken, F.col("day").cast("string"))),
+    shipped = topic.records(spark, SCHEMAS["log_lines"]).dropna(subset=[*LINE, "read_at"])
+
+    def ingest_batch(batch: DataFrame, load: Load) -> None:
+        with cached(batch):
+            # This runs even for a micro-batch that is stored already, since it also advances the state.
+            carried, known_files = materialize_counted(_open_events(batch.where("tail IS NOT NULL")))
+            lines = batch.where("tail IS NULL").select(shipped.columns)
+            if store.writers().keys() - {load.writer}:
+                touched = events_touched_by(store, lines, formats)
+            else:
+                touched = _reopen(store, carried, lines, formats) if known_files else None
+            store_lines(store, touched, lines, formats, load)
+
+    with state_on_disk(spark):
+        carrying = shipped.unionByName(_earlier_tails(shipped, formats, idle_s), True)
+        return run.each_batch(carrying, ingest_batch)
+
+
+def _earlier_tails(lines: DataFrame, formats: Sequence[LogFormat], idle_s: float) -> DataFrame:
+    """For each known file with lines in a micro-batch, the tail that it had before them."""
+    marked = lines.withColumn("starts", ~continues(formats))
+    return (
+        marked.mapInArrow(tails.last_lines, marked.schema)
+        .select(*LINE, "starts", to_lossless_json(F.struct(*RAW_LINE)).alias("line"))
+        .groupBy(*FILE)
+        .applyInPandasWithState(
+            partial(tails.swap_tail, max(1, round(idle_s * 1000))),
+            tails.TAILS,
+            tails.STATE,
+            "append",
+            GroupStateTimeout.ProcessingTimeTimeout,
+        )
     )
-    if not found["days"]:
-        return own.drop("first_new")
-    overtaken = own.where(is_overtaken).select(*_TAILS.key)
-    stored = from_stored(store.scan(found["days"])).join(overtaken, overtaken.columns, "left_semi")
-    return own.drop("first_new").unionByName(materialize(touched_events(stored, lines)))
-
-
-def _advance_tails(tails: KeyedTable, merged: DataFrame, load: Load) -> None:
-    remaining = F.when(F.col("change") != "absorbed", F.col("byte_offset"))
-    last = merged.groupBy(*_TAILS.key).agg(F.max(remaining).alias("byte_offset"))
-    changed = merged.where("change = 'new'").join(last, last.columns, "left_semi")
-    tails.upsert(changed, load, delete=last.where("byte_offset IS NULL"), unique=True)
+
+
+def _open_events(carried: DataFrame) -> DataFrame:
+    """The tails as joined events with their ``known_from``; a released one has no offset."""
+    first = F.get("tail", 0)
+    return carried.withColumn("tail", F.from_json("tail", RAW_LINES_TYPE, LOSSLESS)).select(
+        *FILE,
+        "known_from",
+        *(first[name].alias(name) for name in RAW_LINE[:-1]),
+        F.concat_ws("\n", "tail.message").alias("message"),
+        F.slice("tail", 2, F.size("tail")).alias("continuations"),
+    )
+
+
+def _reopen(
+    store: KeyedTable, carried: DataFrame, lines: DataFrame, formats: Sequence[LogFormat]
+) -> DataFrame:
+    """The carried tails, and the stored events that lines from before those can change."""
+    bounds = carried.selectExpr(*FILE, "known_from", "byte_offset IS NULL AS released")
+    behind = skew_join(lines, bounds, FILE).where("released OR byte_offset < known_from")
+    late, any_late = materialize_counted(behind)
+    stored = events_touched_by(store, late, formats) if any_late else None
+    still_open = carried.where("byte_offset IS NOT NULL").drop("known_from")
+    if stored is None:
+        return still_open
+    return still_open.unionByName(stored.drop("day").join(still_open, list(LINE), "left_anti"))

@@ -1,5 +1,6 @@
 """Fixtures shared by all tests."""
 
+from contextlib import contextmanager
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -33,26 +34,53 @@ def namespace(spark, tmp_path):
 
 
 @pytest.fixture
-def feed(tmp_path, monkeypatch):
+def feed(tmp_path, failing):
     """Deliver rows to a topic, and restart a streaming job to work them off.
 
     With ``failing_table``, a first attempt fails just before it writes to the table of that name.
     """
     topic, run = FolderTopic(str(tmp_path / "feed")), StreamRun(str(tmp_path / "checkpoint"))
     (tmp_path / "feed").mkdir()
-    numbers, upsert = count(), KeyedTable.upsert
+    numbers = count()
 
     def deliver(job, schema: str, rows: list[tuple], failing_table: str | None = None) -> None:
-        def upsert_or_fail(table, *arguments, **options):
-            if table.path.endswith(f"/{failing_table}"):
-                raise OSError("injected failure")
-            return upsert(table, *arguments, **options)
-
         pq.write_table(arrow_table(rows, schema), f"{topic.path}/{next(numbers)}.parquet")
         if failing_table:
-            with monkeypatch.context() as patch, pytest.raises(Exception, match="injected failure"):
-                patch.setattr(KeyedTable, "upsert", upsert_or_fail)
+            with failing(failing_table):
                 job(topic, run).awaitTermination()
         job(topic, run).awaitTermination()
 
     return deliver
+
+
+@pytest.fixture
+def scanned(monkeypatch):
+    """The files behind every scan of a keyed table from now on."""
+    files, scan = [], KeyedTable.scan
+
+    def scan_and_record(table, *arguments, **options):
+        rows = scan(table, *arguments, **options)
+        files.extend(path for path in rows.inputFiles() if table.path in path)
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "scan", scan_and_record)
+    return files
+
+
+@pytest.fixture
+def failing(monkeypatch):
+    """A ``with`` block that must fail, just before it writes to the keyed table of a given name."""
+    upsert = KeyedTable.upsert
+
+    @contextmanager
+    def fail_at(name: str):
+        def upsert_or_fail(table, *arguments, **options):
+            if table.path.endswith(f"/{name}"):
+                raise OSError("injected failure")
+            return upsert(table, *arguments, **options)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="injected failure"):
+            patch.setattr(KeyedTable, "upsert", upsert_or_fail)
+            yield
+
+    return fail_at
