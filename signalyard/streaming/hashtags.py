@@ -21,6 +21,7 @@ from signalyard.operators.hashtags import (
 )
 from signalyard.operators.leaders import leaders_by_step
 from signalyard.scratch import cached, materialize_measured
+from signalyard.session import state_on_disk
 from signalyard.sources.batch_folders import BatchFolders, first_lines
 from signalyard.sources.commits import Load
 from signalyard.sources.keyed import KeyedTable, Namespace, TableSpec
@@ -124,10 +125,10 @@ def keep_rankings(
 ) -> StreamingQuery:
     """Record the all-time top ``k`` after every batch in the table ``rankings``.
 
-    The totals live in the stream's state, and only those that change meet the last ranking, so a
-    micro-batch costs the same however many tags there have been. It may span many batches. A
-    message older than the last recorded batch counts from that batch on, so history is not
-    rewritten and no weight ever falls.
+    The totals live in the stream's state, on disk, and only those that change meet the last ranking.
+    So neither the heap nor the cost of a micro-batch grows with the tags there have been. A
+    micro-batch may span many batches. A message older than the last recorded batch counts from that
+    batch on, so history is not rewritten and no weight ever falls.
     """
     _check_batch_length(batch_s)
     rankings = namespace.create_table("rankings", RANKINGS)
@@ -144,7 +145,8 @@ def keep_rankings(
     tags = extract_hashtags(topic.messages(spark))
     occurrences = tags.select(batch_end(batch_s), "hashtag", F.lit(1).cast("bigint").alias("count"))
     updates = occurrences.unionByName(tags.groupBy("hashtag").count(), allowMissingColumns=True)
-    return run.each_batch(updates, rank_batches, "update")
+    with state_on_disk(spark):
+        return run.each_batch(updates, rank_batches, "update")
 
 
 def _last_ranking(rankings: KeyedTable, k: int) -> list[Row]:
