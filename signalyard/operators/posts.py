@@ -27,6 +27,16 @@ def _tag_texts(entities: Column) -> Column:
     return F.transform(entries["text"], as_string)
 
 
+def _point(place: Column) -> Column:
+    numbers = F.transform(F.try_variant_get(place, "$.coordinates", "array<variant>"), as_number)
+
+    def as_point(pair: Column) -> Column:
+        is_pair = (F.size(pair) == 2) & (F.size(F.array_compact(pair)) == 2)
+        return F.when(is_pair, F.struct(pair[0].alias("longitude"), pair[1].alias("latitude")))
+
+    return F.transform(F.array(numbers), as_point)[0]
+
+
 # For each column a post offers: the top-level JSON field it comes from, and how it is read.
 _POST_COLUMNS: dict[str, tuple[str, Callable[[Column], Column]]] = {
     "post_id": ("id", as_integer),
@@ -36,6 +46,7 @@ _POST_COLUMNS: dict[str, tuple[str, Callable[[Column], Column]]] = {
     "text": ("text", as_string),
     "longitude": ("coordinates", lambda point: as_number(member(point, "$.coordinates[0]"))),
     "latitude": ("coordinates", lambda point: as_number(member(point, "$.coordinates[1]"))),
+    "point": ("coordinates", _point),
     "tags": ("entities", _tag_texts),
 }
 
@@ -43,9 +54,13 @@ _POST_COLUMNS: dict[str, tuple[str, Callable[[Column], Column]]] = {
 def parse_posts(messages: DataFrame, *columns: str) -> DataFrame:
     """Add ``is_object`` (the value is one complete JSON object) and the named post columns.
 
-    The columns are post_id, user_id, created_at, lang, text, longitude, latitude and tags, the
-    list of hashtag texts with a null for each entry that has none. The text is parsed once, and
-    only the fields behind the named columns are built.
+    The columns are post_id, user_id, created_at, lang, text, longitude and latitude; point, the last
+    two as a struct if the coordinates are exactly two numbers; and tags, the list of hashtag texts
+    with a null for each entry that has none. The text is parsed once, and only the fields behind the
+    named columns are built.
+
+    This turns on ``spark.sql.variant.allowDuplicateKeys`` in the session and leaves it on, since the
+    rows are read only later.
     """
     fields = sorted({_POST_COLUMNS[column][0] for column in columns})
     post_type = ", ".join(f"`{field}`: variant" for field in fields)

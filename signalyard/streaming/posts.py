@@ -1,9 +1,11 @@
 """Publishing and archiving a live feed of posts."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from signalyard.operators.posts import PostFilter, archive_lines, filter_posts
+from signalyard.operators.watchlists import Watchlist, match_watchlist
+from signalyard.sources.appends import append_once
 from signalyard.sources.topics import Topic
 from signalyard.streaming.runs import StreamRun
 
@@ -15,6 +17,16 @@ def publish_posts(
     return run.start(topic.writer(filter_posts(feed.messages(spark), wanted)))
 
 
+def watch_posts(feed: DataFrame, run: StreamRun, watched: Watchlist, table: str) -> StreamingQuery:
+    """Append each message of the stream ``feed`` that ``watched`` keeps to the folder ``table``, once.
+
+    To replace the watched tables, restart the stream with others.
+    """
+    return run.each_batch(
+        feed, lambda messages, load: append_once(match_watchlist(messages, watched), table, load)
+    )
+
+
 def archive_posts(spark: SparkSession, feed: Topic, run: StreamRun, archive: str) -> StreamingQuery:
     """Append each post of ``feed`` to the folder ``archive``, one JSON document per line."""
     documents = archive_lines(feed.messages(spark))
