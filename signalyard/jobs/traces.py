@@ -1,14 +1,17 @@
 """The store of spans, and the daily table of links between services."""
 
+from collections.abc import Collection
+from dataclasses import replace
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.functions.json_values import to_lossless_json
-from signalyard.functions.times import instant, utc_day
+from signalyard.functions.times import DAY_S, EPOCH, MICROS, TimeRange, instant, utc_day
 from signalyard.operators.joins import skew_join
-from signalyard.operators.traces import LINK, daily_links
+from signalyard.operators.traces import LINK, SpanFilter, daily_links, links_of_day, merge_spans
+from signalyard.scratch import materialize
+from signalyard.sources.bucketed import BucketedTable
 from signalyard.sources.inputs import SCHEMAS
 from signalyard.sources.keyed import KeyedTable, Namespace, TableSpec
 
@@ -17,40 +20,77 @@ SERVICE_LINKS = TableSpec(
     key=("day", *LINK),
     partition_by="day",
 )
+_DAILY_LINKS = replace(SERVICE_LINKS, schema=f"{SERVICE_LINKS.schema}, days_touched int")
 _UNDATED = "undated"
-_REPORTS = TableSpec(
-    f"day string, content bigint, {SCHEMAS['trace_spans']}",
-    key=("day", "trace_id", "span_id", "content"),
-    partition_by="day",
-)
-_TRACE_DAYS = TableSpec("day string, trace_id bigint", key=("day", "trace_id"), partition_by="day")
 
 
 class SpanStore:
     """Span reports by day, beside an index of the days on which each trace has any.
 
-    A trace may reach over any number of days, so no fixed look-back would find all parents.
+    A trace may reach over any number of days, so no fixed look-back would find all parents. The
+    index is bucketed by trace, so it is searched without a shuffle. The reports are bucketed by trace
+    and span: those of one span are merged where they lie, while a huge trace spreads over all buckets.
+
+    Loads are plain appends. Merging ignores repeated rows, so a load can simply be run again.
     """
 
-    def __init__(self, namespace: Namespace):
-        self._reports = namespace.create_table("span_reports", _REPORTS)
-        self._trace_days = namespace.create_table("trace_days", _TRACE_DAYS)
+    def __init__(self, namespace: Namespace, buckets: int | None = None):
+        def table(name: str, schema: str, *key: str) -> BucketedTable:
+            return BucketedTable(namespace.spark, f"{namespace.path}/{name}", schema, key, buckets)
+
+        self._reports = table("spans", SCHEMAS["trace_spans"], "trace_id", "span_id")
+        self._trace_days = table("days_of_traces", "trace_id bigint", "trace_id")
+        self.links = namespace.create_table("daily_links", _DAILY_LINKS)
 
     def load(self, reports: DataFrame) -> None:
-        """Add ``reports``. Repeating a load, or finishing one that failed, doubles nothing."""
-        day = F.coalesce(utc_day("ts").cast("string"), F.lit(_UNDATED))
-        content = F.xxhash64(to_lossless_json(F.struct("*")))
-        placed = reports.withColumns({"day": day, "content": content})
-        self._trace_days.upsert(placed)
-        self._reports.upsert(placed)
-
-    def reports_for(self, day: date | None = None) -> DataFrame:
-        """The reports of just those days that the traces of ``day`` touch; by default all."""
-        if day is None:
-            return self._reports.scan().drop("day", "content")
-        traces = self._trace_days.scan([day.isoformat()]).select("trace_id")
-        days = self._reports.partitions_of(self._trace_days.scan(matching=traces))
-        return self._reports.scan(days).drop("day", "content")
+        """Add ``reports``, each under the UTC day of its own time or as undated."""
+        placed = reports.withColumn("day", F.coalesce(utc_day("ts").cast("string"), F.lit(_UNDATED)))
+        # The index goes first, so that no stored report is ever missing from it.
+        self._trace_days.append(placed.select("trace_id", "day").distinct())
+        self._reports.append(placed)
+
+    def days(self) -> list[date]:
+        return [date.fromisoformat(name) for name in self._reports.days() if name != _UNDATED]
+
+    def days_of(self, traces: DataFrame) -> DataFrame:
+        """Every ``day`` on which a trace of the column ``trace_id`` has a report."""
+        entries = self._trace_days.read().join(traces.select("trace_id"), "trace_id", "left_semi")
+        return entries.where(F.col("day") != _UNDATED).select(F.col("day").cast("date")).distinct()
+
+    def traces_on(self, days: Collection[date]) -> DataFrame:
+        return self._trace_days.read([day.isoformat() for day in days]).select("trace_id")
+
+    def reports_on(self, days: Collection[date]) -> DataFrame:
+        """The reports of ``days``, and the undated ones."""
+        return self._reports.read([_UNDATED, *(day.isoformat() for day in days)]).drop("day")
+
+    def link_day(self, day: date) -> None:
+        """Replace the ``links`` of ``day``, reading just the days that its traces touch."""
+        touched = self._touched_by(self.traces_on([day]))
+        links = links_of_day(merge_spans(self.reports_on(touched)), day)
+        self.links.replace(links.withColumn("days_touched", F.lit(len(touched))), [day.isoformat()])
+
+    def fetch(self, traces: DataFrame) -> DataFrame:
+        """All merged spans of the traces in the column ``trace_id``, from just their days."""
+        wanted = materialize(traces.select(F.col("trace_id").cast("bigint")).distinct())
+        reports = self.reports_on(self._touched_by(wanted))
+        return merge_spans(skew_join(reports, wanted, ["trace_id"], "left_semi"))
+
+    def search(self, wanted: SpanFilter) -> DataFrame:
+        """The whole traces in which a span meets ``wanted``; such spans are ``matched``.
+
+        With a range of time, only the days that the traces of that range touch are searched.
+        """
+        days = self.days()
+        if wanted.during != TimeRange():
+            numbers = {day: (day - EPOCH.date()).days for day in days}
+            in_range = [day for day in days if wanted.during.touches(numbers[day], DAY_S * MICROS)]
+            days = self._touched_by(self.traces_on(in_range))
+        found = merge_spans(self.reports_on(days)).where(wanted.holds())
+        return self.fetch(found).withColumn("matched", wanted.holds())
+
+    def _touched_by(self, traces: DataFrame) -> list[date]:
+        return [day for (day,) in self.days_of(traces).collect()]
 
 
 def store_service_links(

@@ -5,11 +5,13 @@ is ever gathered in one place, so a trace may have any number of spans.
 """
 
 from collections.abc import Mapping
+from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.functions.times import utc_day
+from signalyard.functions.times import TimeRange, utc_day
 from signalyard.operators.graphs import follow_links, shortest_hops
 from signalyard.operators.joins import skew_join
 from signalyard.scratch import materialize
@@ -20,11 +22,33 @@ QUANTILES = {"p50_us": 0.5, "p95_us": 0.95, "p99_us": 0.99}
 _QUANTILE_ACCURACY = 2000
 
 
+@dataclass(frozen=True)
+class SpanFilter:
+    """Conditions that a single merged span must all meet. Those left out always hold."""
+
+    service: str | None = None
+    operation: str | None = None
+    min_duration_us: int | None = None
+    is_error: bool | None = None
+    during: TimeRange = TimeRange()
+
+    def holds(self) -> Column:
+        """Whether a span meets the conditions; a null meets none."""
+        met = self.during.holds("ts")
+        for name in ("service", "operation", "is_error"):
+            if getattr(self, name) is not None:
+                met &= F.col(name) == getattr(self, name)
+        if self.min_duration_us is not None:
+            met &= F.col("duration_us") >= self.min_duration_us
+        return F.coalesce(met, F.lit(False))
+
+
 def merge_spans(reports: DataFrame) -> DataFrame:
     """One row per span from its repeated, partial or conflicting reports, in any order."""
     return reports.groupBy("trace_id", "span_id").agg(
         F.min("parent_id").alias("parent_id"),
         F.min("service").alias("service"),
+        F.min("operation").alias("operation"),
         F.min("ts").alias("ts"),
         F.max("duration_us").alias("duration_us"),
         (F.count_if("is_error") > 0).alias("is_error"),
@@ -54,6 +78,25 @@ def daily_links(reports: DataFrame) -> DataFrame:
     )
 
 
+def links_of_day(spans: DataFrame, day: date) -> DataFrame:
+    """``daily_links`` for one day, from merged ``spans`` that stay wherever their key has put them.
+
+    Only the children travel, counted per parent and service first, so no parent is a hot key.
+    """
+    children = (
+        spans.where(utc_day("ts") == day)
+        .groupBy("trace_id", F.col("parent_id").alias("span_id"), F.col("service").alias("child_service"))
+        .agg(F.count("*").alias("calls"), F.count_if("is_error").alias("errors"))
+    )
+    return (
+        spans.selectExpr("trace_id", "span_id", "service AS parent_service")
+        .join(children, ["trace_id", "span_id"])
+        .where("parent_service != child_service")
+        .groupBy(F.lit(day).alias("day"), *LINK)
+        .agg(F.sum("calls").alias("calls"), F.sum("errors").alias("errors"))
+    )
+
+
 def daily_link_latency(reports: DataFrame, quantiles: Mapping[str, float] = QUANTILES) -> DataFrame:
     """``calls`` and estimated quantiles of their duration, per pair of services and day."""
     estimates = F.percentile_approx("duration_us", list(quantiles.values()), _QUANTILE_ACCURACY)
@@ -69,7 +112,7 @@ def _as_links(spans: DataFrame) -> DataFrame:
 def links_through_unnamed(reports: DataFrame) -> DataFrame:
     """``calls``, ``bridged`` calls and ``errors`` between each span's service and that of its
     nearest ancestor that names one."""
-    spans = materialize(merge_spans(reports).drop("ts", "duration_us"))
+    spans = materialize(merge_spans(reports).drop("operation", "ts", "duration_us"))
     bridges = follow_links(_as_links(spans.where("service IS NULL"))).selectExpr(
         "tree AS trace_id", "node AS parent_id", "target", "true AS bridged"
     )
@@ -97,7 +140,7 @@ def dependencies(reports: DataFrame) -> DataFrame:
 def trace_shapes(reports: DataFrame) -> DataFrame:
     """Per trace: its ``spans``, ``roots``, ``orphans`` (whose parent is lost), ``cyclic`` spans
     (on or below a cycle), ``errors``, ``services`` and ``max_depth``."""
-    spans = materialize(merge_spans(reports).drop("ts", "duration_us"))
+    spans = materialize(merge_spans(reports).drop("operation", "ts", "duration_us"))
     sizes = spans.groupBy("trace_id").agg(
         F.count("*").alias("spans"),
         F.count_if(F.isnull("parent_id")).alias("roots"),

@@ -1,9 +1,16 @@
 """Queries over ``trace_spans``, the reported spans of traced calls."""
 
+from collections.abc import Sequence
+from datetime import date, datetime, time
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from signalyard.jobs.traces import store_service_links
+from signalyard.functions.times import TimeRange
+from signalyard.jobs.traces import SpanStore, store_service_links
 from signalyard.operators.traces import (
+    SpanFilter,
     daily_link_latency,
     dependencies,
     links_through_unnamed,
@@ -13,6 +20,13 @@ from signalyard.scratch import scratch_path
 from signalyard.sources.inputs import read_table
 from signalyard.sources.keyed import Namespace
 
+_SEARCHED_DAY = TimeRange(*(datetime.combine(date(2025, 1, 19), end) for end in (time.min, time.max)))
+# Slow requests at the gateway on one day, and failures of the service that signs users in.
+SEARCHES = (
+    SpanFilter("gateway", "get", min_duration_us=100_000, during=_SEARCHED_DAY),
+    SpanFilter("auth", is_error=True),
+)
+
 
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trace_spans")
@@ -24,6 +38,30 @@ def service_links_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_service_links(_reports(spark, data_dir), namespace).scan()
 
 
+def service_links_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the span store in two loads, link each stored day in a run of its own, and read the links."""
+    store = SpanStore(Namespace(spark, scratch_path(spark, "traces")))
+    reports, is_even = _reports(spark, data_dir), F.col("span_id") % 2 == 0
+    store.load(reports.where(is_even))
+    store.load(reports.where(~is_even))
+    for day in store.days():
+        store.link_day(day)
+    return store.links.scan()
+
+
+def trace_search_job(
+    spark: SparkSession, data_dir: str, searches: Sequence[SpanFilter] = SEARCHES
+) -> DataFrame:
+    """Store all spans, and fetch whole every trace that one of ``searches`` finds."""
+    store = SpanStore(Namespace(spark, scratch_path(spark, "traces")))
+    store.load(_reports(spark, data_dir))
+    found = (
+        store.search(wanted).selectExpr(f"{number} AS search_id", "*")
+        for number, wanted in enumerate(searches, 1)
+    )
+    return reduce(DataFrame.union, found)
+
+
 def service_link_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tail latency of the calls on every daily link."""
     return daily_link_latency(_reports(spark, data_dir))

@@ -2,8 +2,9 @@
 
 _CALLS = """
 spans AS MATERIALIZED (
-    SELECT trace_id, span_id, min(parent_id) AS parent_id, min(service) AS service, min(ts) AS ts,
-        max(duration_us) AS duration_us, coalesce(bool_or(is_error), false) AS is_error
+    SELECT trace_id, span_id, min(parent_id) AS parent_id, min(service) AS service,
+        min(operation) AS operation, min(ts) AS ts, max(duration_us) AS duration_us,
+        coalesce(bool_or(is_error), false) AS is_error
     FROM trace_spans GROUP BY ALL
 ),
 calls AS (
@@ -20,6 +21,29 @@ SELECT day, parent_service, child_service, count(*) AS calls, count(*) FILTER (i
 FROM calls WHERE day IS NOT NULL GROUP BY ALL
 """
 
+LINKS_WITH_DAYS_TOUCHED = f"""
+WITH stored AS (
+    SELECT DISTINCT trace_id, make_timestamp(epoch_us(ts))::DATE AS day FROM trace_spans
+),
+touched AS (
+    SELECT stored.day, count(DISTINCT other.day)::INT AS days_touched
+    FROM stored JOIN stored AS other USING (trace_id) GROUP BY ALL
+)
+SELECT * FROM ({DAILY_LINKS}) JOIN touched USING (day)
+"""
+
+FOUND_TRACES = f"""
+WITH {_CALLS},
+tested AS (
+    SELECT 1 AS search_id, *, coalesce(service = 'gateway' AND operation = 'get'
+        AND duration_us >= 100000 AND make_timestamp(epoch_us(ts))::DATE = '2025-01-19', false) AS matched
+    FROM spans
+    UNION ALL
+    SELECT 2, *, coalesce(service = 'auth' AND is_error, false) FROM spans
+)
+SELECT * FROM tested QUALIFY bool_or(matched) OVER (PARTITION BY search_id, trace_id)
+"""
+
 SORTED_LINK_DURATIONS = f"""
 WITH {_CALLS}
 SELECT day, parent_service, child_service, list(duration_us ORDER BY duration_us) AS durations

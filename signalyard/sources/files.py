@@ -21,8 +21,12 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """``path`` made absolute, with the scheme and host of its file system."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def uri(self, path: str) -> str:
-        """The full address of ``path``, with the scheme and host of its file system."""
+        """The ``qualified`` form of ``path``, percent-encoded."""
         return self._system.makeQualified(self._path(path)).toUri().toString()
 
     def names(self, folder: str) -> list[str]:
