@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions.times import MICROS, TimeRange, instant
-from signalyard.operators.dashboards import Dashboard, evaluate_dashboards
+from signalyard.operators.dashboards import ENTRY, Dashboard, evaluate_dashboards, first_sightings
 from signalyard.operators.panels import PANEL_STEP_S, FleetPanel
 from signalyard.operators.series import time_grid, visible_in
 from signalyard.scratch import materialize, scratch_step
@@ -41,6 +41,9 @@ FLEET_LINES = TableSpec(
 _LINE_STARTS = TableSpec(
     "panel string, line string, first_ts timestamp, age bigint", ("panel", "line"), ("age",)
 )
+_MENU_ENTRIES = TableSpec(
+    "variable string, namespace string, selection string, first_ts timestamp, age bigint", ENTRY, ("age",)
+)
 
 
 def last_minutes(end: datetime | None = None) -> TimeRange:
@@ -55,10 +58,16 @@ def refresh_dashboards(
     dashboards: Sequence[Dashboard],
     during: TimeRange = TimeRange(),
 ) -> KeyedTable:
-    """Evaluate ``dashboards`` and replace that range of the table ``panel_lines`` in one step."""
+    """Evaluate ``dashboards`` and replace that range of the table ``panel_lines`` in one step.
+
+    Every menu entry that a refresh has seen is remembered, so it is shown however long it is silent.
+    """
     table = namespace.create_table("panel_lines", PANEL_LINES)
+    entries = namespace.create_table("menu_entries", _MENU_ENTRIES)
+    sighted = first_sightings(visible_in(samples, during), dashboards)
+    entries.upsert(sighted.withColumn("age", -F.unix_micros("first_ts")), unique=True)
     with scratch_step(namespace.spark):
-        _replace_range(table, evaluate_dashboards(samples, dashboards, during), during)
+        _replace_range(table, evaluate_dashboards(samples, dashboards, during, entries.scan()), during)
     return table
 
 

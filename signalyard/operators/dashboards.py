@@ -5,7 +5,7 @@ which is small next to the samples. Each series is then aligned once, however ma
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.json_values import constant
 from signalyard.functions.labels import label, label_entries, label_key
+from signalyard.functions.numbers import is_finite
 from signalyard.functions.text import first_case, whole
-from signalyard.functions.times import TimeRange
+from signalyard.functions.times import TimeRange, instant
 from signalyard.operators.joins import skew_join
+from signalyard.operators.ordered import latest_time
 from signalyard.operators.panels import PANEL_STEP_S, cpu_figure, status_of
 from signalyard.operators.rates import counter_rates
 from signalyard.operators.series import (
@@ -24,15 +26,15 @@ from signalyard.operators.series import (
     as_series,
     expand_held,
     held_values,
-    instant_values,
     is_selected,
+    time_grid,
     visible_in,
     with_label_set,
 )
 from signalyard.scratch import materialize
 
-_SERIES = (*LABEL_SET, "metric")
-_ENTRY = ("variable", "namespace", "selection")
+SERIES = (*LABEL_SET, "metric")
+ENTRY = ("variable", "namespace", "selection")
 _LINE = ("panel_no", "namespace", "selection", "line")
 
 
@@ -100,9 +102,19 @@ class Dashboard:
     panels: tuple[Panel, ...]
 
 
-def menu_entries(samples: DataFrame, menus: Sequence[Menu], *also: str) -> DataFrame:
-    """The distinct ``(variable, namespace, value)`` and ``also`` of all ``menus``, from one scan."""
+def menu_entries(samples: DataFrame, menus: Sequence[Menu]) -> DataFrame:
+    """The distinct ``(variable, namespace, value)`` of all ``menus``, from one scan."""
+    return _sightings(samples, menus).drop("ts").distinct()
 
+
+def first_sightings(samples: DataFrame, dashboards: Sequence[Dashboard]) -> DataFrame:
+    """Each ``ENTRY`` of the dashboards' menus with ``first_ts``, the time of its first finite sample."""
+    menus = [board.menu for board in dashboards]
+    seen = _sightings(read_by(samples, menus).where(is_finite("value")), menus)
+    return seen.toDF(*ENTRY, "ts").groupBy(*ENTRY).agg(F.min("ts").alias("first_ts"))
+
+
+def _sightings(samples: DataFrame, menus: Sequence[Menu]) -> DataFrame:
     def entry(menu: Menu) -> Column:
         namespace = label(menu.namespace_label) if menu.namespace_label else F.lit("")
         offered = label(menu.label) != ""
@@ -113,17 +125,22 @@ def menu_entries(samples: DataFrame, menus: Sequence[Menu], *also: str) -> DataF
         fields = {"variable": F.lit(menu.name), "namespace": namespace, "value": label(menu.label)}
         return F.when(offered, F.struct(*(value.alias(name) for name, value in fields.items())))
 
-    entries = samples.select(F.inline(F.array(*map(entry, menus))), *also)
-    return entries.where(F.col("variable").isNotNull()).distinct()
+    entries = samples.select(F.inline(F.array(*map(entry, menus))), "ts")
+    return entries.where(F.col("variable").isNotNull())
 
 
 def evaluate_dashboards(
-    samples: DataFrame, dashboards: Sequence[Dashboard], during: TimeRange = TimeRange()
+    samples: DataFrame,
+    dashboards: Sequence[Dashboard],
+    during: TimeRange = TimeRange(),
+    entries: DataFrame | None = None,
 ) -> DataFrame:
-    """All panels at the instants of ``during``, for every entry that their menu offers then.
+    """All panels at the instants of ``during``; if that has no end, up to the latest sample read.
 
-    A menu offers what it has seen in the five minutes before an instant, so the result for a range
-    is that slice of the result for all time. Only the metrics and times needed are read.
+    They are evaluated for every one of ``entries``, by default the ``first_sightings`` in all
+    samples. An entry stays when it falls silent, so a dead app shows 0 and DOWN to the end. The
+    result for a range is that slice of the result for all time, and of the panels' metrics only the
+    times needed are read.
 
     Returns ``(dashboard, panel, namespace, selection, line, t, value, status)``; ``line`` lists the
     labels that tell a panel's lines apart.
@@ -131,30 +148,27 @@ def evaluate_dashboards(
     panels, menus = _panel_table(dashboards), [board.menu for board in dashboards]
     panel = F.get(panels, F.col("panel_no"))
     every_panel = [each for board in dashboards for each in board.panels]
+    if entries is None:
+        entries = materialize(first_sightings(samples, dashboards))
+    if during.end is None:
+        during = replace(during, end=latest_time(read_by(samples, [*menus, *every_panel]), "ts"))
     samples = visible_in(samples, during)
-    catalogue = materialize(_series_catalogue(_read_by(samples, [*menus, *every_panel])))
-    selections = menu_entries(catalogue, menus, *_SERIES).withColumnRenamed("value", "selection")
-    feeds = materialize(_feeds(catalogue, selections, dashboards, panels))
-    sightings = skew_join(as_series(_read_by(samples, menus)), selections, _SERIES)
-    offered = instant_values(sightings.select(*_ENTRY, "ts", "value"), PANEL_STEP_S)
-    offered = materialize(offered.where(during.holds("t")).select(*_ENTRY, "t"))
-
-    gauges = as_series(_read_by(samples, [each for each in every_panel if each.combine != "cpu"]))
-    counters = as_series(_read_by(samples, [each for each in every_panel if each.combine == "cpu"]))
+    feeds = materialize(panel_feeds(read_by(samples, every_panel), entries, dashboards))
+
+    gauges = as_series(read_by(samples, [each for each in every_panel if each.combine != "cpu"]))
+    counters = as_series(read_by(samples, [each for each in every_panel if each.combine == "cpu"]))
     held, is_cpu = held_values(gauges, PANEL_STEP_S), panel["combine"] == "cpu"
     by_series = panel["lines_by"].isNull()
     combined = F.when(panel["combine"] == "mean", F.avg("value")).otherwise(F.sum("value"))
     lines = (
         _gauge_values(held, feeds.where(~is_cpu & ~by_series), panel)
         .unionByName(_cpu_values(counters, feeds.where(is_cpu)))
-        .unionByName(_instants_to_fill(offered, panels), allowMissingColumns=True)
+        .unionByName(_instants_to_fill(entries, panels, during), allowMissingColumns=True)
         .groupBy(*_LINE, "t")
         .agg(F.coalesce(combined, F.lit(0.0)).alias("value"))
         # Most rows belong to lines of a single series, which need no combining.
         .unionByName(_gauge_values(held, feeds.where(~is_cpu & by_series), panel))
         .where(during.holds("t"))
-        .withColumn("variable", panel["variable"])
-        .join(offered, offered.columns, "left_semi")
     )
     return lines.select(
         panel["dashboard"].alias("dashboard"),
@@ -168,7 +182,7 @@ def evaluate_dashboards(
     )
 
 
-def _read_by(samples: DataFrame, readers: Sequence[Menu | Panel]) -> DataFrame:
+def read_by(samples: DataFrame, readers: Sequence[Menu | Panel]) -> DataFrame:
     metrics = {reader.metric for reader in readers}
     return samples if None in metrics else samples.where(F.col("metric").isin(metrics))
 
@@ -219,10 +233,9 @@ def _entries_in_pod_name(pod: Column, lead: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(parts, from_part)))
 
 
-def _feeds(
-    catalogue: DataFrame, selections: DataFrame, dashboards: Sequence[Dashboard], panels: Column
-) -> DataFrame:
-    """One row for each series and panel line that it feeds."""
+def panel_feeds(samples: DataFrame, entries: DataFrame, dashboards: Sequence[Dashboard]) -> DataFrame:
+    """One row for each ``SERIES`` of ``samples`` and panel line that it feeds for one of ``entries``."""
+    catalogue, panels = _series_catalogue(samples), _panel_table(dashboards)
     reads = F.array(*(panel.reads() for board in dashboards for panel in board.panels))
     panel = F.col("panel")
     by_pod = _entries_in_pod_name(label(panel["pod_label"]), panel["pod_lead"])
@@ -238,7 +251,7 @@ def _feeds(
         .where("is_read")
         .withColumn("panel", F.get(panels, F.col("panel_no")))
         .select(
-            *_SERIES,
+            *SERIES,
             "panel_no",
             panel["variable"].alias("variable"),
             label(panel["namespace_label"]).alias("namespace"),
@@ -247,31 +260,35 @@ def _feeds(
             label(panel["pod_label"]).alias("pod"),
             F.array_position(panel["containers"], label(panel["container_label"])).alias("choice"),
         )
-        .join(selections, list(_ENTRY), "left_semi")
+        .join(entries, list(ENTRY), "left_semi")
     )
 
 
 def _gauge_values(held: DataFrame, feeds: DataFrame, panel: Column) -> DataFrame:
-    fed = skew_join(held, feeds, _SERIES)
+    fed = skew_join(held, feeds, SERIES)
     counted = fed.where((panel["combine"] != "ready") | (F.col("value") == 1))
     return expand_held(counted, PANEL_STEP_S).select(*_LINE, "t", "value")
 
 
 def _cpu_values(series: DataFrame, feeds: DataFrame) -> DataFrame:
-    rates = counter_rates(series.join(feeds, list(_SERIES), "left_semi"), PANEL_STEP_S)
+    rates = counter_rates(series.join(feeds, list(SERIES), "left_semi"), PANEL_STEP_S)
     return (
-        cpu_figure(skew_join(rates, feeds, _SERIES), [*_LINE, "pod", "choice"])
+        cpu_figure(skew_join(rates, feeds, SERIES), [*_LINE, "pod", "choice"])
         .groupBy(*_LINE, "pod", "t")
         .agg(F.min_by("cpu", "choice").alias("value"))
         .drop("pod")
     )
 
 
-def _instants_to_fill(offered: DataFrame, panels: Column) -> DataFrame:
-    """Every instant of each panel that shows 0 where it has no value."""
-    return (
-        offered.select("*", F.posexplode(panels).alias("panel_no", "panel"))
+def _instants_to_fill(entries: DataFrame, panels: Column, during: TimeRange) -> DataFrame:
+    """For each panel that shows 0 where it has no value, every instant since its entry began."""
+    first, last = F.col("first_ts"), instant(during.end)
+    if during.start is not None:
+        first = F.greatest(first, instant(during.start))
+    spans = (
+        entries.select("*", F.posexplode(panels).alias("panel_no", "panel"))
         .where("panel.default_zero AND panel.variable = variable")
         .withColumn("line", F.lit(""))
-        .select(*_LINE, "t")
+        .select(*_LINE, first.alias("first_ts"), last.alias("last_ts"))
     )
+    return time_grid(spans, PANEL_STEP_S)

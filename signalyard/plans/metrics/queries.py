@@ -15,6 +15,7 @@ from signalyard.operators import panels
 from signalyard.operators.beans import BeanNaming, name_readings
 from signalyard.operators.dashboards import menu_entries
 from signalyard.operators.ordered import latest_time, time_span
+from signalyard.operators.outages import find_outages
 from signalyard.operators.rates import counter_rates
 from signalyard.operators.relabel import ADDRESS, relabel_targets
 from signalyard.operators.series import (
@@ -248,6 +249,11 @@ def dashboard_range_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame
     return store.read()
 
 
+def dashboard_outages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every period in which an app of the four dashboards shows DOWN, up to the latest sample."""
+    return find_outages(_samples(spark, data_dir), DASHBOARDS)
+
+
 def dashboard_legends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all panels, then reduce each stored line to its current, average and greatest value."""
     samples = _samples(spark, data_dir)

@@ -243,21 +243,40 @@ SELECT label_key, t, labels['kubernetes_namespace'] AS namespace, labels['releas
 FROM instants WHERE namespace IS NOT NULL AND contains(pod, '-' || release || '-')
 """
 
+_CHOSEN = """
+chosen AS (
+    SELECT *, IF(dashboard = 'spark', ['spark-master', 'worker'], [dashboard]) AS containers
+    FROM (
+        SELECT replace(split_part(labels['app'], '-', 1), 'zk', 'zookeeper') AS dashboard,
+            labels['kubernetes_namespace'] AS namespace,
+            labels[IF(dashboard IN ('kafka', 'cassandra'), 'app', 'release')] AS selection,
+            min(epoch_us(ts)) AS first_us
+        FROM series WHERE metric = 'jvm_info' AND namespace || selection IS NOT NULL
+            AND regexp_matches(labels['app'], '^(kafka|cassandra|spark|zk)-')
+        GROUP BY ALL
+    )
+)"""
+_SHOWN_UNTIL = """(
+    SELECT max(ts) FROM metric_samples WHERE metric IN ('jvm_info', 'kube_pod_container_status_ready',
+        'container_memory_usage_bytes', 'container_fs_usage_bytes', 'container_cpu_usage_seconds_total',
+        'cassandra_clientrequest_timeouts', 'kafka_server_brokertopicmetrics_bytesin_total',
+        'spark_master_aliveWorkers')
+)"""
+
+
+def _offered(until: str) -> str:
+    """``offered``: each menu entry at every instant from its first sample to ``until``."""
+    return f"""{_CHOSEN},
+    offered AS (
+        SELECT *, to_timestamp(unnest(generate_series(
+            (first_us + 9999999) // 10000000 * 10, epoch_us({until}) // 1000000, 10))) AS t
+        FROM chosen
+    )"""
+
+
 DASHBOARD_LINES = f"""
 WITH {_CPU_RATES}, {instants(10, "metric NOT LIKE 'jvm%' AND metric NOT LIKE '%cpu%'")},
-chosen AS (
-    SELECT split_part(variable, '_', 1) AS dashboard, namespace, value AS selection,
-        IF(dashboard = 'spark', ['spark-master', 'worker'], [dashboard]) AS containers
-    FROM ({MENU_ENTRIES}) WHERE variable <> 'namespace'
-),
-offered AS (
-    SELECT DISTINCT replace(split_part(labels['app'], '-', 1), 'zk', 'zookeeper') AS dashboard,
-        labels['kubernetes_namespace'] AS namespace,
-        labels[IF(dashboard IN ('kafka', 'cassandra'), 'app', 'release')] AS selection,
-        to_timestamp({_seen_at(10)}) AS t
-    FROM series WHERE metric = 'jvm_info' AND namespace || selection IS NOT NULL
-        AND regexp_matches(labels['app'], '^(kafka|cassandra|spark|zk)-')
-),
+{_offered(_SHOWN_UNTIL)},
 scoped AS (
     SELECT *,
         CASE WHEN metric LIKE 'kube%' THEN labels['pod']
@@ -334,7 +353,7 @@ lines (dashboard, panel, namespace, selection, line, t, value) AS (
 SELECT *,
     CASE WHEN panel <> 'Availability' THEN NULL WHEN value = 0 THEN 'DOWN'
         WHEN value <= 100 THEN 'UP' END AS status
-FROM lines SEMI JOIN offered USING (dashboard, namespace, selection, t)
+FROM lines WHERE t <= {_SHOWN_UNTIL}
 """
 
 _NOW = "(SELECT max(ts) FROM metric_samples)"
@@ -354,6 +373,24 @@ _PANEL_LINES = " UNION ALL ".join(
     )
 )
 
+OUTAGES = f"""
+WITH {_panel("kube_pod_container_status_ready")}, {_offered(_NOW)},
+down AS (
+    SELECT dashboard, namespace, selection, t,
+        epoch(t) - 10 * row_number() OVER (PARTITION BY dashboard, namespace, selection ORDER BY t)
+            AS outage
+    FROM offered ANTI JOIN instants
+        ON instants.t = offered.t AND labels['namespace'] = namespace
+        AND labels['container'] = containers[1] AND value = 1
+        AND CASE dashboard WHEN 'spark' THEN contains(labels['pod'], '-' || selection || '-')
+            WHEN 'zookeeper' THEN starts_with(labels['pod'], 'zk-' || selection || '-')
+            ELSE starts_with(labels['pod'], selection || '-') END
+)
+SELECT dashboard, namespace, selection AS name, min(t) AS first_t, max(t) AS last_t,
+    count(*) AS instants, epoch_us(max(t)) + 10000000 > epoch_us({_NOW}) AS ongoing
+FROM down GROUP BY dashboard, namespace, selection, outage
+"""
+
 REFRESHED_PANEL_LINES = f"""
 SELECT *, IF(epoch_us(t) >= epoch_us({_NOW}) - 300000000, 2, 1) AS refresh FROM ({_PANEL_LINES})
 """

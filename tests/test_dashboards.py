@@ -2,10 +2,12 @@
 
 from datetime import timedelta
 
+from signalyard.cli import main
 from signalyard.functions.times import TimeRange
 from signalyard.jobs.dashboards import PanelStore, last_minutes, refresh_dashboards
 from signalyard.operators.dashboards import evaluate_dashboards
 from signalyard.operators.ordered import latest_time
+from signalyard.operators.outages import find_outages
 from signalyard.presets import metrics
 from signalyard.presets.dashboards import DASHBOARDS
 from signalyard.presets.fleet_panels import FLEET_PANELS
@@ -13,6 +15,14 @@ from signalyard.sources.inputs import read_table
 from tests.support import assert_same_rows, at, data_dir, frame, rows_of
 
 
+def sighting(second: float, app: str = "kafka-a", value: float = 1.0) -> tuple:
+    return metrics.JVM_INFO, {"app": app, "release": "r", "kubernetes_namespace": "n"}, at(second), value
+
+
+def readiness(second: float, value: float, pod: str = "kafka-a-0", container: str = "kafka") -> tuple:
+    return metrics.READY, {"namespace": "n", "pod": pod, "container": container}, at(second), value
+
+
 def test_a_refresh_equals_its_slice_of_a_full_run_and_replaces_only_that(spark, namespace):
     samples = read_table(spark, data_dir("sf0.001"), "metric_samples")
     during = last_minutes(latest_time(samples, "ts") - timedelta(minutes=12))
@@ -20,18 +30,48 @@ def test_a_refresh_equals_its_slice_of_a_full_run_and_replaces_only_that(spark,
     outside = rows_of(everything.where(~during.holds("t")))
     assert 0 < len(outside) < everything.count()
 
-    found = rows_of(refresh_dashboards(samples.limit(0), namespace, DASHBOARDS, during).scan())
-    assert found == outside
+    silent = refresh_dashboards(samples.limit(0), namespace, DASHBOARDS, during).scan()
+    assert rows_of(silent.where(~during.holds("t"))) == outside
+    assert set(rows_of(silent.where(during.holds("t")), "panel", "status")) == {("Availability", "DOWN")}
     refilled = refresh_dashboards(samples, namespace, DASHBOARDS, during).scan()
     assert_same_rows(rows_of(refilled), rows_of(everything))
     assert set(refilled.inputFiles()) & set(everything.inputFiles())
 
 
-def test_zeros_are_filled_in_only_while_a_menu_offers_the_entry(spark):
-    jvm = (metrics.JVM_INFO, [("app", "kafka-a"), ("kubernetes_namespace", "n")], at(0), 1.0)
-    samples = frame(spark, [jvm, ("unrelated", [], at(30 * 86_400), float("nan"))], "metric_samples")
-    lines = rows_of(evaluate_dashboards(samples, DASHBOARDS), "t", "value", "status")
-    assert lines == [(at(second), 0, "DOWN") for second in range(0, 301, 10)]
+def test_an_app_whose_own_metrics_have_stopped_shows_down_to_the_end(spark, namespace):
+    container = {"namespace": "n", "pod_name": "kafka-a-0", "container_name": "kafka"}
+    rows = [sighting(0), ("unrelated", {}, at(30 * 86_400), float("nan"))]
+    for second in range(0, 3601, 60):
+        rows += readiness(second, 0.0), (metrics.MEMORY, container, at(second), 5.0)
+    samples = frame(spark, rows, "metric_samples")
+    assert rows_of(evaluate_dashboards(samples, DASHBOARDS).groupBy("panel", "status", "value").count()) == [
+        ("Availability", "DOWN", 0, 361),
+        ("Memory usage", None, 5, 361),
+        ("Total memory usage", None, 5, 361),
+    ]
+    for end in (0, 86_400):
+        lines = refresh_dashboards(samples, namespace, DASHBOARDS, last_minutes(at(end))).scan()
+    assert rows_of(lines.where("status = 'DOWN'"), "t") == [(at(t),) for t in (0, *range(86_100, 86_401, 10))]
+
+
+def test_outages_worked_by_hand(spark, tmp_path):
+    year = 365 * 86_400
+    rows = [
+        *(sighting(1), readiness(-290, 1.0), readiness(45, 1.0), readiness(70, 0.0), readiness(70, 1.0)),
+        *(readiness(100, 2.0), readiness(90, 1.0, "kafka-a-1"), readiness(0, 1.0, "kafka-ab-0")),
+        *(sighting(86_390, "spark-x"), readiness(86_300, 1.0, "spark-r-0", "spark-master")),
+        *(readiness(86_610, 1.0, "x-r-1", "spark-master"), readiness(year + 5, 1.0, "r-0", "spark-master")),
+        *(sighting(0, "zk-x", float("nan")), sighting(year + 1, "cassandra-late")),
+    ]
+    samples = frame(spark, rows, "metric_samples")
+    assert rows_of(find_outages(samples, DASHBOARDS)) == [
+        ("kafka", "n", "kafka-a", at(20), at(40), 3, False),
+        ("kafka", "n", "kafka-a", at(400), at(year), year // 10 - 39, True),
+        ("spark", "n", "r", at(86_920), at(year), year // 10 - 8691, True),
+    ]
+    samples.write.parquet(f"{tmp_path}/samples")
+    main(["list-outages", f"--samples={tmp_path}/samples", f"--output={tmp_path}/out", f"--end={at(39)}"])
+    assert rows_of(spark.read.json(f"{tmp_path}/out"), "instants", "ongoing") == [(2, True)]
 
 
 def test_availability_goes_on_at_zero_after_the_samples_have_ended(spark, namespace):
