@@ -15,8 +15,11 @@ from signalyard.functions.geo import Box
 from signalyard.functions.times import TimeRange
 from signalyard.jobs import dashboards, logs, metrics, points, scaling, traces, trends, vehicles
 from signalyard.operators.log_formats import INDEX_DATE_FORMAT
+from signalyard.operators.outages import find_outages
 from signalyard.operators.posts import PostFilter
 from signalyard.operators.preview import preview
+from signalyard.operators.traces import SpanFilter
+from signalyard.operators.watchlists import Watchlist
 from signalyard.presets import retention
 from signalyard.presets.bean_rules import BEAN_NAMINGS
 from signalyard.presets.dashboards import DASHBOARDS
@@ -30,8 +33,9 @@ from signalyard.sources.inputs import read_input
 from signalyard.sources.keyed import Namespace
 from signalyard.sources.log_files import read_log_files
 from signalyard.sources.log_indices import list_indices, open_log_store
+from signalyard.sources.log_lookups import SEARCHABLE_FIELDS, TokenIndex
 from signalyard.sources.topics import FolderTopic, open_topic
-from signalyard.streaming import hashtags, messages, posts
+from signalyard.streaming import hashtags, log_files, messages, posts
 from signalyard.streaming.logs import ingest_log_stream
 from signalyard.streaming.points import keep_bucket_sums
 from signalyard.streaming.rates import keep_rates
@@ -63,6 +67,26 @@ def publish_posts(
     return [posts.publish_posts(spark, open_topic(feed), run, wanted, open_topic(topic))]
 
 
+def watch_posts(
+    spark: SparkSession,
+    feed: str,
+    output: str,
+    checkpoint: str,
+    authors: str | None = None,
+    phrases: str | None = None,
+    boxes: str | None = None,
+    language: Sequence[str] = ("en",),
+    every_s: float | None = None,
+) -> Streams:
+    """Keep the posts of a feed that match long tables of authors, phrases or boxes, and say why.
+
+    The tables are Parquet, with the columns user_id; phrase; and west, south, east and north.
+    """
+    tables = (spark.read.parquet(path) if path else None for path in (authors, phrases, boxes))
+    watched, run = Watchlist(*tables, language), StreamRun(checkpoint, every_s)
+    return [posts.watch_posts(open_topic(feed).messages(spark), run, watched, output)]
+
+
 def archive_posts(
     spark: SparkSession, topic: str, archive: str, checkpoint: str, every_s: float | None = None
 ) -> Streams:
@@ -145,6 +169,24 @@ def ingest_log_files(spark: SparkSession, root: str, store: str, pattern: str =
     logs.ingest_logs(read_log_files(spark, root, pattern), store, LOG_FORMATS)
 
 
+def follow_log_files(
+    spark: SparkSession,
+    root: str,
+    output: str,
+    checkpoint: str,
+    into: Literal["store", "lines"] = "store",
+    pattern: str = "host=*",
+    every_s: float | None = None,
+) -> Streams:
+    """Read each new piece of collected log files once, into the log store or a table of lines."""
+    sinks = {
+        "store": log_files.to_log_store(output, LOG_FORMATS),
+        "lines": log_files.to_line_table(output),
+    }
+    run = StreamRun(checkpoint, every_s)
+    return [log_files.follow_log_files(spark, root, run, sinks[into], pattern)]
+
+
 def ingest_logs(spark: SparkSession, lines: str, store: str) -> None:
     """Turn shipped log lines into structured events in the log store."""
     logs.ingest_logs(read_input(spark, lines, "log_lines"), store, LOG_FORMATS)
@@ -158,6 +200,11 @@ def stream_logs(
     return [ingest_log_stream(spark, open_topic(topic), run, store, LOG_FORMATS)]
 
 
+def index_logs(spark: SparkSession, store: str, field: Sequence[str] = SEARCHABLE_FIELDS) -> None:
+    """Make fields of the log store searchable from a token index, which later runs keep current."""
+    TokenIndex(open_log_store(spark, store, LOG_FORMATS).create()).declare(field)
+
+
 def list_log_indices(spark: SparkSession, store: str, output: str) -> None:
     """Write the log store's indices with their numbers of events to a new folder, as JSON."""
     list_indices(open_log_store(spark, store, LOG_FORMATS)).write.json(output)
@@ -168,13 +215,13 @@ def search_logs(
     store: str,
     text: str,
     output: str,
-    field: str = "message",
+    field: str = "raw_message",
     index: str | None = None,
-    day: date | None = None,
+    day: Sequence[date] = (),
 ) -> None:
     """Write every stored event whose field holds one of the terms to a new folder, as JSON.
 
-    With an index or a day, no other day is read.
+    With an index or days, no other day is read. A searchable field is answered from its tokens.
     """
     events = open_log_store(spark, store, LOG_FORMATS)
     logs.search_store(events, field, text, index, day).write.json(output)
@@ -190,7 +237,7 @@ def expire_logs(
 ) -> None:
     """Take the indices with a prefix whose name ends in an old date out of the log store."""
     indices = open_log_store(spark, store, LOG_FORMATS)
-    logs.expire_indices(indices, prefix, date_format, days, now or datetime.now(UTC))
+    logs.expire_logs(indices, prefix, date_format, days, now or datetime.now(UTC))
 
 
 def route_records(
@@ -221,6 +268,11 @@ def refresh_dashboards(
     dashboards.refresh_dashboards(series, Namespace(spark, namespace), DASHBOARDS, during)
 
 
+def list_outages(spark: SparkSession, samples: str, output: str, end: datetime | None = None) -> None:
+    """Write every period in which an app of the four dashboards was down to a new folder, as JSON."""
+    find_outages(read_input(spark, samples, "metric_samples"), DASHBOARDS, end).write.json(output)
+
+
 def refresh_panels(
     spark: SparkSession,
     samples: str,
@@ -355,24 +407,41 @@ def load_routes(spark: SparkSession, stops: str, names: str, namespace: str) ->
     vehicles.load_routes(*rows, Namespace(spark, namespace))
 
 
-def store_spans(spark: SparkSession, spans: str, namespace: str) -> None:
-    """Add reported spans to the span store, from which links can be made day by day."""
-    traces.SpanStore(Namespace(spark, namespace)).load(read_input(spark, spans, "trace_spans"))
+def store_spans(spark: SparkSession, spans: str, namespace: str, buckets: int | None = None) -> None:
+    """Add reported spans to the span store, where they can be linked by day and searched.
+
+    The first load fixes the number of buckets, and with it that of the tasks that read the store.
+    """
+    store = traces.SpanStore(Namespace(spark, namespace), buckets)
+    store.load(read_input(spark, spans, "trace_spans"))
+
+
+def link_stored_days(spark: SparkSession, namespace: str, day: Sequence[date] = ()) -> None:
+    """Replace the links between services of some days of the span store; by default of each."""
+    store = traces.SpanStore(Namespace(spark, namespace))
+    for each in day or store.days():
+        store.link_day(each)
 
 
-def link_services(
-    spark: SparkSession, namespace: str, spans: str | None = None, day: date | None = None
+def search_traces(
+    spark: SparkSession,
+    namespace: str,
+    output: str,
+    service: str | None = None,
+    operation: str | None = None,
+    min_duration_us: int | None = None,
+    failed: bool = False,
+    start: datetime | None = None,
+    end: datetime | None = None,
 ) -> None:
-    """Replace the links between services of one day, or of all days.
+    """Write each stored trace in which one span meets all given conditions to a new folder, as JSON."""
+    wanted = SpanFilter(service, operation, min_duration_us, failed or None, TimeRange(start, end))
+    traces.SpanStore(Namespace(spark, namespace)).search(wanted).write.json(output)
 
-    Without a table of spans, only the needed days of the span store are read.
-    """
-    tables = Namespace(spark, namespace)
-    if spans:
-        reports = read_input(spark, spans, "trace_spans")
-    else:
-        reports = traces.SpanStore(tables).reports_for(day)
-    traces.store_service_links(reports, tables, day)
+
+def link_services(spark: SparkSession, spans: str, namespace: str, day: date | None = None) -> None:
+    """Replace the links between services of one day, or of all days, from a table of spans."""
+    traces.store_service_links(read_input(spark, spans, "trace_spans"), Namespace(spark, namespace), day)
 
 
 def publish_records(
@@ -416,6 +485,7 @@ def show(
 
 COMMANDS = (
     publish_posts,
+    watch_posts,
     archive_posts,
     count_to_table,
     count_to_folders,
@@ -425,13 +495,16 @@ COMMANDS = (
     run_trends,
     ingest_logs,
     ingest_log_files,
+    follow_log_files,
     stream_logs,
+    index_logs,
     list_log_indices,
     search_logs,
     expire_logs,
     route_records,
     ingest_metrics,
     refresh_dashboards,
+    list_outages,
     refresh_panels,
     write_legends,
     stream_rates,
@@ -444,6 +517,8 @@ COMMANDS = (
     cluster_vehicles,
     load_routes,
     store_spans,
+    link_stored_days,
+    search_traces,
     link_services,
     publish_records,
     decode_topic,

@@ -38,6 +38,8 @@ STATED_IN_SQL = {
     logs.log_ingest_job: logs_sql.INDEX_SUMMARIES,
     logs.log_ingest_stream_job: logs_sql.STORED_EVENTS,
     logs.log_index_search_job: logs_sql.INDEX_AND_DAY_HITS,
+    logs.log_rerun_job: logs_sql.EVENTS_AFTER_RERUNS,
+    logs.log_token_index_job: logs_sql.HITS_AFTER_EACH_RUN,
     logs.log_multiline_events: logs_sql.MULTILINE_EVENTS,
     logs.log_structure_stack_traces: logs_sql.STRUCTURED_STACK_TRACES,
     logs.log_structure_compute: logs_sql.STRUCTURED_COMPUTE_LOGS,
@@ -69,6 +71,7 @@ STATED_IN_SQL = {
     metrics.dashboard_variables: metrics_sql.MENU_ENTRIES,
     metrics.dashboard_refresh_job: metrics_sql.DASHBOARD_LINES,
     metrics.dashboard_range_refresh_job: metrics_sql.REFRESHED_PANEL_LINES,
+    metrics.dashboard_outages_job: metrics_sql.OUTAGES,
     metrics.dashboard_legends: metrics_sql.PANEL_LEGENDS,
     metrics.panel_availability: metrics_sql.AVAILABILITY,
     metrics.panel_running_containers: metrics_sql.RUNNING_CONTAINERS,
@@ -99,6 +102,8 @@ STATED_IN_SQL = {
     vehicles.stop_visits: vehicles_sql.STOP_VISITS,
     vehicles.route_catalog_job: vehicles_sql.ROUTE_CATALOG,
     traces.service_links_job: traces_sql.DAILY_LINKS,
+    traces.service_links_daily_job: traces_sql.LINKS_WITH_DAYS_TOUCHED,
+    traces.trace_search_job: traces_sql.FOUND_TRACES,
     traces.service_links_through_unnamed: traces_sql.LINKS_THROUGH_UNNAMED,
     traces.service_reachability: traces_sql.DEPENDENCIES,
     traces.trace_trees: traces_sql.TRACE_SHAPES,
