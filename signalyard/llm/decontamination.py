@@ -6,33 +6,15 @@ consistent slots, which tells a question with other numbers, names or units from
 has the same skeleton.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalyard.llm.benchmark_forms import BenchmarkForms, LeakRules
 from signalyard.llm.bloom import probably_among
 from signalyard.llm.corpus import document_key, join_decisions
-from signalyard.llm.templates import NAME, NUMBER, UNIT, in_window, is_slot, templates, windows
+from signalyard.llm.templates import NAME, NUMBER, UNIT, in_window, is_slot, readings, windows
 from signalyard.operators.joins import skew_join
-from signalyard.scratch import materialize, materialize_measured
-
-
-@dataclass(frozen=True)
-class LeakRules:
-    """When a document holds a benchmark item.
-
-    Windows have ``window`` tokens. A shorter item is one window, unless it has fewer than
-    ``min_item_tokens`` and is too common to tell anything. The matches must cover ``min_tokens``
-    of an item's tokens or the share ``min_coverage`` of them. Windows with changed slots count only
-    if the conflicts in their stretch amount to at most the share ``max_conflicts`` of its slots.
-    """
-
-    window: int = 8
-    min_item_tokens: int = 5
-    min_tokens: int = 13
-    min_coverage: float = 0.7
-    max_conflicts: float = 0.05
+from signalyard.scratch import materialize
 
 
 def flag_contaminated(
@@ -40,23 +22,36 @@ def flag_contaminated(
 ) -> DataFrame:
     """Check each row of ``docs`` (``doc_id``, ``text``) for the items (``item_id``, ``text``).
 
-    Returns ``doc_id``, ``contaminated`` and ``n_items``. For the item that is covered best, the
-    smallest id among ties, ``item_id``, ``coverage`` and ``changed_slots`` follow, else nulls.
+    Returns ``doc_id``, ``contaminated`` and ``n_items``. ``item_id``, ``coverage`` and
+    ``changed_slots`` follow for the item that is covered best; of ties, that with the fewest changes
+    and then the smallest id. ``n_common_items`` counts the short items that the document also holds,
+    but that ``rules`` find too common in ``docs`` to contaminate it.
 
     Null and empty texts match nothing on either side, and texts of any length are read whole. Null
     ids are ids like any other. Repeated documents each get the same result, and repeated items
     count once. Other columns are ignored; no documents give no rows, and no items no contamination.
     """
-    worst = F.min(F.struct(-F.col("coverage"), "item_id", "coverage", "changed_slots"))
-    leaks = _leaks(docs, benchmark, rules).groupBy("key")
-    leaking = materialize(leaks.agg(F.count("*").alias("n_items"), worst.alias("worst")))
+    forms, tells = BenchmarkForms(benchmark, rules), ~F.col("common")
+    best = F.struct(-F.col("coverage"), "changed_slots", "item.item_id", "coverage")
+    leaking = materialize(
+        skew_join(_leaks(docs, forms, rules), forms.items, ["form"])
+        .groupBy("key", "item", "common")
+        .agg(F.min(best).alias("best"))
+        .groupBy("key")
+        .agg(
+            F.count_if(tells).alias("n_items"),
+            F.min(F.when(tells, F.col("best"))).alias("best"),
+            F.count_if("common").alias("n_common_items"),
+        )
+    )
     return skew_join(docs.select(document_key()), leaking, ["key"], "left").select(
         "key.doc_id",
-        F.isnotnull("n_items").alias("contaminated"),
+        F.isnotnull("best").alias("contaminated"),
         F.zeroifnull("n_items").alias("n_items"),
-        "worst.item_id",
-        "worst.coverage",
-        "worst.changed_slots",
+        "best.item_id",
+        "best.coverage",
+        "best.changed_slots",
+        F.zeroifnull("n_common_items").alias("n_common_items"),
     )
 
 
@@ -64,89 +59,86 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()
 ) -> DataFrame:
     """The rows that ``flag_contaminated`` finds clean, with all their columns unchanged."""
-    leaking = materialize(_leaks(docs, benchmark, rules).select("key").distinct())
+    leaks = _leaks(docs, BenchmarkForms(benchmark, rules), rules)
+    leaking = materialize(leaks.where("NOT common").select("key").distinct())
     return join_decisions(docs, document_key(), leaking, "left_anti").select("row.*")
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """``(key, item_id, coverage, changed_slots)`` for each item that a document holds."""
-    tokens = F.col("tokens")
-    unchanged = F.when(tokens["was"] == tokens["now"], tokens)
+def _leaks(docs: DataFrame, forms: BenchmarkForms, rules: LeakRules) -> DataFrame:
+    """``(key, form, coverage, changed_slots, common)`` for each form that a document holds."""
+    pair = ("key", "form", "total", "short")
     # A stretch holds each token of its item at most once, however long the document is.
     stretches = (
-        _matches(docs, benchmark, rules)
-        .groupBy("key", "item", "shift")
-        .agg(_union(tokens).alias("tokens"), _union(unchanged).alias("verbatim"))
+        _matches(docs, forms)
+        .repartition("key", "form")
+        .groupBy(*pair, "shift")
+        .agg(F.array_distinct(F.flatten(F.collect_set("tokens"))).alias("tokens"))
     )
-    counting = F.when(_consistent(tokens, rules.max_conflicts), tokens).otherwise(F.col("verbatim"))
-    changed = F.count_distinct(F.when(F.col("was") != F.col("now"), F.col("place")))
-    covered = (
-        stretches.select("key", "item", F.inline(counting))
-        .groupBy("key", "item")
-        .agg(F.count_distinct("place").alias("matched"), changed.alias("changed_slots"))
-        .withColumn("coverage", F.col("matched") / F.col("item.size"))
+    leaks = (
+        stretches.where(_consistent(F.col("tokens"), rules.max_conflicts))
+        .select(*pair, F.inline("tokens"))
+        .groupBy(*pair, "place", "weight")
+        .agg(F.bool_and(F.col("was") != F.col("now")).alias("changed"))
+        .groupBy(*pair)
+        .agg(F.sum("weight").alias("weight"), F.count_if("changed").alias("changed_slots"))
+        .where(rules.suffices(F.col("weight"), F.col("total")))
+        .withColumn("coverage", F.col("weight") / F.col("total"))
     )
-    enough = (F.col("matched") >= rules.min_tokens) | (F.col("coverage") >= rules.min_coverage)
-    return covered.where(enough).select("key", "item.item_id", "coverage", "changed_slots")
+    if not forms.any_short:
+        return leaks.withColumn("common", F.lit(False))
+    leaks, limit = materialize(leaks), max(rules.common_texts, rules.common_share * docs.count())
+    spread = leaks.where("short").groupBy("form").agg(F.count_distinct("key.content").alias("texts"))
+    return skew_join(leaks, spread, ["form"], "left").withColumn("common", F.zeroifnull("texts") > limit)
 
 
-def _union(arrays: Column) -> Column:
-    return F.array_distinct(F.flatten(F.collect_set(arrays)))
-
-
-def _matches(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """``(key, item, shift, tokens)`` for each window that a document shares with an item.
+def _matches(docs: DataFrame, forms: BenchmarkForms) -> DataFrame:
+    """``(key, form, total, short, shift, tokens)`` for the windows that a document shares with a form.
 
     ``tokens`` says for each place of the item in the window what stood there and what stands now.
+    Light windows are looked up only for the pairs of document and form that an anchor has joined.
     """
-    wanted, lengths = _item_windows(benchmark, rules)
-    offered = windows(templates(docs.select(document_key(), "text")), lengths)
-    hits = probably_among(offered, wanted, "hash").select(
-        "key", "place", "hash", in_window("shapes").alias("shape"), in_window("values").alias("now")
+    offered = windows(readings(docs.select(document_key(), "text")), forms.lengths)
+    hits = (
+        probably_among(offered, forms.windows, "hash")
+        .select("key", "place", "hash", in_window("shapes").alias("shape"), in_window("values").alias("now"))
+        .distinct()
     )
-    return skew_join(hits, wanted, ["hash"]).select(
+    if forms.any_light:
+        hits = materialize(hits)
+    matches = skew_join(hits, forms.windows.where("anchor"), ["hash"])
+    if forms.any_light:
+        anchored = matches.select("key", "form").distinct()
+        wanted = skew_join(anchored, forms.windows.where("NOT anchor"), ["form"])
+        matches = matches.unionByName(wanted.join(hits, ["key", "hash"]))
+    named = F.col("places").alias("place"), F.col("weights").alias("weight")
+    return matches.select(
         "key",
-        "item",
+        "form",
+        "total",
+        "short",
         (F.col("place") - F.col("places")[0]).alias("shift"),
-        F.arrays_zip(F.col("places").alias("place"), "shape", "was", "now").alias("tokens"),
+        F.arrays_zip(*named, "shape", "was", "now").alias("tokens"),
     )
 
 
-def _item_windows(benchmark: DataFrame, rules: LeakRules) -> tuple[DataFrame, list[int]]:
-    """``(item, hash, places, was)`` for the items' windows, and the lengths among them."""
-    # In a copy that is all in one case, or all capitalised, names cannot be told from words.
-    spellings = F.explode(F.array("text", F.upper("text"), F.initcap("text"))).alias("text")
-    key = F.struct("item_id", F.xxhash64("text").alias("content")).alias("key")
-    size = F.size("shapes")
-    own_length = F.least(size, F.lit(rules.window))
-    items, found = materialize_measured(
-        templates(benchmark.select(key, spellings)).where(size >= rules.min_item_tokens),
-        lengths=F.collect_set(own_length),
-    )
-    lengths = sorted(found["lengths"]) or [rules.window]
-    wanted = windows(items, lengths).where(F.col("length") == own_length).select(
-        F.col("key").withField("size", size).alias("item"),
-        "hash",
-        F.expr("sequence(place, place + length - 1)").alias("places"),
-        in_window("values").alias("was"),
-    )
-    return materialize(wanted.distinct()), lengths
-
-
 def _consistent(tokens: Column, max_conflicts: float) -> Column:
     """Whether all fixed words are equal, and the slots were filled in by one substitution.
 
     A name or unit that becomes two different ones is a conflict, and so are two names that become
-    one. Equal numbers may be equal by chance, so their parting counts half.
+    one. Equal numbers may be equal by chance, so their parting counts half. The word that opens a
+    sentence runs into a name after it, so names differ only if their last words do.
     """
 
-    def splits(kind: int, side: str) -> Column:
+    def splits(kind: int, side: str, other_side: str) -> Column:
+        def pair(token: Column) -> Column:
+            other = F.substring_index(token[other_side], " ", -1) if kind == NAME else token[other_side]
+            return F.array(token[side], other)
+
         slots = F.filter(tokens, lambda token: token["shape"] == kind)
-        pairs = F.arrays_zip(slots["was"], slots["now"])
-        return F.size(F.array_distinct(pairs)) - F.size(F.array_distinct(slots[side]))
+        return F.size(F.array_distinct(F.transform(slots, pair))) - F.size(F.array_distinct(slots[side]))
 
-    of_names = splits(NAME, "was") + splits(NAME, "now")
-    conflicts = of_names + splits(UNIT, "was") + splits(NUMBER, "was") / 2
+    of_names = splits(NAME, "was", "now") + splits(NAME, "now", "was")
+    conflicts = of_names + splits(UNIT, "was", "now") + splits(NUMBER, "was", "now") / 2
     words = F.filter(tokens, lambda token: ~is_slot(token["shape"]))
     slot_count = F.size(tokens) - F.size(words)
     return (words["was"] == words["now"]) & (conflicts <= max_conflicts * slot_count)

@@ -1,4 +1,8 @@
-"""Turning text into templates, in which numbers, units, names and pronouns are typed slots."""
+"""Reading text as templates, in which numbers, units, names and pronouns are typed slots.
+
+Every text also has a literal reading: a template without slots. It finds verbatim copies in any case
+and layout, and items that are too short, or too full of names and numbers, to have a skeleton.
+"""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -28,9 +32,27 @@ UNITS = """
 # The pronouns that change when a person is renamed.
 PRONOUNS = "he she him her his hers himself herself".upper().split()
 
-# With fewer fixed words, a window would match any list of numbers or names.
+# The scripts that are written without spaces: Thai and Lao, Burmese, Khmer, kana and Han.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+HAN_NUMERALS = "零一二两三四五六七八九十百千万亿"
+
+# The hash of a window with too few fixed words, which would match any list of numbers or names.
+NO_SKELETON = 0
 _MIN_FIXED_WORDS = 2
-_TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[$€£¥%°]"
+_LETTER = rf"[A-Za-z[\p{{L}}\p{{M}}&&[^{UNSPACED}]]]"
+_DIGITS = "[0-9]++(?:[.,][0-9]++)*+"
+_TOKEN = rf"{_LETTER}++|{_DIGITS}|[\p{{L}}\p{{N}}]\p{{M}}*+|[$€£¥%°]"
+_INITIALS = "".join(sorted({word[0] for word in NUMBER_WORDS}))
+_NUMBER = rf"(?:{_DIGITS}|(?i:(?=[{_INITIALS}])(?:{'|'.join(NUMBER_WORDS)}))(?!{_LETTER}))"
+_NAME = rf"\p{{Lu}}\p{{Ll}}{_LETTER}*+"
+_RUN_OR_TOKEN = "|".join(
+    [
+        f"{_NUMBER}(?:(?:(?i:(?<=hundred|thousand) and )|[ /-]){_NUMBER})*+",
+        f"{_NAME}(?:[ -]{_NAME})*+",
+        f"[{HAN_NUMERALS}]++",
+        _TOKEN,
+    ]
+)
 
 
 def is_slot(shape: Column) -> Column:
@@ -38,8 +60,10 @@ def is_slot(shape: Column) -> Column:
 
 
 def _shape(token: Column, value: Column) -> Column:
+    first_word = F.substring_index(F.substring_index(value, " ", 1), "-", 1)
+    is_number = value.substr(1, 1).isin(*"0123456789", *HAN_NUMERALS) | first_word.isin(NUMBER_WORDS)
     return (
-        F.when(value.between("0", ":") | value.isin(NUMBER_WORDS), NUMBER)
+        F.when(is_number, NUMBER)
         .when(value.isin(UNITS), UNIT)
         .when(value.isin(PRONOUNS), PRONOUN)
         .when(token.rlike(r"\A\p{Lu}\p{Ll}"), NAME)
@@ -47,26 +71,36 @@ def _shape(token: Column, value: Column) -> Column:
     )
 
 
-def templates(texts: DataFrame) -> DataFrame:
-    """``(key, values, shapes)`` from ``(key, text)``: the tokens in upper case, and their template.
+def readings(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by its two readings: ``literal`` or not, the ``values`` and their ``shapes``.
 
-    Punctuation is dropped. Every capitalised word is a name wherever it stands, so a passage has the
-    same template inside any other text.
+    Values are the tokens in upper case, without punctuation; in a script without spaces each letter
+    is one. A run of capitalised words is one name, wherever it stands, and a run of numbers one
+    number, so a longer value shifts nothing.
     """
+    literal, tokens = F.col("literal"), F.col("tokens")
+
+    def cut(pattern: str) -> Column:
+        return F.regexp_extract_all("text", F.lit(pattern), 0)
+
+    both = F.posexplode(F.array(cut(_RUN_OR_TOKEN), cut(_TOKEN))).alias("literal", "tokens")
+    shapes = F.when(literal, F.transform("values", lambda value: F.xxhash64(value)))
     return (
-        texts.select("key", F.regexp_extract_all("text", F.lit(_TOKEN), 0).alias("tokens"))
-        .withColumn("values", F.transform("tokens", lambda token: F.upper(token)))
-        .select("key", "values", F.zip_with("tokens", "values", _shape).alias("shapes"))
+        texts.select(*texts.drop("text").columns, both)
+        .where(F.size(tokens) > 0)
+        .withColumns({"literal": literal == 1, "values": F.split(F.upper(F.array_join(tokens, "\n")), "\n")})
+        .withColumn("shapes", shapes.otherwise(F.zip_with(tokens, "values", _shape)))
+        .drop("tokens")
     )
 
 
-def windows(templated: DataFrame, lengths: Sequence[int]) -> DataFrame:
+def windows(read: DataFrame, lengths: Sequence[int]) -> DataFrame:
     """Add ``place`` (from 0), ``length`` and ``hash`` for each window of each of the ``lengths``."""
     size = F.size("shapes")
     starts = F.when(size >= min(lengths), F.sequence(F.lit(0), size - min(lengths)))
     length = F.explode(F.lit(list(lengths))) if len(lengths) > 1 else F.lit(lengths[0])
     return (
-        templated.withColumn("place", F.explode(starts))
+        read.withColumn("place", F.explode(starts))
         .withColumn("length", length)
         .where(F.col("place") + F.col("length") <= size)
         .withColumn("hash", _window_hash(max(lengths)))
@@ -79,9 +113,8 @@ def in_window(column: str) -> Column:
 
 
 def _window_hash(max_length: int) -> Column:
-    """The hash of a window's template, or of its very tokens if it is nearly all slots."""
     place, length = F.col("place"), F.col("length")
     shapes = [F.when(step < length, F.get("shapes", place + step)) for step in range(max_length)]
     words = reduce(add, (F.when(~is_slot(shape), 1).otherwise(0) for shape in shapes))
-    literal = F.xxhash64(in_window("values"))
-    return F.when(words >= _MIN_FIXED_WORDS, F.xxhash64(*shapes)).otherwise(literal)
+    has_skeleton = F.col("literal") | (words >= _MIN_FIXED_WORDS)
+    return F.when(has_skeleton, F.xxhash64("literal", *shapes)).otherwise(NO_SKELETON)

@@ -1,12 +1,15 @@
 """Decontamination on questions made up for the test, and on the given corpus."""
 
+import random
 import re
 
 from signalyard.llm import decontamination
+from signalyard.llm.benchmark_forms import BenchmarkForms, LeakRules
 from signalyard.llm.bloom import probably_among
 from signalyard.llm.decontamination import drop_contaminated, flag_contaminated
 from signalyard.llm.queries import template_decontamination
 from signalyard.scratch import materialize
+from tests.llm.plain_templates import plain_leaks
 from tests.llm.support import documents, given_rows, odd_documents, prose, with_clashing_columns
 from tests.support import data_dir, executed_plan, frame, rows_of
 
@@ -15,6 +18,9 @@ QUESTION = (
     "How much further than {} has {} gone when {} gets back?"
 )
 ITEM = QUESTION.format("Tom", 3, "miles", "Ann", 5, "miles", "Ann", "Tom", "he")
+INSTRUCTION = (
+    "Read the following question and choose the single best answer from the options that are given:"
+)
 SHORT_ITEM = "what colour has a ripe lemon"
 
 
@@ -39,7 +45,7 @@ def test_copies_and_new_parameters_are_caught_but_not_a_shared_skeleton(spark):
         QUESTION.format("Bob", 4, "miles", "Eve", 6, "hours", "Sue", "Max", "he"),
         " ".join(ITEM.split()[:9]),
         "10 20 30 40 50 60 70 80 90",
-        "yes or no",
+        *["yes or no"] * 21,
     ]
     rows = [(n, f"{prose(n)} {text} {prose(-n)}") for n, text in enumerate([*leaks, *clean])]
     items = [
@@ -53,6 +59,7 @@ def test_copies_and_new_parameters_are_caught_but_not_a_shared_skeleton(spark):
     found = rows_of(flagged.where("contaminated"), "doc_id", "item_id", "coverage", "changed_slots")
     assert found == [(0, *leaks[ITEM]), *((n, *leak) for n, leak in enumerate(leaks.values()))]
     assert rows_of(flagged.where("doc_id = 0"), "n_items") == [(0,), (2,), (2,)]
+    assert flagged.where("n_common_items = 1").count() == 21
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id") == rows_of(flagged.where("NOT contaminated"), "doc_id")
@@ -69,6 +76,63 @@ def test_a_question_that_is_mostly_slots_is_caught_unless_a_name_parts(spark):
     assert rows_of(flagged, "doc_id", "coverage", "changed_slots") == [(1, 1.0, 7), (2, None, None)]
 
 
+def test_short_and_unspaced_items_and_longer_values_are_caught(spark):
+    question = "{} has {} apples and gives {} of them away. How many apples does {} have left?"
+    problem = "小明有{}个苹果，他给了小红{}个，请问小明现在还剩下几个苹果？"
+    items = ["Who wrote Finnegans Wake?", problem.format("五", "两"), question.format("Al", 5, 2, "Al")]
+    leaks = [
+        ("Who wrote Finnegans Wake?", 0, 0),
+        (f"{prose(1)} WHO wrote finnegans\nwake {prose(2)}", 0, 0),
+        (f"今天的作业是{problem.format('五', '两')}请认真完成", 1, 0),
+        (problem.format("二十五", 12), 1, 2),
+        (question.format("Exercise Mary Jane", "twenty-five", "3 1/2", "Mary Jane"), 2, 4),
+        (question.format("Jean-Luc", "one hundred and six", "Two", "Jean-Luc"), 2, 4),
+        (question.format("Al", 70, 2, "Al").lower(), 2, 1),
+    ]
+    clean = ["Who wrote Moby Dick?", "Who wrote Finnegans", "小明有五个苹果。"]
+    clean.append(question.format("Bo", 6, 3, "Cy"))
+    docs = documents(spark, list(enumerate([*(text for text, *_ in leaks), *clean])))
+    flagged = flag_contaminated(docs, benchmark(spark, list(enumerate(items))))
+    found = rows_of(flagged.where("contaminated"), "doc_id", "item_id", "changed_slots", "coverage")
+    assert found == [(number, *leak[1:], 1.0) for number, leak in enumerate(leaks)]
+
+
+def test_a_shared_instruction_flags_nothing_and_joins_no_document_to_other_items(spark):
+    items = benchmark(spark, [(n, f"{INSTRUCTION} What {prose(n, 2 + n % 20)}?") for n in range(300)])
+    clean = [(n, f"{INSTRUCTION} What {prose(n, 20)}?") for n in range(1000, 1300)]
+    leaks = [(0, f"{INSTRUCTION} What {prose(0, 2)}?"), (19, prose(19, 21))]
+    flagged = flag_contaminated(documents(spark, clean + leaks), items).where("contaminated")
+    assert rows_of(flagged, "doc_id", "n_items", "item_id") == [(0, 1, 0), (19, 1, 19)]
+    forms = BenchmarkForms(items, LeakRules())
+    assert decontamination._matches(documents(spark, clean + leaks), forms).count() < 100
+
+
+def test_random_variations_equal_a_plain_template_matcher(spark):
+    chance = random.Random(0)
+    values = {"N": ["Tom", "Ann", "Mary Jane"], "Q": ["3", "12", "twenty-five"], "U": ["km", "miles"]}
+
+    def fill(skeleton: list[str], slips: float) -> str:
+        chosen = {slot: chance.choice(values[slot[0]]) for slot in ("N1", "N2", "Q1", "Q2", "U1")}
+        return " ".join(
+            chance.choice(values.get(word[0], ["other"]))
+            if chance.random() < slips
+            else chosen.get(word, word)
+            for word in skeleton
+        )
+
+    words = [*prose(0, 12).split(), "N1", "N2", "Q1", "Q2", "U1"]
+    lead = INSTRUCTION.lower().split()
+    skeletons = [lead * (n % 3 == 0) + chance.choices(words, k=chance.randint(3, 30)) for n in range(24)]
+    items = list(dict.fromkeys(fill(skeleton, 0) for skeleton in skeletons + skeletons[:2] * 5))
+    parts = (skeleton[chance.choice([0, 0, 4, 14]) :] for skeleton in skeletons * 8)
+    texts = [chance.choice([str, str, str.lower])(fill(part, chance.choice([0, 0.1]))) for part in parts]
+    docs = documents(spark, list(enumerate(texts)))
+    flagged = flag_contaminated(docs, benchmark(spark, list(enumerate(items))))
+    expected = plain_leaks(texts, items)
+    assert rows_of(flagged.where("contaminated"), "doc_id", "n_items", "coverage") == expected
+    assert 30 < len(expected) < len(texts) - 30
+
+
 def test_the_given_corpus_against_a_substring_search_and_without_python(spark, monkeypatch):
     def plain(text: str) -> str:
         return f" {' '.join(re.findall(r'[^ .,!\n]+', text.upper()))} "
