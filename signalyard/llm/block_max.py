@@ -1,11 +1,13 @@
 """Exact nearest neighbours by cosine, from an inverted index with block maxima.
 
 Examples are cut into blocks, and every posting list records its greatest weight in each block.
-Those maxima bound a query's similarity to a whole block. Blocks are scored in falling order of
-their bounds until no bound reaches the k-th best similarity (Ding and Suel, "Faster top-k document
-retrieval using block-max indexes", 2011; Mallia, Suel and Tonellotto, 2024).
+Those maxima bound a query's similarity to a whole block, which is skipped unless the bound reaches
+the k-th best similarity so far (Ding and Suel, "Faster top-k document retrieval using block-max
+indexes", 2011). Many queries pass a block together, so its long posting lists are scored as one
+matrix product.
 """
 
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +19,9 @@ from signalyard.llm.batches import ranges
 _NUMBER_BITS = 22
 _SIMILARITY_UNIT = 1 << 40
 MAX_EXAMPLES = (1 << _NUMBER_BITS) - 1
+# Following one posting costs about as much as this many steps of a matrix product.
+_POSTING_COST = 300
+_VECTORS_AT_ONCE = 1024
 
 
 class Vectors(NamedTuple):
@@ -34,87 +39,129 @@ class Vectors(NamedTuple):
     def rows(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.lengths)), self.lengths)
 
+    def norms(self) -> np.ndarray:
+        return np.sqrt(np.bincount(self.rows, self.weights**2, len(self.lengths)))
+
     def normalised(self) -> "Vectors":
-        rows = self.rows
-        norms = np.sqrt(np.bincount(rows, self.weights**2))
-        return Vectors(self.offsets, self.terms, self.weights / norms[rows])
+        return Vectors(self.offsets, self.terms, self.weights / np.repeat(self.norms(), self.lengths))
+
+    def take(self, rows: np.ndarray) -> "Vectors":
+        lengths = self.lengths[rows]
+        entries = ranges(self.offsets[rows], lengths)
+        return Vectors(np.append(0, np.cumsum(lengths)), self.terms[entries], self.weights[entries])
+
+
+class Block(NamedTuple):
+    """The posting lists of some examples; that of ``terms[i]`` is ``starts[i]`` to ``starts[i + 1]``."""
+
+    members: np.ndarray
+    terms: np.ndarray
+    maxima: np.ndarray
+    starts: np.ndarray
+    slots: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, examples: Vectors, members: np.ndarray) -> "Block":
+        own = examples.take(members)
+        order = np.argsort(own.terms, kind="stable")
+        terms, starts = np.unique(own.terms[order], return_index=True)
+        slots = own.rows[order].astype(np.min_scalar_type(len(members)))
+        maxima, ends = np.maximum.reduceat(own.weights[order], starts), np.append(starts, len(order))
+        return cls(members, terms, maxima, ends.astype(np.int32), slots, own.weights[order])
 
 
 class BlockMaxIndex:
-    """The postings of unit vectors with positive weights, laid out by term and block.
+    """The postings of unit vectors with positive weights, laid out by block and term.
 
-    Only the cells of term and block that have postings are stored, so rare terms take little room.
+    Its attributes are plain values and arrays, so it can be broadcast without its class.
     """
 
-    def __init__(self, examples: Vectors, term_count: int, block_size: int = 64):
+    def __init__(self, examples: Vectors, term_count: int, block_size: int = 1024):
         if len(examples.lengths) > MAX_EXAMPLES:
             raise ValueError(f"an index holds at most {MAX_EXAMPLES} examples")
-        members = _similar_first(examples)
-        self.block_size, self.block_count = block_size, -(-len(members) // block_size)
-        self._members = np.resize(members, (self.block_count, block_size))
-
-        places = np.zeros(len(examples.lengths), np.int64)
-        places[members] = np.arange(len(members))
-        blocks, slots = np.divmod(places[examples.rows], block_size)
-        cells = examples.terms * self.block_count + blocks
-        order = np.argsort(cells, kind="stable")
-        self._slots, self._weights = slots[order].astype(np.int32), examples.weights[order]
-        self._cells, starts = np.unique(cells[order], return_index=True)
-        self._starts = np.append(starts, len(cells))
-        self._maxima = np.maximum.reduceat(self._weights, starts)
-        self._first_cells = np.searchsorted(self._cells, np.arange(term_count + 1) * self.block_count)
+        groups = batched(_similar_first(examples, term_count), block_size)
+        self._blocks = [tuple(Block.of(examples, np.array(members))) for members in groups]
+        self._term_count, self.block_count = term_count, len(self._blocks)
+
+    @classmethod
+    def restore(cls, attributes: dict) -> "BlockMaxIndex":
+        index = cls.__new__(cls)
+        vars(index).update(attributes)
+        return index
 
     def nearest(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """``(query, example, cosine)`` for each query's ``k`` nearest examples, nearest first.
 
         Examples that share no term with a query are not among them.
         """
-        asking = np.flatnonzero(queries.lengths)
-        best = np.zeros((len(asking), k), np.int64)
-        bounds = self._bounds(queries, asking)
-        active = np.arange(len(asking))
-        for blocks in np.argsort(-bounds, axis=1).T:
-            bound = np.ceil(bounds[active, blocks[active]] * _SIMILARITY_UNIT)
-            active = active[(bound > 0) & (bound >= best[active].min(axis=1) >> _NUMBER_BITS)]
-            if not len(active):
-                break
-            hits = self.score_blocks(queries, asking[active], blocks[active])
-            best[active] = np.partition(np.hstack([best[active], hits]), -k)[:, -k:]
-
-        best = np.sort(best)[:, ::-1]
+        best, owners = np.zeros((len(queries.lengths), k), np.int64), queries.rows
+        list_of_term = np.full(self._term_count, -1, np.int32)
+        for block in map(Block._make, self._blocks):
+            list_of_term[block.terms] = np.arange(len(block.terms))
+            lists = list_of_term[queries.terms]
+            list_of_term[block.terms] = -1
+            held = np.flatnonzero(lists >= 0)
+            offsets = np.searchsorted(held, queries.offsets)
+            in_block = Vectors(offsets, lists[held].astype(np.int64), queries.weights[held])
+
+            bounds = np.bincount(owners[held], in_block.weights * block.maxima[in_block.terms], len(best))
+            least = ((best[:, -1] >> _NUMBER_BITS) - 1).clip(0) / _SIMILARITY_UNIT
+            if len(active := np.flatnonzero(bounds > least)):
+                cosines = self.score_block(in_block, active, block)
+                best[active] = _improved(best[active], cosines, least[active], block.members)
+
         found = best > MAX_EXAMPLES
         similarity, complement = np.divmod(best[found], MAX_EXAMPLES + 1)
-        return asking[found.nonzero()[0]], MAX_EXAMPLES - complement, similarity / _SIMILARITY_UNIT
-
-    def score_blocks(self, queries: Vectors, rows: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-        """The hits of query ``rows[i]`` on each example of ``blocks[i]``."""
-        lengths = queries.lengths[rows]
-        entries = ranges(queries.offsets[rows], lengths)
-        owners = np.repeat(np.arange(len(rows)), lengths)
-        cells = queries.terms[entries] * self.block_count + blocks[owners]
-        starts, ends = self._starts[np.searchsorted(self._cells, [cells, cells + 1])]
-        sizes = ends - starts
-        postings = ranges(starts, sizes)
-        products = np.repeat(queries.weights[entries], sizes) * self._weights[postings]
-        targets = np.repeat(owners * self.block_size, sizes) + self._slots[postings]
-        cosines = np.bincount(targets, products, len(rows) * self.block_size)
-        fixed = np.rint(cosines * _SIMILARITY_UNIT).astype(np.int64).reshape(len(rows), -1)
-        return fixed << _NUMBER_BITS | MAX_EXAMPLES - self._members[blocks]
-
-    def _bounds(self, queries: Vectors, asking: np.ndarray) -> np.ndarray:
-        """The greatest cosine that each block can hold for ``asking``, the queries with a term."""
-        firsts = self._first_cells[queries.terms]
-        sizes = self._first_cells[queries.terms + 1] - firsts
-        cells = ranges(firsts, sizes)
-        owners = np.repeat(np.arange(len(asking)), queries.lengths[asking])
-        targets = np.repeat(owners * self.block_count, sizes) + self._cells[cells] % self.block_count
-        reach = np.repeat(queries.weights, sizes) * self._maxima[cells]
-        bounds = np.bincount(targets, reach, len(asking) * self.block_count)
-        return bounds.reshape(len(asking), self.block_count)
-
-
-def _similar_first(examples: Vectors) -> np.ndarray:
-    """The examples with a term, by heaviest term and its weight, which keeps block bounds tight."""
-    filled = np.flatnonzero(examples.lengths)
-    heaviest = np.lexsort((-examples.weights, examples.rows))[examples.offsets[filled]]
-    return filled[np.lexsort((-examples.weights[heaviest], examples.terms[heaviest]))]
+        return found.nonzero()[0], MAX_EXAMPLES - complement, similarity / _SIMILARITY_UNIT
+
+    def score_block(self, queries: Vectors, active: np.ndarray, block: Block) -> np.ndarray:
+        """The cosines of the ``active`` queries, whose terms number the block's lists, with its members."""
+        asking, size, sizes = queries.take(active), len(block.members), np.diff(block.starts)
+        owners, lists, weights = asking.rows, asking.terms, asking.weights
+        is_long = np.bincount(lists, minlength=len(sizes)) * sizes * _POSTING_COST > len(active) * size
+        long, number = np.flatnonzero(is_long), np.cumsum(is_long) - 1
+        dense, sparse = np.flatnonzero(is_long[lists]), np.flatnonzero(~is_long[lists])
+
+        left, right = np.zeros((len(active), len(long))), np.zeros((len(long), size))
+        left[owners[dense], number[lists[dense]]] = weights[dense]
+        postings = ranges(block.starts[long], sizes[long])
+        right[np.repeat(number[long], sizes[long]), block.slots[postings]] = block.weights[postings]
+        cosines = left @ right
+
+        sizes = sizes[lists[sparse]]
+        postings = ranges(block.starts[lists[sparse]], sizes)
+        targets = np.repeat(owners[sparse] * size, sizes) + block.slots[postings]
+        np.add.at(cosines.ravel(), targets, np.repeat(weights[sparse], sizes) * block.weights[postings])
+        return cosines
+
+
+def _improved(best: np.ndarray, cosines: np.ndarray, least: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """Each row's ``best`` hits, greatest first, after taking in the cosines above its ``least``."""
+    k = best.shape[1]
+    if len(unbounded := np.flatnonzero(least == 0)) and len(members) > k:
+        kth = np.partition(cosines[unbounded], -k)[:, -k]
+        least[unbounded] = (kth - 2 / _SIMILARITY_UNIT).clip(0)
+    rows, slots = np.divmod(np.flatnonzero(cosines > least[:, None]), len(members))
+    fixed = np.rint(cosines[rows, slots] * _SIMILARITY_UNIT).astype(np.int64)
+    hits = np.append(best, fixed << _NUMBER_BITS | MAX_EXAMPLES - members[slots])
+    owners = np.append(np.repeat(np.arange(len(best)), k), rows)
+    order = np.lexsort((-hits, owners))
+    return hits[order][np.searchsorted(owners[order], np.arange(len(best)))[:, None] + np.arange(k)]
+
+
+def _similar_first(examples: Vectors, term_count: int) -> np.ndarray:
+    """The examples that have a term, in an order that keeps block bounds tight.
+
+    They are grouped by the term that ties each most to the others, be it a telling word or the
+    article of its language. Groups in which that term is heavy come first, to raise the bar early.
+    """
+    filled, holders = np.flatnonzero(examples.lengths), np.bincount(examples.terms, None, term_count)
+    terms, weights = np.zeros(len(filled), np.int64), np.zeros(len(filled))
+    for start in range(0, len(filled), _VECTORS_AT_ONCE):
+        part = slice(start, start + _VECTORS_AT_ONCE)
+        some = examples.take(filled[part])
+        strongest = np.lexsort((-some.weights * holders[some.terms], some.rows))[some.offsets[:-1]]
+        terms[part], weights[part] = some.terms[strongest], some.weights[strongest]
+    heaviness = np.bincount(terms, weights)[terms] / np.bincount(terms)[terms]
+    return filled[np.lexsort((-weights, terms, -heaviness))]

@@ -1,10 +1,10 @@
 """Toxicity scores from the nearest labelled examples by TF-IDF cosine.
 
-A few words make a long text toxic, so over all words the nearest texts are merely those of the same
-language and topic. As usual for nearest-neighbour text classifiers (Yang and Pedersen, 1997), the
-vectors therefore span the terms whose use differs between the two labels. Terms are words and their
-stems, so that in any language the inflected forms of an insult vouch for each other. All other words
-are pooled into one last term, which tells a stray use in a long text from a text full of them.
+Every word is a dimension of its own. But a few words make a long text toxic, so with plain weights
+the nearest texts are merely those of the same language and topic. As in supervised term weighting
+(Debole and Sebastiani, 2003), a term whose use differs between the two labels is therefore multiplied
+by its keyness. Such telling terms may also be stems, so that in any language the inflected forms of an
+insult vouch for each other.
 """
 
 import math
@@ -14,22 +14,22 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from signalyard.llm.batches import annotate, group_by_row, split_words, whole_text
+from signalyard.llm.batches import SLICE_BYTES, annotate, group_by_row, list_lengths, slices, whole_text
 from signalyard.llm.block_max import BlockMaxIndex, Vectors
+from signalyard.llm.terms import STEM_MARK, Vocabulary, distinct_terms
+from signalyard.operators.joins import skew_join
 from signalyard.scratch import materialize, materialize_measured
 
-_COUNTS = "counts array<struct<term int, count int>>"
-_EVIDENCE = "evidence array<struct<example_id bigint, toxic int, similarity double>>"
-# A search holds one bound per term of a query and block of the index, so its slices are small.
-_SEARCH_SLICE_BYTES = 128 << 10
+_SEARCHED = (
+    "evidence array<struct<example_id bigint, toxic int, similarity double>>, norm double, "
+    "others array<struct<word bigint, times bigint>>"
+)
 # Keeps the vote of an example at distance 0 finite.
 _DISTANCE_OFFSET = 0.1
-_NO_TERM = -1
-_STEM_MARK = "*"
 
 
 @dataclass(frozen=True)
@@ -37,10 +37,10 @@ class ToxicitySettings:
     """How the classifier is fitted.
 
     ``max_examples`` bounds the seeded sample of labelled rows, whose words in turn bound the
-    vocabulary and the postings of the index that every task gets. Every term is kept that has a
-    log-likelihood ratio between the labels of ``min_keyness``, by default twice the logarithm of
-    the number of terms, which chance alone seldom reaches. A word's stems are its first letters, as
-    many as each of the ``stem_lengths``.
+    vocabulary and the postings of the index that every task gets. A term is telling if its keyness,
+    the log-likelihood ratio between the labels, reaches ``min_keyness``: by default twice the
+    logarithm of the number of terms, which chance alone seldom does. A word's stems are its first
+    letters, as many as each of the ``stem_lengths``.
     """
 
     neighbours: int = 10
@@ -60,31 +60,30 @@ def score_toxicity(
     score depends on the row's text alone. Document frequencies are counted over all of ``docs``.
 
     Labels with a null id or a value other than 0 and 1 are ignored. Equal texts make one example,
-    toxic if any of them is. Null and empty texts, like all without a term of the vocabulary, have
-    no evidence and score as such examples do; without examples all scores are 0. Repeated rows
-    each get a result, texts of any length are read whole, other columns are ignored, and no rows
-    give no rows.
+    toxic if any of them is. Null and empty texts, like all that share no term with an example, have
+    no evidence and score as examples without a telling term do; without examples all scores are 0.
+    Repeated rows each get a result, texts of any length are read whole, other columns are ignored,
+    and no rows give no rows.
     """
-    examples = _sample_examples(docs, labels, settings)
-    vocabulary = _select_terms(examples, settings)
-    count_terms = partial(_count_terms, vocabulary, settings.stem_lengths)
-    counted = materialize(annotate(docs.select("doc_id", whole_text()), "text", count_terms, _COUNTS))
-    examples = materialize(annotate(examples, "text", count_terms, _COUNTS))
+    examples, texts = _sample_examples(docs, labels, settings), docs.select("doc_id", whole_text())
+    vocabulary, emphasis = _learn_terms(examples, settings)
+    corpus_size = docs.count()
+    weights = emphasis * (1 + np.log((1 + corpus_size) / (1 + _frequencies(texts, vocabulary))))
+    model, prior = _index_examples(examples, vocabulary, weights, emphasis > 1)
 
-    sample = examples.toArrow().sort_by("doc_id")
-    search = _searcher(sample, _inverse_frequencies(counted, len(vocabulary)))
-    prior = _rate_without_terms(sample)
-
-    def with_evidence(rows: DataFrame, k: int) -> DataFrame:
-        return annotate(rows, "counts", partial(search, k), _EVIDENCE, _SEARCH_SLICE_BYTES)
+    def search(rows: DataFrame, k: int) -> DataFrame:
+        return annotate(rows, "text", partial(_search, model, vocabulary, k), _SEARCHED)
 
     others = F.filter("evidence", lambda hit: hit["example_id"] != F.col("doc_id"))
-    left_out = with_evidence(examples, settings.neighbours + 1).select(
+    left_out = search(examples, settings.neighbours + 1).select(
         _vote_log_odds(F.slice(others, 1, settings.neighbours), prior).alias("vote"), "toxic"
     )
     calibrate = _fit_calibration(*(column.to_numpy() for column in left_out.toArrow().columns))
+    row = F.monotonically_increasing_id()
+    searched = materialize(search(texts, settings.neighbours).withColumn("row", row))
+    model.unpersist()
     score = calibrate(_vote_log_odds(F.col("evidence"), prior)).alias("score")
-    return with_evidence(counted, settings.neighbours).select("doc_id", score, "evidence")
+    return _with_whole_norms(searched, corpus_size).select("doc_id", score, "evidence")
 
 
 def _sample_examples(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> DataFrame:
@@ -100,69 +99,123 @@ def _sample_examples(docs: DataFrame, labels: DataFrame, settings: ToxicitySetti
     )
 
 
-def _select_terms(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
-    """All terms that lean significantly to either label, by Dunning's log-likelihood ratio."""
-    distinct_terms = partial(_distinct_terms, settings.stem_lengths)
+def _learn_terms(examples: DataFrame, settings: ToxicitySettings) -> tuple[Vocabulary, np.ndarray]:
+    """All words of the examples and the telling stems, and the factor on each one's weight."""
     uses, totals = materialize_measured(
-        annotate(examples, "text", distinct_terms, "terms array<string>")
+        annotate(examples, "text", partial(distinct_terms, settings.stem_lengths), "terms array<string>")
         .select("toxic", F.explode("terms").alias("term"))
         .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")),
+        .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+        .withColumn("hash", F.xxhash64("term")),
         terms=F.count("*"),
         toxic=F.sum("toxic"),
         clean=F.sum("clean"),
     )
-    if not (totals["toxic"] and totals["clean"]):
-        return pa.array([], pa.string())
+    telling = _telling_terms(uses, totals, settings) if totals["toxic"] and totals["clean"] else []
+    words = uses.where(~F.col("term").endswith(STEM_MARK)).select("hash").toArrow()["hash"]
+    keys = np.array([row.hash for row in telling], np.int64)
+    hashes = np.union1d(words.to_numpy(), keys)
+    emphasis = np.ones(len(hashes))
+    emphasis[np.searchsorted(hashes, keys)] += [row.keyness for row in telling]
+    stems = pa.array([row.term for row in telling if row.term.endswith(STEM_MARK)], pa.string())
+    return Vocabulary(hashes, stems, settings.stem_lengths), emphasis
+
+
+def _telling_terms(uses: DataFrame, totals: dict, settings: ToxicitySettings) -> list[Row]:
+    """All terms that lean significantly to either label, by Dunning's log-likelihood ratio."""
 
     def surprise(label: str) -> Column:
         share = totals[label] / (totals["toxic"] + totals["clean"])
         seen, expected = F.col(label), (F.col("toxic") + F.col("clean")) * share
         return F.when(seen > 0, 2 * seen * F.log(seen / expected)).otherwise(0.0)
 
-    keyness = surprise("toxic") + surprise("clean")
     least = 2 * math.log(totals["terms"]) if settings.min_keyness is None else settings.min_keyness
-    telling = uses.where(keyness >= least).orderBy(keyness.desc(), "term")
-    return pa.array(_most_specific(telling.collect(), settings.stem_lengths), pa.string())
+    keyed = uses.withColumn("keyness", surprise("toxic") + surprise("clean"))
+    return _most_specific(keyed.where(F.col("keyness") >= least).collect(), settings.stem_lengths)
 
 
-def _most_specific(uses: Sequence[tuple[str, int, int]], stem_lengths: Sequence[int]) -> list[str]:
-    """The terms of ``(term, toxic, clean)``, but no stem that a longer form fully accounts for.
+def _most_specific(uses: list[Row], stem_lengths: Sequence[int]) -> list[Row]:
+    """``uses`` without the stems that a longer form fully accounts for.
 
     Such a stem has no evidence of its own, and would only catch harmless words that start alike.
     """
     accounted_for = {
-        (stem, *counts)
-        for term, *counts in uses
+        (stem, use.toxic, use.clean)
+        for use in uses
         for length in stem_lengths
-        if (stem := term[:length] + _STEM_MARK) != term
+        if (stem := use.term[:length] + STEM_MARK) != use.term
     }
-    return [term for term, *counts in uses if (term, *counts) not in accounted_for]
+    return [use for use in uses if (use.term, use.toxic, use.clean) not in accounted_for]
 
 
-def _inverse_frequencies(counted: DataFrame, term_count: int) -> np.ndarray:
-    """The smoothed weight of each term, and 1 for the pooled one, as for a word of every text."""
+def _frequencies(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """In how many of all ``texts`` each term of the vocabulary is."""
 
     def tally_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        documents = np.zeros(term_count + 1, np.int64)
-        for batch in batches:
-            documents += np.bincount(batch["counts"].flatten().field("term"), None, len(documents))
-        used = np.flatnonzero(documents[:term_count])
+        documents = np.zeros(len(vocabulary.hashes), np.int64)
+        for piece in slices(batches, SLICE_BYTES):
+            np.add.at(documents, vocabulary.count(piece["text"])[0].terms, 1)
+        used = np.flatnonzero(documents)
         yield pa.record_batch({"term": used, "documents": documents[used]})
 
-    tallies = counted.select("counts").mapInArrow(tally_task, "term bigint, documents bigint")
-    frequencies = np.zeros(term_count)
-    for term, documents in tallies.groupBy("term").sum("documents").collect():
-        frequencies[term] = documents
-    return np.append(1 + np.log((1 + counted.count()) / (1 + frequencies)), 1.0)
+    tallies = texts.select("text").mapInArrow(tally_task, "term bigint, documents bigint")
+    terms, documents = tallies.groupBy("term").sum("documents").toArrow().columns
+    return np.bincount(terms.to_numpy(), documents.to_numpy(), len(vocabulary.hashes))
+
+
+def _index_examples(
+    examples: DataFrame, vocabulary: Vocabulary, weights: np.ndarray, is_telling: np.ndarray
+) -> tuple[Broadcast, float]:
+    """What a search needs, and the smoothed share of toxic examples among those with no telling term."""
+
+    def count_terms(texts: pa.Array) -> list[pa.Array]:
+        offsets, *columns = vocabulary.count(texts)[0]
+        return [pa.ListArray.from_arrays(offsets.astype(np.int32), column) for column in columns]
+
+    counted = annotate(examples, "text", count_terms, "terms array<int>, times array<int>")
+    sample = counted.toArrow().sort_by("doc_id")
+    offsets = np.append(0, np.cumsum(list_lengths(sample["terms"])))
+    entries = (sample[name].combine_chunks().flatten().to_numpy() for name in ("terms", "times"))
+    counts, ids, toxic = Vectors(offsets, *entries), sample["doc_id"].to_numpy(), sample["toxic"].to_numpy()
+    told = np.searchsorted(offsets, np.flatnonzero(is_telling[counts.terms]), "right") - 1
+    plain, overall = np.delete(toxic, told), (toxic.sum() + 1) / (len(toxic) + 2)
+    index = BlockMaxIndex(_tf_idf(counts, weights).normalised(), len(weights))
+    model = examples.sparkSession.sparkContext.broadcast((vars(index), weights, ids, toxic))
+    return model, float((plain.sum() + overall) / (len(plain) + 1))
 
 
-def _rate_without_terms(sample: pa.Table) -> float:
-    """The smoothed share of toxic examples among those that hold no term of the vocabulary."""
-    toxic = sample["toxic"].to_numpy()
-    blank = toxic[pc.list_value_length(sample["counts"]).to_numpy() == 0]
-    overall = (toxic.sum() + 1) / (len(toxic) + 2)
-    return float((blank.sum() + overall) / (len(blank) + 1))
+def _tf_idf(counts: Vectors, weights: np.ndarray) -> Vectors:
+    return counts._replace(weights=(1 + np.log(counts.weights)) * weights[counts.terms])
+
+
+def _search(model: Broadcast, vocabulary: Vocabulary, k: int, texts: pa.Array) -> list:
+    """The ``k`` nearest examples by the known terms alone, the norm of those, and the other words."""
+    index, weights, ids, labels = model.value
+    known, others = vocabulary.count(texts)
+    queries = _tf_idf(known, weights)
+    rows, found, similarities = BlockMaxIndex.restore(index).nearest(queries.normalised(), k)
+    hits = pa.StructArray.from_arrays(
+        [ids[found], labels[found], similarities], ["example_id", "toxic", "similarity"]
+    )
+    rest = pa.StructArray.from_arrays([others.terms, others.weights], ["word", "times"])
+    return [group_by_row(hits, rows, len(texts)), queries.norms(), group_by_row(rest, others.rows, len(texts))]
+
+
+def _with_whole_norms(searched: DataFrame, corpus_size: int) -> DataFrame:
+    """Scale each similarity down for the words that no example has.
+
+    Those change no text's neighbours, only its length, and their weights need a count over all texts.
+    """
+    others = searched.select("row", F.inline("others"))
+    idf = 1 + F.log((1 + corpus_size) / (1 + F.col("count")))
+    squares = (
+        skew_join(others, others.groupBy("word").count().hint("merge"), ["word"])
+        .groupBy("row")
+        .agg(F.sum(((1 + F.log("times")) * idf) ** 2).alias("squares"))
+    )
+    share = F.col("norm") / F.sqrt(F.col("norm") ** 2 + F.zeroifnull("squares"))
+    scaled = F.transform("evidence", lambda hit: hit.withField("similarity", hit["similarity"] * share))
+    return searched.join(squares.hint("merge"), "row", "left").withColumn("evidence", scaled)
 
 
 def _vote_log_odds(evidence: Column, prior: float) -> Column:
@@ -192,64 +245,3 @@ def _fit_calibration(votes: np.ndarray, toxic: np.ndarray) -> Callable[[Column],
     if slope <= 0:
         slope, intercept = 0.0, math.log(targets.mean() / (1 - targets.mean()))
     return lambda vote: 1 / (1 + F.exp(-(slope * vote + intercept)))
-
-
-def _terms(stem_lengths: Sequence[int], texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The different terms in ``texts``, a column of their numbers per word, and each word's row."""
-    letters = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " ")
-    words, rows = split_words(letters)
-    encoded = words.dictionary_encode()
-    forms = [encoded.dictionary, *(_stems(encoded.dictionary, length) for length in stem_lengths)]
-    terms = pa.concat_arrays(forms).dictionary_encode()
-    codes = terms.indices.fill_null(_NO_TERM).to_numpy().reshape(len(forms), len(encoded.dictionary))
-    return terms.dictionary, codes[:, encoded.indices.to_numpy()], rows
-
-
-def _stems(words: pa.Array, length: int) -> pa.Array:
-    """The first ``length`` letters of each word, marked as a stem; null for a shorter word."""
-    stems = pc.utf8_rpad(pc.utf8_slice_codeunits(words, 0, length), length + 1, _STEM_MARK)
-    return pc.if_else(pc.greater_equal(pc.utf8_length(words), length), stems, None)
-
-
-def _tally(rows: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The different pairs of row and term number, ascending, and how often each occurs."""
-    pairs, counts = np.unique((rows << 32 | codes)[codes != _NO_TERM], return_counts=True)
-    return *np.divmod(pairs, 1 << 32), counts
-
-
-def _distinct_terms(stem_lengths: Sequence[int], texts: pa.Array) -> list[pa.Array]:
-    terms, codes, rows = _terms(stem_lengths, texts)
-    rows, codes, _ = _tally(rows, codes)
-    return [group_by_row(terms.take(codes), rows, len(texts))]
-
-
-def _count_terms(vocabulary: pa.Array, stem_lengths: Sequence[int], texts: pa.Array) -> list[pa.Array]:
-    """Each text's counts of the ``vocabulary`` and, if it has any, the count of its other words."""
-    terms, codes, rows = _terms(stem_lengths, texts)
-    codes = np.append(pc.index_in(terms, vocabulary).fill_null(_NO_TERM), _NO_TERM)[codes]
-    known = (codes != _NO_TERM).any(axis=0)
-    codes[0, ~known & np.isin(rows, rows[known])] = len(vocabulary)
-    rows, codes, counts = _tally(rows, codes)
-    entries = pa.StructArray.from_arrays([codes, counts], ["term", "count"])
-    return [group_by_row(entries, rows, len(texts))]
-
-
-def _tf_idf(counts: pa.ListArray, idf: np.ndarray) -> Vectors:
-    terms, times = (field.to_numpy().astype(np.int64) for field in counts.flatten().flatten())
-    offsets = np.append(0, np.cumsum(pc.list_value_length(counts).to_numpy()))
-    return Vectors(offsets, terms, (1 + np.log(times)) * idf[terms]).normalised()
-
-
-def _searcher(sample: pa.Table, idf: np.ndarray) -> Callable[[int, pa.Array], list[pa.Array]]:
-    """Index ``sample``; the result gives the ``k`` nearest examples for rows of term counts."""
-    index = BlockMaxIndex(_tf_idf(sample["counts"].combine_chunks(), idf), len(idf))
-    ids, labels = sample["doc_id"].to_numpy(), sample["toxic"].to_numpy()
-
-    def search(k: int, counts: pa.Array) -> list[pa.Array]:
-        rows, found, similarities = index.nearest(_tf_idf(counts, idf), k)
-        hits = pa.StructArray.from_arrays(
-            [ids[found], labels[found], similarities], ["example_id", "toxic", "similarity"]
-        )
-        return [group_by_row(hits, rows, len(counts))]
-
-    return search

@@ -2,6 +2,7 @@
 
 import math
 import pickle
+import re
 from collections import Counter
 
 import numpy as np
@@ -42,10 +43,10 @@ def test_search_equals_brute_force(examples, block_size, k):
 
 
 def test_most_blocks_are_never_scored(monkeypatch):
-    index, scored = BlockMaxIndex(as_vectors(random_matrix(1, 20_000, 30)), 30), []
-    score = index.score_blocks
+    index, scored = BlockMaxIndex(as_vectors(random_matrix(1, 20_000, 30)), 30, 64), []
+    score = index.score_block
     monkeypatch.setattr(
-        index, "score_blocks", lambda *asked: scored.append(len(asked[1])) or score(*asked)
+        index, "score_block", lambda *asked: scored.append(len(asked[1])) or score(*asked)
     )
     index.nearest(as_vectors(random_matrix(2, 100, 30)), 10)
     assert 0 < sum(scored) < 0.5 * 100 * index.block_count
@@ -60,8 +61,8 @@ def test_the_index_grows_with_its_postings_and_not_with_terms_times_blocks():
 def test_evidence_is_the_tf_idf_cosine_with_frequencies_of_all_documents(spark):
     texts = {1: "red red fox", 2: "blue fox", 3: "Red, blue; owl!", 4: "fox owl", 5: "fox"}
     labels = frame(spark, [(1, 1), (2, 0), (4, 0)], LABELS)
-    every_term = ToxicitySettings(neighbours=2, min_keyness=-1)
-    scored = score_toxicity(documents(spark, list(texts.items())), labels, every_term)
+    unweighted = ToxicitySettings(neighbours=2, min_keyness=math.inf)
+    scored = score_toxicity(documents(spark, list(texts.items())), labels, unweighted)
     rare, common = 1 + math.log(6 / 3), 1 + math.log(6 / 5)
     twice = (1 + math.log(2)) * rare
     assert [tuple(hit) for hit in scored.where("doc_id = 3").first().evidence] == [
@@ -70,6 +71,45 @@ def test_evidence_is_the_tf_idf_cosine_with_frequencies_of_all_documents(spark):
     ]
 
 
+def plain_vectors(texts: dict[int, str], labels: dict[int, int], least: float) -> dict[int, dict]:
+    """Each text's unit vector over all its words."""
+    counts = {n: Counter(re.findall(r"[^\W_]+", text.lower())) for n, text in texts.items()}
+    frequencies = Counter(word for count in counts.values() for word in count)
+    uses = [Counter(w for n in labels if labels[n] == label for w in counts[n]) for label in (0, 1)]
+    shares = [own.total() / (uses[0].total() + uses[1].total()) for own in uses]
+
+    def weight(word: str) -> float:
+        seen = [own[word] for own in uses]
+        keyness = sum(2 * n * math.log(n / sum(seen) / p) for n, p in zip(seen, shares, strict=True) if n)
+        idf = 1 + math.log((1 + len(texts)) / (1 + frequencies[word]))
+        return idf * (1 + keyness * (keyness >= least))
+
+    def unit(count: Counter) -> dict:
+        vector = {word: (1 + math.log(times)) * weight(word) for word, times in count.items()}
+        norm = math.hypot(*vector.values())
+        return {word: value / norm for word, value in vector.items()}
+
+    return {n: unit(count) for n, count in counts.items()}
+
+
+def test_the_evidence_of_every_text_equals_brute_force_over_all_words(spark):
+    texts = {n: text for text, n in dict(given_rows("documents", "text", "doc_id")).items()}
+    labels = {n: toxic for n, toxic in given_rows("labels", "doc_id", "toxic") if n in texts}
+    example = max(labels, key=lambda n: len(texts[n]))
+    texts |= {-1: texts[example], -2: f"{prose(1)} {texts[example].split()[0]}"}
+    settings, vectors = ToxicitySettings(min_keyness=6, stem_lengths=()), plain_vectors(texts, labels, 6)
+    docs = documents(spark, list(texts.items()))
+    scored = score_toxicity(docs, frame(spark, list(labels.items()), LABELS), settings)
+    evidence = dict(scored.select("doc_id", "evidence").collect())
+    for n, hits in evidence.items():
+        cosines = {m: sum(v * vectors[m].get(w, 0) for w, v in vectors[n].items()) for m in labels}
+        best = sorted(filter(None, cosines.values()), reverse=True)[:10]
+        assert [hit.similarity for hit in hits] == pytest.approx(best, abs=1e-9)
+        assert [cosines[hit.example_id] for hit in hits] == pytest.approx(best, abs=1e-9)
+    assert tuple(evidence[-1][0]) == (example, labels[example], pytest.approx(1))
+    assert 0 < evidence[-2][0].similarity < 0.2
+
+
 def test_held_out_documents_are_classified_and_calibrated(spark):
     truth = dict(given_rows("labels", "doc_id", "toxic", scale="sf0.1"))
     scored = nearest_example_toxicity(spark, data_dir("sf0.1")).where("held_out").collect()
