@@ -73,12 +73,13 @@ class BenchmarkForms:
 
         first = F.min(F.struct("shouted", "item", "literal", "values", "shapes")).alias("first")
         forms = read.groupBy("form").agg(first).select("form", "first.*")
-        cut = windows(forms, self.lengths).where(F.col("length") == own_length)
-        plain = cut.select(
-            "form", "shouted", is_short.alias("short"), "hash", "place", "length", in_window("values").alias("was")
+        cut = (
+            windows(forms, self.lengths)
+            .where(F.col("length") == own_length)
+            .withColumns({"short": is_short, "was": in_window("values")})
         )
         self.windows, found = materialize_measured(
-            _weigh(plain, rules), light=F.count(F.when(~F.col("anchor"), 1))
+            _weigh(cut, rules), light=F.count(F.when(~F.col("anchor"), 1))
         )
         self.any_light = bool(found["light"])
 
@@ -88,10 +89,11 @@ def _read_items(benchmark: DataFrame) -> DataFrame:
     # In a copy that is all in one case, names cannot be told from words.
     spellings = F.posexplode(F.array("text", F.upper("text"))).alias("shouted", "text")
     item = F.struct("item_id", F.xxhash64("text").alias("content")).alias("item")
-    slots = F.array_compact(F.zip_with("shapes", "values", lambda shape, value: F.when(is_slot(shape), value)))
-    pattern = F.transform("slots", lambda value: F.array_position("slots", value))
-    form = F.struct(F.xxhash64("literal", "shapes").alias("template"), F.xxhash64(pattern).alias("pattern"))
-    return readings(benchmark.select(item, spellings)).withColumn("slots", slots).withColumn("form", form)
+    slots = F.zip_with("shapes", "values", lambda shape, value: F.when(is_slot(shape), value))
+    pattern = F.xxhash64(F.transform("slots", lambda value: F.array_position("slots", value)))
+    form = F.struct(F.xxhash64("literal", "shapes").alias("template"), pattern.alias("pattern"))
+    read = readings(benchmark.select(item, spellings)).withColumn("slots", F.array_compact(slots))
+    return read.withColumn("form", form).drop("slots")
 
 
 def _weigh(cut: DataFrame, rules: LeakRules) -> DataFrame:
@@ -103,7 +105,10 @@ def _weigh(cut: DataFrame, rules: LeakRules) -> DataFrame:
         {"weight": weight, "places": F.expr("sequence(place, place + length - 1)")}
     )
     of_form = Window.partitionBy("form")
-    sums = {"total": F.sum("weight").over(of_form), "lighter": F.sum("weight").over(of_form.orderBy("weight"))}
+    sums = {
+        "total": F.sum("weight").over(of_form),
+        "lighter": F.sum("weight").over(of_form.orderBy("weight")),
+    }
     decisive = F.when(rules.suffices(F.col("lighter"), F.col("total")), F.col("weight"))
     forms = (
         weighed.select("form", "weight", F.explode("places").alias("place"))

@@ -136,7 +136,9 @@ class BlockMaxIndex:
         return cosines
 
 
-def _improved(best: np.ndarray, cosines: np.ndarray, least: np.ndarray, members: np.ndarray) -> np.ndarray:
+def _improved(
+    best: np.ndarray, cosines: np.ndarray, least: np.ndarray, members: np.ndarray
+) -> np.ndarray:
     """Each row's ``best`` hits, greatest first, after taking in the cosines above its ``least``."""
     k = best.shape[1]
     if len(unbounded := np.flatnonzero(least == 0)) and len(members) > k:

@@ -98,11 +98,9 @@ def _matches(docs: DataFrame, forms: BenchmarkForms) -> DataFrame:
     Light windows are looked up only for the pairs of document and form that an anchor has joined.
     """
     offered = windows(readings(docs.select(document_key(), "text")), forms.lengths)
-    hits = (
-        probably_among(offered, forms.windows, "hash")
-        .select("key", "place", "hash", in_window("shapes").alias("shape"), in_window("values").alias("now"))
-        .distinct()
-    )
+    spelled = in_window("shapes").alias("shape"), in_window("values").alias("now")
+    likely = probably_among(offered, forms.windows, "hash")
+    hits = likely.select("key", "place", "hash", *spelled).distinct()
     if forms.any_light:
         hits = materialize(hits)
     matches = skew_join(hits, forms.windows.where("anchor"), ["hash"])

@@ -33,7 +33,10 @@ UNITS = """
 PRONOUNS = "he she him her his hers himself herself".upper().split()
 
 # The scripts that are written without spaces: Thai and Lao, Burmese, Khmer, kana and Han.
-UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+UNSPACED = (
+    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}"
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+)
 HAN_NUMERALS = "零一二两三四五六七八九十百千万亿"
 
 # The hash of a window with too few fixed words, which would match any list of numbers or names.
@@ -88,7 +91,8 @@ def readings(texts: DataFrame) -> DataFrame:
     return (
         texts.select(*texts.drop("text").columns, both)
         .where(F.size(tokens) > 0)
-        .withColumns({"literal": literal == 1, "values": F.split(F.upper(F.array_join(tokens, "\n")), "\n")})
+        .withColumn("literal", literal == 1)
+        .withColumn("values", F.split(F.upper(F.array_join(tokens, "\n")), "\n"))
         .withColumn("shapes", shapes.otherwise(F.zip_with(tokens, "values", _shape)))
         .drop("tokens")
     )

@@ -176,7 +176,8 @@ def _index_examples(
     sample = counted.toArrow().sort_by("doc_id")
     offsets = np.append(0, np.cumsum(list_lengths(sample["terms"])))
     entries = (sample[name].combine_chunks().flatten().to_numpy() for name in ("terms", "times"))
-    counts, ids, toxic = Vectors(offsets, *entries), sample["doc_id"].to_numpy(), sample["toxic"].to_numpy()
+    counts = Vectors(offsets, *entries)
+    ids, toxic = sample["doc_id"].to_numpy(), sample["toxic"].to_numpy()
     told = np.searchsorted(offsets, np.flatnonzero(is_telling[counts.terms]), "right") - 1
     plain, overall = np.delete(toxic, told), (toxic.sum() + 1) / (len(toxic) + 2)
     index = BlockMaxIndex(_tf_idf(counts, weights).normalised(), len(weights))
@@ -198,7 +199,8 @@ def _search(model: Broadcast, vocabulary: Vocabulary, k: int, texts: pa.Array) -
         [ids[found], labels[found], similarities], ["example_id", "toxic", "similarity"]
     )
     rest = pa.StructArray.from_arrays([others.terms, others.weights], ["word", "times"])
-    return [group_by_row(hits, rows, len(texts)), queries.norms(), group_by_row(rest, others.rows, len(texts))]
+    evidence = group_by_row(hits, rows, len(texts))
+    return [evidence, queries.norms(), group_by_row(rest, others.rows, len(texts))]
 
 
 def _with_whole_norms(searched: DataFrame, corpus_size: int) -> DataFrame:
