@@ -9,8 +9,9 @@ import math
 import pickle
 import string
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
+from functools import cached_property
 from os.path import commonprefix
 
 import numpy as np
@@ -23,24 +24,25 @@ _END = ""
 
 
 class State:
-    """How often each symbol, or the end, came next here, and where each symbol leads."""
+    """How often each symbol, or the end, came next here, and where each symbol leads.
 
-    def __init__(self):
-        self.counts: Counter[str] = Counter()
-        self.children: dict[str, State] = {}
+    Children are made only when they are visited, so long examples take no more room than their text.
+    """
+
+    def __init__(self, sequences: list[Sequence[str]], depth: int):
+        self._depth, self._onward = depth, defaultdict(list)
+        for sequence in sequences:
+            self._onward[sequence[depth] if depth < len(sequence) else _END].append(sequence)
+        self.counts = Counter({symbol: len(some) for symbol, some in self._onward.items()})
+
+    @cached_property
+    def children(self) -> dict[str, "State"]:
+        onward = self._onward.items()
+        return {symbol: State(some, self._depth + 1) for symbol, some in onward if symbol != _END}
 
 
 def prefix_tree(sequences: Iterable[Sequence[str]]) -> State:
-    root = State()
-    for sequence in sequences:
-        state = root
-        for symbol in sequence:
-            state.counts[symbol] += 1
-            if symbol not in state.children:
-                state.children[symbol] = State()
-            state = state.children[symbol]
-        state.counts[_END] += 1
-    return root
+    return State(list(sequences), 0)
 
 
 def merge_states(root: State, significance: float) -> list[State]:
@@ -79,6 +81,9 @@ def _compatible(settled: State, tree: State, significance: float) -> bool:
     while pairs:
         one, other = pairs.pop()
         bound = slack * (one.counts.total() ** -0.5 + other.counts.total() ** -0.5)
+        # So few sequences pass through here that nothing further down can differ significantly.
+        if slack * other.counts.total() ** -0.5 >= 1:
+            continue
         if _difference(one, other) > bound:
             return False
         pairs += (
@@ -92,7 +97,8 @@ def _fold(settled: State, tree: State) -> None:
     while pairs:
         one, other = pairs.pop()
         one.counts.update(other.counts)
-        for symbol, child in other.children.items():
+        children, other.children = other.children, {}
+        for symbol, child in children.items():
             if one.children.setdefault(symbol, child) is not child:
                 pairs.append((one.children[symbol], child))
 
@@ -100,18 +106,22 @@ def _fold(settled: State, tree: State) -> None:
 class FormatAutomaton:
     """The format of the ASCII strings ``examples``: a probability for every string.
 
-    The prefix that all examples share is taken letter by letter and the rest by ``CLASSES``. Loops
-    forget how long a string was, so strings must also be of a length that the examples span.
+    The ``stem`` that all examples start with is taken letter by letter and the rest by ``CLASSES``.
+    Loops forget how long a string was, so strings must also have one of the ``lengths``, by default
+    those that the examples span.
     """
 
-    def __init__(self, examples: Sequence[str], significance: float = 0.001):
-        stem = len(commonprefix(list(examples)))
+    def __init__(
+        self, examples: Sequence[str], lengths: range | None = None, significance: float = 0.001
+    ):
+        self.stem = commonprefix(list(examples))
+        stem = len(self.stem)
         tree = prefix_tree(
             [*value[:stem], *(_CLASS_OF.get(sign, sign) for sign in value[stem:])]
             for value in sorted(examples)
         )
         states = merge_states(tree, significance)
-        self.lengths = range(min(map(len, examples)), max(map(len, examples)) + 1)
+        self.lengths = lengths or range(min(map(len, examples)), max(map(len, examples)) + 1)
         self.state_count = len(states)
         self._next = np.zeros((len(states), ASCII), np.int32)
         self._bits = np.full((len(states), ASCII), -np.inf)

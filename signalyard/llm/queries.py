@@ -113,6 +113,13 @@ def anchored_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *spans.summary(F.col("spans"), personal_data.BASE_KINDS))
 
 
+def learned_format_secrets(
+    spark: SparkSession, data_dir: str, credentials: DataFrame | None = None
+) -> DataFrame:
+    """Each document's secrets, by the rules and by the formats that they and ``credentials`` teach."""
+    return summarise_secrets(read_corpus_table(spark, data_dir, "documents"), credentials)
+
+
 def template_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, as it is or with other values in its slots."""
     docs, benchmark = (

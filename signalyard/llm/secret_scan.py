@@ -1,13 +1,15 @@
 """Finding secrets by fixed rules and by credential formats learned from examples.
 
 The texts are read once, for the rules' matches and for all candidates: the runs of token characters
-that are long enough for some format. A candidate is reported if a learned format explains it much
-better than ordinary text does. Formats grow in number with the corpus, so they stay in a table, and
-blocks of them meet blocks of candidates in a join on length.
+that are long enough for some format. A candidate, or the part of it from wherever a format's stem
+occurs, is reported if that format explains it much better than ordinary text does. Formats grow in
+number with the corpus, so they stay in a table, and blocks of them meet blocks of candidates in a join
+on the order of magnitude of their length.
 """
 
 import re
 import string
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -15,21 +17,22 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions.text import first_case
 from signalyard.llm.batches import SLICE_BYTES, annotate, slices, whole_text
 from signalyard.llm.grammars import ASCII, FormatAutomaton
 from signalyard.llm.spans import SPAN_FIELDS, SPANS
+from signalyard.operators.joins import skew_join
 from signalyard.operators.ordered import top_rows
-from signalyard.scratch import materialize
+from signalyard.scratch import materialize, materialize_measured
 
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "learned")
 
 _SCANNED = f"ruled {SPANS}, secrets array<string>, candidates array<struct<start int, value string>>"
-_FITTED = "lengths array<int>, automaton binary"
+_FITTED = "stem binary, automaton binary"
 _CANDIDATE_BLOCK = "length bigint, rows array<bigint>, starts array<int>, characters binary"
 _HITS = "row bigint, start int, end int, format string, bits double"
 _FORMATS_PER_BLOCK = 64
@@ -42,6 +45,8 @@ _MIN_ASSIGNED_LENGTH = 12
 _BARE_RULES = {"access": re.compile("AKIA[A-Z0-9]{14,}"), "hex": re.compile("[0-9a-f]{16,}")}
 # A token may be a whole run, the value in "name=value", or a step of a path or a dotted name.
 _RUN_PARTS = tuple(map(re.compile, (r"[^.].*[^.]", r"[^=.](?:[^=]*[^=.])?", r"[^=/.]+")))
+# Where a token that is glued into a longer name may end.
+_GLUE = re.compile(b"[_-]")
 
 # How ordinary words and names go on: the chance of each group of characters after each group.
 _GROUPS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_.=-")
@@ -59,14 +64,13 @@ class SecretSettings:
     """How formats are learned and applied.
 
     Every format with at least ``min_examples`` different credentials is learned, from a fixed
-    sample of at most ``max_examples`` of up to ``max_example_length`` characters. A candidate must
-    be ``2 ** min_bits`` times likelier under one than as ordinary text.
+    sample of at most ``max_examples``. A candidate must be ``2 ** min_bits`` times likelier under
+    one than as ordinary text.
     """
 
     min_bits: float = 16.0
     min_examples: int = 20
     max_examples: int = 200
-    max_example_length: int = 512
 
 
 def find_secrets(
@@ -78,8 +82,9 @@ def find_secrets(
     covers name and value), access key ids and long hexadecimal runs. Formats are learned from the
     labelled ``credentials`` (``format``, ``value``) and from what the rules find in ``docs``, so a
     token that is assigned somewhere teaches the scan to know its like without a cue. ``learned``
-    gives the format and the evidence in bits for each span of that kind. ``spans`` is ordered by
-    start and then as ``KINDS`` is; ``redact_documents`` cuts them out.
+    gives the evidence in bits for each span of that kind, and the format with the most; of formats
+    that tie, the first by name. ``spans`` is ordered by start and then as ``KINDS`` is;
+    ``redact_documents`` cuts them out.
 
     Null and empty texts have no spans, and texts of any length are read whole. Credentials with a
     null or with other than token characters are ignored, and repeated ones count once. Null ids and
@@ -87,31 +92,40 @@ def find_secrets(
     """
     scan = partial(_scan_texts, _shortest_format(credentials, settings))
     scanned = annotate(docs.select("doc_id", whole_text()), "text", scan, _SCANNED)
-    scanned = materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
-    found = scanned.select(F.explode("secrets").alias("value"))
-    labelled = found.select(_format_name(F.col("value")).alias("format"), "value")
+    scanned, found = materialize_measured(
+        scanned.withColumn("row", F.monotonically_increasing_id()),
+        longest=F.max(F.array_max(F.transform("candidates.value", lambda value: F.length(value)))),
+    )
+    labelled = _label(scanned.select(F.explode("secrets").alias("value")))
     if credentials is not None:
         labelled = labelled.unionByName(credentials.select("format", "value"))
 
-    learned = _learned_spans(scanned, learn_formats(labelled, settings), settings.min_bits)
+    formats = _format_blocks(learn_formats(labelled, settings), found["longest"] or 1)
+    learned = _learned_spans(scanned, formats, settings.min_bits).hint("merge")
     scored = scanned.join(learned, "row", "left").withColumn("learned", F.ifnull("learned", F.array()))
     return scored.select("doc_id", _all_spans().alias("spans"), "learned")
 
 
 def learn_formats(credentials: DataFrame, settings: SecretSettings) -> DataFrame:
-    """``(format, lengths, automaton)`` per format of ``credentials``, each from a bounded sample."""
-    return annotate(_sample_formats(credentials, settings), "examples", _fit, _FITTED)
+    """``(format, shortest, longest, stem, automaton)`` per format, each fitted on a bounded sample."""
+    sampled = _sample_formats(credentials, settings)
+    sample = F.struct("examples", "shortest", "longest")
+    return annotate(sampled.withColumn("examples", sample), "examples", _fit, _FITTED)
 
 
 def _sample_formats(credentials: DataFrame, settings: SecretSettings) -> DataFrame:
-    """``(format, examples)`` for the formats that have enough different credentials."""
-    usable = F.col("value").rlike(rf"\A{_TOKEN}{{1,{settings.max_example_length}}}\z")
+    """The ``examples`` of each format that has enough, and the extreme lengths of all its values."""
+    usable, length = F.col("value").rlike(rf"\A{_TOKEN}+\z"), F.length("value")
     different = credentials.select("format", "value").dropna().where(usable).distinct()
-    sample = top_rows(different, [F.xxhash64("value")], settings.max_examples, ["format"])
+    lengths = different.groupBy("format").agg(
+        F.min(length).alias("shortest"), F.max(length).alias("longest")
+    )
     return (
-        sample.groupBy("format")
+        top_rows(different, [F.xxhash64("value")], settings.max_examples, ["format"])
+        .groupBy("format")
         .agg(F.collect_list("value").alias("examples"))
         .where(F.size("examples") >= settings.min_examples)
+        .join(lengths, "format")
     )
 
 
@@ -119,21 +133,33 @@ def _shortest_format(credentials: DataFrame | None, settings: SecretSettings) ->
     """The least length that a format can have, whether the rules or ``credentials`` teach it."""
     if credentials is None:
         return _MIN_ASSIGNED_LENGTH
-    examples = _sample_formats(credentials, settings).select(F.explode("examples").alias("value"))
-    return examples.agg(F.least(F.min(F.length("value")), F.lit(_MIN_ASSIGNED_LENGTH))).first()[0]
+    shortest = F.least(F.min("shortest"), F.lit(_MIN_ASSIGNED_LENGTH))
+    return _sample_formats(credentials, settings).agg(shortest).first()[0]
 
 
 def _fit(samples: pa.Array) -> Iterator[tuple]:
-    automata = map(FormatAutomaton, samples.to_pylist())
-    return zip(*((list(each.lengths), each.to_bytes()) for each in automata), strict=True)
+    automata = (
+        FormatAutomaton(each["examples"], range(each["shortest"], each["longest"] + 1))
+        for each in samples.to_pylist()
+    )
+    return zip(*((each.stem.encode(), each.to_bytes()) for each in automata), strict=True)
+
 
+def _label(found: DataFrame) -> DataFrame:
+    """``(format, value)`` for the credentials that the rules found.
 
-def _format_name(value: Column) -> Column:
-    """A label for a credential that the rules found: its vendor prefix, alphabet and length."""
+    A format is a vendor prefix, an alphabet and a length. Where lengths vary, the values of all of
+    them are one more format, so none is lost for being rare.
+    """
+    value, length = F.col("value"), F.length("value")
     prefix = F.regexp_extract(value, r"\A(AKIA|(?:[A-Za-z]{2,6}[_-]){1,2})", 1)
     alphabets = {"hex": "0-9a-f", "HEX": "0-9A-F", "upper": "0-9A-Z", "lower": "0-9a-z"}
     cases = ((value.rlike(rf"\A[{signs}]+\z"), name) for name, signs in alphabets.items())
-    return F.format_string("%s<%s:%d>", prefix, first_case(cases, "mixed"), F.length(value))
+    kinds = found.withColumn("kind", F.format_string("%s<%s", prefix, first_case(cases, "mixed")))
+    spread = kinds.groupBy("kind").agg((F.min(length) < F.max(length)).alias("varies"))
+    pooled = F.when(F.col("varies"), F.format_string("%s>", "kind"))
+    names = F.explode(F.array(F.format_string("%s:%d>", "kind", length), pooled))
+    return materialize(skew_join(kinds, spread, ["kind"]).select(names.alias("format"), "value"))
 
 
 def _ordinary_text(scanned: DataFrame) -> np.ndarray:
@@ -196,23 +222,31 @@ def _learned_spans(scanned: DataFrame, formats: DataFrame, min_bits: float) -> D
     """``(row, learned)``: each reported candidate under its best format, or the first by name."""
     candidates = scanned.select("row", "candidates").mapInArrow(_candidate_blocks, _CANDIDATE_BLOCK)
     score = partial(_score, _ordinary_text(scanned), min_bits)
-    hits = candidates.join(_format_blocks(formats), "length").mapInArrow(score, _HITS)
+    sized = candidates.withColumn("magnitude", _magnitude(F.col("length")))
+    hits = skew_join(sized, formats, ["magnitude"]).mapInArrow(score, _HITS)
     best = hits.groupBy("row", "start", "end").agg(
         F.min_by("format", F.struct(-F.col("bits"), "format")).alias("format"),
         F.max("bits").alias("bits"),
     )
     spans = F.sort_array(F.collect_list(F.struct("start", "end", "format", "bits")))
-    return materialize(best.groupBy("row").agg(spans.alias("learned")))
+    return best.groupBy("row").agg(spans.alias("learned"))
+
 
+def _magnitude(length: Column) -> Column:
+    return F.length(F.bin(length))
 
-def _format_blocks(formats: DataFrame) -> DataFrame:
-    """``(length, formats)``: all formats that allow a length, in as many rows as they need."""
-    place = F.row_number().over(Window.partitionBy("length").orderBy("format")) - 1
+
+def _format_blocks(formats: DataFrame, longest_candidate: int) -> DataFrame:
+    """``(magnitude, formats)``: all that candidates of that size may hold, in as many rows as needed."""
+    formats, found = materialize_measured(formats, formats=F.count("*"))
+    # A format with a stem can be found inside a candidate of any greater length.
+    reach = F.greatest("longest", F.when(F.length("stem") > 0, longest_candidate))
+    magnitudes = F.explode(F.sequence(_magnitude(F.col("shortest")), _magnitude(reach)))
+    block = F.pmod(F.xxhash64("format"), found["formats"] // _FORMATS_PER_BLOCK + 1)
     return materialize(
-        formats.withColumn("length", F.explode("lengths"))
-        .withColumn("block", F.floor(place / _FORMATS_PER_BLOCK))
-        .groupBy("length", "block")
-        .agg(F.collect_list(F.struct("format", "automaton")).alias("formats"))
+        formats.select(magnitudes.alias("magnitude"), block.alias("block"), F.struct("*").alias("fitted"))
+        .groupBy("magnitude", "block")
+        .agg(F.collect_list("fitted").alias("formats"))
         .drop("block")
     )
 
@@ -238,19 +272,48 @@ def _candidate_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 def _score(
     ordinary: np.ndarray, min_bits: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each candidate with each format that beats both models of ordinary text by ``min_bits``."""
+    """Each span with each format that beats both models of ordinary text by ``min_bits``."""
     for block in (block for batch in batches for block in batch.to_struct_array()):
-        length = block["length"].as_py()
+        length, characters = block["length"].as_py(), block["characters"].as_py()
         rows, starts = (block[name].values.to_numpy() for name in ("rows", "starts"))
-        strings = np.frombuffer(block["characters"].as_buffer(), np.uint8).reshape(-1, length)
-        as_text = ordinary[:, strings[:, :-1], strings[:, 1:]].sum(axis=2).max(axis=0)
-        # Like the automata, the models of ordinary text must pay for the first character and the end.
-        as_text -= np.log2(len("".join(_GROUPS)) * length * np.e)
+        codes = np.frombuffer(characters, np.uint8)
         for fitted in block["formats"].as_py():
-            bits = FormatAutomaton.from_bytes(fitted["automaton"]).log_likelihood(strings) - as_text
-            if len(hits := np.flatnonzero(bits >= min_bits)):
-                first, names = starts[hits], pa.repeat(fitted["format"], len(hits))
-                yield pa.record_batch(
-                    [rows[hits], first, first + length, names, bits[hits]],
-                    ["row", "start", "end", "format", "bits"],
-                )
+            for size, places in _places_to_score(fitted, characters, length).items():
+                strings = np.lib.stride_tricks.sliding_window_view(codes, size)[places]
+                as_format = FormatAutomaton.from_bytes(fitted["automaton"]).log_likelihood(strings)
+                possible = np.flatnonzero(np.isfinite(as_format))
+                bits = as_format[possible] - _as_text(ordinary, strings[possible])
+                candidates, offsets = np.divmod(places[possible][bits >= min_bits], length)
+                if len(candidates):
+                    first = (starts[candidates] + offsets).astype(np.int32)
+                    names = pa.repeat(fitted["format"], len(first))
+                    yield pa.record_batch(
+                        [rows[candidates], first, first + size, names, bits[bits >= min_bits]],
+                        ["row", "start", "end", "format", "bits"],
+                    )
+
+
+def _places_to_score(fitted: dict, characters: bytes, length: int) -> dict[int, np.ndarray]:
+    """By size, the places at which a format may begin in a block of candidates of ``length``.
+
+    From each occurrence of its stem, a token runs to the nearest or the farthest end that fits.
+    """
+    shortest, longest, places = fitted["shortest"], fitted["longest"], defaultdict(list)
+    if not fitted["stem"]:
+        fits = shortest <= length <= longest
+        return {length: np.arange(0, len(characters), length)} if fits else {}
+    place = -1
+    while length >= shortest and (place := characters.find(fitted["stem"], place + 1)) >= 0:
+        rest = length - place % length
+        glue = _GLUE.finditer(characters, place + shortest, place + min(rest, longest + 1))
+        sizes = [each.start() - place for each in glue] + [rest] * (shortest <= rest <= longest)
+        for size in {*sizes[:1], *sizes[-1:]}:
+            places[size].append(place)
+    return {size: np.array(some) for size, some in places.items()}
+
+
+def _as_text(ordinary: np.ndarray, strings: np.ndarray) -> np.ndarray:
+    """The bits of each string under the better of the models of ordinary text."""
+    bits = ordinary[:, strings[:, :-1], strings[:, 1:]].sum(axis=2).max(axis=0)
+    # Like the automata, these models must pay for the first character and the end.
+    return bits - np.log2(len("".join(_GROUPS)) * strings.shape[1] * np.e)

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from signalyard.llm import secret_scan
 from signalyard.llm.grammars import FormatAutomaton, merge_states, prefix_tree
 from signalyard.llm.queries import summarise_secrets
 from signalyard.llm.secret_scan import find_secrets
@@ -144,5 +145,54 @@ def test_a_labelled_format_may_be_shorter_than_any_rule_allows(spark):
     assert rows_of(found.select(F.inline("learned")).drop("bits")) == [(4, 13, "pin")]
 
 
+def test_long_tokens_those_of_many_lengths_and_glued_ones_are_found(spark):
+    long, *known = tokens(0, 41, "", BASE62, 3000)
+    labelled = frame(spark, [("long", value) for value in known], "format string, value string")
+    assigned = [f"token={value}" for n in range(20, 50) for value in tokens(n, 10, "zq_", BASE62, n)]
+    (bare,) = tokens(1, 1, "zq_", BASE62, 33)
+    hidden = [f"see {long}.", bare, f"MY_KEY_{bare}", f"key-{bare}_old", f"{'x' * 999}{bare}"]
+    found = find_secrets(documents(spark, list(enumerate(hidden + assigned))), labelled)
+    learned = rows_of(found.where(F.col("doc_id") < len(hidden)).select("doc_id", F.inline("learned")))
+    spans = [(hidden[n][start:end], name) for n, start, end, name, _ in learned]
+    assert spans == [(long, "long"), *[(bare, "zq_<mixed>")] * 4]
+
+
+def test_learned_spans_equal_plain_scoring_of_every_part_of_every_word(spark, monkeypatch):
+    examples = {
+        "fixed": tokens(0, 50, "ab_", BASE62, 14),
+        "hex": tokens(1, 50, "", "0123456789ABCDEF", 15),
+        "varied": [value for n in range(10, 40) for value in tokens(n, 2, "Zq", BASE62, n)],
+    }
+    examples["a twin"] = examples["fixed"]
+    pieces = ["ab_", "Zq", " ", " ", "-", "word"] * 50 + tokens(2, 300, "", BASE62, 7)
+    pieces += tokens(3, 30, "", "0123456789ABCDEF", 15)
+    texts, models = scrambled_texts(pieces, 600, 12), []
+    fit_models = secret_scan._ordinary_text
+    monkeypatch.setattr(secret_scan, "_ordinary_text", lambda s: models.append(fit_models(s)) or models[0])
+    labelled = [(name, value) for name, values in examples.items() for value in values]
+    docs = documents(spark, list(enumerate(texts)))
+    credentials = frame(spark, labelled, "format string, value string")
+    found = find_secrets(docs, credentials, secret_scan.SecretSettings(min_bits=0))
+
+    def spans_of(text: str, automaton: FormatAutomaton):
+        begins, ends = (automaton.stem, r"[-_ ]|$") if automaton.stem else (r"(?<!\S)", r" |$")
+        for start in (match.start() for match in re.finditer(begins, text)):
+            word = text[start:].partition(" ")[0]
+            sizes = [m.start() for m in re.finditer(ends, word) if m.start() in automaton.lengths]
+            for codes in (np.array([list(word[:n].encode())]) for n in sizes[:1] + sizes[-1:]):
+                bits = automaton.log_likelihood(codes) - secret_scan._as_text(models[0], codes)
+                yield start, start + codes.size, bits[0]
+
+    best = {}
+    for name, automaton in sorted((name, FormatAutomaton(values)) for name, values in examples.items()):
+        for number, text in enumerate(texts):
+            for start, end, bits in spans_of(text, automaton):
+                if bits > best.get((number, start, end), ("", 0))[1]:
+                    best[number, start, end] = name, bits
+    expected = sorted((*span, name) for span, (name, _) in best.items())
+    assert rows_of(found.select("doc_id", F.inline("learned")).drop("bits")) == expected
+    assert {"a twin", "hex", "varied"} == {name for *_, name in expected}
+
+
 def test_no_documents_give_no_rows(spark):
     assert find_secrets(documents(spark, [])).count() == 0
