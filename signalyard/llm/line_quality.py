@@ -5,6 +5,7 @@ The texts are read once, into a profile of counts and line hashes. All counting
 the profiles.
 """
 
+import re
 import string
 from dataclasses import dataclass
 
@@ -26,6 +27,7 @@ SYMBOLS = b"#*$%&|<>"
 
 _DIGITS_TO_ZERO = bytes.maketrans(b"123456789", b"000000000")
 _IGNORED_IN_LINES = (string.punctuation + string.whitespace).encode()
+_ZEROS = re.compile(b"00+")
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -53,9 +55,10 @@ def judge_documents(
 
     Returns ``doc_id``, the ``MEASURES`` of the original text, ``base_failed`` (too short or too
     repetitive), ``kept``, ``n_removed_words`` and ``removed_lines``, the numbers from 0 of the
-    boilerplate lines. Lines are compared without case, white space and ASCII punctuation, and
-    with all digits alike. Documents are distinct if their texts are: a page that is mirrored under
-    many ids does not become boilerplate, and is left to de-duplication, which keeps one copy.
+    boilerplate lines. Lines are compared without case, white space and, unless that is all they have,
+    ASCII punctuation, and with all numbers alike. Documents are distinct if their sets of such lines
+    are. So a page that is mirrored, even with other counters or dates, does not become boilerplate,
+    and is left to de-duplication, which keeps one copy.
 
     A null text is empty and fails. A null host is one host, and a null id an id like any other.
     Repeated rows each get the same result. Texts of any length are read whole, other columns are
@@ -109,16 +112,16 @@ def _verdicts(docs: DataFrame, limits: QualityLimits, host: str) -> DataFrame:
 
 def _boilerplate(profiles: DataFrame, limits: QualityLimits) -> DataFrame:
     """``(host, hash)`` of the lines above both limits."""
-    hashes = F.array_distinct("lines.hash").alias("hashes")
+    hashes = F.sort_array(F.array_distinct("lines.hash"))
     frequent = (
-        profiles.select("key.content", "host", hashes)
+        profiles.select("host", hashes.alias("hashes"))
         .distinct()
         .select("host", F.explode("hashes").alias("hash"))
         .groupBy("host", "hash")
         .count()
         .where(F.col("count") > limits.line_documents)
     )
-    hosts = profiles.groupBy("host").agg(F.count_distinct("key.content").alias("documents"))
+    hosts = profiles.groupBy("host").agg(F.count_distinct(F.xxhash64(hashes)).alias("documents"))
     widespread = F.col("count") > limits.line_share * F.col("documents")
     above_limits = skew_join(frequent, hosts, ["host"]).where(widespread)
     return materialize(above_limits.select("host", "hash"))
@@ -138,7 +141,7 @@ def _profile(texts: pa.Array) -> list:
         return np.bincount(owners, amounts, len(texts)).astype(np.int64)
 
     lowered = pc.utf8_lower(lines).cast(pa.binary()).to_pylist()
-    normalised = (line.translate(_DIGITS_TO_ZERO, _IGNORED_IN_LINES) for line in lowered)
+    normalised = map(_normalise, lowered)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, normalised), np.uint64).view(np.int64)
     numbers = (filled - split.offsets.to_numpy()[rows]).astype(np.int32)
     described = pa.StructArray.from_arrays(
@@ -155,6 +158,11 @@ def _profile(texts: pa.Array) -> list:
     ]
 
 
+def _normalise(lowered: bytes) -> bytes:
+    letters = lowered.translate(_DIGITS_TO_ZERO, _IGNORED_IN_LINES)
+    return _ZEROS.sub(b"0", letters) if letters else b"".join(lowered.split())
+
+
 def _in_repeated_window(words: pa.Array, rows: np.ndarray) -> np.ndarray:
     """Whether each word lies in a window that its text holds twice or more.
 

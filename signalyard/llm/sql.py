@@ -17,21 +17,28 @@ lower(array_to_string([
 
 QUALITY_VERDICTS = rf"""
 WITH texts AS MATERIALIZED (
-    SELECT row_number() OVER () AS id, count(*) OVER (PARTITION BY source) AS on_host, source, text,
-           regexp_extract_all(text, {_WORD}) AS words
+    SELECT row_number() OVER () AS id, source, text, regexp_extract_all(text, {_WORD}) AS words
     FROM (SELECT DISTINCT source, text FROM documents)
 ),
 lines AS (
-    SELECT id, source, on_host, line, len(regexp_extract_all(line, {_WORD})) AS size,
-           regexp_replace(translate(lower(line), '123456789', '000000000'),
-                          '[[:punct:][:space:]]', '', 'g') AS normalised
-    FROM (SELECT id, source, on_host, unnest(string_split(text, chr(10))) AS line FROM texts)
+    SELECT id, source, line, len(regexp_extract_all(line, {_WORD})) AS size,
+           regexp_replace(lower(line), '[[:punct:][:space:]]', '', 'g') AS letters,
+           if(letters = '', regexp_replace(line, '[[:space:]]', '', 'g'),
+              regexp_replace(letters, '[0-9]+', '0', 'g')) AS normalised
+    FROM (SELECT id, source, unnest(string_split(text, chr(10))) AS line FROM texts)
     WHERE size > 0
 ),
+line_sets AS (
+    SELECT id, line_set, count(DISTINCT line_set) OVER (PARTITION BY source) AS on_host
+    FROM (
+        SELECT id, texts.source, list_sort(list_distinct(list(normalised))) AS line_set
+        FROM texts LEFT JOIN lines USING (id) GROUP BY id, texts.source
+    )
+),
 marked_lines AS (
-    SELECT *, count(DISTINCT id) OVER (PARTITION BY source, normalised)
+    SELECT *, count(DISTINCT line_set) OVER (PARTITION BY source, normalised)
               > greatest(5, 0.001 * on_host) AS boilerplate
-    FROM lines
+    FROM lines JOIN line_sets USING (id)
 ),
 line_counts AS (
     SELECT id, count(*) - count(DISTINCT line) AS duplicates,
@@ -124,3 +131,40 @@ SELECT page_id, payload_bytes, payload_digest,
        position
 FROM (SELECT *, row_number() OVER (ORDER BY url_key, page_id NULLS LAST) - 1 AS position FROM keyed)
 """
+
+SOURCE_DIVERGENCES = r"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS id, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+),
+uses AS MATERIALIZED (
+    SELECT id, lang, source,
+           unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs
+),
+vocabulary AS (
+    SELECT lang, term,
+           1 + 1000000000 * (count(*) + 2) // sum(count(*) + 2) OVER (PARTITION BY lang) AS q
+    FROM uses GROUP BY lang, term HAVING count(DISTINCT id) >= 10
+),
+models AS MATERIALIZED (
+    SELECT lang, source, term, q, count(id) AS seen,
+           1 + 1000000000 * (seen + 2) // sum(count(id) + 2) OVER (PARTITION BY lang, source) AS p
+    FROM (SELECT DISTINCT lang, source FROM docs)
+    LEFT JOIN vocabulary USING (lang) LEFT JOIN uses USING (lang, source, term)
+    GROUP BY lang, source, term, q
+),
+valued AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item,
+           coalesce(sum((a.p - b.p) * (a.p - b.p) // (a.p + b.p)), 0) AS value
+    FROM models a JOIN models b
+        ON a.lang = b.lang AND a.term IS NOT DISTINCT FROM b.term AND a.source <> b.source
+    GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q) FROM models WHERE seen > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM valued QUALIFY part = 'pair' OR rank <= 10
+"""

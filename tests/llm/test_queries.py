@@ -26,12 +26,17 @@ LEADING_COLUMNS = {
         "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, "
         "spans string"
     ),
+    queries.learned_format_secrets: (
+        "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
+    ),
     queries.template_decontamination: "doc_id long, contaminated boolean",
+    queries.set_sketch_near_duplicates: "doc_id long, n_shingles long, component_id long, kept boolean",
 }
 STATED_IN_SQL = {
     queries.line_frequency_quality: sql.QUALITY_VERDICTS,
     queries.wildcard_url_filter: sql.URL_VERDICTS,
     queries.warc_capture_index: sql.CAPTURE_INDEX,
+    queries.source_divergence_audit: sql.SOURCE_DIVERGENCES,
 }
 URL_PIECES = "/ / /. . ? # @ :80 %61 %2F % + É www. example .net .ORG /en/ /fr/ casino .exe".split()
 
