@@ -8,7 +8,8 @@ lost executor leaves at most files that nobody reads.
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from itertools import chain, islice
+from itertools import chain, groupby, islice, pairwise
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.fs
@@ -107,15 +108,25 @@ def read_payloads(captures: DataFrame, folder: str) -> DataFrame:
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = pyarrow.fs.FileSystem.from_uri(location)
-        for place in chain.from_iterable(batch.to_pylist() for batch in batches):
-            with files.open_input_file(f"{root}/{place['archive']}") as stream:
-                stream.seek(place["offset"])
-                capture, payload = next(read_records(stream, place["offset"]))
-            page_id = pa.array([capture.page_id], pa.int64())
-            yield pa.record_batch({"page_id": page_id, "payload": [payload]})
+        places = chain.from_iterable(batch.to_pylist() for batch in batches)
+        for archive, wanted in groupby(places, itemgetter("archive")):
+            with files.open_input_file(f"{root}/{archive}") as stream:
+                yield from _payloads_at(stream, (place["offset"] for place in wanted))
 
     places = captures.where("record_type = 'response'").select("archive", "offset")
-    return places.mapInArrow(fetch, "page_id bigint, payload binary")
+    return places.orderBy("archive", "offset").mapInArrow(fetch, "page_id bigint, payload binary")
+
+
+def _payloads_at(stream: pa.NativeFile, offsets: Iterator[int]) -> Iterator[pa.RecordBatch]:
+    ids, payloads, size = [], [], 0
+    for offset, following in pairwise(chain(offsets, [None])):
+        stream.seek(offset)
+        capture, payload = next(read_records(stream, offset))
+        ids.append(capture.page_id)
+        payloads.append(payload)
+        if (size := size + len(payload)) >= SLICE_BYTES or following is None:
+            yield pa.record_batch({"page_id": pa.array(ids, pa.int64()), "payload": payloads})
+            ids, payloads, size = [], [], 0
 
 
 def _warc_date(time: Column) -> Column:

@@ -1,9 +1,12 @@
 """Water-filling on figures worked by hand, and the sample against its targets."""
 
+import random
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 
+from signalyard.llm import mixing
 from signalyard.llm.mixing import Mixture, fixed_weights, mix_documents, plan_documents, water_fill
 from signalyard.llm.queries import MIXTURE
 from tests.llm.support import documents, odd_documents, prose, words_of
@@ -60,5 +63,47 @@ def test_odd_rows_are_taken_as_planned_and_the_seed_matters(spark):
     assert taken != Counter(n for (n,) in rows_of(reseeded, "doc_id"))
 
 
+def plain_targets(sizes: dict) -> dict:
+    """Clamp one source at a time, in fractions."""
+    order = sorted(sizes, key=lambda source: (source is None, source))
+    weights, targets = {source: 1 + place % 3 for place, source in enumerate(order)}, {}
+    while True:
+        level = Fraction(sum(sizes.values()) - sum(targets.values()), sum(weights.values()))
+        full = [source for source, weight in weights.items() if level * weight > 3 * sizes[source]]
+        if not full:
+            return targets | {source: level * weight for source, weight in weights.items()}
+        targets[full[0]] = 3 * sizes[full[0]]
+        del weights[full[0]]
+
+
+def plain_copies(queue: list[int], target: Fraction) -> list[int]:
+    """How often each document is taken, given their sizes in the order of their draws."""
+    epochs, rest = divmod(target, sum(queue))
+    copies, cut = [epochs] * len(queue), 0
+    while rest and queue[cut] <= rest:
+        copies[cut], rest, cut = epochs + 1, rest - queue[cut], cut + 1
+    miss, filler = min((abs(queue[place] - rest), place) for place in range(cut, len(queue)))
+    copies[filler] += miss < rest
+    return copies
+
+
+def test_a_random_corpus_is_mixed_as_in_plain_python(spark):
+    chance, sources = random.Random(4), [*"abcdefgé", None]
+    drawn = chance.choices(sources, [chance.choice([1, 3, 9, 60]) for _ in sources], k=600)
+    docs = documents(spark, [(n, prose(n, chance.randint(1, 90)), each) for n, each in enumerate(drawn)])
+    queues = {source: {} for source in drawn}
+    for _, n, text in rows_of(docs.select(mixing._draw(0, "doc_id", "text"), "doc_id", "text")):
+        queues[drawn[n]][n] = len(words_of(text))
+    targets = plain_targets({source: sum(queue.values()) for source, queue in queues.items()})
+    expected = {
+        n: (pytest.approx(float(targets[source])), copies)
+        for source, queue in queues.items()
+        for n, copies in zip(queue, plain_copies([*queue.values()], targets[source]), strict=True)
+    }
+    plan = rows_of(plan_documents(docs, MIXTURE), "doc_id", "target", "copies")
+    assert {n: (target, copies) for n, target, copies in plan} == expected
+    assert {copies for *_, copies in plan} >= {0, 1, 3}
+
+
 def test_no_documents_give_no_rows(spark):
     assert plan_documents(documents(spark, []), MIXTURE).count() == 0
