@@ -68,10 +68,12 @@ class PositionStore:
 
     def load(self, reports: DataFrame, load: Load | None = None) -> None:
         """Upsert the valid ``reports``. A corrected position leaves its old tile."""
-        counted = counted_reports(reports)
-        stored = self.by_vehicle.scan(
-            self.by_vehicle.partitions_of(valid_reports(reports)), matching=counted.select(*REPORT)
-        )
+        with cached(counted_reports(reports)) as counted:
+            self._upsert(counted, load)
+
+    def _upsert(self, counted: DataFrame, load: Load | None) -> None:
+        partitions = self.by_vehicle.partitions_of(counted)
+        stored = self.by_vehicle.scan(partitions, matching=counted.select(*REPORT))
         old = with_tile_and_bucket(stored).selectExpr(*REPORT, "struct(report_id, tile_id) AS old")
         newer = (
             with_tile_and_bucket(counted)

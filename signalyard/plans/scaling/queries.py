@@ -64,8 +64,8 @@ def autoscale_on_rate_job(
         workloads.join(polled, "workload_id", "left_semi"),
         samples,
         Namespace(spark, scratch_path(spark, "scaling")),
-        up=lambda visible: mean_pod_rates(workloads, visible, CPU).where(rounded > above),
-        down=lambda visible: mean_pod_rates(workloads, visible, CPU).where(rounded < below),
+        up=lambda _: polled.where(rounded > above),
+        down=lambda _: polled.where(rounded < below),
     )
     return (
         decisions.scan()

@@ -83,6 +83,20 @@ def test_rankings_keep_their_totals_through_failures_and_late_messages(spark, fe
     ]
 
 
+def test_the_totals_are_on_disk_and_a_micro_batch_checkpoints_only_its_changes(spark, feed, namespace, tmp_path):
+    job = partial(keep_rankings, spark, namespace=namespace, k=1)
+    feed(job, "post_messages", [post(0, *(f"tag{number}" for number in range(20_000)))])
+    feed(job, "post_messages", [post(5, "tag777")])
+    ranked = rows_of(namespace.table("rankings", RANKINGS).scan(), "hashtag", "weight")
+    assert ranked == [("#tag0", 1), ("#tag777", 2)]
+    first, second = (
+        sum(file.stat().st_size for file in tmp_path.glob(f"checkpoint/state/0/*/{version}.changelog"))
+        for version in (1, 2)
+    )
+    assert 0 < second < first / 100
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_leaders_over_several_levels_of_blocks_equal_a_running_count(spark):
     chance, totals, changes, expected = random.Random(1), Counter(), [], []
     for step in sorted(chance.sample(range(40), 25)):
