@@ -3,11 +3,12 @@
 Examples are cut into blocks, and every posting list records its greatest weight in each block.
 Those maxima bound a query's similarity to a whole block, which is skipped unless the bound reaches
 the k-th best similarity so far (Ding and Suel, "Faster top-k document retrieval using block-max
-indexes", 2011). Many queries pass a block together, so its long posting lists are scored as one
-matrix product.
+indexes", 2011). Similar queries pass the blocks together, the most promising first, so the long
+posting lists that they share are scored as one matrix product.
 """
 
-from itertools import batched
+from collections.abc import Iterator
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,10 @@ _SIMILARITY_UNIT = 1 << 40
 MAX_EXAMPLES = (1 << _NUMBER_BITS) - 1
 # Following one posting costs about as much as this many steps of a matrix product.
 _POSTING_COST = 300
-_VECTORS_AT_ONCE = 1024
+_VECTORS_AT_ONCE = 768
+_LEAST_GROUP = 64
+# So many postings stay in the processor's cache while they are scored.
+_POSTINGS_AT_ONCE = 1 << 14
 
 
 class Vectors(NamedTuple):
@@ -52,52 +56,71 @@ class Vectors(NamedTuple):
 
 
 class Block(NamedTuple):
-    """The posting lists of some examples; that of ``terms[i]`` is ``starts[i]`` to ``starts[i + 1]``."""
+    """The posting lists of some examples; that of ``terms[i]`` is ``starts[i]`` to ``starts[i + 1]``.
+
+    A posting is a member's slot and the code of one of the ``values``, to be multiplied by that
+    member's scale. Term frequencies take few values, so it needs about three bytes.
+    """
 
     members: np.ndarray
+    scales: np.ndarray
+    values: np.ndarray
     terms: np.ndarray
     maxima: np.ndarray
     starts: np.ndarray
     slots: np.ndarray
-    weights: np.ndarray
+    codes: np.ndarray
 
     @classmethod
-    def of(cls, examples: Vectors, members: np.ndarray) -> "Block":
-        own = examples.take(members)
+    def of(cls, own: Vectors, members: np.ndarray, scales: np.ndarray) -> "Block":
         order = np.argsort(own.terms, kind="stable")
+        slots, weights = own.rows[order], own.weights[order]
         terms, starts = np.unique(own.terms[order], return_index=True)
-        slots = own.rows[order].astype(np.min_scalar_type(len(members)))
-        maxima, ends = np.maximum.reduceat(own.weights[order], starts), np.append(starts, len(order))
-        return cls(members, terms, maxima, ends.astype(np.int32), slots, own.weights[order])
+        values, codes = np.unique(weights, return_inverse=True)
+        maxima = np.maximum.reduceat(weights * scales[slots], starts).astype(np.float32)
+        lists = terms, np.nextafter(maxima, np.inf), np.append(starts, len(order)).astype(np.int32)
+        postings = (column.astype(np.min_scalar_type(column.max())) for column in (slots, codes))
+        return cls(members, scales, values, *lists, *postings)
+
+    def weights(self, postings: np.ndarray) -> np.ndarray:
+        return self.values.take(self.codes.take(postings))
 
 
 class BlockMaxIndex:
-    """The postings of unit vectors with positive weights, laid out by block and term.
+    """The postings of vectors with positive weights, laid out by block and term.
 
-    Its attributes are plain values and arrays, so it can be broadcast without its class.
+    A cosine is a query's dot product with an example, times the example's entry in ``scales``. Unit
+    vectors need none.
     """
 
-    def __init__(self, examples: Vectors, term_count: int, block_size: int = 1024):
+    def __init__(
+        self, examples: Vectors, term_count: int, block_size: int = 2048, scales: np.ndarray | None = None
+    ):
         if len(examples.lengths) > MAX_EXAMPLES:
             raise ValueError(f"an index holds at most {MAX_EXAMPLES} examples")
-        groups = batched(_similar_first(examples, term_count), block_size)
-        self._blocks = [tuple(Block.of(examples, np.array(members))) for members in groups]
-        self._term_count, self.block_count = term_count, len(self._blocks)
-
-    @classmethod
-    def restore(cls, attributes: dict) -> "BlockMaxIndex":
-        index = cls.__new__(cls)
-        vars(index).update(attributes)
-        return index
+        scales = np.ones(len(examples.lengths)) if scales is None else scales
+        self._holders = np.bincount(examples.terms, None, term_count).astype(np.int32)
+        groups = map(np.array, batched(_similar_first(examples, self._holders)[0], block_size))
+        self._blocks = [Block.of(examples.take(each), each, scales[each]) for each in groups]
+        self.block_count = len(self._blocks)
 
     def nearest(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """``(query, example, cosine)`` for each query's ``k`` nearest examples, nearest first.
 
         Examples that share no term with a query are not among them.
         """
+        best = np.zeros((len(queries.lengths), k), np.int64)
+        for rows in _groups(*_similar_first(queries, self._holders)):
+            best[rows] = self._best_hits(queries.take(rows), k)
+        found = best > MAX_EXAMPLES
+        similarity, complement = np.divmod(best[found], MAX_EXAMPLES + 1)
+        return found.nonzero()[0], MAX_EXAMPLES - complement, similarity / _SIMILARITY_UNIT
+
+    def _best_hits(self, queries: Vectors, k: int) -> np.ndarray:
         best, owners = np.zeros((len(queries.lengths), k), np.int64), queries.rows
-        list_of_term = np.full(self._term_count, -1, np.int32)
-        for block in map(Block._make, self._blocks):
+        list_of_term = np.full(len(self._holders), -1, np.int32)
+        summed = np.bincount(queries.terms, queries.weights, len(self._holders))
+        for block in sorted(self._blocks, key=lambda block: -summed[block.terms] @ block.maxima):
             list_of_term[block.terms] = np.arange(len(block.terms))
             lists = list_of_term[queries.terms]
             list_of_term[block.terms] = -1
@@ -110,14 +133,12 @@ class BlockMaxIndex:
             if len(active := np.flatnonzero(bounds > least)):
                 cosines = self.score_block(in_block, active, block)
                 best[active] = _improved(best[active], cosines, least[active], block.members)
-
-        found = best > MAX_EXAMPLES
-        similarity, complement = np.divmod(best[found], MAX_EXAMPLES + 1)
-        return found.nonzero()[0], MAX_EXAMPLES - complement, similarity / _SIMILARITY_UNIT
+        return best
 
     def score_block(self, queries: Vectors, active: np.ndarray, block: Block) -> np.ndarray:
         """The cosines of the ``active`` queries, whose terms number the block's lists, with its members."""
-        asking, size, sizes = queries.take(active), len(block.members), np.diff(block.starts)
+        asking = queries if len(active) == len(queries.lengths) else queries.take(active)
+        size, sizes = len(block.members), np.diff(block.starts).astype(np.int64)
         owners, lists, weights = asking.rows, asking.terms, asking.weights
         is_long = np.bincount(lists, minlength=len(sizes)) * sizes * _POSTING_COST > len(active) * size
         long, number = np.flatnonzero(is_long), np.cumsum(is_long) - 1
@@ -126,14 +147,18 @@ class BlockMaxIndex:
         left, right = np.zeros((len(active), len(long))), np.zeros((len(long), size))
         left[owners[dense], number[lists[dense]]] = weights[dense]
         postings = ranges(block.starts[long], sizes[long])
-        right[np.repeat(number[long], sizes[long]), block.slots[postings]] = block.weights[postings]
+        cells = np.repeat(number[long] * size, sizes[long]) + block.slots.take(postings)
+        right.ravel()[cells] = block.weights(postings)
         cosines = left @ right
 
-        sizes = sizes[lists[sparse]]
-        postings = ranges(block.starts[lists[sparse]], sizes)
-        targets = np.repeat(owners[sparse] * size, sizes) + block.slots[postings]
-        np.add.at(cosines.ravel(), targets, np.repeat(weights[sparse], sizes) * block.weights[postings])
-        return cosines
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes[lists[sparse]]) // _POSTINGS_AT_ONCE))
+        for some in np.split(sparse, cuts):
+            lengths = sizes[lists[some]]
+            postings = ranges(block.starts[lists[some]], lengths)
+            targets = np.repeat(owners[some] * size, lengths) + block.slots.take(postings)
+            products = np.repeat(weights[some], lengths) * block.weights(postings)
+            np.add.at(cosines.ravel(), targets, products)
+        return np.multiply(cosines, block.scales, out=cosines)
 
 
 def _improved(
@@ -152,18 +177,31 @@ def _improved(
     return hits[order][np.searchsorted(owners[order], np.arange(len(best)))[:, None] + np.arange(k)]
 
 
-def _similar_first(examples: Vectors, term_count: int) -> np.ndarray:
-    """The examples that have a term, in an order that keeps block bounds tight.
+def _similar_first(vectors: Vectors, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors that have a term, in an order that keeps block bounds tight, and their groups.
 
-    They are grouped by the term that ties each most to the others, be it a telling word or the
-    article of its language. Groups in which that term is heavy come first, to raise the bar early.
+    A group is a vector's heaviest among the terms that most examples hold, such as the article of its
+    language.
     """
-    filled, holders = np.flatnonzero(examples.lengths), np.bincount(examples.terms, None, term_count)
+    filled = np.flatnonzero(vectors.lengths)
     terms, weights = np.zeros(len(filled), np.int64), np.zeros(len(filled))
     for start in range(0, len(filled), _VECTORS_AT_ONCE):
         part = slice(start, start + _VECTORS_AT_ONCE)
-        some = examples.take(filled[part])
-        strongest = np.lexsort((-some.weights * holders[some.terms], some.rows))[some.offsets[:-1]]
+        some = vectors.take(filled[part])
+        ties = some.weights * holders[some.terms] ** 4.0
+        peaks = np.flatnonzero(ties == np.maximum.reduceat(ties, some.offsets[:-1])[some.rows])
+        strongest = peaks[np.searchsorted(peaks, some.offsets[:-1])]
         terms[part], weights[part] = some.terms[strongest], some.weights[strongest]
-    heaviness = np.bincount(terms, weights)[terms] / np.bincount(terms)[terms]
-    return filled[np.lexsort((-weights, terms, -heaviness))]
+    order = np.lexsort((-weights, terms))
+    return filled[order], terms[order]
+
+
+def _groups(rows: np.ndarray, groups: np.ndarray) -> Iterator[np.ndarray]:
+    """``rows`` in portions of bounded size, cut between ``groups`` unless those are small."""
+    cuts = [0]
+    for border in np.flatnonzero(np.diff(groups)) + 1:
+        if border - cuts[-1] >= _LEAST_GROUP:
+            cuts.append(border)
+    for start, end in pairwise([*cuts, len(rows)]):
+        if start < end:
+            yield from np.array_split(rows[start:end], -((start - end) // _VECTORS_AT_ONCE))

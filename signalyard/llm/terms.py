@@ -32,7 +32,8 @@ class Vocabulary:
         spelled = terms.cast(pa.binary()).to_pylist()
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, spelled, repeat(_HASH_SEED)), np.uint64)
         hashes = hashes.view(np.int64)
-        numbers = np.searchsorted(self.hashes, hashes)
+        order, numbers = np.argsort(hashes), np.zeros(len(hashes), np.int64)
+        numbers[order] = np.searchsorted(self.hashes, hashes[order])
         is_known = numbers < len(self.hashes)
         is_known[is_known] = self.hashes[numbers[is_known]] == hashes[is_known]
 
@@ -54,12 +55,17 @@ def _tally(texts: pa.Array, stem_lengths: Sequence[int], only_stems: pa.Array |
     letters = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " ")
     words, word_rows = split_words(letters)
     encoded = words.dictionary_encode()
-    forms = [encoded.dictionary, *(_stems(encoded.dictionary, n, only_stems) for n in stem_lengths)]
-    terms = pa.concat_arrays(forms).dictionary_encode()
-    of_words = terms.indices.fill_null(_NO_TERM).to_numpy().reshape(len(forms), len(forms[0]))
-    codes = of_words[:, encoded.indices.to_numpy()]
-    pairs, counts = np.unique((word_rows << 32 | codes)[codes != _NO_TERM], return_counts=True)
-    return terms.dictionary, *np.divmod(pairs, 1 << 32), counts
+    of_tokens = encoded.indices.to_numpy().astype(np.int64)
+    stems = [_stems(encoded.dictionary, length, only_stems) for length in stem_lengths]
+    stems = pa.concat_arrays([encoded.dictionary[:0], *stems]).dictionary_encode()
+    of_words = stems.indices.fill_null(_NO_TERM).to_numpy()
+    uses = [word_rows << 32 | of_tokens]
+    for codes in of_words.reshape(len(stem_lengths), len(encoded.dictionary)):
+        stemmed = np.flatnonzero((codes != _NO_TERM).take(of_tokens))
+        uses.append(word_rows[stemmed] << 32 | len(encoded.dictionary) + codes[of_tokens[stemmed]])
+    pairs, counts = np.unique(np.concatenate(uses), return_counts=True)
+    terms = pa.concat_arrays([encoded.dictionary, stems.dictionary])
+    return terms, pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
 def _stems(words: pa.Array, length: int, only: pa.Array | None) -> pa.Array:

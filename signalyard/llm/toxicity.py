@@ -14,11 +14,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from signalyard.llm.batches import SLICE_BYTES, annotate, group_by_row, list_lengths, slices, whole_text
+from signalyard.llm.batches import annotate, group_by_row, list_lengths, slices, whole_text
 from signalyard.llm.block_max import BlockMaxIndex, Vectors
 from signalyard.llm.terms import STEM_MARK, Vocabulary, distinct_terms
 from signalyard.operators.joins import skew_join
@@ -28,6 +28,8 @@ _SEARCHED = (
     "evidence array<struct<example_id bigint, toxic int, similarity double>>, norm double, "
     "others array<struct<word bigint, times bigint>>"
 )
+# Many texts are searched at once, since they share the work on each block of the index.
+_SLICE_BYTES = 8 << 20
 # Keeps the vote of an example at distance 0 finite.
 _DISTANCE_OFFSET = 0.1
 
@@ -69,10 +71,17 @@ def score_toxicity(
     vocabulary, emphasis = _learn_terms(examples, settings)
     corpus_size = docs.count()
     weights = emphasis * (1 + np.log((1 + corpus_size) / (1 + _frequencies(texts, vocabulary))))
-    model, prior = _index_examples(examples, vocabulary, weights, emphasis > 1)
+    searcher, prior = _index_examples(examples, vocabulary, weights, emphasis > 1)
+    # Every executor keeps a broadcast on its disk, so the index travels compressed.
+    pickled = cloudpickle.dumps(searcher)
+    packed = pa.compress(pickled, "zstd", asbytes=True), len(pickled), "zstd"
+    shipped = docs.sparkSession.sparkContext.broadcast(packed)
 
     def search(rows: DataFrame, k: int) -> DataFrame:
-        return annotate(rows, "text", partial(_search, model, vocabulary, k), _SEARCHED)
+        def kernel(some: pa.Array) -> list:
+            return cloudpickle.loads(pa.decompress(*shipped.value))(k, some)
+
+        return annotate(rows, "text", kernel, _SEARCHED, _SLICE_BYTES)
 
     others = F.filter("evidence", lambda hit: hit["example_id"] != F.col("doc_id"))
     left_out = search(examples, settings.neighbours + 1).select(
@@ -81,7 +90,7 @@ def score_toxicity(
     calibrate = _fit_calibration(*(column.to_numpy() for column in left_out.toArrow().columns))
     row = F.monotonically_increasing_id()
     searched = materialize(search(texts, settings.neighbours).withColumn("row", row))
-    model.unpersist()
+    shipped.unpersist()
     score = calibrate(_vote_log_odds(F.col("evidence"), prior)).alias("score")
     return _with_whole_norms(searched, corpus_size).select("doc_id", score, "evidence")
 
@@ -153,7 +162,7 @@ def _frequencies(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
 
     def tally_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents = np.zeros(len(vocabulary.hashes), np.int64)
-        for piece in slices(batches, SLICE_BYTES):
+        for piece in slices(batches, _SLICE_BYTES):
             np.add.at(documents, vocabulary.count(piece["text"])[0].terms, 1)
         used = np.flatnonzero(documents)
         yield pa.record_batch({"term": used, "documents": documents[used]})
@@ -165,8 +174,8 @@ def _frequencies(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
 
 def _index_examples(
     examples: DataFrame, vocabulary: Vocabulary, weights: np.ndarray, is_telling: np.ndarray
-) -> tuple[Broadcast, float]:
-    """What a search needs, and the smoothed share of toxic examples among those with no telling term."""
+) -> tuple[Callable[[int, pa.Array], list], float]:
+    """A search among the examples, and the smoothed toxic share of those with no telling term."""
 
     def count_terms(texts: pa.Array) -> list[pa.Array]:
         offsets, *columns = vocabulary.count(texts)[0]
@@ -180,21 +189,32 @@ def _index_examples(
     ids, toxic = sample["doc_id"].to_numpy(), sample["toxic"].to_numpy()
     told = np.searchsorted(offsets, np.flatnonzero(is_telling[counts.terms]), "right") - 1
     plain, overall = np.delete(toxic, told), (toxic.sum() + 1) / (len(toxic) + 2)
-    index = BlockMaxIndex(_tf_idf(counts, weights).normalised(), len(weights))
-    model = examples.sparkSession.sparkContext.broadcast((vars(index), weights, ids, toxic))
-    return model, float((plain.sum() + overall) / (len(plain) + 1))
+    scales = 1 / _tf_idf(counts, weights).norms().clip(1)
+    frequencies = counts._replace(weights=1 + np.log(counts.weights))
+    index = BlockMaxIndex(frequencies, len(weights), scales=scales)
+    search = partial(_search, index, vocabulary, weights, ids, toxic)
+    return search, float((plain.sum() + overall) / (len(plain) + 1))
 
 
 def _tf_idf(counts: Vectors, weights: np.ndarray) -> Vectors:
     return counts._replace(weights=(1 + np.log(counts.weights)) * weights[counts.terms])
 
 
-def _search(model: Broadcast, vocabulary: Vocabulary, k: int, texts: pa.Array) -> list:
+def _search(
+    index: BlockMaxIndex,
+    vocabulary: Vocabulary,
+    weights: np.ndarray,
+    ids: np.ndarray,
+    labels: np.ndarray,
+    k: int,
+    texts: pa.Array,
+) -> list:
     """The ``k`` nearest examples by the known terms alone, the norm of those, and the other words."""
-    index, weights, ids, labels = model.value
     known, others = vocabulary.count(texts)
     queries = _tf_idf(known, weights)
-    rows, found, similarities = BlockMaxIndex.restore(index).nearest(queries.normalised(), k)
+    # The index holds bare frequencies, so the queries bring the examples' term weights along too.
+    asked = queries._replace(weights=queries.normalised().weights * weights[queries.terms])
+    rows, found, similarities = index.nearest(asked, k)
     hits = pa.StructArray.from_arrays(
         [ids[found], labels[found], similarities], ["example_id", "toxic", "similarity"]
     )
