@@ -8,21 +8,22 @@ import pyarrow as pa
 from pyspark.sql.streaming.state import GroupState
 
 STATE = "known_from bigint, offsets array<bigint>, lines array<string>"
-TAILS = "host string, source string, known_from bigint, tail string"
+TAILS = "host string, source string, known_from bigint, tail string, suffices boolean"
 _START_OF_FILE = -(2**63)
 
 
 def last_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of each file in each batch, only the lines from the last one that ``starts`` an event."""
+    """Of each file in each batch, the first line, and those from the last that ``starts`` an event."""
     for batch in batches:
         hosts, sources = (batch[name].dictionary_encode().indices for name in ("host", "source"))
         names = hosts.to_numpy().astype(np.int64) << 32 | sources.to_numpy()
         files = np.unique(names, return_inverse=True)[1]
         offsets = batch["byte_offset"].to_numpy()
         starts = batch["starts"].to_numpy(zero_copy_only=False)
-        last_start = np.full(len(batch), _START_OF_FILE)
+        first, last_start = np.full((2, len(batch)), [[~_START_OF_FILE], [_START_OF_FILE]])
+        np.minimum.at(first, files, offsets)
         np.maximum.at(last_start, files[starts], offsets[starts])
-        yield batch.filter(offsets >= last_start[files])
+        yield batch.filter((offsets == first[files]) | (offsets >= last_start[files]))
 
 
 def swap_tail(
@@ -30,6 +31,8 @@ def swap_tail(
 ) -> Iterator[pd.DataFrame]:
     """Give out the tail that ``file`` had, and keep the one that it has after ``arrivals``.
 
+    That tail ``suffices`` to place the arrivals unless it has been released or one lies before it.
+
     The state holds every line of the file from the offset ``known_from`` on. When the file has been
     idle for ``idle_ms`` the lines are released, and only the offset past them stays.
     """
@@ -37,18 +40,21 @@ def swap_tail(
     if state.hasTimedOut:
         state.update((offsets[-1] + 1, [], []))
         return
-    if state.exists:
-        tail = (*file, known_from, f"[{','.join(texts)}]")
-        yield pd.DataFrame([tail], columns=["host", "source", "known_from", "tail"])
 
+    before = *file, known_from, f"[{','.join(texts)}]"
     lines, is_whole = dict(zip(offsets, texts, strict=True)), bool(offsets) or not state.exists
-    disputed = set()
+    suffices, tail_start, disputed = is_whole, known_from, set()
     for frame in arrivals:
+        suffices &= bool(frame["byte_offset"].ge(tail_start).all())
         for offset, starts, line in frame[["byte_offset", "starts", "line"]].itertuples(index=False):
             if offset >= known_from and lines.setdefault(offset, line) != line:
                 disputed.add(offset)
             if offset >= known_from and starts:
                 known_from, is_whole = offset, True
+    if state.exists:
+        columns = ["host", "source", "known_from", "tail", "suffices"]
+        yield pd.DataFrame([(*before, suffices)], columns=columns)
+
     offsets = sorted(offset for offset in lines if offset >= known_from)
     if is_whole and disputed.isdisjoint(offsets):
         state.update((known_from, offsets, [lines[offset] for offset in offsets]))

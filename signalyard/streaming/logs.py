@@ -25,7 +25,7 @@ from signalyard.kernels import tails
 from signalyard.operators.joins import skew_join
 from signalyard.operators.log_formats import LogFormat
 from signalyard.operators.multiline import FILE, LINE, RAW_LINE, RAW_LINES_TYPE, continues
-from signalyard.scratch import cached, materialize_counted
+from signalyard.scratch import cached, materialize_measured
 from signalyard.session import state_on_disk
 from signalyard.sources.commits import Load
 from signalyard.sources.inputs import SCHEMAS
@@ -55,13 +55,19 @@ def ingest_log_stream(
 
     def ingest_batch(batch: DataFrame, load: Load) -> None:
         with cached(batch):
-            # This runs even for a micro-batch that is stored already, since it also advances the state.
-            carried, known_files = materialize_counted(_open_events(batch.where("tail IS NOT NULL")))
+            # This runs even for a micro-batch that is stored already, as it advances the state.
+            carried, files = materialize_measured(
+                _open_events(batch.where("tail IS NOT NULL")),
+                known=F.count("*"),
+                overtaken=F.count(F.when(~F.col("suffices"), 1)),
+            )
             lines = batch.where("tail IS NULL").select(shipped.columns)
             if store.writers().keys() - {load.writer}:
                 touched = events_touched_by(store, lines, formats)
+            elif files["overtaken"]:
+                touched = _reopen(store, carried, lines, formats)
             else:
-                touched = _reopen(store, carried, lines, formats) if known_files else None
+                touched = carried if files["known"] else None
             store_lines(store, touched, lines, formats, load)
 
     with state_on_disk(spark):
@@ -87,11 +93,12 @@ def _earlier_tails(lines: DataFrame, formats: Sequence[LogFormat], idle_s: float
 
 
 def _open_events(carried: DataFrame) -> DataFrame:
-    """The tails as joined events with their ``known_from``; a released one has no offset."""
+    """The tails in the form of joined events; a released one has no offset."""
     first = F.get("tail", 0)
     return carried.withColumn("tail", F.from_json("tail", RAW_LINES_TYPE, LOSSLESS)).select(
         *FILE,
         "known_from",
+        "suffices",
         *(first[name].alias(name) for name in RAW_LINE[:-1]),
         F.concat_ws("\n", "tail.message").alias("message"),
         F.slice("tail", 2, F.size("tail")).alias("continuations"),
@@ -103,10 +110,9 @@ def _reopen(
 ) -> DataFrame:
     """The carried tails, and the stored events that lines from before those can change."""
     bounds = carried.selectExpr(*FILE, "known_from", "byte_offset IS NULL AS released")
-    behind = skew_join(lines, bounds, FILE).where("released OR byte_offset < known_from")
-    late, any_late = materialize_counted(behind)
-    stored = events_touched_by(store, late, formats) if any_late else None
-    still_open = carried.where("byte_offset IS NOT NULL").drop("known_from")
+    late = skew_join(lines, bounds, FILE).where("released OR byte_offset < known_from")
+    stored = events_touched_by(store, late, formats)
+    still_open = carried.where("byte_offset IS NOT NULL").drop("known_from", "suffices")
     if stored is None:
         return still_open
     return still_open.unionByName(stored.drop("day").join(still_open, list(LINE), "left_anti"))
