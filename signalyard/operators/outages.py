@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from signalyard.functions.numbers import ceil_to
 from signalyard.functions.text import first_case
 from signalyard.functions.times import DAY_S, MICROS, TimeRange, to_micros
-from signalyard.operators.dashboards import ENTRY, SERIES, Dashboard, first_sightings, panel_feeds, read_by
+from signalyard.operators.dashboards import (
+    ENTRY,
+    SERIES,
+    Dashboard,
+    first_sightings,
+    panel_feeds,
+    read_by,
+)
 from signalyard.operators.joins import skew_join
 from signalyard.operators.ordered import latest_time
 from signalyard.operators.panels import PANEL_STEP_S
@@ -49,7 +56,7 @@ def find_outages(
     before = _run(F.lit(_BEFORE_ALL_TIME), ceil_to(F.unix_micros("first_ts"), _STEP_US) - _STEP_US)
     after = _run(F.lit(final_us + _STEP_US), F.lit(final_us + _STEP_US))
     runs = up.unionByName(entries.select(*ENTRY, F.inline(F.array(before, after))))
-    gaps = runs.select(*ENTRY, _run(_reached(*ENTRY) + _STEP_US, F.col("first_us") - _STEP_US).alias("gap"))
+    gaps = runs.withColumn("gap", _run(_reached(*ENTRY) + _STEP_US, F.col("first_us") - _STEP_US))
     first, last = F.col("gap.first_us"), F.col("gap.last_us")
     dashboard = first_case((F.col("variable") == board.menu.name, board.name) for board in watched)
     return gaps.where(first <= last).select(

@@ -66,7 +66,8 @@ def match_watchlist(messages: DataFrame, watched: Watchlist) -> DataFrame:
         reasons = reasons.unionByName(followed.selectExpr("row", "true AS by_follow"), True)
     if watched.phrases is not None:
         tracked = phrases_in_texts(posts.select("row", "words"), watched.phrases)
-        reasons = reasons.unionByName(tracked.selectExpr("row", "1L phrases", "phrase least_phrase"), True)
+        counted = tracked.selectExpr("row", "1 AS phrases", "phrase AS least_phrase")
+        reasons = reasons.unionByName(counted, True)
     if watched.boxes is not None:
         inside = rows_in_boxes(posts.select("row", *POSITION), watched.boxes)
         reasons = reasons.unionByName(inside.select("row", "boxes"), True)

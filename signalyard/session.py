@@ -106,8 +106,9 @@ def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     only the keys that it changed. Timeouts wait for the next micro-batch that has data.
     """
     store = "spark.sql.streaming.stateStore"
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     settings = {
-        f"{store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{store}.providerClass": provider,
         f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
         f"{store}.rocksdb.boundedMemoryUsage": "true",
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",

@@ -44,14 +44,16 @@ def test_an_app_whose_own_metrics_have_stopped_shows_down_to_the_end(spark, name
     for second in range(0, 3601, 60):
         rows += readiness(second, 0.0), (metrics.MEMORY, container, at(second), 5.0)
     samples = frame(spark, rows, "metric_samples")
-    assert rows_of(evaluate_dashboards(samples, DASHBOARDS).groupBy("panel", "status", "value").count()) == [
+    lines = evaluate_dashboards(samples, DASHBOARDS)
+    assert rows_of(lines.groupBy("panel", "status", "value").count()) == [
         ("Availability", "DOWN", 0, 361),
         ("Memory usage", None, 5, 361),
         ("Total memory usage", None, 5, 361),
     ]
     for end in (0, 86_400):
         lines = refresh_dashboards(samples, namespace, DASHBOARDS, last_minutes(at(end))).scan()
-    assert rows_of(lines.where("status = 'DOWN'"), "t") == [(at(t),) for t in (0, *range(86_100, 86_401, 10))]
+    refreshed = [(at(second),) for second in (0, *range(86_100, 86_401, 10))]
+    assert rows_of(lines.where("status = 'DOWN'"), "t") == refreshed
 
 
 def test_outages_worked_by_hand(spark, tmp_path):
@@ -60,7 +62,8 @@ def test_outages_worked_by_hand(spark, tmp_path):
         *(sighting(1), readiness(-290, 1.0), readiness(45, 1.0), readiness(70, 0.0), readiness(70, 1.0)),
         *(readiness(100, 2.0), readiness(90, 1.0, "kafka-a-1"), readiness(0, 1.0, "kafka-ab-0")),
         *(sighting(86_390, "spark-x"), readiness(86_300, 1.0, "spark-r-0", "spark-master")),
-        *(readiness(86_610, 1.0, "x-r-1", "spark-master"), readiness(year + 5, 1.0, "r-0", "spark-master")),
+        readiness(86_610, 1.0, "x-r-1", "spark-master"),
+        readiness(year + 5, 1.0, "r-0", "spark-master"),
         *(sighting(0, "zk-x", float("nan")), sighting(year + 1, "cassandra-late")),
     ]
     samples = frame(spark, rows, "metric_samples")

@@ -107,4 +107,5 @@ def test_a_session_that_does_not_know_the_tables_finds_their_days_and_buckets(sp
     main(["link-stored-days", tables])
     assert rows_of(SpanStore(namespace).links.scan()) == [(january(2), "web", "db", 29, 1, 2)]
     main(["search-traces", tables, "--service=db", "--failed", f"--output={tmp_path}/found"])
-    assert rows_of(spark.read.json(f"{tmp_path}/found").groupBy("matched").count()) == [(False, 29), (True, 1)]
+    found = spark.read.json(f"{tmp_path}/found")
+    assert rows_of(found.groupBy("matched").count()) == [(False, 29), (True, 1)]

@@ -83,7 +83,9 @@ def test_rankings_keep_their_totals_through_failures_and_late_messages(spark, fe
     ]
 
 
-def test_the_totals_are_on_disk_and_a_micro_batch_checkpoints_only_its_changes(spark, feed, namespace, tmp_path):
+def test_the_totals_are_on_disk_and_a_micro_batch_checkpoints_only_its_changes(
+    spark, feed, namespace, tmp_path
+):
     job = partial(keep_rankings, spark, namespace=namespace, k=1)
     feed(job, "post_messages", [post(0, *(f"tag{number}" for number in range(20_000)))])
     feed(job, "post_messages", [post(5, "tag777")])

@@ -95,7 +95,8 @@ def test_boxes_of_all_sizes_equal_brute_force_with_four_copies_at_most(spark):
         if len(holding := np.flatnonzero((west <= x) & (x <= east) & (south <= y) & (y <= north))):
             expected.append((number, len(holding), holding[-1]))
     boxes = frame(spark, [(number, *box) for number, box in enumerate(edges)], BOXES)
-    rows = frame(spark, [(n, *at) for n, at in enumerate(points)], "n int, longitude double, latitude double")
+    numbered = [(number, *point) for number, point in enumerate(points)]
+    rows = frame(spark, numbered, "n int, longitude double, latitude double")
     with session_settings(spark, NO_BROADCAST):
         assert_only_equi_joins(boxes_holding(rows, boxes))
         assert rows_of(rows_in_boxes(rows, boxes, last=F.max("box")), "n", "boxes", "last") == expected
@@ -105,7 +106,8 @@ def test_boxes_of_all_sizes_equal_brute_force_with_four_copies_at_most(spark):
 
 def test_only_a_pair_of_numbers_locates_a_post(spark):
     places = [[1, -2.5], [2], [1, 2, 3], ["1", 2], [None, 2], "1,2", {"0": 1, "1": 2}, [400, 1e2]]
-    messages = frame(spark, [post(0, coordinates={"coordinates": each}) for each in places], "post_messages")
+    posts = [post(0, coordinates={"coordinates": each}) for each in places]
+    messages = frame(spark, posts, "post_messages")
     assert rows_of(located_posts(messages), "longitude", "latitude") == [(1, -2.5), (400, 100)]
 
 

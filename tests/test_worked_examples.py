@@ -102,7 +102,8 @@ def test_series_are_divided_by_their_labels_and_aggregated_by_namespace(run):
     rows += samples(metrics.MEMORY, {0: 30}, namespace="a", pod="p") + samples(metrics.MEMORY, {0: 7})
     limit = "container_spec_memory_limit_bytes"
     rows += samples(limit, {0: 100}, namespace="a") + samples(limit, {0: 0})
-    assert run(series.series_ratio_threshold, metric_samples=rows) == [("namespace=a", at(0), 90, 100, 90)]
+    ratios = run(series.series_ratio_threshold, metric_samples=rows)
+    assert ratios == [("namespace=a", at(0), 90, 100, 90)]
     at_first = [row for row in run(series.series_aggregate) if row[:3:2] == (metrics.MEMORY, at(0))]
     assert [row[1:] for row in at_first] == [("", at(0), 1, 7, 7, 127), ("a", at(0), 2, 120, 60, 127)]
 
@@ -124,9 +125,11 @@ def test_menus_list_apps_and_releases_by_namespace(run):
 
 def test_policies_of_paths_and_sums_of_timely_and_late_requests(run):
     sent = [("prod.requests", 1, 2.0, 59), ("prod.requests", 9, 5.0, 60), ("prod.requests", 10, 1.0, 0)]
-    sent += [("prod.requests", 2, NAN, 2), ("stats.a.requests", 1, 1.0, 1), ("carbon.x.count", 0, None, 0)]
+    sent += [("prod.requests", 2, NAN, 2), ("stats.a.requests", 1, 1.0, 1)]
+    sent += [("carbon.x.count", 0, None, 0)]
     rows = [(n, path, at(ts), value, at(came)) for n, (path, ts, value, came) in enumerate(sent)]
-    assert run(points.request_sums, path_points=rows) == [("prod", at(0), 7, 2, 5), ("prod", at(10), 1, 1, 0)]
+    sums = run(points.request_sums, path_points=rows)
+    assert sums == [("prod", at(0), 7, 2, 5), ("prod", at(10), 1, 1, 0)]
     assert [row[1:] for row in run(points.request_aggregator_job)] == [(at(0), 2, 1), (at(10), 1, 1)]
     assert run(points.path_storage_policy) == [
         ("carbon.x.count", "carbon", 60, 90, False, "max", 0, 1),
@@ -137,7 +140,8 @@ def test_policies_of_paths_and_sums_of_timely_and_late_requests(run):
 
 def test_stops_are_listed_in_order_and_visits_have_headways(run):
     stops = [("1", 7, "B", 0.01, 45.0, None), *[("1", 3, "A", 0.0, 45.0, " Mill")] * 2]
-    assert run(vehicles.route_catalog_job, route_stops=stops, route_infos=[("1", "Ring"), ("2", "None")]) == [
+    names = [("1", "Ring"), ("2", "Without stops")]
+    assert run(vehicles.route_catalog_job, route_stops=stops, route_infos=names) == [
         ("1", 3, "A", 1, " Mill", 0, 45, "Ring"),
         ("1", 7, "B", 2, None, 0.01, 45, "Ring"),
     ]
@@ -183,7 +187,8 @@ def test_a_backfill_is_added_once(spark, namespace):
 def test_the_archive_keeps_every_delivery_of_a_post_and_nothing_else(run):
     post = '{"id": 5,\n "text": "a\\n\\"é\\"", "lang": 7, "entities": {"hashtags": [null, {}]}}'
     values = [post, '{"delete": {"id": 5}}', post, post[:-1], None, '{"id": "6"}']
-    found = run(trends.post_archive_job, post_messages=[(n, at(n), text) for n, text in enumerate(values)])
+    messages = [(number, at(number), value) for number, value in enumerate(values)]
+    found = run(trends.post_archive_job, post_messages=messages)
     assert found == [(5, None, None, None, 'a\n"é"', 2)] * 2
 
 
@@ -209,5 +214,5 @@ def test_dependencies_cross_traces_and_cycles(run):
         for trace, call in enumerate(["ab", "bc", "cb", "cd", "dd"])
         for number, service in enumerate(call)
     ]
-    found = [f"{one}{other}{hops}" for one, other, hops in run(traces.service_reachability, trace_spans=rows)]
+    found = ["".join(map(str, row)) for row in run(traces.service_reachability, trace_spans=rows)]
     assert found == ["ab1", "ac2", "ad3", "bc1", "bd2", "cb1", "cd1"]
