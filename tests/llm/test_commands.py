@@ -6,7 +6,7 @@ from signalyard.cli import build_parser, main
 from signalyard.llm.commands import COMMANDS
 from signalyard.llm.queries import word_vocabulary
 from signalyard.llm.token_store import read_tokens
-from tests.llm.support import documents
+from tests.llm.support import documents, prose
 from tests.support import data_dir, rows_of
 
 
@@ -40,3 +40,19 @@ def test_pages_are_filtered_and_archived(spark, run):
     assert {host[-4:] for (host,) in rows_of(judged.where("verdict = 'allow'"), "host")} == {".org"}
     index = spark.read.parquet(f"{run('archive', pages)}/index")
     assert rows_of(index, "position") == [(place,) for place in range(judged.count())]
+
+
+def test_overlapping_documents_are_dropped_and_sources_compared(spark, run, tmp_path):
+    rows = [(1, prose(1), "a"), (2, f"{prose(1)} again", "a"), (3, prose(3), "b")]
+    documents(spark, rows).selectExpr("*", "'en' AS lang").write.parquet(str(tmp_path / "docs"))
+    unique = run("deduplicate-by-overlap", f"--docs={tmp_path}/docs")
+    assert rows_of(spark.read.parquet(unique), "doc_id") == [(1,), (3,)]
+    audit = run("compare-sources", f"--docs={unique}", "--min-documents=1", "--top-terms=1")
+    parts = rows_of(spark.read.parquet(audit), "source", "part")
+    assert parts == [("a", "pair"), ("a", "term"), ("b", "pair"), ("b", "term")]
+
+
+def test_the_audit_of_repaired_chats_adds_up_to_their_edits(spark, run):
+    folder = run("repair-chats", f"--turns={data_dir('sf0.01')}/conversations.parquet")
+    turns, audit = (spark.read.parquet(f"{folder}/{name}") for name in ("turns", "audit"))
+    assert rows_of(turns.groupBy("conv_id").sum("cost")) == rows_of(audit, "conv_id", "cost") != []

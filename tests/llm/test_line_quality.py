@@ -5,7 +5,6 @@ import string
 from collections import Counter
 
 from signalyard.llm.line_quality import MEASURES, QualityLimits, clean_documents, judge_documents
-from signalyard.llm.simhash import drop_near_duplicates
 from tests.llm.support import documents, given_documents, odd_documents, prose, scrambled_texts, words_of
 from tests.support import rows_of
 
@@ -67,12 +66,6 @@ def test_exact_copies_do_not_turn_their_text_into_boilerplate(spark):
     assert rows_of(cleaned, "doc_id", "text") == expected
 
 
-def test_one_copy_stays_of_a_page_that_is_mirrored_with_other_counters(spark):
-    page = "\n".join(prose(line, 100) for line in range(20))
-    mirrored = documents(spark, [(n, f"{page}\nViews: {7 * 10**n:,}") for n in range(6)])
-    assert rows_of(drop_near_duplicates(clean_documents(mirrored)), "text") == [(f"{page}\nViews: 7",)]
-
-
 def test_verdicts_on_a_random_corpus_equal_those_of_plain_python(spark):
     def normal(line: str) -> str:
         letters = "".join(c for c in line.lower() if c not in string.punctuation + string.whitespace)
@@ -80,14 +73,16 @@ def test_verdicts_on_a_random_corpus_equal_those_of_plain_python(spark):
 
     pieces = ["}\n", "- - -\n", "---\n", "PAGE 7\n", "page 1,024\n", "\n", *["ÉTÉ ", "été "] * 2]
     pieces += [f"{prose(n, n % 9)}\n" for n in range(40)]
-    rows = [(n, text, [None, "a", "a"][n % 3]) for n, text in enumerate(scrambled_texts(pieces, 150, 5) * 2)]
+    texts = scrambled_texts(pieces, 150, 5) * 2
+    rows = [(n, text, [None, "a", "a"][n % 3]) for n, text in enumerate(texts)]
     sets = {(host, frozenset(map(normal, filter(words_of, text.split("\n"))))) for _, text, host in rows}
     on_host = Counter(host for host, _ in sets)
     holders = Counter((host, line) for host, lines in sets for line in lines)
     expected = []
     for number, text, host in rows:
         lines, words = text.split("\n"), len(words_of(text))
-        cut = [n for n, line in enumerate(lines) if holders[host, normal(line)] > max(5, 0.1 * on_host[host])]
+        limit = max(5, 0.1 * on_host[host])
+        cut = [n for n, line in enumerate(lines) if holders[host, normal(line)] > limit]
         lost = sum(len(words_of(lines[n])) for n in cut)
         kept = not measure(text)[-1] and words - lost >= 10 and 100 * lost <= 70 * words
         expected.append((number, kept, lost, cut))

@@ -39,6 +39,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert starts == (0, *accumulate(lengths[:-1]))
 
 
+def test_one_copy_stays_of_a_page_that_is_mirrored_with_other_counters(spark):
+    page = "\n".join(prose(line, 100) for line in range(20))
+    docs = documents(spark, [(n, f"{page}\nViews: {7 * 10**n:,}") for n in range(6)])
+    for _, stage in PIPELINE["STAGES"][:2]:
+        docs = stage(spark, docs, data_dir("sf0.001"))
+    assert rows_of(docs, "text") == [(f"{page}\nViews: 7",)]
+
+
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     for name in ("documents", "benchmark"):
         frame(spark, [], SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))

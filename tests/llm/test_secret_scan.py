@@ -167,8 +167,8 @@ def test_learned_spans_equal_plain_scoring_of_every_part_of_every_word(spark, mo
     pieces = ["ab_", "Zq", " ", " ", "-", "word"] * 50 + tokens(2, 300, "", BASE62, 7)
     pieces += tokens(3, 30, "", "0123456789ABCDEF", 15)
     texts, models = scrambled_texts(pieces, 600, 12), []
-    fit_models = secret_scan._ordinary_text
-    monkeypatch.setattr(secret_scan, "_ordinary_text", lambda s: models.append(fit_models(s)) or models[0])
+    fit = secret_scan._ordinary_text
+    monkeypatch.setattr(secret_scan, "_ordinary_text", lambda s: models.append(fit(s)) or models[0])
     labelled = [(name, value) for name, values in examples.items() for value in values]
     docs = documents(spark, list(enumerate(texts)))
     credentials = frame(spark, labelled, "format string, value string")
