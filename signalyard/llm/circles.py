@@ -16,7 +16,7 @@ from signalyard.operators.joins import skew_join
 from signalyard.operators.ordered import top_rows
 from signalyard.scratch import materialize, materialize_counted
 
-BLOCK_SETS = 1000
+BLOCK_SETS = 250
 # A set takes one place in a block for each so many shingles.
 _SHINGLES_PER_PLACE = 512
 _PIVOT_GROWTH = 4

@@ -125,7 +125,7 @@ def _band_circles(nodes: DataFrame, sketch: SetSketch) -> DataFrame:
     """
     bands = nodes.select("node", F.explode(sketch.band_hashes(F.col("registers"))).alias("bucket"))
     shared = materialize(bands.groupBy("bucket").count().where("count > 1"))
-    members = skew_join(probably_among(bands, shared, "bucket"), shared, ["bucket"])
+    members = skew_join(bands, shared, ["bucket"])
     weight = F.sum("count").over(Window.partitionBy("node")).alias("weight")
     circles = circles_of(materialize(members.select("bucket", "node", weight)))
     return materialize(circles.where("hub != node").select("hub", "node"))
