@@ -44,17 +44,18 @@ NO_SKELETON = 0
 _MIN_FIXED_WORDS = 2
 _LETTER = rf"[A-Za-z[\p{{L}}\p{{M}}&&[^{UNSPACED}]]]"
 _DIGITS = "[0-9]++(?:[.,][0-9]++)*+"
-_TOKEN = rf"{_LETTER}++|{_DIGITS}|[\p{{L}}\p{{N}}]\p{{M}}*+|[$€£¥%°]"
-_INITIALS = "".join(sorted({word[0] for word in NUMBER_WORDS}))
-_NUMBER = rf"(?:{_DIGITS}|(?i:(?=[{_INITIALS}])(?:{'|'.join(NUMBER_WORDS)}))(?!{_LETTER}))"
+_JOINTS = " /-"
+# A look at three letters spares most words the whole list of number words.
+_LIKE_A_NUMBER = "".join(f"[{''.join(sorted({word[n] for word in NUMBER_WORDS}))}]" for n in range(3))
+_NUMBER = rf"(?:{_DIGITS}|(?i:(?={_LIKE_A_NUMBER})(?:{'|'.join(NUMBER_WORDS)}))(?!{_LETTER}))"
 _NAME = rf"\p{{Lu}}\p{{Ll}}{_LETTER}*+"
-_RUN_OR_TOKEN = "|".join(
-    [
-        f"{_NUMBER}(?:(?:(?i:(?<=hundred|thousand) and )|[ /-]){_NUMBER})*+",
-        f"{_NAME}(?:[ -]{_NAME})*+",
-        f"[{HAN_NUMERALS}]++",
-        _TOKEN,
-    ]
+_TOKEN = (
+    f"(?! )(?:{_NUMBER}(?:(?:(?i:(?<=hundred|thousand) and )|[{_JOINTS}]){_NUMBER})*+"
+    f"|{_NAME}(?:[ -]{_NAME})*+"
+    f"|{_LETTER}++"
+    f"|[{HAN_NUMERALS}]++"
+    r"|[\p{L}\p{N}]\p{M}*+"
+    "|[$€£¥%°])"
 )
 
 
@@ -81,20 +82,21 @@ def readings(texts: DataFrame) -> DataFrame:
     is one. A run of capitalised words is one name, wherever it stands, and a run of numbers one
     number, so a longer value shifts nothing.
     """
-    literal, tokens = F.col("literal"), F.col("tokens")
-
-    def cut(pattern: str) -> Column:
-        return F.regexp_extract_all("text", F.lit(pattern), 0)
-
-    both = F.posexplode(F.array(cut(_RUN_OR_TOKEN), cut(_TOKEN))).alias("literal", "tokens")
+    others, literal = texts.drop("text").columns, F.col("reading") == 1
+    # The text is cut only once. Parting the runs again at their joints gives the literal tokens.
+    parted = F.col("runs")
+    for joint in _JOINTS:
+        parted = F.replace(parted, F.lit(joint), F.lit("\n"))
+    both = F.posexplode(F.array("runs", parted)).alias("reading", "listed")
     shapes = F.when(literal, F.transform("values", lambda value: F.xxhash64(value)))
     return (
-        texts.select(*texts.drop("text").columns, both)
-        .where(F.size(tokens) > 0)
-        .withColumn("literal", literal == 1)
-        .withColumn("values", F.split(F.upper(F.array_join(tokens, "\n")), "\n"))
-        .withColumn("shapes", shapes.otherwise(F.zip_with(tokens, "values", _shape)))
-        .drop("tokens")
+        texts.withColumn("tokens", F.explode(F.array(F.regexp_extract_all("text", F.lit(_TOKEN), 0))))
+        .where(F.size("tokens") > 0)
+        .withColumn("runs", F.explode(F.array(F.upper(F.array_join("tokens", "\n")))))
+        .select(*others, "tokens", both)
+        .withColumn("values", F.split("listed", "\n"))
+        .withColumn("shapes", shapes.otherwise(F.zip_with("tokens", "values", _shape)))
+        .select(*others, literal.alias("literal"), "values", "shapes")
     )
 
 
