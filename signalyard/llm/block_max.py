@@ -8,10 +8,11 @@ posting lists that they share are scored as one matrix product.
 """
 
 from collections.abc import Iterator
-from itertools import batched, pairwise
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from signalyard.llm.batches import ranges
 
@@ -22,10 +23,14 @@ _SIMILARITY_UNIT = 1 << 40
 MAX_EXAMPLES = (1 << _NUMBER_BITS) - 1
 # Following one posting costs about as much as this many steps of a matrix product.
 _POSTING_COST = 300
+# And filling in one cell of a matrix costs as much as this many.
+_CELL_COST = 64
 _VECTORS_AT_ONCE = 768
-_LEAST_GROUP = 64
+# A group is kept apart from others if it fills this share of a block, or of a portion of queries.
+_LEAST_GROUP = 0.1
+_STRIPES_PER_HIT = 8
 # So many postings stay in the processor's cache while they are scored.
-_POSTINGS_AT_ONCE = 1 << 14
+_POSTINGS_AT_ONCE = 1 << 15
 
 
 class Vectors(NamedTuple):
@@ -82,8 +87,28 @@ class Block(NamedTuple):
         postings = (column.astype(np.min_scalar_type(column.max())) for column in (slots, codes))
         return cls(members, scales, values, *lists, *postings)
 
-    def weights(self, postings: np.ndarray) -> np.ndarray:
-        return self.values.take(self.codes.take(postings))
+
+class OpenBlock:
+    """A block ready for scoring. Its lists are byte strings, so that fetching one is a single copy."""
+
+    def __init__(self, block: Block):
+        self.members, self.terms, self.maxima = block.members, block.terms, block.maxima
+        self.sizes, self._slot_type = np.diff(block.starts).astype(np.int64), block.slots.dtype
+        self._slots, self._weights = (
+            pa.Array.from_buffers(
+                pa.large_binary(),
+                len(block.terms),
+                [None, pa.py_buffer(block.starts * np.int64(column.itemsize)), pa.py_buffer(column)],
+            )
+            for column in (block.slots, block.values[block.codes] * block.scales[block.slots])
+        )
+
+    def postings(self, lists: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cells and weights of ``lists``, each laid into its one of ``rows`` of a matrix."""
+        sizes, wanted = self.sizes[lists], pa.array(lists)
+        cells = np.repeat(rows * len(self.members), sizes)
+        cells += np.frombuffer(self._slots.take(wanted).buffers()[2], self._slot_type, len(cells))
+        return cells, np.frombuffer(self._weights.take(wanted).buffers()[2], np.float64, len(cells))
 
 
 class BlockMaxIndex:
@@ -94,23 +119,31 @@ class BlockMaxIndex:
     """
 
     def __init__(
-        self, examples: Vectors, term_count: int, block_size: int = 2048, scales: np.ndarray | None = None
+        self,
+        examples: Vectors,
+        term_count: int,
+        block_size: int = 4096,
+        scales: np.ndarray | None = None,
     ):
         if len(examples.lengths) > MAX_EXAMPLES:
             raise ValueError(f"an index holds at most {MAX_EXAMPLES} examples")
         scales = np.ones(len(examples.lengths)) if scales is None else scales
         self._holders = np.bincount(examples.terms, None, term_count).astype(np.int32)
-        groups = map(np.array, batched(_similar_first(examples, self._holders)[0], block_size))
+        groups = _portions(*_similar_first(examples, self._holders), block_size)
         self._blocks = [Block.of(examples.take(each), each, scales[each]) for each in groups]
         self.block_count = len(self._blocks)
 
+    @cached_property
+    def _open_blocks(self) -> list[OpenBlock]:
+        return [OpenBlock(block) for block in self._blocks]
+
     def nearest(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """``(query, example, cosine)`` for each query's ``k`` nearest examples, nearest first.
 
         Examples that share no term with a query are not among them.
         """
         best = np.zeros((len(queries.lengths), k), np.int64)
-        for rows in _groups(*_similar_first(queries, self._holders)):
+        for rows in _portions(*_similar_first(queries, self._holders), _VECTORS_AT_ONCE):
             best[rows] = self._best_hits(queries.take(rows), k)
         found = best > MAX_EXAMPLES
         similarity, complement = np.divmod(best[found], MAX_EXAMPLES + 1)
@@ -120,7 +153,7 @@ class BlockMaxIndex:
         best, owners = np.zeros((len(queries.lengths), k), np.int64), queries.rows
         list_of_term = np.full(len(self._holders), -1, np.int32)
         summed = np.bincount(queries.terms, queries.weights, len(self._holders))
-        for block in sorted(self._blocks, key=lambda block: -summed[block.terms] @ block.maxima):
+        for block in sorted(self._open_blocks, key=lambda each: -summed[each.terms] @ each.sizes):
             list_of_term[block.terms] = np.arange(len(block.terms))
             lists = list_of_term[queries.terms]
             list_of_term[block.terms] = -1
@@ -128,37 +161,35 @@ class BlockMaxIndex:
             offsets = np.searchsorted(held, queries.offsets)
             in_block = Vectors(offsets, lists[held].astype(np.int64), queries.weights[held])
 
-            bounds = np.bincount(owners[held], in_block.weights * block.maxima[in_block.terms], len(best))
+            reach = in_block.weights * block.maxima[in_block.terms]
+            bounds = np.bincount(owners[held], reach, len(best))
             least = ((best[:, -1] >> _NUMBER_BITS) - 1).clip(0) / _SIMILARITY_UNIT
             if len(active := np.flatnonzero(bounds > least)):
                 cosines = self.score_block(in_block, active, block)
                 best[active] = _improved(best[active], cosines, least[active], block.members)
         return best
 
-    def score_block(self, queries: Vectors, active: np.ndarray, block: Block) -> np.ndarray:
-        """The cosines of the ``active`` queries, whose terms number the block's lists, with its members."""
+    def score_block(self, queries: Vectors, active: np.ndarray, block: OpenBlock) -> np.ndarray:
+        """The cosines with its members of the ``active`` queries, whose terms number its lists."""
         asking = queries if len(active) == len(queries.lengths) else queries.take(active)
-        size, sizes = len(block.members), np.diff(block.starts).astype(np.int64)
+        size, sizes = len(block.members), block.sizes
         owners, lists, weights = asking.rows, asking.terms, asking.weights
-        is_long = np.bincount(lists, minlength=len(sizes)) * sizes * _POSTING_COST > len(active) * size
+        followed = np.bincount(lists, minlength=len(sizes)) * sizes
+        is_long = followed * _POSTING_COST > (len(active) + _CELL_COST) * size
         long, number = np.flatnonzero(is_long), np.cumsum(is_long) - 1
         dense, sparse = np.flatnonzero(is_long[lists]), np.flatnonzero(~is_long[lists])
 
         left, right = np.zeros((len(active), len(long))), np.zeros((len(long), size))
-        left[owners[dense], number[lists[dense]]] = weights[dense]
-        postings = ranges(block.starts[long], sizes[long])
-        cells = np.repeat(number[long] * size, sizes[long]) + block.slots.take(postings)
-        right.ravel()[cells] = block.weights(postings)
+        left.ravel()[owners[dense] * len(long) + number[lists[dense]]] = weights[dense]
+        right.put(*block.postings(long, number[long]))
         cosines = left @ right
 
         cuts = np.flatnonzero(np.diff(np.cumsum(sizes[lists[sparse]]) // _POSTINGS_AT_ONCE))
         for some in np.split(sparse, cuts):
-            lengths = sizes[lists[some]]
-            postings = ranges(block.starts[lists[some]], lengths)
-            targets = np.repeat(owners[some] * size, lengths) + block.slots.take(postings)
-            products = np.repeat(weights[some], lengths) * block.weights(postings)
-            np.add.at(cosines.ravel(), targets, products)
-        return np.multiply(cosines, block.scales, out=cosines)
+            cells, posted = block.postings(lists[some], owners[some])
+            products = np.repeat(weights[some], sizes[lists[some]])
+            np.add.at(cosines.ravel(), cells, np.multiply(products, posted, out=products))
+        return cosines
 
 
 def _improved(
@@ -166,9 +197,11 @@ def _improved(
 ) -> np.ndarray:
     """Each row's ``best`` hits, greatest first, after taking in the cosines above its ``least``."""
     k = best.shape[1]
-    if len(unbounded := np.flatnonzero(least == 0)) and len(members) > k:
-        kth = np.partition(cosines[unbounded], -k)[:, -k]
-        least[unbounded] = (kth - 2 / _SIMILARITY_UNIT).clip(0)
+    if not least.all() and len(members) > k:
+        # The k-th greatest among the peaks of some stripes is a bar that the k best all reach.
+        stripes = np.arange(0, len(members), max(1, len(members) // (_STRIPES_PER_HIT * k)))
+        peaks = np.maximum.reduceat(cosines, stripes, axis=1)
+        least = np.maximum(least, np.partition(peaks, -k)[:, -k] - 2 / _SIMILARITY_UNIT)
     rows, slots = np.divmod(np.flatnonzero(cosines > least[:, None]), len(members))
     fixed = np.rint(cosines[rows, slots] * _SIMILARITY_UNIT).astype(np.int64)
     hits = np.append(best, fixed << _NUMBER_BITS | MAX_EXAMPLES - members[slots])
@@ -196,12 +229,10 @@ def _similar_first(vectors: Vectors, holders: np.ndarray) -> tuple[np.ndarray, n
     return filled[order], terms[order]
 
 
-def _groups(rows: np.ndarray, groups: np.ndarray) -> Iterator[np.ndarray]:
-    """``rows`` in portions of bounded size, cut between ``groups`` unless those are small."""
-    cuts = [0]
-    for border in np.flatnonzero(np.diff(groups)) + 1:
-        if border - cuts[-1] >= _LEAST_GROUP:
-            cuts.append(border)
-    for start, end in pairwise([*cuts, len(rows)]):
-        if start < end:
-            yield from np.array_split(rows[start:end], -((start - end) // _VECTORS_AT_ONCE))
+def _portions(rows: np.ndarray, groups: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """``rows`` in portions of at most ``size``, each from one of ``groups`` or from the small ones."""
+    _, numbers, counts = np.unique(groups, return_inverse=True, return_counts=True)
+    numbers = np.where(counts[numbers] >= _LEAST_GROUP * size, numbers, -1)
+    for number in np.unique(numbers):
+        members = rows[numbers == number]
+        yield from np.array_split(members, -(-len(members) // size))

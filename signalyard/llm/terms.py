@@ -70,6 +70,8 @@ def _tally(texts: pa.Array, stem_lengths: Sequence[int], only_stems: pa.Array |
 
 def _stems(words: pa.Array, length: int, only: pa.Array | None) -> pa.Array:
     """The first ``length`` letters of each word, marked as a stem; null for a shorter word."""
-    stems = pc.utf8_rpad(pc.utf8_slice_codeunits(words, 0, length), length + 1, STEM_MARK)
-    wanted = pc.greater_equal(pc.utf8_length(words), length)
-    return pc.if_else(wanted if only is None else pc.and_(wanted, pc.is_in(stems, only)), stems, None)
+    starts = pc.utf8_slice_codeunits(words, 0, length)
+    wanted = pc.equal(pc.utf8_length(starts), length)
+    if only is not None:
+        wanted = pc.and_(wanted, pc.is_in(starts, pc.utf8_rtrim(only, STEM_MARK)))
+    return pc.utf8_rpad(pc.if_else(wanted, starts, None), length + 1, STEM_MARK)

@@ -8,18 +8,20 @@ insult vouch for each other.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.llm.batches import annotate, group_by_row, list_lengths, slices, whole_text
 from signalyard.llm.block_max import BlockMaxIndex, Vectors
+from signalyard.llm.corpus import document_key
 from signalyard.llm.terms import STEM_MARK, Vocabulary, distinct_terms
 from signalyard.operators.joins import skew_join
 from signalyard.scratch import materialize, materialize_measured
@@ -30,6 +32,7 @@ _SEARCHED = (
 )
 # Many texts are searched at once, since they share the work on each block of the index.
 _SLICE_BYTES = 8 << 20
+_TERMS_PER_PAGE = 1024
 # Keeps the vote of an example at distance 0 finite.
 _DISTANCE_OFFSET = 0.1
 
@@ -72,27 +75,31 @@ def score_toxicity(
     corpus_size = docs.count()
     weights = emphasis * (1 + np.log((1 + corpus_size) / (1 + _frequencies(texts, vocabulary))))
     searcher, prior = _index_examples(examples, vocabulary, weights, emphasis > 1)
-    # Every executor keeps a broadcast on its disk, so the index travels compressed.
-    pickled = cloudpickle.dumps(searcher)
-    packed = pa.compress(pickled, "zstd", asbytes=True), len(pickled), "zstd"
-    shipped = docs.sparkSession.sparkContext.broadcast(packed)
+    # With one neighbour to spare, an example's own result also says how the others judge it.
+    search = _Shipped(docs.sparkSession, partial(searcher, settings.neighbours + 1))
+    found = annotate(texts.select(document_key(), "text"), "text", search, _SEARCHED, _SLICE_BYTES)
+    searched = materialize(found.withColumn("row", F.monotonically_increasing_id()))
+    search.packed.unpersist()
+    calibrate = _fit_calibration(*_leave_one_out(searched, examples, settings.neighbours, prior))
+    nearest = searched.withColumn("evidence", F.slice("evidence", 1, settings.neighbours))
+    score = calibrate(_vote_log_odds(F.col("evidence"), prior)).alias("score")
+    return _with_whole_norms(nearest, corpus_size).select("key.doc_id", score, "evidence")
 
-    def search(rows: DataFrame, k: int) -> DataFrame:
-        def kernel(some: pa.Array) -> list:
-            return cloudpickle.loads(pa.decompress(*shipped.value))(k, some)
 
-        return annotate(rows, "text", kernel, _SEARCHED, _SLICE_BYTES)
+class _Shipped:
+    """A large function, broadcast in compressed form and unpacked once in each task."""
 
-    others = F.filter("evidence", lambda hit: hit["example_id"] != F.col("doc_id"))
-    left_out = search(examples, settings.neighbours + 1).select(
-        _vote_log_odds(F.slice(others, 1, settings.neighbours), prior).alias("vote"), "toxic"
-    )
-    calibrate = _fit_calibration(*(column.to_numpy() for column in left_out.toArrow().columns))
-    row = F.monotonically_increasing_id()
-    searched = materialize(search(texts, settings.neighbours).withColumn("row", row))
-    shipped.unpersist()
-    score = calibrate(_vote_log_odds(F.col("evidence"), prior)).alias("score")
-    return _with_whole_norms(searched, corpus_size).select("doc_id", score, "evidence")
+    def __init__(self, spark: SparkSession, function: Callable):
+        pickled = cloudpickle.dumps(function)
+        compressed = pa.compress(pickled, "zstd", asbytes=True)
+        self.packed = spark.sparkContext.broadcast((compressed, len(pickled), "zstd"))
+
+    @cached_property
+    def _function(self) -> Callable:
+        return cloudpickle.loads(pa.decompress(*self.packed.value))
+
+    def __call__(self, *arguments):
+        return self._function(*arguments)
 
 
 def _sample_examples(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> DataFrame:
@@ -164,12 +171,21 @@ def _frequencies(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
         documents = np.zeros(len(vocabulary.hashes), np.int64)
         for piece in slices(batches, _SLICE_BYTES):
             np.add.at(documents, vocabulary.count(piece["text"])[0].terms, 1)
-        used = np.flatnonzero(documents)
-        yield pa.record_batch({"term": used, "documents": documents[used]})
+        pages = np.split(documents, range(_TERMS_PER_PAGE, len(documents), _TERMS_PER_PAGE))
+        yield pa.record_batch({"page": range(len(pages)), "counts": [page.tobytes() for page in pages]})
 
-    tallies = texts.select("text").mapInArrow(tally_task, "term bigint, documents bigint")
-    terms, documents = tallies.groupBy("term").sum("documents").toArrow().columns
-    return np.bincount(terms.to_numpy(), documents.to_numpy(), len(vocabulary.hashes))
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = defaultdict(int)
+        for row in (row for piece in slices(batches, _SLICE_BYTES) for row in piece.to_pylist()):
+            sums[row["page"]] += np.frombuffer(row["counts"], np.int64)
+        for page, counts in sums.items():
+            yield pa.record_batch({"page": [page], "counts": [counts.tobytes()]})
+
+    # A row for each term and task would cost more than counting does, so tallies travel in pages.
+    tallies = texts.select("text").mapInArrow(tally_task, "page bigint, counts binary")
+    summed = tallies.repartition("page").mapInArrow(add_up, tallies.schema).collect()
+    counts = b"".join(counts for _, counts in sorted(summed))
+    return np.frombuffer(counts, np.int64)
 
 
 def _index_examples(
@@ -240,6 +256,17 @@ def _with_whole_norms(searched: DataFrame, corpus_size: int) -> DataFrame:
     return searched.join(squares.hint("merge"), "row", "left").withColumn("evidence", scaled)
 
 
+def _leave_one_out(searched: DataFrame, examples: DataFrame, k: int, prior: float) -> list[np.ndarray]:
+    """For each example, the vote of the ``k`` nearest other examples, and its label."""
+    others = F.filter("evidence", lambda hit: hit["example_id"] != F.col("key.doc_id"))
+    votes = (
+        searched.join(F.broadcast(examples.select(document_key(), "toxic")), "key")
+        .groupBy("key", "toxic")
+        .agg(F.min(_vote_log_odds(F.slice(others, 1, k), prior)).alias("vote"))
+    )
+    return [column.to_numpy() for column in votes.select("vote", "toxic").toArrow().columns]
+
+
 def _vote_log_odds(evidence: Column, prior: float) -> Column:
     """Toxic against clean votes, weighted by inverse cosine distance. The prior has one vote."""
 
