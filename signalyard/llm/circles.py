@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from signalyard.operators.graphs import connected_components
 from signalyard.operators.joins import skew_join
-from signalyard.operators.ordered import top_rows
+from signalyard.operators.ordered import rank_rows
 from signalyard.scratch import materialize, materialize_counted
 
 BLOCK_SETS = 250
@@ -65,7 +65,7 @@ def link_all(sets: DataFrame, groups: DataFrame, percent: int, block_sets: int)
         if not count:
             return groups
         promise = [F.col("follows"), _slack(percent).desc(), F.col("node")]
-        pivots = materialize(top_rows(waiting, promise, pivot_count, ["hub"]))
+        pivots = materialize(rank_rows(waiting, promise, ["hub"]).where(F.col("rank") <= pivot_count))
         groups = merge_groups(groups, _compare(pivots, waiting, sets, percent, block_sets))
         waiting = waiting.join(pivots, ["hub", "node"], "left_anti").drop("group", "follows")
         pivot_count *= _PIVOT_GROWTH
