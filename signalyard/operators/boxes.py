@@ -7,6 +7,8 @@ A long, thin box gets a grid of long, thin cells. A position looks up its one ce
 is in use, and thereby meets a box at most once.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,24 @@ _FINEST_LEVEL = -16
 _GRID_LIMIT = 512.0
 
 
-def rows_in_boxes(rows: DataFrame, boxes: DataFrame, how: str = "inner", **of_boxes: Column) -> DataFrame:
+@dataclass(frozen=True)
+class BoxIndex:
+    """The stored ``cover`` of some boxes and the grids that it uses, for any number of lookups."""
+
+    cells: DataFrame
+    grids: list[list[int]]
+
+    @classmethod
+    def of(cls, boxes: "DataFrame | BoxIndex") -> "BoxIndex":
+        if isinstance(boxes, cls):
+            return boxes
+        cells, used = materialize_measured(cover(boxes), grids=F.collect_set(F.array(*_CELL[:2])))
+        return cls(cells, used["grids"])
+
+
+def rows_in_boxes(
+    rows: DataFrame, boxes: DataFrame | BoxIndex, how: str = "inner", **of_boxes: Column
+) -> DataFrame:
     """The ``rows`` whose ``POSITION`` lies in a box, edges included, with the number of ``boxes``.
 
     ``of_boxes`` adds further aggregates over those boxes. With ``how="left"`` the other rows stay,
@@ -36,22 +55,21 @@ def rows_in_boxes(rows: DataFrame, boxes: DataFrame, how: str = "inner", **of_bo
     return skew_join(rows, found, POSITION, how).select(*rows.columns, "boxes", *of_boxes)
 
 
-def boxes_holding(positions: DataFrame, boxes: DataFrame) -> DataFrame:
+def boxes_holding(positions: DataFrame, boxes: DataFrame | BoxIndex) -> DataFrame:
     """Each of ``positions`` with the columns of each box that holds it.
 
     A box has the columns ``EDGES``. It holds nothing if one is null or NaN, or if two are crossed.
     """
-    grid = F.array(*_CELL[:2])
-    cells, used = materialize_measured(cover(boxes), grids=F.collect_set(grid))
+    index = BoxIndex.of(boxes)
     longitude, latitude = map(F.col, POSITION)
     probes = (
-        positions.withColumn("_grid", F.explode(constant(used["grids"], "array<array<int>>")))
+        positions.withColumn("_grid", F.explode(constant(index.grids, "array<array<int>>")))
         .withColumns({"_x_level": F.col("_grid")[0], "_y_level": F.col("_grid")[1]})
         .withColumns({"_x": _cell(longitude, "_x_level"), "_y": _cell(latitude, "_y_level")})
     )
     west, south, east, north = map(F.col, EDGES)
     inside = longitude.between(west, east) & latitude.between(south, north)
-    return skew_join(probes, cells, _CELL).where(inside).drop("_grid", *_CELL)
+    return skew_join(probes, index.cells, _CELL).where(inside).drop("_grid", *_CELL)
 
 
 def cover(boxes: DataFrame) -> DataFrame:

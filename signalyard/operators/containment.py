@@ -26,24 +26,43 @@ def phrases_in_texts(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     ``row`` must be unique, and ``words`` a ``word_set``. A ``phrase`` that is listed twice counts
     once, and one without words matches nothing.
     """
+    return look_up_phrases(texts, key_phrases(texts, phrases))
+
+
+def look_up_phrases(texts: DataFrame, index: DataFrame) -> DataFrame:
+    """``phrases_in_texts`` for the result of ``index_phrases``, whichever texts that was made with."""
     offered = texts.select("row", _signature("words").alias("offered"), "words")
     probes = offered.select("row", "offered", F.explode("words").alias("word"))
-    candidates = skew_join(probes, key_phrases(texts, phrases), ["word"]).where("needed & ~offered = 0")
+    candidates = skew_join(probes, index, ["word"]).where("needed & ~offered = 0")
     has_all = F.forall("phrase_words", lambda word: F.array_contains("words", word))
     return skew_join(candidates, texts, ["row"]).where(has_all).select("row", "phrase")
 
 
 def key_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     """Each phrase with its rarest ``word`` among ``texts``, unless no text has that word at all."""
-    frequencies = texts.select(F.explode("words").alias("word")).groupBy("word").count()
-    words = phrases.select("phrase", F.explode(word_set("phrase")).alias("word"))
-    rarest = F.min(F.struct(F.zeroifnull("count").alias("count"), "word")).alias("rarest")
+    return index_phrases(phrases, texts).where("in_texts > 0")
+
+
+def index_phrases(phrases: DataFrame, typical: DataFrame) -> DataFrame:
+    """Store each phrase under the ``word`` of it that the fewest ``typical`` texts have.
+
+    Where those cannot tell, as when they are few or none, the word in the fewest phrases is taken.
+    """
+    words = materialize(
+        phrases.select("phrase", word_set("phrase").alias("phrase_words"))
+    ).withColumn("word", F.explode("phrase_words"))
+    uses = typical.select(F.explode("words").alias("word"), F.lit(True).alias("is_text"))
+    frequencies = (
+        uses.union(words.select("word", F.lit(False)))
+        .groupBy("word")
+        .agg(F.count_if("is_text").alias("in_texts"), F.count("*").alias("in_all"))
+    )
+    rarest = F.min(F.struct("in_texts", "in_all", "word", "phrase_words")).alias("rarest")
     return materialize(
-        skew_join(words, frequencies, ["word"], "left")
+        skew_join(words, frequencies, ["word"])
         .groupBy("phrase")
         .agg(rarest)
-        .where("rarest.count > 0")
-        .select("rarest.word", "phrase", word_set("phrase").alias("phrase_words"))
+        .select("rarest.word", "rarest.in_texts", "phrase", "rarest.phrase_words")
         .withColumn("needed", _signature("phrase_words"))
     )
 

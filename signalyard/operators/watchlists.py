@@ -1,20 +1,21 @@
 """Filtering posts against tables of authors, phrases and boxes.
 
 ``PostFilter`` turns a handful of selectors into one expression. Here they are tables of any length,
-and each kind is an equi-join.
+and each kind is an equi-join. A stream indexes the tables once, so its micro-batches only look up.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.operators.boxes import POSITION, rows_in_boxes
-from signalyard.operators.containment import phrases_in_texts, word_set
+from signalyard.operators.boxes import POSITION, BoxIndex, rows_in_boxes
+from signalyard.operators.containment import index_phrases, look_up_phrases, word_set
 from signalyard.operators.joins import skew_join
 from signalyard.operators.posts import parse_posts
-from signalyard.scratch import materialize
+from signalyard.scratch import materialize, outlasting_step
 
 MATCHES = "by_follow boolean, phrases bigint, least_phrase string, boxes bigint"
 
@@ -52,29 +53,78 @@ def match_watchlist(messages: DataFrame, watched: Watchlist) -> DataFrame:
     These say whether the author is listed, how many phrases and boxes match, and which of those
     phrases sorts first.
     """
-    posts = parse_posts(messages, "user_id", "lang", "text", "point")
-    if watched.languages:
-        posts = posts.where(F.col("lang").isin(list(watched.languages)))
-    row, words = F.monotonically_increasing_id().alias("row"), word_set("text").alias("words")
-    message = F.struct(*messages.columns).alias("message")
-    posts = materialize(posts.select(row, message, "user_id", words, "point.*"))
-
-    reasons = messages.sparkSession.createDataFrame([], f"row bigint, {MATCHES}").limit(0)
-    if watched.authors is not None:
-        authors = watched.authors.select(F.col("user_id").cast("bigint")).distinct()
-        followed = skew_join(posts, authors, ["user_id"], "left_semi")
+    return Watcher(watched).match(messages)
+
+
+class _Indexes(NamedTuple):
+    authors: DataFrame | None
+    phrases: DataFrame | None
+    boxes: BoxIndex | None
+
+
+class Watcher:
+    """``match_watchlist`` for one batch of messages after another.
+
+    The watched tables are read and indexed with the first batch, and not again. Its posts say which
+    words are rare; that decides how fast later batches are matched, but never what they match.
+    """
+
+    def __init__(self, watched: Watchlist):
+        self._watched = watched
+        self._indexes: _Indexes | None = None
+
+    def match(self, messages: DataFrame) -> DataFrame:
+        posts = self._parse(messages)
+        if self._indexes is None:
+            with outlasting_step():
+                self._indexes = self._index(posts)
+        matches = _reasons(posts, self._indexes).groupBy("row").agg(
+            (F.count("by_follow") > 0).alias("by_follow"),
+            F.count("phrases").alias("phrases"),
+            F.min("least_phrase").alias("least_phrase"),
+            F.zeroifnull(F.sum("boxes")).alias("boxes"),
+        )
+        return posts.join(matches, "row").select("message.*", *matches.columns[1:])
+
+    def _parse(self, messages: DataFrame) -> DataFrame:
+        """The numbered messages in the watched languages, with just the fields that a table asks for."""
+        watched = self._watched
+        asked = {
+            field: column
+            for table, field, column in (
+                (watched.authors, "user_id", "user_id"),
+                (watched.phrases, "text", word_set("text").alias("words")),
+                (watched.boxes, "point", "point.*"),
+            )
+            if table is not None
+        }
+        posts = parse_posts(messages, "lang", *asked)
+        if watched.languages:
+            posts = posts.where(F.col("lang").isin(list(watched.languages)))
+        row, message = F.monotonically_increasing_id(), F.struct(*messages.columns)
+        return materialize(posts.select(row.alias("row"), message.alias("message"), *asked.values()))
+
+    def _index(self, posts: DataFrame) -> _Indexes:
+        authors, phrases, boxes = self._watched.authors, self._watched.phrases, self._watched.boxes
+        author = F.col("user_id").cast("bigint")
+        return _Indexes(
+            None if authors is None else materialize(authors.select(author).distinct()),
+            None if phrases is None else index_phrases(phrases, posts),
+            None if boxes is None else BoxIndex.of(boxes),
+        )
+
+
+def _reasons(posts: DataFrame, indexes: _Indexes) -> DataFrame:
+    """A ``row`` for each listed author, each phrase and each count of boxes that one of ``posts`` has."""
+    reasons = posts.sparkSession.createDataFrame([], f"row bigint, {MATCHES}").limit(0)
+    if indexes.authors is not None:
+        followed = skew_join(posts, indexes.authors, ["user_id"], "left_semi")
         reasons = reasons.unionByName(followed.selectExpr("row", "true AS by_follow"), True)
-    if watched.phrases is not None:
-        tracked = phrases_in_texts(posts.select("row", "words"), watched.phrases)
+    if indexes.phrases is not None:
+        tracked = look_up_phrases(posts.select("row", "words"), indexes.phrases)
         counted = tracked.selectExpr("row", "1 AS phrases", "phrase AS least_phrase")
         reasons = reasons.unionByName(counted, True)
-    if watched.boxes is not None:
-        inside = rows_in_boxes(posts.select("row", *POSITION), watched.boxes)
+    if indexes.boxes is not None:
+        inside = rows_in_boxes(posts.select("row", *POSITION), indexes.boxes)
         reasons = reasons.unionByName(inside.select("row", "boxes"), True)
-    matches = reasons.groupBy("row").agg(
-        (F.count("by_follow") > 0).alias("by_follow"),
-        F.count("phrases").alias("phrases"),
-        F.min("least_phrase").alias("least_phrase"),
-        F.zeroifnull(F.sum("boxes")).alias("boxes"),
-    )
-    return posts.join(matches, "row").select("message.*", *matches.columns[1:])
+    return reasons

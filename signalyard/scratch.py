@@ -55,6 +55,16 @@ def scratch_step(spark: SparkSession) -> Iterator[None]:
         files.discard(folder)
 
 
+@contextmanager
+def outlasting_step() -> Iterator[None]:
+    """Keep the scratch files made inside a ``with`` block until the application ends."""
+    outer = _step_folder.set(None)
+    try:
+        yield
+    finally:
+        _step_folder.reset(outer)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to shared storage and return them as read back.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from signalyard.operators.posts import PostFilter, archive_lines, filter_posts
-from signalyard.operators.watchlists import Watchlist, match_watchlist
+from signalyard.operators.watchlists import Watcher, Watchlist
 from signalyard.sources.appends import append_once
 from signalyard.sources.topics import Topic
 from signalyard.streaming.runs import StreamRun
@@ -20,11 +20,10 @@ def publish_posts(
 def watch_posts(feed: DataFrame, run: StreamRun, watched: Watchlist, table: str) -> StreamingQuery:
     """Append each message of the stream ``feed`` that ``watched`` keeps to the folder ``table``, once.
 
-    To replace the watched tables, restart the stream with others.
+    The watched tables are read once per start. To replace them, restart the stream with others.
     """
-    return run.each_batch(
-        feed, lambda messages, load: append_once(match_watchlist(messages, watched), table, load)
-    )
+    watcher = Watcher(watched)
+    return run.each_batch(feed, lambda messages, load: append_once(watcher.match(messages), table, load))
 
 
 def archive_posts(spark: SparkSession, feed: Topic, run: StreamRun, archive: str) -> StreamingQuery:

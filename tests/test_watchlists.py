@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from signalyard.cli import main
 from signalyard.operators.boxes import boxes_holding, cover, rows_in_boxes
-from signalyard.operators.containment import key_phrases, phrases_in_texts, word_set
-from signalyard.operators.watchlists import MATCHES, Watchlist, located_posts, match_watchlist
+from signalyard.operators.containment import index_phrases, key_phrases, phrases_in_texts, word_set
+from signalyard.operators.watchlists import MATCHES, Watcher, Watchlist, located_posts, match_watchlist
+from signalyard.scratch import materialize, scratch_step
 from signalyard.session import session_settings
 from signalyard.sources.appends import append_once, read_appended
 from signalyard.sources.commits import Load
@@ -78,6 +79,30 @@ def test_a_phrase_is_keyed_by_its_rarest_word_and_verified_on_all(spark):
     assert found == [(0, "The tram"), (1, "The tram"), (1, "roof the roof"), (3, "w7 w2999")]
 
 
+def test_without_typical_texts_a_phrase_is_keyed_by_the_word_in_the_fewest_phrases(spark):
+    phrases = frame(spark, [("a tram",), ("A bus",), ("a",)], "phrase string")
+    index = index_phrases(phrases, frame(spark, [], "words array<string>"))
+    assert dict(rows_of(index, "phrase", "word")) == {"a tram": "tram", "A bus": "bus", "a": "a"}
+
+
+def test_later_batches_read_no_watched_table_and_match_what_the_first_never_had(spark):
+    first = [post(0, lang="en", text="a tram")]
+    later = [
+        post(1, lang="en", text="Zebra, a tram!"),
+        post(2, lang="en", user={"id": 7}, coordinates={"coordinates": [2, 1]}),
+        post(3, lang="en", text="zebra"),
+    ]
+    # The tables' own files go when the first batch's step ends.
+    with scratch_step(spark):
+        authors = materialize(frame(spark, [(7,)], "user_id int"))
+        phrases = materialize(frame(spark, [("a tram",), ("a zebra",)], "phrase string"))
+        boxes = materialize(frame(spark, [(0, 0, 0, 2, 2)], BOXES))
+        watcher = Watcher(Watchlist(authors, phrases, boxes))
+        assert rows_of(watcher.match(frame(spark, first, "post_messages")), "phrases") == [(1,)]
+    kept = watcher.match(frame(spark, later, "post_messages"))
+    assert rows_of(kept, "by_follow", "phrases", "boxes") == [(False, 2, 0), (True, 0, 1)]
+
+
 def test_boxes_of_all_sizes_equal_brute_force_with_four_copies_at_most(spark):
     chance, edges = random.Random(0), []
     for _ in range(3000):
