@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.functions.times import utc_day
-from signalyard.jobs.logs import ingest_logs, search_store
+from signalyard.jobs.logs import expire_logs, ingest_logs, search_store
 from signalyard.operators.log_analysis import (
     errors_with_readiness,
     root_causes,
@@ -17,6 +17,7 @@ from signalyard.operators.log_analysis import (
 )
 from signalyard.operators.log_classifier import FormatClassifier, line_shape
 from signalyard.operators.log_formats import (
+    INDEX_DATE_FORMAT,
     LogFormat,
     captured_fields,
     enrich_events,
@@ -24,6 +25,7 @@ from signalyard.operators.log_formats import (
     structure_events,
 )
 from signalyard.operators.multiline import LINE, distinct_lines, join_lines, line_count
+from signalyard.operators.ordered import latest_time
 from signalyard.presets.log_formats import LOG_FORMATS, formats_named
 from signalyard.presets.routes import ROUTES
 from signalyard.scratch import materialize, scratch_path
@@ -43,6 +45,8 @@ SEARCHES = (
     ("raw_message", "QuotaException BLÖCKE"),
     ("received_from", "ZK"),
 )
+# For how many days the indices with each prefix are kept.
+RETENTIONS = (("", 30), ("connect-", 7))
 _ORIGIN = ("received_from AS host", "file AS source", "byte_offset")
 
 
@@ -226,6 +230,22 @@ def log_token_index_job(
     return reduce(DataFrame.union, answers)
 
 
+def log_expiry_search_job(
+    spark: SparkSession,
+    data_dir: str,
+    retentions: Sequence[tuple[str, int]] = RETENTIONS,
+    text: str = "Timeout refused",
+) -> DataFrame:
+    """Ingest and index all lines, expire old indices with their postings, and search what is left."""
+    lines = _lines(spark, data_dir)
+    store = ingest_logs(lines, scratch_path(spark, "logs"), LOG_FORMATS, ["raw_message"])
+    now = latest_time(lines, "read_at")
+    for prefix, days in retentions:
+        expire_logs(store, prefix, INDEX_DATE_FORMAT, days, now)
+    hits = search_store(store, "raw_message", text)
+    return hits.selectExpr("index_name", *_ORIGIN, "raw_message", "total_hits")
+
+
 def record_routing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream tagged records into daily file sets per route, and read them back."""
     root = scratch_path(spark, "records")

@@ -223,6 +223,15 @@ WHERE list_has_any(
     [['timeout', 'refused'], ['quotaexception', 'blöcke'], ['zk']][search_id])
 """
 
+HITS_AFTER_EXPIRY = f"""
+SELECT {_INDEX_NAME} AS index_name, host, source, byte_offset, message AS raw_message,
+    count(*) OVER () AS total_hits
+FROM {_events_of("true")}
+WHERE list_has_any({_tokens("message")}, ['timeout', 'refused'])
+    AND epoch_us({_DAY} + IF(starts_with(host || '-', 'connect-'), 7, 30))
+        >= (SELECT epoch_us(max(read_at)) FROM log_lines)
+"""
+
 ROOT_CAUSES = f"""
 WITH {_events(f"log_host IN {_STACK_TRACE_HOSTS}")}
 SELECT {_DAY} AS day, log_host, trim(split_part(cause_line, ':', 2), ' ') AS cause,

@@ -40,6 +40,7 @@ STATED_IN_SQL = {
     logs.log_index_search_job: logs_sql.INDEX_AND_DAY_HITS,
     logs.log_rerun_job: logs_sql.EVENTS_AFTER_RERUNS,
     logs.log_token_index_job: logs_sql.HITS_AFTER_EACH_RUN,
+    logs.log_expiry_search_job: logs_sql.HITS_AFTER_EXPIRY,
     logs.log_multiline_events: logs_sql.MULTILINE_EVENTS,
     logs.log_structure_stack_traces: logs_sql.STRUCTURED_STACK_TRACES,
     logs.log_structure_compute: logs_sql.STRUCTURED_COMPUTE_LOGS,
