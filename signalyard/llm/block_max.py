@@ -9,6 +9,7 @@ posting lists that they share are scored as one matrix product.
 
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -88,27 +89,58 @@ class Block(NamedTuple):
         return cls(members, scales, values, *lists, *postings)
 
 
-class OpenBlock:
-    """A block ready for scoring. Its lists are byte strings, so that fetching one is a single copy."""
+class PostingLists:
+    """Lists of slots, with or without weights. They are byte strings, so fetching one is a single copy."""
 
-    def __init__(self, block: Block):
-        self.members, self.terms, self.maxima = block.members, block.terms, block.maxima
-        self.sizes, self._slot_type = np.diff(block.starts).astype(np.int64), block.slots.dtype
-        self._slots, self._weights = (
+    def __init__(self, starts: np.ndarray, *columns: np.ndarray):
+        self.sizes, self._types = np.diff(starts).astype(np.int64), [each.dtype for each in columns]
+        self._columns = [
             pa.Array.from_buffers(
                 pa.large_binary(),
-                len(block.terms),
-                [None, pa.py_buffer(block.starts * np.int64(column.itemsize)), pa.py_buffer(column)],
+                len(self.sizes),
+                [None, pa.py_buffer(starts * np.int64(each.itemsize)), pa.py_buffer(each)],
             )
-            for column in (block.slots, block.values[block.codes] * block.scales[block.slots])
-        )
+            for each in columns
+        ]
+
+    def add_to(self, matrix: np.ndarray, rows: np.ndarray, lists: np.ndarray, factors: np.ndarray) -> None:
+        """Add each of ``lists``, times its one of ``factors``, to its one of ``rows`` of ``matrix``."""
+        filled = np.flatnonzero(self.sizes[lists])
+        origins, lists, factors = rows[filled] * matrix.shape[1], lists[filled], factors[filled]
+        sizes = self.sizes[lists]
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _POSTINGS_AT_ONCE, prepend=-1))
+        for some in starmap(slice, pairwise([*cuts, len(lists)])):
+            cells, products = origins[some].repeat(sizes[some]), factors[some].repeat(sizes[some])
+            slots, *weights = self._fetch(pa.array(lists[some]), len(cells))
+            cells += slots
+            if weights:
+                products *= weights[0]
+            np.add.at(matrix.ravel(), cells, products)
+
+    def _fetch(self, lists: pa.Array, count: int) -> Iterator[np.ndarray]:
+        for column, kind in zip(self._columns, self._types, strict=True):
+            yield np.frombuffer(column.take(lists).buffers()[2], kind, count)
+
+
+class OpenBlock:
+    """A block ready for scoring.
+
+    Most postings have the least value, that of a term used once. They are listed apart, as bare slots.
+    """
+
+    def __init__(self, block: Block):
+        self.members, self.scales = block.members, block.scales
+        self.terms, self.maxima = block.terms, block.maxima
+        self.sizes, self._least = np.diff(block.starts).astype(np.int64), block.values[0]
+        heavy = np.flatnonzero(block.codes)
+        heavy_starts = np.searchsorted(heavy, block.starts)
+        self._bare = PostingLists(block.starts - heavy_starts, block.slots[block.codes == 0])
+        self._heavy = PostingLists(heavy_starts, block.slots[heavy], block.values[block.codes[heavy]])
 
-    def postings(self, lists: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The cells and weights of ``lists``, each laid into its one of ``rows`` of a matrix."""
-        sizes, wanted = self.sizes[lists], pa.array(lists)
-        cells = np.repeat(rows * len(self.members), sizes)
-        cells += np.frombuffer(self._slots.take(wanted).buffers()[2], self._slot_type, len(cells))
-        return cells, np.frombuffer(self._weights.take(wanted).buffers()[2], np.float64, len(cells))
+    def add_to(self, matrix: np.ndarray, rows: np.ndarray, lists: np.ndarray, factors: np.ndarray) -> None:
+        """As ``PostingLists.add_to``. The members' scales are not applied."""
+        self._bare.add_to(matrix, rows, lists, factors * self._least)
+        self._heavy.add_to(matrix, rows, lists, factors)
 
 
 class BlockMaxIndex:
@@ -181,15 +213,10 @@ class BlockMaxIndex:
 
         left, right = np.zeros((len(active), len(long))), np.zeros((len(long), size))
         left.ravel()[owners[dense] * len(long) + number[lists[dense]]] = weights[dense]
-        right.put(*block.postings(long, number[long]))
-        cosines = left @ right
-
-        cuts = np.flatnonzero(np.diff(np.cumsum(sizes[lists[sparse]]) // _POSTINGS_AT_ONCE))
-        for some in np.split(sparse, cuts):
-            cells, posted = block.postings(lists[some], owners[some])
-            products = np.repeat(weights[some], sizes[lists[some]])
-            np.add.at(cosines.ravel(), cells, np.multiply(products, posted, out=products))
-        return cosines
+        block.add_to(right, number[long], long, np.ones(len(long)))
+        products = left @ right
+        block.add_to(products, owners[sparse], lists[sparse], weights[sparse])
+        return np.multiply(products, block.scales, out=products)
 
 
 def _improved(
