@@ -439,6 +439,11 @@ def search_traces(
     traces.SpanStore(Namespace(spark, namespace)).search(wanted).write.json(output)
 
 
+def fetch_traces(spark: SparkSession, namespace: str, output: str, trace: Sequence[int] = ()) -> None:
+    """Write the stored traces with the given ids to a new folder, as JSON."""
+    traces.SpanStore(Namespace(spark, namespace)).fetch(list(trace)).write.json(output)
+
+
 def link_services(spark: SparkSession, spans: str, namespace: str, day: date | None = None) -> None:
     """Replace the links between services of one day, or of all days, from a table of spans."""
     traces.store_service_links(read_input(spark, spans, "trace_spans"), Namespace(spark, namespace), day)
@@ -519,6 +524,7 @@ COMMANDS = (
     store_spans,
     link_stored_days,
     search_traces,
+    fetch_traces,
     link_services,
     publish_records,
     decode_topic,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from signalyard.functions.times import DAY_S, EPOCH, MICROS, TimeRange, instant, utc_day
 from signalyard.operators.joins import skew_join
 from signalyard.operators.traces import LINK, SpanFilter, daily_links, links_of_day, merge_spans
-from signalyard.scratch import materialize
+from signalyard.scratch import materialize_counted
 from signalyard.sources.bucketed import BucketedTable
 from signalyard.sources.inputs import SCHEMAS
 from signalyard.sources.keyed import KeyedTable, Namespace, TableSpec
@@ -22,6 +22,8 @@ SERVICE_LINKS = TableSpec(
 )
 _DAILY_LINKS = replace(SERVICE_LINKS, schema=f"{SERVICE_LINKS.schema}, days_touched int")
 _UNDATED = "undated"
+# Up to so many traces are looked up by their ids, which the scans can use; more are joined.
+MAX_LISTED_TRACES = 1000
 
 
 class SpanStore:
@@ -52,9 +54,9 @@ class SpanStore:
     def days(self) -> list[date]:
         return [date.fromisoformat(name) for name in self._reports.days() if name != _UNDATED]
 
-    def days_of(self, traces: DataFrame) -> DataFrame:
-        """Every ``day`` on which a trace of the column ``trace_id`` has a report."""
-        entries = self._trace_days.read().join(traces.select("trace_id"), "trace_id", "left_semi")
+    def days_of(self, traces: DataFrame | list[int]) -> DataFrame:
+        """Every ``day`` on which a listed trace, or one of the column ``trace_id``, has a report."""
+        entries = _of_traces(self._trace_days.read(), traces)
         return entries.where(F.col("day") != _UNDATED).select(F.col("day").cast("date")).distinct()
 
     def traces_on(self, days: Collection[date]) -> DataFrame:
@@ -70,11 +72,16 @@ class SpanStore:
         links = links_of_day(merge_spans(self.reports_on(touched)), day)
         self.links.replace(links.withColumn("days_touched", F.lit(len(touched))), [day.isoformat()])
 
-    def fetch(self, traces: DataFrame) -> DataFrame:
-        """All merged spans of the traces in the column ``trace_id``, from just their days."""
-        wanted = materialize(traces.select(F.col("trace_id").cast("bigint")).distinct())
-        reports = self.reports_on(self._touched_by(wanted))
-        return merge_spans(skew_join(reports, wanted, ["trace_id"], "left_semi"))
+    def fetch(self, traces: DataFrame | list[int]) -> DataFrame:
+        """All merged spans of the listed traces, or those in the column ``trace_id``.
+
+        Just their days are read. For a few traces, only their buckets of the index are opened, and
+        the statistics of the sorted files skip the reports of other traces.
+        """
+        if isinstance(traces, DataFrame):
+            stored, count = materialize_counted(traces.select(F.col("trace_id").cast("bigint")).distinct())
+            traces = stored if count > MAX_LISTED_TRACES else [each for (each,) in stored.collect()]
+        return merge_spans(_of_traces(self.reports_on(self._touched_by(traces)), traces, skewed=True))
 
     def search(self, wanted: SpanFilter) -> DataFrame:
         """The whole traces in which a span meets ``wanted``; such spans are ``matched``.
@@ -89,10 +96,19 @@ class SpanStore:
         found = merge_spans(self.reports_on(days)).where(wanted.holds())
         return self.fetch(found).withColumn("matched", wanted.holds())
 
-    def _touched_by(self, traces: DataFrame) -> list[date]:
+    def _touched_by(self, traces: DataFrame | list[int]) -> list[date]:
         return [day for (day,) in self.days_of(traces).collect()]
 
 
+def _of_traces(rows: DataFrame, traces: DataFrame | list[int], skewed: bool = False) -> DataFrame:
+    """The ``rows`` of ``traces``; they are ``skewed`` if one trace may have very many."""
+    if not isinstance(traces, DataFrame):
+        return rows.where(F.col("trace_id").isin(traces))
+    if skewed:
+        return skew_join(rows, traces, ["trace_id"], "left_semi")
+    return rows.join(traces.select("trace_id"), "trace_id", "left_semi")
+
+
 def store_service_links(
     reports: DataFrame, namespace: Namespace, day: date | None = None
 ) -> KeyedTable:

@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -96,6 +97,31 @@ def test_a_search_tests_merged_spans_and_fetches_their_traces_whole(spark, names
     assert rows_of(store.search(SpanFilter(is_error=True)), "trace_id", "ts") == [(4, None)]
 
 
+def test_a_trace_is_fetched_from_one_bucket_of_the_index_and_many_by_a_join(
+    spark, namespace, monkeypatch, tmp_path
+):
+    store = SpanStore(namespace, buckets=4)
+    rows = [span(trace, n, None, "web", 1 + trace * n % 3) for trace in range(40) for n in (0, 1)]
+    store.load(frame(spark, [*rows, span(7, 2, 0, "db", None)], "trace_spans"))
+    assert "EqualTo(trace_id,7)" in executed_plan(store.fetch([7]))
+    assert store.fetch([]).count() == 0
+
+    wanted = frame(spark, [(7,), (7,), (9,), (99,), (None,)], "trace_id int")
+    expected = [(7, 0), (7, 1), (7, 2), (9, 0), (9, 1)]
+    assert rows_of(store.fetch(wanted), "trace_id", "span_id") == expected
+    monkeypatch.setattr("signalyard.jobs.traces.MAX_LISTED_TRACES", 1)
+    assert rows_of(store.fetch(wanted), "trace_id", "span_id") == expected
+
+    # The index files of all other buckets are corrupted for the test, so opening one would fail.
+    own = spark.sql("SELECT pmod(hash(9L), 4)").first()[0]
+    others = list(Path(namespace.path, "days_of_traces").rglob(f"part-*_0000[!{own}].*.parquet"))
+    for path in others:
+        path.write_bytes(bytes(path.stat().st_size))
+    assert len(others) == 10
+    main(["fetch-traces", f"--namespace={namespace.path}", "--trace=9", f"--output={tmp_path}/found"])
+    assert rows_of(spark.read.json(f"{tmp_path}/found"), "trace_id", "span_id") == expected[3:]
+
+
 def test_a_session_that_does_not_know_the_tables_finds_their_days_and_buckets(spark, namespace, tmp_path):
     rows = [span(7, 0, None, "web", 1), *(span(7, n, 0, "db", 2, failed=n == 1) for n in range(1, 30))]
     frame(spark, rows, "trace_spans").write.parquet(f"{tmp_path}/spans")
