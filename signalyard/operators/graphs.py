@@ -10,10 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.kernels.chains import follow_to_ends
+from signalyard.kernels.searches import hops_from_own
 from signalyard.operators.joins import narrow_to_keys, skew_join, split_by_group_size
 from signalyard.scratch import materialize, materialize_counted
 
 LINKS_PER_TASK = 100_000
+EDGES_PER_TASK = 2_000_000
+_EDGES_WORTH_A_TASK = 1000
 _JUMPS_PER_PASS = 3
 
 
@@ -65,14 +68,28 @@ def _jump(links: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def shortest_hops(edges: DataFrame) -> DataFrame:
+def shortest_hops(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """``(source, target, hops)`` for all pairs of different nodes joined by directed ``edges``.
 
-    A breadth-first search from all nodes at once, which extends only the newest paths.
+    The pairs can number the square of the nodes, so the distinct edges are measured first. If they
+    fit a task, each task searches them from its share of the sources, and no pair is shuffled or
+    held. A larger graph is searched by joins and never gathered.
     """
-    pair = ["source", "target"]
-    direct = edges.select(*pair).where("source != target").distinct()
-    newest, found = materialize_counted(direct.withColumn("hops", F.lit(1)))
+    between = edges.select("source", "target").where("source != target")
+    direct, size = materialize_counted(between.distinct())
+    if size > edges_per_task:
+        return _hops_by_joins(direct, size)
+    tasks = min(size // _EDGES_WORTH_A_TASK + 1, 4 * edges.sparkSession.sparkContext.defaultParallelism)
+    copies = direct.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    shares = copies.repartitionById(tasks, "task")
+    own = (F.pmod(F.xxhash64("source"), tasks) == F.col("task")).alias("own")
+    schema = direct.withColumn("hops", F.lit(1)).schema
+    return shares.select("source", "target", own).mapInArrow(hops_from_own, schema)
+
+
+def _hops_by_joins(direct: DataFrame, found: int) -> DataFrame:
+    """A breadth-first search from all nodes at once, which extends only the newest paths."""
+    pair, newest = ["source", "target"], direct.withColumn("hops", F.lit(1))
     reached, onward = newest, newest.selectExpr("source AS via", "target")
     for hops in count(2):
         if not found:

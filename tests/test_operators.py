@@ -1,8 +1,11 @@
 """Operators on small odd inputs whose results are worked out by hand."""
 
+import random
+from itertools import pairwise
+
 import pytest
 
-from signalyard.operators.graphs import follow_links
+from signalyard.operators.graphs import follow_links, shortest_hops
 from signalyard.operators.hashtags import cloud_sizes, count_hashtags, top_hashtags
 from signalyard.operators.log_formats import LogFormat, structure_events
 from signalyard.operators.multiline import join_lines
@@ -10,7 +13,7 @@ from signalyard.operators.posts import PostFilter, parse_posts
 from signalyard.operators.rates import counter_rates
 from signalyard.operators.series import as_series, instant_values
 from signalyard.presets.log_formats import LOG_FORMATS
-from tests.support import at, frame, rows_of
+from tests.support import at, executed_plan, frame, rows_of
 
 
 def test_only_ascii_strings_in_complete_objects_are_hashtags(spark):
@@ -94,3 +97,19 @@ def test_links_are_followed_to_any_depth_but_not_round_cycles(spark, links_per_t
     links = frame(spark, chain + cyclic, "tree bigint, node bigint, target bigint")
     ends = follow_links(links, links_per_task)
     assert rows_of(ends) == [(1, node, 0, node) for node in range(1, 41)]
+
+
+@pytest.mark.parametrize(("nodes", "edges_per_task"), [(400, 2000), (8, 1)], ids=["in tasks", "by joins"])
+def test_shortest_hops_equal_a_plain_search(spark, nodes, edges_per_task):
+    chance, names = random.Random(0), [f"n{number}" for number in range(nodes)]
+    onward = {name: chance.choices(names, k=3) for name in names[1:]}
+    expected = []
+    for source in names:
+        seen, newest, hops = {source}, {source}, 0
+        while newest := {target for node in newest for target in onward.get(node, ())} - seen:
+            seen, hops = seen | newest, hops + 1
+            expected += [(source, target, hops) for target in newest]
+    rows = [(source, target) for source, targets in onward.items() for target in (*targets, None)]
+    found = shortest_hops(frame(spark, rows, "source string, target string"), edges_per_task)
+    assert ("MapInArrow" in executed_plan(found)) == (edges_per_task > 1)
+    assert rows_of(found) == sorted(expected)
