@@ -1,6 +1,8 @@
 """Per-second rates of counters over a sliding range."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions.numbers import steps_between
@@ -19,41 +21,78 @@ def counter_rates(series: DataFrame, step_s: int, range_s: int = RANGE_S) -> Dat
     is null. A value below the one before is a counter reset and adds that earlier value to the
     increase. The increase is extrapolated towards the edges of the range.
 
-    Only the first sample of a range, its last and those after a reset reach the aggregate, which
-    needs no shuffle of its own.
+    The samples of a series are listed block by block, and each instant is read off its block's list.
+    The instants, which far outnumber the samples, are thus never sorted or held.
     """
     identity = series_columns(series)
-    in_time = Window.partitionBy(*identity, "_block").orderBy("ts")
-    at, value, t = F.unix_micros("ts"), F.col("value"), F.col("t")
-    neighbours = {
-        "_place": F.row_number().over(in_time),
-        "_earlier_us": F.lag(at).over(in_time),
-        "_earlier_value": F.lag(value).over(in_time),
-        "_later_us": F.lead(at).over(in_time),
-    }
-    instants = steps_between(F.col("first_us"), F.col("last_us"), step_s * MICROS)
-    is_first = F.coalesce(F.col("_earlier_us") < t - range_s * MICROS, F.lit(True))
-    is_last = F.coalesce(F.col("_later_us") > t, F.lit(True))
-    after_reset = ~is_first & (value < F.col("_earlier_value"))
+    sample = F.struct(F.unix_micros("ts").alias("us"), "value", "first_us", "last_us")
+    oldest, newest = F.col("_oldest"), F.col("_newest")
+
+    def with_loss(lost: Column, reset: Column) -> Column:
+        is_inside = (reset["place"] > oldest["place"]) & (reset["place"] <= newest["place"])
+        return F.when(is_inside, lost + reset["lost"]).otherwise(lost)
+
+    lost = F.aggregate("_resets", F.lit(0.0), with_loss)
     ranges = (
         with_covered_instants(distinct_samples(series), step_s, range_s)
-        .withColumns(neighbours)
-        .withColumn("t", F.explode(instants))
-        .where(is_first | is_last | after_reset)
-        .groupBy(*identity, "_block", "t")
-        .agg(
-            (F.max("_place") - F.min("_place") + 1).alias("samples"),
-            F.min(at).alias("oldest_us"),
-            F.max(at).alias("newest_us"),
-            F.max(F.when(is_first, value)).alias("oldest"),
-            F.max(F.when(is_last, value)).alias("newest"),
-            F.sum(F.when(after_reset, F.col("_earlier_value")).otherwise(0.0)).alias("lost"),
+        .groupBy(*identity, "_block")
+        .agg(F.sort_array(F.collect_list(sample)).alias("_samples"))
+        .withColumn("_resets", _resets(F.col("_samples")))
+        .select(*identity, "_resets", F.inline(_range_ends(F.col("_samples"), step_s * MICROS)))
+        .select(
+            *identity,
+            "t",
+            (newest["place"] - oldest["place"] + 1).alias("samples"),
+            oldest["us"].alias("oldest_us"),
+            newest["us"].alias("newest_us"),
+            oldest["value"].alias("oldest"),
+            (newest["value"] - oldest["value"] + lost).alias("increase"),
         )
-        .withColumn("increase", F.col("newest") - F.col("oldest") + F.col("lost"))
     )
     rate = F.when(F.col("samples") > 1, _extrapolated_rate(range_s))
     return ranges.select(
-        *identity, F.timestamp_micros(t).alias("t"), "samples", "increase", rate.alias("rate")
+        *identity, F.timestamp_micros("t").alias("t"), "samples", "increase", rate.alias("rate")
+    )
+
+
+def _resets(samples: Column) -> Column:
+    """The ``place`` of each sample that is below the one before, with that ``lost`` value."""
+
+    def reset(sample: Column, place: Column) -> Column:
+        earlier = F.get(samples, place - 1)["value"]
+        return F.when(sample["value"] < earlier, F.struct(place.alias("place"), earlier.alias("lost")))
+
+    return F.array_compact(F.transform(samples, reset))
+
+
+def _range_ends(samples: Column, step: int) -> Column:
+    """``(t, _oldest, _newest)`` for each instant whose range holds one of a block's ``samples``.
+
+    A sample is the oldest for one run of instants and the newest for another. The runs of either
+    kind cover the same instants in order, so laid end to end they pair up.
+    """
+
+    def as_oldest(sample: Column, place: Column) -> tuple[Column, Column]:
+        after_earlier = F.get(samples, place - 1)["last_us"] + step
+        return F.greatest(sample["first_us"], after_earlier), sample["last_us"]
+
+    def as_newest(sample: Column, place: Column) -> tuple[Column, Column]:
+        before_later = F.get(samples, place + 1)["first_us"] - step
+        return sample["first_us"], F.least(sample["last_us"], before_later)
+
+    def per_instant(run: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+        def repeated(sample: Column, place: Column) -> Column:
+            first, last = run(sample, place)
+            end = F.struct(place.alias("place"), *(sample[name].alias(name) for name in ("us", "value")))
+            return F.array_repeat(end, ((last - first) / step + 1).cast("int"))
+
+        return F.flatten(F.transform(samples, repeated))
+
+    runs = F.transform(samples, lambda sample, place: steps_between(*as_newest(sample, place), step))
+    return F.arrays_zip(
+        F.flatten(F.array_compact(runs)).alias("t"),
+        per_instant(as_oldest).alias("_oldest"),
+        per_instant(as_newest).alias("_newest"),
     )
 
 

@@ -113,3 +113,17 @@ def test_shortest_hops_equal_a_plain_search(spark, nodes, edges_per_task):
     found = shortest_hops(frame(spark, rows, "source string, target string"), edges_per_task)
     assert ("MapInArrow" in executed_plan(found)) == (edges_per_task > 1)
     assert rows_of(found) == sorted(expected)
+
+
+@pytest.mark.parametrize(("step_s", "range_s"), [(10, 300), (60, 25)])
+def test_ranges_equal_brute_force_though_no_instant_is_grouped(spark, step_s, range_s):
+    chance = random.Random(0)
+    times = sorted({*chance.sample(range(2500), 150), 1800, 3600, 3900, 9000})
+    samples, expected = [(second, chance.randrange(50)) for second in times], []
+    for t in range(0, 9400, step_s):
+        if values := [value for second, value in samples if t - range_s <= second <= t]:
+            lost = sum(earlier for earlier, later in pairwise(values) if later < earlier)
+            expected.append((at(t), len(values), values[-1] - values[0] + lost))
+    rates = counter_rates(one_series(spark, samples), step_s, range_s)
+    assert "Aggregate" not in executed_plan(rates).partition("Generate")[0]
+    assert rows_of(rates, "t", "samples", "increase") == expected
