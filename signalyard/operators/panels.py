@@ -109,7 +109,9 @@ def cpu_figure(rates: DataFrame, by: Sequence[str], divisor: float = RANGE_S) ->
     dashboards define the figure; a ``divisor`` of 1 gives the true percentage per core.
     """
     figure = F.sum("rate") / (F.count("*") * divisor) * 100
-    return rates.groupBy(*by, "t").agg(figure.alias("cpu")).where(F.col("cpu").isNotNull())
+    # Summing ahead of the shuffle would hold all the instants that a task makes from its samples.
+    dealt = rates.repartition(*by, "t")
+    return dealt.groupBy(*by, "t").agg(figure.alias("cpu")).where(F.col("cpu").isNotNull())
 
 
 def cpu_usage(samples: DataFrame, group: Group) -> DataFrame:

@@ -68,3 +68,9 @@ def test_metric_and_time_reach_every_scan_of_a_panel(spark, name):
     pushed = re.findall(r"PushedFilters: .*", executed_plan(FLEET_PANELS[name].lines(samples)))
     wanted = ("(metric,", "GreaterThanOrEqual(ts,", "LessThanOrEqual(ts,")
     assert pushed and all(part in filters for filters in pushed for part in wanted)
+
+
+def test_cpu_rates_are_dealt_out_before_they_are_summed(spark):
+    plan = executed_plan(metrics.panel_cpu_total(spark, data_dir("sf0.001")))
+    in_the_task_of_the_rates = plan.partition("Generate")[0].rpartition("Exchange")[2]
+    assert "Aggregate" not in in_the_task_of_the_rates
