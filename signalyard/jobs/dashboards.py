@@ -16,6 +16,7 @@ from signalyard.operators.dashboards import ENTRY, Dashboard, evaluate_dashboard
 from signalyard.operators.panels import PANEL_STEP_S, FleetPanel
 from signalyard.operators.series import time_grid, visible_in
 from signalyard.scratch import materialize, scratch_step
+from signalyard.session import small_tasks
 from signalyard.sources.commits import Load
 from signalyard.sources.keyed import KeyedTable, Namespace, TableSpec
 
@@ -66,7 +67,7 @@ def refresh_dashboards(
     entries = namespace.create_table("menu_entries", _MENU_ENTRIES)
     sighted = first_sightings(visible_in(samples, during), dashboards)
     entries.upsert(sighted.withColumn("age", -F.unix_micros("first_ts")), unique=True)
-    with scratch_step(namespace.spark):
+    with scratch_step(namespace.spark), small_tasks(samples.sparkSession):
         _replace_range(table, evaluate_dashboards(samples, dashboards, during, entries.scan()), during)
     return table
 
@@ -91,7 +92,7 @@ class PanelStore:
             lines = panel.lines(visible).where(during.holds("t")).withColumn("panel", F.lit(name))
             return self._with_zeros(name, lines, during) if panel.default_zero else lines
 
-        with scratch_step(samples.sparkSession):
+        with scratch_step(samples.sparkSession), small_tasks(samples.sparkSession):
             rows = reduce(DataFrame.unionByName, (lines_of(*each) for each in self._panels.items()))
             numbered = rows.withColumn("refresh", F.lit(number))
             _replace_range(self._lines, numbered, during, Load(_REFRESHES, number))

@@ -2,13 +2,19 @@
 
 import pytest
 
+from signalyard.jobs.dashboards import PanelStore
 from signalyard.jobs.logs import ingest_logs
+from signalyard.presets.fleet_panels import FLEET_PANELS
 from signalyard.presets.log_formats import formats_named
 from signalyard.sources.keyed import KeyedTable
 from tests.support import at, frame
 
 TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 LINES = [("zk-0", "f", 0, "zookeeper", at(0), "INFO a")]
+CPU = "container_cpu_usage_seconds_total"
+CONTAINER = {"namespace": "n", "pod_name": "web-0", "container_name": "web"}
+SAMPLES = [(CPU, CONTAINER, at(second), float(second)) for second in (0, 30, 60)]
+CPU_PANEL = {"cpu": FLEET_PANELS["panel_cpu_by_pod"]}
 
 
 @pytest.fixture
@@ -28,3 +34,8 @@ def task_sizes(spark, monkeypatch):
 def test_a_run_of_the_log_ingest(spark, tmp_path, task_sizes):
     ingest_logs(frame(spark, LINES, "log_lines"), f"{tmp_path}/logs", formats_named("zookeeper"))
     assert task_sizes["logs"] == "16m"
+
+
+def test_a_refresh_of_the_last_minutes(spark, namespace, task_sizes):
+    PanelStore(namespace, CPU_PANEL).refresh(frame(spark, SAMPLES, "metric_samples"), end=at(60))
+    assert task_sizes["fleet_lines"] == "16m"
