@@ -7,7 +7,7 @@ from signalyard.jobs.logs import ingest_logs
 from signalyard.presets.fleet_panels import FLEET_PANELS
 from signalyard.presets.log_formats import formats_named
 from signalyard.sources.keyed import KeyedTable
-from tests.support import at, frame
+from tests.support import at, frame, rows_of
 
 TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 LINES = [("zk-0", "f", 0, "zookeeper", at(0), "INFO a")]
@@ -39,3 +39,10 @@ def test_a_run_of_the_log_ingest(spark, tmp_path, task_sizes):
 def test_a_refresh_of_the_last_minutes(spark, namespace, task_sizes):
     PanelStore(namespace, CPU_PANEL).refresh(frame(spark, SAMPLES, "metric_samples"), end=at(60))
     assert task_sizes["fleet_lines"] == "16m"
+
+
+def test_the_whole_history_behind_the_legends(spark, namespace, task_sizes):
+    store = PanelStore(namespace, CPU_PANEL)
+    store.refresh(frame(spark, SAMPLES, "metric_samples"), at(0), at(3600))
+    assert task_sizes["fleet_lines"] == "16m"
+    assert rows_of(store.legends(), "instants", "last_t") == [(31, at(330))]
