@@ -28,6 +28,7 @@ from signalyard.presets.log_formats import LOG_FORMATS
 from signalyard.presets.metrics import CPU
 from signalyard.presets.routes import ROUTES
 from signalyard.presets.scrape_jobs import SCRAPE_JOBS
+from signalyard.scratch import materialize
 from signalyard.sources.batch_folders import BatchFolders
 from signalyard.sources.inputs import read_input
 from signalyard.sources.keyed import Namespace
@@ -166,7 +167,7 @@ def run_trends(
 
 def ingest_log_files(spark: SparkSession, root: str, store: str, pattern: str = "host=*") -> None:
     """Add what is new in collected log files to the log store."""
-    logs.ingest_logs(read_log_files(spark, root, pattern), store, LOG_FORMATS)
+    logs.ingest_logs(materialize(read_log_files(spark, root, pattern)), store, LOG_FORMATS)
 
 
 def follow_log_files(
