@@ -14,6 +14,7 @@ from signalyard.operators.joins import skew_join
 from signalyard.operators.rates import RANGE_S, counter_rates
 from signalyard.operators.series import LABEL_SET, as_named_series, select_samples
 from signalyard.scratch import cached
+from signalyard.session import small_tasks
 from signalyard.sources.commits import Load
 from signalyard.sources.inputs import SCHEMAS
 from signalyard.sources.keyed import KeyedTable, Namespace, TableSpec
@@ -50,7 +51,8 @@ def keep_rates(
     seen = namespace.create_table("counter_samples", COUNTER_SAMPLES)
 
     def refresh(samples: DataFrame, load: Load) -> None:
-        with cached(as_named_series(select_samples(samples, metric))) as fresh:
+        fresh = as_named_series(select_samples(samples, metric))
+        with small_tasks(namespace.spark, samples.sparkSession), cached(fresh):
             seen.upsert(fresh, load)
             rates.upsert(_changed_rates(fresh, seen, step_s), load, unique=True)
 

@@ -18,7 +18,7 @@ from signalyard.sources.commits import Load
 from signalyard.sources.csv_files import export_csv, read_csv
 from signalyard.sources.keyed import Namespace, TableSpec
 from signalyard.sources.log_files import read_log_files
-from tests.support import at, frame, rows_of
+from tests.support import at, executed_plan, frame, rows_of
 
 PAIRS = "name string, amount bigint"
 
@@ -138,3 +138,14 @@ def test_ingested_readings_get_their_targets_labels_once(spark, namespace):
         store = ingest_readings(readings, targets, namespace, [naming], {"all": []})
     stored = rows_of(store.scan(), "metric", "label_key", "value")
     assert stored == [("size", "exported_zone=q,instance=h:1,zone=z", 3.0)]
+
+
+def test_reading_several_layers_sorts_once_and_only_the_columns_in_use(spark, namespace):
+    schema = f"{PAIRS}, remark string"
+    table = namespace.create_table("last", TableSpec(schema, ("name",)))
+    table.upsert(frame(spark, [("a", 5, "old"), ("b", 2, "kept")], schema))
+    table.upsert(frame(spark, [("a", None, "new")], schema))
+    amounts = table.scan().select("name", "amount")
+    plan = executed_plan(amounts)
+    assert plan.count("Sort [") == 1 and "remark" not in plan
+    assert rows_of(amounts) == [("a", None), ("b", 2)]

@@ -1,5 +1,7 @@
 """Jobs whose rows swell in memory write in small tasks. All rows are made up."""
 
+from functools import partial
+
 import pytest
 
 from signalyard.jobs.dashboards import PanelStore
@@ -7,6 +9,7 @@ from signalyard.jobs.logs import ingest_logs
 from signalyard.presets.fleet_panels import FLEET_PANELS
 from signalyard.presets.log_formats import formats_named
 from signalyard.sources.keyed import KeyedTable
+from signalyard.streaming.rates import keep_rates
 from tests.support import at, frame, rows_of
 
 TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -46,3 +49,8 @@ def test_the_whole_history_behind_the_legends(spark, namespace, task_sizes):
     store.refresh(frame(spark, SAMPLES, "metric_samples"), at(0), at(3600))
     assert task_sizes["fleet_lines"] == "16m"
     assert rows_of(store.legends(), "instants", "last_t") == [(31, at(330))]
+
+
+def test_a_micro_batch_of_rates(spark, namespace, feed, task_sizes):
+    feed(partial(keep_rates, spark, namespace=namespace, metric=CPU), "metric_samples", SAMPLES)
+    assert task_sizes == {"counter_samples": "16m", "rates": "16m"}
