@@ -10,6 +10,7 @@ from signalyard.functions.times import MICROS, TimeRange, from_micros, instant,
 from signalyard.operators.ordered import time_span
 from signalyard.operators.scaling import POLL_S, Conditions, decide, replica_bounds, scaling_policies
 from signalyard.operators.series import values_at, visible_in
+from signalyard.session import small_tasks
 from signalyard.sources.commits import Load
 from signalyard.sources.keyed import KeyedTable, Namespace, TableSpec
 
@@ -86,8 +87,9 @@ class PollHistory:
         else:
             first = decided + self._poll_s
         polls = range(first, to_micros(span.end) // MICROS + 1, self._poll_s)
-        for start in range(0, len(polls), _POLLS_PER_COMMIT):
-            self._commit_polls(samples, polls[start : start + _POLLS_PER_COMMIT])
+        with small_tasks(self._policies.sparkSession):
+            for start in range(0, len(polls), _POLLS_PER_COMMIT):
+                self._commit_polls(samples, polls[start : start + _POLLS_PER_COMMIT])
         return first + len(polls) * self._poll_s
 
     def _commit_polls(self, samples: DataFrame, polls: range) -> None:

@@ -10,6 +10,7 @@ from signalyard.presets.fleet_panels import FLEET_PANELS
 from signalyard.presets.log_formats import formats_named
 from signalyard.sources.keyed import KeyedTable
 from signalyard.streaming.rates import keep_rates
+from signalyard.streaming.scaling import StreamingAutoscaler
 from tests.support import at, frame, rows_of
 
 TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -54,3 +55,10 @@ def test_the_whole_history_behind_the_legends(spark, namespace, task_sizes):
 def test_a_micro_batch_of_rates(spark, namespace, feed, task_sizes):
     feed(partial(keep_rates, spark, namespace=namespace, metric=CPU), "metric_samples", SAMPLES)
     assert task_sizes == {"counter_samples": "16m", "rates": "16m"}
+
+
+def test_the_polls_of_a_micro_batch(spark, namespace, feed, task_sizes):
+    rule = {"autoscale/up": f'{CPU}{{namespace="n"}} > 1'}
+    workloads = frame(spark, [(1, "n", "Deployment", "web", 1, rule)], "workloads")
+    feed(StreamingAutoscaler(workloads, namespace).start, "metric_samples", SAMPLES)
+    assert task_sizes["decisions"] == "16m"
