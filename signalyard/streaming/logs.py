@@ -26,7 +26,7 @@ from signalyard.operators.joins import skew_join
 from signalyard.operators.log_formats import LogFormat
 from signalyard.operators.multiline import FILE, LINE, RAW_LINE, RAW_LINES_TYPE, continues
 from signalyard.scratch import cached, materialize_measured
-from signalyard.session import state_on_disk
+from signalyard.session import small_tasks, state_on_disk
 from signalyard.sources.commits import Load
 from signalyard.sources.inputs import SCHEMAS
 from signalyard.sources.keyed import KeyedTable
@@ -54,7 +54,7 @@ def ingest_log_stream(
     shipped = topic.records(spark, SCHEMAS["log_lines"]).dropna(subset=[*LINE, "read_at"])
 
     def ingest_batch(batch: DataFrame, load: Load) -> None:
-        with cached(batch):
+        with small_tasks(spark, batch.sparkSession), cached(batch):
             # This runs even for a micro-batch that is stored already, as it advances the state.
             carried, files = materialize_measured(
                 _open_events(batch.where("tail IS NOT NULL")),

@@ -9,6 +9,7 @@ from signalyard.jobs.logs import ingest_logs
 from signalyard.presets.fleet_panels import FLEET_PANELS
 from signalyard.presets.log_formats import formats_named
 from signalyard.sources.keyed import KeyedTable
+from signalyard.streaming.logs import ingest_log_stream
 from signalyard.streaming.rates import keep_rates
 from signalyard.streaming.scaling import StreamingAutoscaler
 from tests.support import at, frame, rows_of
@@ -62,3 +63,10 @@ def test_the_polls_of_a_micro_batch(spark, namespace, feed, task_sizes):
     workloads = frame(spark, [(1, "n", "Deployment", "web", 1, rule)], "workloads")
     feed(StreamingAutoscaler(workloads, namespace).start, "metric_samples", SAMPLES)
     assert task_sizes["decisions"] == "16m"
+
+
+def test_a_micro_batch_of_log_lines(spark, tmp_path, feed, task_sizes):
+    formats = formats_named("zookeeper")
+    job = partial(ingest_log_stream, spark, store_path=f"{tmp_path}/logs", formats=formats)
+    feed(job, "log_lines", LINES)
+    assert task_sizes["logs"] == "16m"
