@@ -5,7 +5,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from signalyard.operators.posts import PostFilter, archive_lines, filter_posts
 from signalyard.operators.watchlists import Watcher, Watchlist
+from signalyard.session import small_tasks
 from signalyard.sources.appends import append_once
+from signalyard.sources.commits import Load
 from signalyard.sources.topics import Topic
 from signalyard.streaming.runs import StreamRun
 
@@ -23,7 +25,13 @@ def watch_posts(feed: DataFrame, run: StreamRun, watched: Watchlist, table: str)
     The watched tables are read once per start. To replace them, restart the stream with others.
     """
     watcher = Watcher(watched)
-    return run.each_batch(feed, lambda messages, load: append_once(watcher.match(messages), table, load))
+
+    def watch_batch(messages: DataFrame, load: Load) -> None:
+        # Matching makes a row for each word of a post, so tasks of the usual size would spill.
+        with small_tasks(feed.sparkSession, messages.sparkSession):
+            append_once(watcher.match(messages), table, load)
+
+    return run.each_batch(feed, watch_batch)
 
 
 def archive_posts(spark: SparkSession, feed: Topic, run: StreamRun, archive: str) -> StreamingQuery:

@@ -19,6 +19,7 @@ from signalyard.session import session_settings
 from signalyard.sources.appends import append_once, read_appended
 from signalyard.sources.commits import Load
 from signalyard.sources.inputs import read_table
+from signalyard.streaming import posts as post_streams
 from tests.support import data_dir, executed_plan, frame, post, rows_of
 
 BOXES = "box bigint, west double, south double, east double, north double"
@@ -170,3 +171,18 @@ def test_an_append_that_failed_shows_nothing_and_a_repeated_one_adds_nothing(spa
     for load in (Load("feed", 0), Load("feed", 0), Load("other", 0)):
         append_once(rows, table, load)
     assert read_appended(spark, table, "id bigint").count() == 8
+
+
+def test_a_micro_batch_is_matched_in_small_tasks(spark, feed, tmp_path, monkeypatch):
+    watched, seen = Watchlist(phrases=frame(spark, [("tram",)], "phrase string")), []
+
+    def record(rows, *_):
+        task_size = rows.sparkSession.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", None)
+        seen.append((task_size, rows_of(rows, "least_phrase")))
+
+    def job(topic, run):
+        return post_streams.watch_posts(topic.messages(spark), run, watched, f"{tmp_path}/kept")
+
+    monkeypatch.setattr(post_streams, "append_once", record)
+    feed(job, "post_messages", [post(0, lang="en", text="A tram"), post(1, lang="en", text="A bus")])
+    assert seen == [("16m", [("tram",)])]
