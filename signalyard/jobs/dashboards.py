@@ -21,6 +21,7 @@ from signalyard.sources.commits import Load
 from signalyard.sources.keyed import KeyedTable, Namespace, TableSpec
 
 SHOWN_BY_DEFAULT = timedelta(minutes=5)
+SAMPLES_PER_TASK = 500_000
 _PARTITION_MICROS = 900 * MICROS
 _BY_TIME = f"floor(unix_micros(t) / {_PARTITION_MICROS})"
 _REFRESHES = "refreshes"
@@ -92,7 +93,8 @@ class PanelStore:
             lines = panel.lines(visible).where(during.holds("t")).withColumn("panel", F.lit(name))
             return self._with_zeros(name, lines, during) if panel.default_zero else lines
 
-        with scratch_step(samples.sparkSession), small_tasks(samples.sparkSession):
+        tasks = visible.count() // SAMPLES_PER_TASK
+        with scratch_step(samples.sparkSession), small_tasks(samples.sparkSession, tasks=tasks):
             rows = reduce(DataFrame.unionByName, (lines_of(*each) for each in self._panels.items()))
             numbered = rows.withColumn("refresh", F.lit(number))
             _replace_range(self._lines, numbered, during, Load(_REFRESHES, number))
@@ -103,7 +105,7 @@ class PanelStore:
 
     def legends(self, during: TimeRange = TimeRange()) -> DataFrame:
         """Each stored line's number of instants, and its last, mean and greatest value."""
-        return (
+        legends = (
             self.read(during)
             .groupBy("panel", "line")
             .agg(
@@ -114,6 +116,8 @@ class PanelStore:
                 F.max("value").alias("max_value"),
             )
         )
+        with small_tasks(self._lines.spark):
+            return materialize(legends)
 
     def _with_zeros(self, name: str, lines: DataFrame, during: TimeRange) -> DataFrame:
         """Fill in 0 for every line that has begun, also for those whose samples ended long ago."""
@@ -124,7 +128,8 @@ class PanelStore:
         last = instant(during.end).alias("last_ts")
         spans = self._starts.lookup(panel=name).select("panel", "line", first, last)
         grid = time_grid(spans, PANEL_STEP_S)
-        return grid.join(lines, list(FLEET_LINES.key), "left").fillna({"value": 0.0})
+        # Instants shrink so much in their files that Spark would broadcast millions of them.
+        return grid.join(lines.hint("merge"), list(FLEET_LINES.key), "left").fillna({"value": 0.0})
 
 
 def _partitions_in(table: KeyedTable, during: TimeRange) -> list[str]:

@@ -4,6 +4,7 @@ from functools import partial
 
 import pytest
 
+from signalyard.jobs import dashboards
 from signalyard.jobs.dashboards import PanelStore
 from signalyard.jobs.logs import ingest_logs
 from signalyard.presets.fleet_panels import FLEET_PANELS
@@ -12,7 +13,7 @@ from signalyard.sources.keyed import KeyedTable
 from signalyard.streaming.logs import ingest_log_stream
 from signalyard.streaming.rates import keep_rates
 from signalyard.streaming.scaling import StreamingAutoscaler
-from tests.support import at, frame, rows_of
+from tests.support import at, executed_plan, frame, rows_of
 
 TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 LINES = [("zk-0", "f", 0, "zookeeper", at(0), "INFO a")]
@@ -70,3 +71,21 @@ def test_a_micro_batch_of_log_lines(spark, tmp_path, feed, task_sizes):
     job = partial(ingest_log_stream, spark, store_path=f"{tmp_path}/logs", formats=formats)
     feed(job, "log_lines", LINES)
     assert task_sizes["logs"] == "16m"
+
+
+def test_shuffles_of_a_refresh_grow_with_its_samples_and_not_with_the_cores(spark, namespace, monkeypatch):
+    count, parts = 9 * spark.sparkContext.defaultParallelism, []
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    monkeypatch.setattr(dashboards, "SAMPLES_PER_TASK", 1)
+    monkeypatch.setattr(dashboards, "_replace_range", lambda *_: parts.append(spark.conf.get(setting)))
+    samples = [(CPU, CONTAINER, at(second), 1.0) for second in range(count)]
+    PanelStore(namespace, CPU_PANEL).refresh(frame(spark, samples, "metric_samples"), at(0), at(count))
+    assert parts == [str(count)]
+
+
+def test_zeros_are_filled_in_without_giving_every_task_all_instants(spark, namespace):
+    schema = "panel string, line string, t timestamp, value double"
+    lines = frame(spark, [("up", "web", at(10), 2.0)], schema)
+    filled = PanelStore(namespace, {})._with_zeros("up", lines, dashboards.last_minutes(at(20)))
+    assert "Broadcast" not in executed_plan(filled)
+    assert rows_of(filled, "t", "value") == [(at(10), 2.0), (at(20), 0.0)]
