log_token_index_job: answer several searches in one pass

Symptom: Each search read the token index and the stored events again, and wrote out every column of its hits.
Evidence: At sf0.01 the three searches after the first ingest took 15 scans and 18 stages, read 172,784 rows (7.8 MB) and wrote 0.52 MB.
Fix: search_store also takes lists of fields and texts, reads postings and events once for all of them, and fetches only the columns asked for.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4489 -> 4277 s, shuffle 19.20 -> 14.78 GB, spill 0.00 -> 0.00 GB, read 24.30 -> 16.61 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 537 -> 344 MB; at 6 GB of input CPU 22213 -> 17783 s, shuffle 180.99 -> 103.50 GB, spill 0.00 -> 0.00 GB, read 157.50 -> 105.34 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 541 -> 407 MB; with hot keys, at 1 GB of input CPU 5047 -> 3913 s, shuffle 19.20 -> 14.78 GB, spill 0.00 -> 0.00 GB, read 24.30 -> 16.61 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 537 -> 344 MB.

@@ -221,12 +221,13 @@ def log_token_index_job(
 ) -> DataFrame:
     """Ingest the timely lines and then the late ones; after each run, search the token index."""
     path, answers = scratch_path(spark, "logs"), []
+    fields, texts = zip(*searches, strict=True)
+    shown = ("search_id", "received_from", "file", "byte_offset", "raw_message")
     for run, part in enumerate(_timely_and_late(spark, data_dir), 1):
         store = ingest_logs(part, path, LOG_FORMATS, SEARCHABLE_FIELDS)
-        for number, (field, text) in enumerate(searches, 1):
-            asked = f"{run} AS run", f"{number} AS search_id"
-            hits = search_store(store, field, text)
-            answers.append(hits.selectExpr(*asked, *_ORIGIN, "raw_message", "total_hits"))
+        asked = f"{run} AS run", "search_id"
+        hits = search_store(store, fields, texts, columns=shown)
+        answers.append(hits.selectExpr(*asked, *_ORIGIN, "raw_message", "total_hits"))
     return reduce(DataFrame.union, answers)
 
 
