@@ -25,7 +25,7 @@ from signalyard.kernels import tails
 from signalyard.operators.joins import skew_join
 from signalyard.operators.log_formats import LogFormat
 from signalyard.operators.multiline import FILE, LINE, RAW_LINE, RAW_LINES_TYPE, continues
-from signalyard.scratch import cached, materialize_measured
+from signalyard.scratch import cached, materialize, materialize_measured
 from signalyard.session import small_tasks, state_on_disk
 from signalyard.sources.commits import Load
 from signalyard.sources.inputs import SCHEMAS
@@ -111,7 +111,8 @@ def _reopen(
     """The carried tails, and the stored events that lines from before those can change."""
     bounds = carried.selectExpr(*FILE, "known_from", "byte_offset IS NULL AS released")
     late = skew_join(lines, bounds, FILE).where("released OR byte_offset < known_from")
-    stored = events_touched_by(store, late, formats)
+    # The lookup goes over its lines three times, and few lines of a micro-batch are late.
+    stored = events_touched_by(store, materialize(late.select(lines.columns)), formats)
     still_open = carried.where("byte_offset IS NOT NULL").drop("known_from", "suffices")
     if stored is None:
         return still_open
